@@ -100,7 +100,7 @@ def review_topics(reviews: DataFrame, lexicon: WordList, k: int = 12, seed: int
     return mix.select(
         "listing_id",
         "topic",
-        F.element_at(F.lit(names), F.col("topic")).alias("topic_words"),
+        F.get(F.lit(names), F.col("topic") - 1).alias("topic_words"),
         "mentions",
         "praised",
         "criticised",

@@ -25,10 +25,10 @@ def language_of_words(df: DataFrame, column: str, profiles: WordList) -> DataFra
     # and are spared the count per language.
     contested = f"exists(_words, w -> {profiles.contains('w', foreign, unless=[ENGLISH])})"
     counts = F.expr(f"IF({contested}, array({', '.join(map(count_of, by_priority))}), NULL)")
-    leader = F.expr("int(array_position(_counts, array_max(_counts)))")
+    leader = F.expr("int(array_position(_counts, array_max(_counts))) - 1")
     has_english = F.expr(f"exists(_words, w -> {profiles.contains('w', [ENGLISH])})")
     lang = F.coalesce(
-        F.element_at(F.lit(by_priority), leader), F.when(has_english, ENGLISH), F.lit(UNKNOWN)
+        F.get(F.lit(by_priority), leader), F.when(has_english, ENGLISH), F.lit(UNKNOWN)
     )
     hits = F.expr(f"bigint(coalesce(array_max(_counts), {count_of(ENGLISH)}))")
     scorable = is_scorable(F.col(column))

@@ -4,6 +4,7 @@ BRONZE_LISTINGS = "bronze/listings"
 BRONZE_REVIEWS = "bronze/reviews"
 BRONZE_REGISTRATIONS = "bronze/registrations"
 BRONZE_REVIEW_HISTORY = "bronze/review_history"
+REVIEW_ARRIVALS = "bronze/review_arrivals"
 
 SILVER_LISTINGS = "silver/listings"
 SILVER_REVIEWS = "silver/reviews"
