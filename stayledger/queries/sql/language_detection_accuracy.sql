@@ -8,7 +8,7 @@ WITH cleaned AS (
     WHERE length(regexp_replace(narrow, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g')) >= 3
 ), leaders AS (
     SELECT DISTINCT ON (doc_id) doc_id, lang AS leader
-    FROM spoken JOIN language_words USING (word)
+    FROM spoken JOIN (SELECT DISTINCT * FROM language_words) USING (word)
     GROUP BY doc_id, lang ORDER BY count(*) DESC, lang <> 'en', lang
 )
 SELECT lang AS stated_lang, coalesce(leader, 'unknown') AS detected_lang, count(*) AS doc_count,

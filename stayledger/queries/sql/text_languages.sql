@@ -1,7 +1,7 @@
 -- uses: texts, text_words
 WITH leaders AS (
     SELECT DISTINCT ON (digest) digest, lang, count(*) AS hits
-    FROM text_words JOIN language_words USING (word)
+    FROM text_words JOIN (SELECT DISTINCT * FROM language_words) USING (word)
     GROUP BY digest, lang
     ORDER BY hits DESC, lang <> 'en', lang
 )

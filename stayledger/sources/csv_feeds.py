@@ -3,9 +3,10 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from stayledger.operators.conform import load_typed, nullify_tokens
-from stayledger.schemas import Feed
+from stayledger.schemas import STRING, Feed
 from stayledger.session import small_frame
 from stayledger.sources import files
 from stayledger.sources.landing import landed_path
@@ -25,15 +26,26 @@ class MissingFeedError(FileNotFoundError):
     """A feed has not landed for the run date."""
 
 
+def _read_texts(spark: SparkSession, path: str | list[str], mode: str) -> DataFrame:
+    # With column pruning, the parser would not see how many fields a record has.
+    reader = spark.read.options(mode=mode, columnPruning=False, **_DIALECT)
+    fields = reader.csv(path)
+    # Spark makes up a name for a column that has none, and then misses it in the header.
+    header = ["" if name == f"_c{i}" else name for i, name in enumerate(fields.columns)]
+    if all(header):
+        return fields
+    as_written = StructType([StructField(name, STRING) for name in header])
+    return reader.schema(as_written).csv(path).toDF(*fields.columns)
+
+
 def read_csv_lenient(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every field as text. Short records are padded with nulls and long ones cut."""
-    return spark.read.csv(path, mode="PERMISSIVE", **_DIALECT)
+    return _read_texts(spark, path, "PERMISSIVE")
 
 
 def read_csv_strict(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every field as text. Records with more or fewer fields than the header are skipped."""
-    reader = spark.read.option("columnPruning", False)
-    return reader.csv(path, mode="DROPMALFORMED", **_DIALECT)
+    return _read_texts(spark, path, "DROPMALFORMED")
 
 
 def read_feed(spark: SparkSession, feed: Feed, path: str | list[str]) -> DataFrame:

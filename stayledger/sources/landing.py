@@ -5,17 +5,21 @@ with the header. It is written, and later read, by as many tasks as it has piece
 """
 
 import datetime as dt
+import fnmatch
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.operators.columns import spread
 from stayledger.schemas import FEEDS, Feed
 from stayledger.session import run_together
 from stayledger.sources.deliveries import DeliveredFile, Deliveries
+from stayledger.sources.files import list_names
+
+DATED_FOLDER = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33
@@ -41,6 +45,11 @@ def landed_path(feed: Feed, date: dt.date | None = None) -> str:
     return f"{resolve_date(date).isoformat()}/{feed.file_name}"
 
 
+def landed_dates(spark: SparkSession, root: str) -> list[dt.date]:
+    """The dates that have a folder below `root`, ascending."""
+    return [dt.date.fromisoformat(n) for n in fnmatch.filter(list_names(spark, root), DATED_FOLDER)]
+
+
 def land_snapshot(df: DataFrame, root: str, feed: Feed, date: dt.date | None = None) -> str:
     """Write `df` as the CSV of `feed` for `date`, replacing an earlier one. Returns the path."""
     path = f"{root}/{landed_path(feed, date)}"

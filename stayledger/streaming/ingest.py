@@ -15,13 +15,13 @@ from stayledger.plans.gold import score_deliveries
 from stayledger.schemas import REVIEWS_FEED
 from stayledger.session import run_together
 from stayledger.sources.csv_feeds import read_feed, typed_rows
+from stayledger.sources.landing import DATED_FOLDER
 from stayledger.sources.store import Store
 from stayledger.streaming.io import NO_AGE_LIMIT, HistoryTable, start_stream
 
 MAX_BATCH_FILES = 10_000
 
-_DATED_FOLDER = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
-_LANDED_PIECE = re.compile(rf"/({_DATED_FOLDER})/{re.escape(REVIEWS_FEED.file_name)}(/[^/]+)?$")
+_LANDED_PIECE = re.compile(rf"/({DATED_FOLDER})/{re.escape(REVIEWS_FEED.file_name)}(/[^/]+)?$")
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -52,7 +52,7 @@ def load_landed_reviews(
         .schema(_FILE_SCHEMA)
         .option("maxFilesPerTrigger", max_batch_files)
         .option("maxFileAge", NO_AGE_LIMIT)
-        .load(f"{landing_root}/{_DATED_FOLDER}/{REVIEWS_FEED.file_name}")
+        .load(f"{landing_root}/{DATED_FOLDER}/{REVIEWS_FEED.file_name}")
         .select("path")
     )
 
