@@ -6,7 +6,7 @@ preceded by a check of the text's shape.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StringType
+from pyspark.sql.types import DataType, DateType, IntegralType, NumericType
 
 PRICE = "decimal(10,2)"
 
@@ -25,20 +25,19 @@ def _or_fail(parsed: Column, text: Column, what: str) -> Column:
     return F.when(text.isNotNull(), F.coalesce(parsed, failure))
 
 
-def parse_field(text: Column, data_type: DataType) -> Column:
-    """A CSV field as `data_type`, or null if it is no such value.
+def parse_field_sql(text: str, data_type: DataType) -> str:
+    """SQL for the CSV field `text` as `data_type`, or null if it is no such value.
 
+    It is SQL because a wide table is planned many times faster from one text than from Columns.
     Whole numbers pass through a decimal, which turns `1.5` into 2 and keeps 19-digit ids exact.
     """
-    if isinstance(data_type, StringType):
-        return text
-    if isinstance(data_type, IntegralType):
-        return _cast_if_shaped(text, PLAIN_NUMBER, "decimal(38,0)").try_cast(data_type)
     if isinstance(data_type, NumericType):
-        return _cast_if_shaped(text, PLAIN_NUMBER, data_type)
-    if isinstance(data_type, DateType):
-        return _cast_if_shaped(text, PADDED_DAY, data_type)
-    return text.try_cast(data_type)
+        text = f"IF({text} RLIKE r'{PLAIN_NUMBER}', {text}, NULL)"
+    elif isinstance(data_type, DateType):
+        text = f"IF({text} RLIKE r'{PADDED_DAY}', {text}, NULL)"
+    if isinstance(data_type, IntegralType):
+        text = f"try_cast({text} AS decimal(38,0))"
+    return f"try_cast({text} AS {data_type.simpleString()})"
 
 
 def parse_date(text: Column, strict: bool = False) -> Column:
@@ -49,7 +48,8 @@ def parse_date(text: Column, strict: bool = False) -> Column:
 
 def parse_money(text: Column, strict: bool = False) -> Column:
     """A text such as `$1,039.50` as a price in cents. Junk is null, or an error if `strict`."""
-    price = _cast_if_shaped(F.trim(F.translate(text, "$,", "")), PLAIN_NUMBER, PRICE)
+    amount = F.trim(F.replace(F.replace(text, F.lit("$")), F.lit(",")))
+    price = _cast_if_shaped(amount, PLAIN_NUMBER, PRICE)
     return _or_fail(price, text, "price") if strict else price
 
 

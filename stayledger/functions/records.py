@@ -1,7 +1,5 @@
 """CSV records held as text, and the names of the dated files that they land in."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,11 +10,6 @@ NULL_TOKENS = ("", "NULL")
 _FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 
 
-def null_if_token(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """`text`, or null if it is one of the `tokens`."""
-    return F.when(~text.isin(*tokens), text)
-
-
 def split_record(record: Column) -> Column:
     """The fields of a record, still in their quotes. Unlike `from_csv`, it shows their number."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)

@@ -67,14 +67,23 @@ def text_verdict(cleaned: Column) -> Column:
 
 def is_scorable(text: Column, min_chars: int = MIN_SCORABLE_CHARS) -> Column:
     """Whether `text`, without outer white space, is long enough to judge. False for null."""
-    return text.isNotNull() & (F.length(F.btrim(text, F.lit(WHITESPACE))) >= min_chars)
+    far_end = rf".{{{min_chars - 2},}}?\S" if min_chars > 1 else ""
+    return text.isNotNull() & text.rlike(rf"(?s)\S{far_end}")
+
+
+def _without_apostrophes(text: Column) -> Column:
+    return _replace_where(text.contains("'"), text, "'", "")
+
+
+def _letter_runs(text: Column, letters: str = "A-Za-z") -> Column:
+    return F.regexp_extract_all(text, F.lit(f"[{letters}]+"), 0)
 
 
 def written_words(text: Column) -> Column:
     """The runs of ASCII letters in `text`, in their own case. `didn't` is the one word `didnt`."""
-    return F.regexp_extract_all(F.replace(text, F.lit("'")), F.lit("[A-Za-z]+"), 0)
+    return _letter_runs(_without_apostrophes(text))
 
 
 def words(cleaned: Column) -> Column:
     """The words of a cleaned text in lower case."""
-    return written_words(F.lower(cleaned))
+    return _letter_runs(F.lower(_without_apostrophes(cleaned)), "a-z")

@@ -11,6 +11,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """`text` as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def project_rename(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Only the keys of `columns`, in their order, each under the name that it maps to."""
     return df.select(*map(quoted, columns)).toDF(*columns.values())

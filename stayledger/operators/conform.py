@@ -2,31 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from stayledger.functions.parsing import parse_field
-from stayledger.functions.records import NULL_TOKENS, null_if_token
-from stayledger.operators.columns import compute_once, quoted
+from stayledger.functions.parsing import parse_field_sql
+from stayledger.functions.records import NULL_TOKENS
+from stayledger.operators.columns import compute_once, literal, quoted
 
 
 def nullify_tokens(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Turn `tokens` into null in every text column."""
-    texts = [name for name, kind in df.dtypes if kind == "string"]
-    return df.withColumns({name: null_if_token(F.col(quoted(name)), tokens) for name in texts})
+    listed = ", ".join(map(literal, tokens)) or "NULL"
 
+    def nullified(column: str, kind: str) -> str:
+        if kind != "string":
+            return column
+        return f"IF({column} IN ({listed}), NULL, {column}) AS {column}"
 
-def _texts_by_name(df: DataFrame, schema: StructType) -> dict[str, Column]:
-    """The text behind each column of `schema` that `df` has, in whatever case it spells it."""
+    return df.selectExpr(*(nullified(quoted(name), kind) for name, kind in df.dtypes))
+
+
+def _sources(df: DataFrame, schema: StructType) -> dict[str, str]:
+    """SQL for the text behind each column of `schema`, in whatever case `df` spells it."""
     spelling = {name.lower(): quoted(name) for name in df.columns}
-    return {n: F.col(spelling[n.lower()]) for n in schema.names if n.lower() in spelling}
+    return {name: spelling.get(name.lower(), "string(NULL)") for name in schema.names}
 
 
-def _typed_columns(df: DataFrame, schema: StructType) -> list[Column]:
-    texts = _texts_by_name(df, schema)
-    absent = F.lit(None).cast("string")
-    return [parse_field(texts.get(f.name, absent), f.dataType).alias(f.name) for f in schema]
+def _typed_columns(df: DataFrame, schema: StructType) -> list[str]:
+    sources = _sources(df, schema)
+    return [f"{parse_field_sql(sources[f.name], f.dataType)} AS {quoted(f.name)}" for f in schema]
 
 
 def conform_by_name(df: DataFrame, schema: StructType) -> DataFrame:
@@ -34,19 +39,19 @@ def conform_by_name(df: DataFrame, schema: StructType) -> DataFrame:
 
     Case and order do not matter. Absent columns and unreadable values are null.
     """
-    return df.select(*_typed_columns(df, schema))
+    return df.selectExpr(*_typed_columns(df, schema))
 
 
 def check_types(df: DataFrame, schema: StructType) -> DataFrame:
     """Add the struct `typed`, as in `conform_by_name`, and the first `bad_column`, if any."""
-    texts = _texts_by_name(df, schema)
     failures = [
-        F.when(F.isnotnull(texts[f.name]) & F.isnull(f"typed.{quoted(f.name)}"), f.name)
-        for f in schema
-        if f.name in texts and not isinstance(f.dataType, StringType)
+        f"IF({source} IS NOT NULL AND typed.{quoted(name)} IS NULL, {literal(name)}, NULL)"
+        for name, source in _sources(df, schema).items()
+        if not isinstance(schema[name].dataType, StringType)
     ]
-    typed = compute_once(df, "typed", F.struct(*_typed_columns(df, schema)))
-    return compute_once(typed, "bad_column", F.coalesce(*failures, F.lit(None).cast("string")))
+    first_failure = F.expr(f"coalesce({', '.join([*failures, 'string(NULL)'])})")
+    typed = compute_once(df, "typed", F.expr(f"struct({', '.join(_typed_columns(df, schema))})"))
+    return compute_once(typed, "bad_column", first_failure)
 
 
 def skip_bad_rows(df: DataFrame, schema: StructType) -> DataFrame:

@@ -79,7 +79,7 @@ def sentiment_of_words(df: DataFrame, column: str, lexicon: WordList) -> DataFra
         "_written": F.when(F.isnotnull("_words"), _words_if_shouted(F.col(text), lexicon)),
         "_contrast_at": F.expr(f"int(array_position(_words, '{CONTRAST_WORD}')) - 1"),
     }
-    marks = f"least(octet_length({text}) - octet_length(replace({text}, '!')), {MAX_EXCLAMATIONS})"
+    marks = f"(size(split({text}, '!', {MAX_EXCLAMATIONS + 1})) - 1)"
     strength = f"""
         aggregate(_values, 0L, (total, value) -> total + value, total ->
             (total + sign(total) * {marks} * {EXCLAMATION_BOOST * UNCHANGED**2})

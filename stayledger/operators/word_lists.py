@@ -6,8 +6,10 @@ and on streams too. A long one is joined to the words instead. Both hand out SQL
 used inside array functions.
 """
 
+import json
+import string
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +22,6 @@ MAX_INLINE_ENTRIES = 20_000
 LISTED = "_listed"
 
 
-def _map_sql(entries: Mapping) -> str:
-    return "map(" + ", ".join(f"{key!r}, {value}" for key, value in entries.items()) + ")"
-
-
 class InlineWords:
     """A word list that travels with the query. Its words are letters only, so safe to quote."""
 
@@ -45,11 +43,11 @@ class InlineWords:
     def weight(self, word: str, group: str) -> str:
         """SQL: the weight of `word` in `group`, or null."""
         # Spark searches a map entry by entry, so there is one short map per initial letter.
-        by_initial = defaultdict(dict)
+        by_initial = [{} for _ in string.ascii_lowercase]
         for listed, weight in self._weights[group].items():
-            by_initial[ord(listed[0])][listed] = f"{weight}L"
-        weights = _map_sql({initial: _map_sql(entries) for initial, entries in by_initial.items()})
-        return f"{weights}[ascii({word})][{word}]" if by_initial else "CAST(NULL AS BIGINT)"
+            by_initial[ord(listed[0]) - ord("a")][listed] = weight
+        maps = f"from_json('{json.dumps(by_initial)}', 'array<map<string, bigint>>')"
+        return f"get({maps}, ascii({word}) - ascii('a'))[{word}]"
 
     def shortest(self, group: str) -> int:
         """A length that no word of `group` falls below."""

@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.parsing import PLAIN_NUMBER, WHOLE_NUMBER, parse_field
+from stayledger.functions.parsing import PADDED_DAY, PLAIN_NUMBER, WHOLE_NUMBER
 from stayledger.functions.records import field_value, split_record
 from stayledger.operators.columns import zero_fill
 from stayledger.operators.counting import count_by_key
 from stayledger.operators.ranking import top_per_group
-from stayledger.schemas import DATE, FEEDS, REGISTRY_FEED, Feed
+from stayledger.schemas import FEEDS, REGISTRY_FEED, Feed
 from stayledger.sources.deliveries import Deliveries
 
 PREVIEW_RECORDS = 5
@@ -59,11 +59,12 @@ def _header_columns(deliveries: Deliveries) -> DataFrame:
 
 def _types_fitted(value: Column) -> Column:
     whole = F.when(value.rlike(WHOLE_NUMBER), value.try_cast("bigint"))
+    day = F.when(value.rlike(PADDED_DAY), value.try_cast("date"))
     return (
         F.when(value.isNull(), None)
         .when(whole.isNotNull(), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
         .when(value.rlike(PLAIN_NUMBER), _TYPE_BITS["double"])
-        .when(parse_field(value, DATE).isNotNull(), _TYPE_BITS["date"])
+        .when(day.isNotNull(), _TYPE_BITS["date"])
         .otherwise(0)
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.records import field_value, split_record
-from stayledger.operators.columns import compute_once
+from stayledger.operators.columns import compute_once, quoted
 from stayledger.operators.conform import load_typed
 from stayledger.schemas import Feed
 
@@ -70,7 +70,8 @@ class Deliveries:
         Values are still text. `fits_header` says whether the feed accepts the record's width.
         """
         names = F.transform("header", lambda name: F.lower(name))
-        places = F.transform(F.lit(feed.schema.names), lambda name: F.array_position(names, name))
+        wanted = F.split(F.lit(",".join(feed.schema.names).lower()), ",")
+        places = F.transform(wanted, lambda name: F.array_position(names, name))
         layouts = self.headers().select(
             "file_id",
             "snapshot_date",
@@ -84,13 +85,13 @@ class Deliveries:
         )
         picked = F.transform("places", lambda place: F.get("fields", place - 1))
         bound = compute_once(split, "values", F.transform(picked, field_value))
-        fits = F.size("fields") == F.col("width") if feed.exact_width else F.lit(True)
-        return bound.select(
+        fits = "size(fields) = width" if feed.exact_width else "true"
+        return bound.selectExpr(
             "record_id",
             "snapshot_date",
             "record_text",
-            fits.alias("fits_header"),
-            *(F.get("values", i).alias(name) for i, name in enumerate(feed.schema.names)),
+            f"{fits} AS fits_header",
+            *(f"values[{i}] AS {quoted(name)}" for i, name in enumerate(feed.schema.names)),
         )
 
     def rows(self, feed: Feed, dates: Sequence[dt.date] | None = None) -> DataFrame:

@@ -25,16 +25,20 @@ def check(spark):
     return run
 
 
+def field_as(data_type):
+    return lambda _: F.expr(parsing.parse_field_sql("value", data_type))
+
+
 def test_whole_numbers_keep_every_digit_and_go_away_from_zero_at_a_half(check):
     readable = {"1.0": 1, "1.5": 2, "2.5": 3, "-2.5": -3, "+007": 7, str(2**63 - 1): 2**63 - 1}
     junk = dict.fromkeys([str(2**63), "9" * 50, "1e3", " 7", "7\n", "1.", ".5", "٣", "", None])
-    check(partial(parsing.parse_field, data_type=BIGINT), readable | junk)
+    check(field_as(BIGINT), readable | junk)
 
 
 def test_doubles_and_dates_must_be_plainly_written(check):
     junk = dict.fromkeys(["NaN", "Infinity", "1d", "2025", "2025-2-3", "2025-02-30", "0000-01-01"])
-    check(partial(parsing.parse_field, data_type=DOUBLE), junk | {"-4.25": -4.25, "2025": 2025.0})
-    check(partial(parsing.parse_field, data_type=DATE), junk | {"2024-02-29": day("2024-02-29")})
+    check(field_as(DOUBLE), junk | {"-4.25": -4.25, "2025": 2025.0})
+    check(field_as(DATE), junk | {"2024-02-29": day("2024-02-29")})
 
 
 def test_scrape_and_review_dates_may_be_unpadded(check):
