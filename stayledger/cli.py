@@ -25,13 +25,20 @@ _OPTIONS = {
     "--store": {"required": True, "help": "root of the stored tables"},
     "--date": {"type": dt.date.fromisoformat, "help": "run date (default: today in UTC)"},
     "--strict": {"action": "store_true", "help": "fail on an unreadable price or date"},
+    "--catalog": {"action": "store_true", "help": "also keep views such as gold.listings current"},
     "--language-words": {"help": "Parquet table of word and lang (default: stock lists)"},
     "--lexicon": {"help": "Parquet table of token, kind and weight (default: starter lexicon)"},
     "--output": {"help": "new folder for the result as Parquet (default: show the first rows)"},
 }
 
 
-def _analyzer(spark: SparkSession, args: Arguments) -> Analyzer:
+def _store(args: Arguments) -> Store:
+    return Store(get_session(), args.store, in_catalog=args.catalog)
+
+
+def _analyzer(args: Arguments) -> Analyzer:
+    spark = get_session()
+
     def table(path: str | None, stock: Callable[[SparkSession], DataFrame]) -> DataFrame:
         return spark.read.parquet(path) if path else stock(spark)
 
@@ -55,29 +62,25 @@ def _land(args: Arguments) -> None:
 
 def _load(args: Arguments) -> None:
     """Replace the bronze and silver tables from one dated folder."""
-    store = Store(get_session(), args.store)
+    store = _store(args)
     refresh.refresh_bronze_silver(store, args.landing, args.date, args.strict)
     refresh.control_totals(store).show(truncate=False)
 
 
 def _score(args: Arguments) -> None:
     """Score the new reviews and replace the reporting table."""
-    spark = get_session()
-    refresh.refresh_gold(Store(spark, args.store), _analyzer(spark, args))
+    refresh.refresh_gold(_store(args), _analyzer(args))
 
 
 def _refresh(args: Arguments) -> None:
     """Write all eight tables from one dated folder."""
-    spark = get_session()
-    store, analyzer = Store(spark, args.store), _analyzer(spark, args)
-    refresh.refresh_all(store, args.landing, analyzer, args.date, strict=args.strict)
+    refresh.refresh_all(_store(args), args.landing, _analyzer(args), args.date, strict=args.strict)
 
 
 def _backfill(args: Arguments) -> None:
     """Refresh from every dated folder in turn."""
-    spark = get_session()
-    dates = landed_dates(spark, args.landing)
-    runs = refresh.backfill(Store(spark, args.store), args.landing, _analyzer(spark, args), dates)
+    dates = landed_dates(get_session(), args.landing)
+    runs = refresh.backfill(_store(args), args.landing, _analyzer(args), dates)
     runs.show(len(dates), truncate=False)
 
 
@@ -110,12 +113,12 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    word_lists = "--language-words", "--lexicon"
+    store, word_lists = ("--store", "--catalog"), ("--language-words", "--lexicon")
     add("land", _land, "--data", "--landing")
-    add("load", _load, "--landing", "--store", "--date", "--strict")
-    add("score", _score, "--store", *word_lists)
-    add("refresh", _refresh, "--landing", "--store", "--date", "--strict", *word_lists)
-    add("backfill", _backfill, "--landing", "--store", *word_lists)
+    add("load", _load, "--landing", *store, "--date", "--strict")
+    add("score", _score, *store, *word_lists)
+    add("refresh", _refresh, "--landing", *store, "--date", "--strict", *word_lists)
+    add("backfill", _backfill, "--landing", *store, *word_lists)
     add("sql", _sql, "--store", "--output").add_argument("statement")
     query = add("query", _query, "--data", "--output")
     query.add_argument("name", choices=all_queries(), metavar="NAME")

@@ -23,7 +23,7 @@ def label_sentiment(
     lang: Column, score: Column, threshold: Column | float = NEUTRAL_BAND
 ) -> Column:
     """The label of a scored text. Only English is judged; an unknown language is Non-English."""
-    polarity = F.when(score > 0, POSITIVE).otherwise(NEGATIVE)
+    polarity = F.when(score >= 0, POSITIVE).otherwise(NEGATIVE)
     judged = F.when(F.abs(score) >= threshold, polarity).otherwise(NEUTRAL)
     return F.when(lang == ENGLISH, judged).otherwise(NON_ENGLISH)
 

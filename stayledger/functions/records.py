@@ -15,12 +15,14 @@ def split_record(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
 
 
-def field_value(field: Column) -> Column:
-    """The value of one element of `split_record`: unquoted, and null if missing."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    unquoted = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-    missing = field.isin(*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS))
-    return F.when(~missing, unquoted.otherwise(field))
+def field_value_sql(field: str) -> str:
+    """SQL for the value of an element of `split_record`: unquoted, and null if missing."""
+    missing = ", ".join(f"""'{token}', '"{token}"'""" for token in NULL_TOKENS)
+    return f"""
+        CASE WHEN {field} IN ({missing}) THEN NULL
+             WHEN startswith({field}, '"')
+             THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
+             ELSE {field} END"""
 
 
 def snapshot_key(file_name: Column, date: Column | None = None) -> Column:

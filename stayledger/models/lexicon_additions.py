@@ -30,7 +30,8 @@ _VALENCE_PER_STEP = 2.0
 def _surprises(reviews: DataFrame, hand_labels: DataFrame, lexicon: WordList) -> DataFrame:
     """Each labelled text with its verdict's `surprise` and `variance` among those scored alike."""
     verdict = F.coalesce(*(F.when(F.col("sentiment") == k, v) for k, v in _VERDICTS.items()))
-    judged = reviews.join(hand_labels.select("review_id", verdict.alias("verdict")).dropna(), "review_id")
+    verdicts = hand_labels.select("review_id", verdict.alias("verdict")).dropna()
+    judged = reviews.join(verdicts, "review_id")
     band = F.expr(f"int(sign(compound) * ceil(abs(compound) / {_BAND_WIDTH}))").alias("band")
     scored = materialize(
         score_sentiment(judged, REVIEW_TEXT, lexicon).select(REVIEW_TEXT, "verdict", band)
@@ -54,21 +55,22 @@ def lexicon_additions(
     `z_score` is the number of standard errors by which the word's reviews beat or miss their peers.
     A negated mention counts in the opposite direction.
     """
-    texts = _surprises(reviews, hand_labels, lexicon).withColumn("_words", words(F.col(REVIEW_TEXT)))
+    surprises = _surprises(reviews, hand_labels, lexicon)
+    texts = surprises.withColumn("_words", words(F.col(REVIEW_TEXT)))
     unlisted = f"""
         array_distinct(array_compact(transform(_words, (w, i) -> IF(
             {lexicon.contains("w", lexicon.groups)},
             NULL,
-            struct(w AS token, IF({is_negated_sql(lexicon)}, -1, 1) AS direction)))))"""
+            IF({is_negated_sql(lexicon)}, '-' || w, w)))))"""
     evidence = (
         lexicon.attach(texts, "_words")
-        .select("verdict", "surprise", "variance", F.inline(F.expr(unlisted)))
-        .groupBy("token")
+        .select("verdict", "surprise", "variance", F.explode(F.expr(unlisted)).alias("mention"))
+        .groupBy(F.expr("trim(LEADING '-' FROM mention) AS token"))
         .agg(
             F.count("*").alias("reviews"),
             F.expr("count_if(verdict > 0) AS pos_reviews"),
             F.expr("count_if(verdict < 0) AS neg_reviews"),
-            F.expr("sum(direction * surprise) AS surprise"),
+            F.expr("sum(IF(startswith(mention, '-'), -surprise, surprise)) AS surprise"),
             F.expr("sum(variance) + 1 AS variance"),
         )
     )

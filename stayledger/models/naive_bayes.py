@@ -66,7 +66,9 @@ def predict(df: DataFrame, column: str, model: DataFrame, name: str, default: st
         return df.select(*keys, F.lit(default).alias(name))
     evidence = skew_join(_terms(df, column, settings.phrases), model, ["term"])
     sums = [F.sum(F.get("weights", i)) for i in range(len(settings.labels))]
-    scores = evidence.groupBy(*keys).agg(F.array(*sums).alias("scores"), F.count("*").alias("terms"))
+    scores = evidence.groupBy(*keys).agg(
+        F.array(*sums).alias("scores"), F.count("*").alias("terms")
+    )
     best = F.expr("int(array_position(scores, array_max(scores))) - 1")
     prediction = F.when(F.col("terms") > 1, F.get(F.lit(settings.labels), best))
     return scores.select(*keys, prediction.otherwise(default).alias(name))

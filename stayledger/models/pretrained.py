@@ -58,7 +58,8 @@ def packaged_scorer() -> Scorer:
 def ready_made_model(spark: SparkSession) -> TextModel:
     """The model of the optional `PACKAGES` if they are installed, else the stock word lists."""
     if all(map(find_spec, PACKAGES)):
-        return TextModel("+".join(PACKAGES), partial(apply_text_udf, scorer_factory=packaged_scorer))
+        analyzer = partial(apply_text_udf, scorer_factory=packaged_scorer)
+        return TextModel("+".join(PACKAGES), analyzer)
     log.warning("%s are not installed; using the stock word lists", " and ".join(PACKAGES))
     analyzer = word_list_analyzer(stock_language_words(spark), stock_lexicon(spark))
     return TextModel("stock-word-lists", analyzer)

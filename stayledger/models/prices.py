@@ -47,7 +47,8 @@ def expected_prices(listings: DataFrame) -> DataFrame:
     priced = materialize(
         listings.where("listing_id IS NOT NULL AND price_per_night > 0")
         .withColumn("data_role", F.expr(f"IF(listing_id % {HOLD_OUT_EVERY} = 0, 'test', 'train')"))
-        .select(*shown, F.log("price_per_night").alias("log_price"), "neighbourhood", *_KINDS, *_SIZES)
+        .withColumn("log_price", F.log("price_per_night"))
+        .select(*shown, "log_price", "neighbourhood", *_KINDS, *_SIZES)
     )
     is_training = F.col("data_role") == "train"
     if priced.where(is_training).isEmpty():

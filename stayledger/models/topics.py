@@ -78,19 +78,20 @@ def _word_topics(clauses: DataFrame, k: int, seed: int) -> tuple[DataFrame, list
 
 
 def review_topics(reviews: DataFrame, lexicon: WordList, k: int = 12, seed: int = 0) -> DataFrame:
-    """Per listing and topic: the clauses of English `reviews` that mention, praise and criticise it.
+    """Per listing and topic: how often English `reviews` mention, praise and criticise it.
 
     `mention_share` is the topic's part of all the listing's clauses that have a topic.
     """
     clauses = _clauses(reviews.dropna(subset="listing_id"), lexicon)
     word_topics, names = _word_topics(clauses, k, seed)
     affinity = F.array(*(F.sum(F.get("affinity", topic)) for topic in range(k)))
+    closest_topic = F.expr("int(array_position(affinity, array_max(affinity))) AS topic")
     mix = (
         clauses.withColumn("word", F.explode("content"))
         .join(word_topics, "word")
         .groupBy("listing_id", "review_id", "clause", "tone")
         .agg(affinity.alias("affinity"))
-        .groupBy("listing_id", F.expr("int(array_position(affinity, array_max(affinity))) AS topic"))
+        .groupBy("listing_id", closest_topic)
         .agg(
             F.count("*").alias("mentions"),
             F.count_if(F.col("tone") >= NEUTRAL_BAND).alias("praised"),

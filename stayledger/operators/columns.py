@@ -41,7 +41,7 @@ def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Share out an input that has too few splits to occupy all cores. Large ones pass as they are."""
+    """Share out an input that has too few splits to occupy all cores; leave large ones alone."""
     if df.rdd.getNumPartitions() > df.sparkSession.sparkContext.defaultParallelism:
         return df
     return df.hint("rebalance", key)

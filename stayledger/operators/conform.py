@@ -29,6 +29,10 @@ def _sources(df: DataFrame, schema: StructType) -> dict[str, str]:
     return {name: spelling.get(name.lower(), "string(NULL)") for name in schema.names}
 
 
+def _non_text(schema: StructType) -> StructType:
+    return StructType([field for field in schema if field.dataType != StringType()])
+
+
 def _typed_columns(df: DataFrame, schema: StructType) -> list[str]:
     sources = _sources(df, schema)
     return [f"{parse_field_sql(sources[f.name], f.dataType)} AS {quoted(f.name)}" for f in schema]
@@ -43,14 +47,14 @@ def conform_by_name(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def check_types(df: DataFrame, schema: StructType) -> DataFrame:
-    """Add the struct `typed`, as in `conform_by_name`, and the first `bad_column`, if any."""
+    """Add the struct `typed` of the parsed non-text columns, and the first `bad_column`, if any."""
+    parsed = _non_text(schema)
     failures = [
         f"IF({source} IS NOT NULL AND typed.{quoted(name)} IS NULL, {literal(name)}, NULL)"
-        for name, source in _sources(df, schema).items()
-        if not isinstance(schema[name].dataType, StringType)
+        for name, source in _sources(df, parsed).items()
     ]
     first_failure = F.expr(f"coalesce({', '.join([*failures, 'string(NULL)'])})")
-    typed = compute_once(df, "typed", F.expr(f"struct({', '.join(_typed_columns(df, schema))})"))
+    typed = compute_once(df, "typed", F.expr(f"struct({', '.join(_typed_columns(df, parsed))})"))
     return compute_once(typed, "bad_column", first_failure)
 
 
@@ -61,4 +65,6 @@ def skip_bad_rows(df: DataFrame, schema: StructType) -> DataFrame:
 
 def load_typed(df: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """`skip_bad_rows` and `conform_by_name` in one parse, followed by the columns in `keep`."""
-    return check_types(df, schema).where("bad_column IS NULL").select("typed.*", *keep)
+    values = _sources(df, schema) | {n: f"typed.{quoted(n)}" for n in _non_text(schema).names}
+    columns = [f"{value} AS {quoted(name)}" for name, value in values.items()]
+    return check_types(df, schema).where("bad_column IS NULL").selectExpr(*columns, *keep)

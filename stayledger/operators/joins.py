@@ -20,11 +20,11 @@ def skew_join(
     """An inner or left equi-join in which a hot key of `facts` is split over many tasks.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
-    and a lookup that was just grouped by `keys` does not. Joining on a hash of the keys as well
-    gives each side a shuffle of its own. Facts with a null key match nothing, so they are dealt
-    out by the column `spread_nulls_by` instead of meeting in one partition.
+    and a lookup that was just grouped by `keys` does not. Joining on a bit of the keys' hash as
+    well gives each side a shuffle of its own. Facts with a null key match nothing, so they are
+    dealt out by the column `spread_nulls_by` instead of meeting in one partition.
     """
-    route = fact_route = F.xxhash64(*keys)
+    route = fact_route = F.xxhash64(*keys).bitwiseAND(1)
     if spread_nulls_by:
         unkeyed = F.array_contains(F.array(*map(F.isnull, keys)), True)
         fact_route = F.when(unkeyed, F.xxhash64(spread_nulls_by)).otherwise(route)

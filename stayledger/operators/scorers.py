@@ -1,5 +1,6 @@
 """Bringing your own Python scorer for language and sentiment."""
 
+import re
 import sys
 from collections.abc import Callable, Iterator, Mapping
 
@@ -18,19 +19,19 @@ from stayledger.operators.columns import compute_once
 Scorer = Callable[[str], Mapping]
 ScorerFactory = Callable[[], Scorer]
 
-_NO_RESULT = {"lang": UNKNOWN, "score": 0.0}
+_NO_RESULT = UNKNOWN, 0.0
 
 # These functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _guarded_result(scorer: Scorer, text: str | None) -> dict:
+def _guarded_result(scorer: Scorer, text: str | None) -> tuple[str, float]:
     if text is None or len(text.strip(WHITESPACE)) < MIN_SCORABLE_CHARS:
         return _NO_RESULT
     try:
         result = scorer(text)
         lang = str(result["lang"] or UNKNOWN)
-        return {"lang": lang, "score": float(result["score"]) if lang == ENGLISH else 0.0}
+        return lang, float(result["score"]) if lang == ENGLISH else 0.0
     except Exception:
         return _NO_RESULT
 
@@ -61,9 +62,10 @@ def apply_text_udf(
 
 def exclamation_scorer() -> Scorer:
     """A model-free scorer to copy from: ASCII counts as English, and `!` as enthusiasm."""
+    letter = re.compile("[A-Za-z]")
 
     def score(text: str) -> dict:
-        if not any(char.isascii() and char.isalpha() for char in text):
+        if not letter.search(text):
             raise ValueError("The text has no letters to go by")
         marks = text.count("!")
         return {"lang": ENGLISH if text.isascii() else "other", "score": marks / (marks + 1)}

@@ -38,8 +38,9 @@ def reload_snapshot(
 def reload_all(store: Store, landing_root: str, date: dt.date) -> list[DataFrame]:
     """Replace the bronze listings, reviews and registrations; or none, if a feed is missing."""
     spark = store.spark
-    scans = run_together(spark, (partial(scan_snapshot, spark, landing_root, f, date) for f in FEEDS))
-    loads = [partial(_replace, fields, feed, store) for fields, feed in zip(scans, FEEDS)]
+    scans = [partial(scan_snapshot, spark, landing_root, feed, date) for feed in FEEDS]
+    found = run_together(spark, scans)
+    loads = [partial(_replace, fields, feed, store) for fields, feed in zip(found, FEEDS)]
     return run_together(spark, loads)
 
 

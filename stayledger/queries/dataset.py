@@ -116,6 +116,12 @@ class Dataset:
         """The silver reviews."""
         return silver.silver_reviews(self.table("reviews_raw"))
 
+    @cached_property
+    def labelled_reviews(self) -> DataFrame:
+        """The silver reviews that have a hand label. No other text is cleaned."""
+        labelled = self.table("review_labels").select(F.col("review_id").alias("id"))
+        return silver.silver_reviews(self.table("reviews_raw").join(labelled, "id", "left_semi"))
+
     @cached_property
     def registry(self) -> DataFrame:
         """The silver registrations."""

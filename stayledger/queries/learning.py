@@ -37,7 +37,7 @@ def learn_lexicon_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and weights that the hand labels suggest adding to the sentiment lexicon."""
     data = Dataset(spark, data_dir)
     labels = data.table("review_labels")
-    return lexicon_additions.lexicon_additions(data.reviews, labels, data.lexicon)
+    return lexicon_additions.lexicon_additions(data.labelled_reviews, labels, data.lexicon)
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH untagged AS (
     SELECT *,
         regexp_replace(plain, '[^\x00-\x7F]', '', 'g') AS narrow,
         trim(regexp_replace(narrow, ' +', ' ', 'g'), ' ') AS processed_comments,
-        CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND date NOT LIKE '0000%'
+        CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+            AND date NOT LIKE '0000%'
              THEN try_cast(date AS DATE) END AS review_date
     FROM untagged
 )

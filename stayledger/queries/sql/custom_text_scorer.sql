@@ -6,6 +6,7 @@ WITH judged AS (
              ELSE 'unknown' END AS detected_lang
     FROM reviews_raw
 )
-SELECT review_id, detected_lang, if(detected_lang = 'en', marks / (marks + 1), 0) AS sentiment_score,
+SELECT review_id, detected_lang,
+    if(detected_lang = 'en', marks / (marks + 1), 0) AS sentiment_score,
     if(detected_lang = 'en', if(marks > 0, 'Positive', 'Neutral'), 'Non-English') AS sentiment_label
 FROM judged

@@ -1,6 +1,7 @@
 -- uses: silver_reviews
 WITH placed AS (
-    SELECT reviewer_id, year(min(review_date) OVER (PARTITION BY reviewer_id))::INTEGER AS cohort_year,
+    SELECT reviewer_id, year(min(review_date) OVER (PARTITION BY reviewer_id))::INTEGER
+        AS cohort_year,
         year(review_date)::INTEGER - cohort_year AS years_since
     FROM silver_reviews WHERE reviewer_id IS NOT NULL AND review_date IS NOT NULL
 ), cohorts AS (

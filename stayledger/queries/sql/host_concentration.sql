@@ -7,5 +7,6 @@ WITH shares AS (
 )
 SELECT neighbourhood, sum(held)::BIGINT AS listings, count(*) AS hosts,
     first(host_id ORDER BY held DESC, host_id) AS top_host_id, max(share) AS top_host_share,
-    sum(share * share) AS concentration, sum(if(held_anywhere >= 2, share, 0)) AS multi_listing_share
+    sum(share * share) AS concentration,
+        sum(if(held_anywhere >= 2, share, 0)) AS multi_listing_share
 FROM shares GROUP BY ALL

@@ -1,5 +1,6 @@
 -- uses: gold_listings
-SELECT host_id, count(*) AS listings, count(*) FILTER (license_status = 'Active') AS active_listings,
+SELECT host_id, count(*) AS listings,
+    count(*) FILTER (license_status = 'Active') AS active_listings,
     count(DISTINCT neighbourhood) AS neighbourhoods,
     coalesce(sum(my_est_annual_revenue), 0) AS est_revenue,
     sum(total_reviews)::BIGINT AS total_reviews, sum(pos_reviews)::BIGINT AS pos_reviews,

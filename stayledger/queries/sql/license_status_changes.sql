@@ -8,7 +8,8 @@ steps AS (
 ), statuses AS (
     SELECT snapshot_date, listing_id, cleaned.str_license AS license,
         EXISTS (FROM loaded_registrations r WHERE r.snapshot_date = l.snapshot_date
-                AND upper(trim(operator_registration_number, ' ')) = l.cleaned.str_license) AS active
+                AND upper(trim(operator_registration_number, ' ')) = l.cleaned.str_license)
+                    AS active
     FROM ({delivered_listings}) l
 )
 SELECT s.snapshot_date, n.listing_id, previous_date, o.license AS old_license,

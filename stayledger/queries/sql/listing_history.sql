@@ -1,6 +1,7 @@
 -- uses: checked_listings
 WITH daily AS (
-    SELECT DISTINCT ON (id, scraped_date) id AS listing_id, scraped_date, price_per_night, str_license
+    SELECT DISTINCT ON (id, scraped_date) id AS listing_id, scraped_date, price_per_night,
+        str_license
     FROM checked_listings
     WHERE id IS NOT NULL AND scraped_date IS NOT NULL AND price_per_night IS NOT NULL
     ORDER BY price_per_night, str_license

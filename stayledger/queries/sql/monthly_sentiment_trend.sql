@@ -1,6 +1,7 @@
 -- uses: gold_review_sentiment, silver_listings
 WITH monthly AS (
-    SELECT neighbourhood, date_trunc('month', review_date)::DATE AS review_month, count(*) AS reviews,
+    SELECT neighbourhood, date_trunc('month', review_date)::DATE AS review_month,
+        count(*) AS reviews,
         count(*) FILTER (sentiment_label = 'Positive') AS pos_reviews,
         count(*) FILTER (sentiment_label = 'Negative') AS neg_reviews,
         avg(sentiment_score::DECIMAL(5, 4)) FILTER (detected_lang = 'en') AS avg_score

@@ -6,6 +6,7 @@ WITH bounded AS (
     FROM gold_listings WHERE neg_reviews >= 1
 )
 SELECT listing_id,
-    row_number() OVER (ORDER BY round(negative_bound, 9) DESC, listing_id)::INTEGER AS criticism_rank,
+    row_number() OVER (ORDER BY round(negative_bound, 9) DESC, listing_id)::INTEGER
+        AS criticism_rank,
     neighbourhood, review_scores_rating, pos_reviews, neg_reviews, negative_bound
 FROM bounded QUALIFY criticism_rank <= 100

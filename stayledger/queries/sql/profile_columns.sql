@@ -10,4 +10,5 @@ WITH filled AS (
 )
 SELECT c.table_name, column_name, ordinal_position::INTEGER AS column_position,
     replace(lower(data_type), 'varchar', 'string') AS data_type, row_count, value AS non_null_count
-FROM information_schema.columns c JOIN filled f ON c.table_name = f.table_name AND column_name = name
+FROM information_schema.columns c JOIN filled f ON c.table_name = f.table_name
+    AND column_name = name

@@ -9,5 +9,6 @@ WITH checked AS (
         count(*) AS reviews
     FROM checked GROUP BY ALL
 )
-SELECT *, reviews / sum(reviews) OVER (PARTITION BY threshold_percent, hand_label) AS hand_label_share
+SELECT *, reviews / sum(reviews) OVER (PARTITION BY threshold_percent, hand_label)
+    AS hand_label_share
 FROM matrix

@@ -4,7 +4,8 @@ WITH means AS (
     WHERE detected_lang = 'en' GROUP BY ALL HAVING count(*) >= 3
 ), ratings AS (
     SELECT rating_column, rating, sentiment
-    FROM (SELECT sentiment, COLUMNS('^review_scores') FROM silver_listings JOIN means USING (listing_id))
+    FROM (SELECT sentiment, COLUMNS('^review_scores') FROM silver_listings JOIN means
+        USING (listing_id))
     UNPIVOT (rating FOR rating_column IN (COLUMNS('^review_scores')))
     WHERE isfinite(rating)
 ), wanted AS (

@@ -1,7 +1,8 @@
 -- uses: delivered_listings, silver_listings
 WITH ranked AS (
     SELECT listing_id, snapshot_date,
-        rank() OVER (PARTITION BY listing_id ORDER BY last_scraped DESC NULLS FIRST, cleaned) AS place
+        rank() OVER (PARTITION BY listing_id ORDER BY last_scraped DESC NULLS FIRST, cleaned)
+            AS place
     FROM delivered_listings
 ), writes AS (
     SELECT * FROM ranked

@@ -19,7 +19,8 @@ def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw comment after cleaning, with the verdict of the review filters."""
     cleaned = with_clean_text(Dataset(spark, data_dir).table("reviews_raw"))
     text = F.col(REVIEW_TEXT)
-    judged = cleaned.select(F.col("id").alias("review_id"), text, text_verdict(text).alias("verdict"))
+    verdict = text_verdict(text).alias("verdict")
+    judged = cleaned.select(F.col("id").alias("review_id"), text, verdict)
     return judged.withColumn("kept_single_line", (F.col("verdict") == KEPT) & is_single_line(text))
 
 
@@ -61,7 +62,7 @@ def sentiment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Computed against hand labels, at the standard threshold and at stricter ones."""
     data = Dataset(spark, data_dir)
     labels = data.table("review_labels")
-    return scoring_quality.sentiment_label_agreement(data.reviews, labels, data.analyzer)
+    return scoring_quality.sentiment_label_agreement(data.labelled_reviews, labels, data.analyzer)
 
 
 def language_detection_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.parsing import PADDED_DAY, PLAIN_NUMBER, WHOLE_NUMBER
-from stayledger.functions.records import field_value, split_record
+from stayledger.functions.records import field_value_sql, split_record
 from stayledger.operators.columns import zero_fill
 from stayledger.operators.counting import count_by_key
 from stayledger.operators.ranking import top_per_group
@@ -75,14 +75,14 @@ def infer_feed_schemas(deliveries: Deliveries) -> DataFrame:
         "file_id", F.posexplode(split_record(F.col("record_text")))
     )
     observed = (
-        fields.withColumn("value", field_value(F.col("col")))
+        fields.withColumn("value", F.expr(field_value_sql("col")))
         .groupBy("file_id", "pos")
         .agg(
             F.bit_and(_types_fitted(F.col("value"))).alias("fitted"),
             F.count("value").alias("non_null_count"),
         )
     )
-    fitting = [F.when(F.col("fitted").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
+    fitting = [F.when(F.expr(f"fitted & {bit} > 0"), name) for name, bit in _TYPE_BITS.items()]
     columns = _header_columns(deliveries).join(observed, ["file_id", "pos"], "left")
     return zero_fill(columns, ["non_null_count"]).select(
         "snapshot_date",
@@ -114,6 +114,6 @@ def preview_feeds(
             "record_number",
             "column_position",
             "column_name",
-            field_value(F.get("fields", "pos")).alias("field_value"),
+            F.expr(field_value_sql("get(fields, pos)")).alias("field_value"),
         )
     )

@@ -8,7 +8,7 @@ from stayledger.operators.counting import count_by_key
 from stayledger.operators.joins import skew_join
 from stayledger.sources.scratch import materialize
 
-_SWEEPS_PER_CHECKPOINT = 2
+_SWEEPS_PER_CHECKPOINT = 3
 
 
 def guest_return_cohorts(reviews: DataFrame) -> DataFrame:
@@ -49,13 +49,24 @@ def listing_activity_spells(reviews: DataFrame, max_gap_days: int = 180) -> Data
     )
 
 
-def _effects(pairs: DataFrame, side: str, others: DataFrame | None, damping: float) -> DataFrame:
-    """The damped mean `excess` per `side`, after taking out the other side's effects."""
-    excess = F.col("excess")
-    if others is not None:
-        pairs = skew_join(pairs, others, others.drop("effect").columns)
-        excess -= F.col("reviews") * F.col("effect")
-    return pairs.groupBy(side).agg((F.sum(excess) / (F.sum("reviews") + damping)).alias("effect"))
+def _pool_one_listing_guests(pairs: DataFrame) -> DataFrame:
+    """Let one row stand for all `guests` who wrote equally often about one listing and no other.
+
+    An effect is linear in the `excess`, so their mean behaves exactly as they do together. Most
+    guests are of this kind, which leaves the sweeps a fraction of the rows.
+    """
+    travel = count_by_key(pairs, ["reviewer_id"], "listings")
+    identity = F.when(F.col("listings") > 1, F.col("reviewer_id")).alias("identity")
+    return (
+        skew_join(pairs, travel, ["reviewer_id"])
+        .groupBy("listing_id", "reviews", identity)
+        .agg(
+            F.min("reviewer_id").alias("reviewer_id"),
+            F.avg("excess").alias("excess"),
+            F.count("*").alias("guests"),
+        )
+        .drop("identity")
+    )
 
 
 def guest_adjusted_scores(scored: DataFrame, sweeps: int = 10, damping: float = 5) -> DataFrame:
@@ -72,15 +83,26 @@ def guest_adjusted_scores(scored: DataFrame, sweeps: int = 10, damping: float =
     )
     mean = totals.agg(mean_score(F.sum("points"), F.sum("reviews"))).first()[0] or 0.0
     excess = F.col("points") / 10**SCORE_PLACES - F.col("reviews") * mean
-    pairs = totals.withColumn("excess", excess).drop("points")
+    pairs = materialize(_pool_one_listing_guests(totals.withColumn("excess", excess)))
 
-    listing_effects = _effects(pairs, "listing_id", None, damping)
+    def fit_listings(with_guest_effects: DataFrame) -> DataFrame:
+        effect = f"sum(guests * (excess - reviews * effect)) / (sum(guests * reviews) + {damping})"
+        return with_guest_effects.groupBy("listing_id").agg(
+            F.expr(effect).alias("effect"), F.expr("sum(guests * reviews) AS all_reviews")
+        )
+
+    def fit_guests(with_listing_effects: DataFrame) -> DataFrame:
+        effect = f"sum(excess - reviews * effect) / (sum(reviews) + {damping})"
+        return with_listing_effects.groupBy("reviewer_id").agg(F.expr(effect).alias("effect"))
+
+    listings = fit_listings(pairs.withColumn("effect", F.lit(0.0)))
     for sweep in range(1, sweeps):
-        guest_effects = _effects(pairs, "reviewer_id", listing_effects, damping)
-        listing_effects = _effects(pairs, "listing_id", guest_effects, damping)
+        guests = fit_guests(skew_join(pairs, listings, ["listing_id"]))
+        listings = fit_listings(skew_join(pairs, guests, ["reviewer_id"]))
         if sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            listing_effects = materialize(listing_effects)
-
-    counts = pairs.groupBy("listing_id").agg(F.sum("reviews").alias("reviews"))
-    adjusted = (F.col("effect") + mean).alias("adjusted_score")
-    return counts.join(listing_effects, "listing_id").select("listing_id", "reviews", adjusted)
+            listings = materialize(listings)
+    return listings.select(
+        "listing_id",
+        F.col("all_reviews").alias("reviews"),
+        (F.col("effect") + mean).alias("adjusted_score"),
+    )

@@ -85,7 +85,8 @@ def price_outliers(listings: DataFrame, min_group_size: int = 8) -> DataFrame:
     side = F.expr("""
         CASE WHEN price_per_night > q3 + 1.5 * (q3 - q1) THEN 'high'
              WHEN price_per_night < q1 - 1.5 * (q3 - q1) THEN 'low' END""")
-    return attach_group_values(prices, judged, _MARKET).withColumn("side", side).dropna(subset="side")
+    compared = attach_group_values(prices, judged, _MARKET)
+    return compared.withColumn("side", side).dropna(subset="side")
 
 
 def revenue_estimate_gap(gold: DataFrame) -> DataFrame:
@@ -115,8 +116,13 @@ def revenue_estimate_gap(gold: DataFrame) -> DataFrame:
 
 def nearby_price_comparison(listings: DataFrame, k: int = 5, radius: int = 1000) -> DataFrame:
     """Each listing's price beside that of its `k` nearest listings of the same room type."""
-    points = listings.dropna(subset=["listing_id", "room_type"]).where(has_position()).selectExpr(
-        "listing_id AS id", "room_type AS group", "latitude", "longitude", "price_per_night AS value"
+    mapped = listings.dropna(subset=["listing_id", "room_type"]).where(has_position())
+    points = mapped.selectExpr(
+        "listing_id AS id",
+        "room_type AS group",
+        "latitude",
+        "longitude",
+        "price_per_night AS value",
     )
     total = f"aggregate(neighbours.value, CAST(0 AS {MONEY}), (total, price) -> total + price)"
     return nearest_neighbours(materialize(points), k, radius).selectExpr(

@@ -72,12 +72,13 @@ def _agreement_with(rating_column: str) -> Column:
     sentiment = F.when(rating.isNotNull(), F.col("sentiment"))
     both_vary = (F.min(rating) < F.max(rating)) & (F.min(sentiment) < F.max(sentiment))
     spread = F.stddev_pop(rating) * F.stddev_pop(sentiment)
+    correlation = F.try_divide(F.covar_pop(rating, sentiment), spread)
     return F.struct(
         F.lit(rating_column).alias("rating_column"),
         F.count(rating).alias("listings"),
         F.avg(rating).alias("avg_rating"),
         F.avg(sentiment).alias("avg_sentiment"),
-        F.when(both_vary, F.try_divide(F.covar_pop(rating, sentiment), spread)).alias("correlation"),
+        F.when(both_vary, correlation).alias("correlation"),
     )
 
 
@@ -121,7 +122,7 @@ def most_criticised_listings(gold: DataFrame, n: int = 100) -> DataFrame:
 
 
 def complaint_words(scored: DataFrame, ignored: DataFrame, min_reviews: int = 5) -> DataFrame:
-    """Words, other than each `word` in `ignored`, with how much likelier they are in a complaint."""
+    """How much likelier each word is in a negative review, except for each `word` in `ignored`."""
     # Every review also gets the empty word, whose counts are then the two labels' totals.
     review_words = F.array_append(F.array_distinct(words(F.col(REVIEW_TEXT))), "")
     mentions = scored.where(F.col("sentiment_label").isin(NEGATIVE, POSITIVE)).select(

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.records import field_value, split_record
+from stayledger.functions.records import field_value_sql, split_record
 from stayledger.operators.columns import compute_once, quoted
 from stayledger.operators.conform import load_typed
 from stayledger.schemas import Feed
@@ -26,7 +26,7 @@ class DeliveredFile(NamedTuple):
 
 @dataclass(frozen=True)
 class Deliveries:
-    """`files` has a `DeliveredFile` per row; `records` has `record_id`, `file_id`, `record_text`."""
+    """`files` holds `DeliveredFile` rows; `records` has `record_id`, `file_id`, `record_text`."""
 
     files: DataFrame
     records: DataFrame
@@ -83,15 +83,13 @@ class Deliveries:
             "fields",
             split_record(F.col("record_text")),
         )
-        picked = F.transform("places", lambda place: F.get("fields", place - 1))
-        bound = compute_once(split, "values", F.transform(picked, field_value))
+        values = [
+            f"{field_value_sql(f'get(fields, places[{i}] - 1)')} AS {quoted(name)}"
+            for i, name in enumerate(feed.schema.names)
+        ]
         fits = "size(fields) = width" if feed.exact_width else "true"
-        return bound.selectExpr(
-            "record_id",
-            "snapshot_date",
-            "record_text",
-            f"{fits} AS fits_header",
-            *(f"values[{i}] AS {quoted(name)}" for i, name in enumerate(feed.schema.names)),
+        return split.selectExpr(
+            "record_id", "snapshot_date", "record_text", f"{fits} AS fits_header", *values
         )
 
     def rows(self, feed: Feed, dates: Sequence[dt.date] | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ a green folder. A replacement overwrites the idle one and then publishes it by a
 empty marker file. A table has one writer at a time.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stayledger.operators.columns import quoted
 from stayledger.sources import files
 from stayledger.sources.scratch import scratch_folder
 
@@ -29,10 +31,15 @@ class SchemaMismatchError(ValueError):
 
 @dataclass(frozen=True)
 class Store:
-    """A session and the folder that holds its tables."""
+    """A session and the folder that holds its tables.
+
+    With `in_catalog`, each layer is also a schema in the session's catalog and each replaced table
+    a view there, such as `gold.listings`, which gives BI tools a name that never changes.
+    """
 
     spark: SparkSession
     root: str
+    in_catalog: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -45,12 +52,19 @@ class Store:
 
     def version(self, table: str) -> int:
         """The newest published version of `table`, counted from 1; 0 if there is none."""
-        markers = files.list_names(self.spark, f"{self.folder(table)}/_published")
-        return max((int(name) for name in markers if name.isdigit()), default=0)
+
+        def is_ahead(version: int) -> bool:
+            return not files.exists(self.spark, self._marker(table, version))
+
+        # Versions have no gaps, so the last is found without listing a stream's many markers.
+        bound = 1
+        while not is_ahead(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_ahead) - 1
 
     def publish(self, table: str, version: int) -> None:
         """Show readers a version whose files are complete."""
-        files.create_marker(self.spark, f"{self.folder(table)}/_published/{version}")
+        files.create_marker(self.spark, self._marker(table, version))
 
     def has(self, table: str) -> bool:
         """Whether `table` has been published."""
@@ -63,6 +77,9 @@ class Store:
             raise MissingTableError(f"There is no table {table} in {self.root}")
         return f"{self.folder(table)}/{_SIDES[version % len(_SIDES)]}"
 
+    def _marker(self, table: str, version: int) -> str:
+        return f"{self.folder(table)}/_published/{version}"
+
 
 def read_table(store: Store, table: str, schema: StructType | str | None = None) -> DataFrame:
     """The published rows of `table`: all columns, or those of `schema`."""
@@ -77,8 +94,14 @@ def read_or_empty(store: Store, table: str, schema: StructType) -> DataFrame:
     """
     if version := store.version(table):
         return store.spark.read.schema(schema).parquet(store.location(table, version))
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return store.spark.range(0).select(*nulls).limit(0)
+    typed = store.spark.range(1).select(F.lit(None).cast(schema).alias("row"))
+    return typed.select("row.*").limit(0)
+
+
+def _point_catalog_at(spark: SparkSession, table: str, location: str) -> None:
+    layer, name = map(quoted, table.split("/"))
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+    spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.{quoted(location)}")
 
 
 def replace_table(df: DataFrame, store: Store, table: str) -> DataFrame:
@@ -90,6 +113,8 @@ def replace_table(df: DataFrame, store: Store, table: str) -> DataFrame:
     location = store.location(table, version)
     df.write.mode("overwrite").parquet(location)
     store.publish(table, version)
+    if store.in_catalog:
+        _point_catalog_at(store.spark, table, location)
     return store.spark.read.schema(df.schema).parquet(location)
 
 

@@ -69,7 +69,8 @@ def raise_negative_review_alerts(
     differ as soon as there are two, and repeats cannot move them.
     """
     keys = ["listing_id", "alert_month"]
-    versions = review_versions(raw_reviews).dropna(subset=["review_id", "listing_id", "review_date"])
+    needed = ["review_id", "listing_id", "review_date"]
+    versions = review_versions(raw_reviews).dropna(subset=needed)
     due = (
         gold_review_sentiment(versions, analyzer)
         .where(has_label(NEGATIVE))

@@ -1,6 +1,6 @@
 """A small set of input tables that is dense with nulls, ties, repeats and borderline values.
 
-All names, licences and review texts here are made up for the tests, and many are corrupt on purpose.
+All names, licences and review texts are made up for the tests; many are corrupt on purpose.
 """
 
 import random
@@ -12,7 +12,7 @@ from tests.support import day, write_parquet
 LEXICON = [
     {"token": token, "kind": kind, "weight": weight}
     for kind, weights in {
-        "valence": {"great": 2.8, "clean": 2.0, "meh": 0.0, "ok": 0.194, "dirty": -1.7, "bad": -2.3},
+        "valence": {"great": 2.8, "clean": 2, "meh": 0, "ok": 0.194, "dirty": -1.7, "bad": -2.3},
         "degree": {"very": 0.293, "slightly": -0.293},
         "negation": {"not": 0.0, "didnt": 0.0},
     }.items()

@@ -19,7 +19,7 @@ from stayledger.queries import reviews
 from stayledger.session import small_frame
 from tests.support import assert_rows, rows, run_sql
 
-amounts = st.one_of(st.integers(-3, 3), st.integers(10**9, 10**9 + 9), st.integers(-(10**20), 10**20))
+amounts = st.integers(-3, 3) | st.integers(10**9, 10**9 + 9) | st.integers(-(10**20), 10**20)
 
 
 @hypothesis.settings(max_examples=6, deadline=None, database=None, derandomize=True)

@@ -69,11 +69,14 @@ def test_the_audit_sample_has_exact_sizes_and_weights(spark, data_dir):
 
 def test_the_audit_sample_depends_on_the_seed_alone_and_favours_no_ids(spark):
     scored = spark.range(10_000).selectExpr(
-        "id AS review_id", "'' AS processed_comments", "'' AS detected_lang", "'' AS sentiment_label"
+        "id AS review_id",
+        "'fine' AS processed_comments",
+        "'en' AS detected_lang",
+        "'Neutral' AS sentiment_label",
     )
 
     def draw(df, seed):
-        return {row[0] for row in rows(estimates.sentiment_audit_sample(df, 500, seed), "review_id")}
+        return {row.review_id for row in estimates.sentiment_audit_sample(df, 500, seed).collect()}
 
     sample = draw(scored, 1)
     assert sample == draw(scored.repartition(3), 1) != draw(scored, 2)

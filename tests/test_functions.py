@@ -75,7 +75,8 @@ def test_licence_type_goes_by_the_untrimmed_text(check):
 
 
 def test_licence_key_ignores_case_and_outer_spaces_only(check):
-    check(licenses.normalize_key, {" str-1 ": "STR-1", "\tstraße": "\tSTRASSE", " ": "", None: None})
+    cases = {" str-1 ": "STR-1", "\tstraße": "\tSTRASSE", " ": "", None: None}
+    check(licenses.normalize_key, cases)
 
 
 def test_cleaning(check):
@@ -109,7 +110,7 @@ def test_words_are_runs_of_letters_without_apostrophes(check):
     check(text.words, {"Didn't 2sleep-in!": ["didnt", "sleep", "in"], "42": [], None: None})
 
 
-def test_records_split_at_unquoted_commas(check):
+def test_records_split_at_unquoted_commas(spark):
     long_field = 'say ""hi"", ' * 20_000
     cases = {
         'a,"b,\r\n""c""",': ["a", 'b,\r\n"c"', None],
@@ -117,7 +118,11 @@ def test_records_split_at_unquoted_commas(check):
         '"ends in \\",5" nail': ["ends in \\", '5" nail'],
         f'"{long_field}"': [long_field.replace('""', '"')],
     }
-    check(lambda record: F.transform(records.split_record(record), records.field_value), cases)
+    split = small_frame(spark, [[record] for record in cases], "record string").withColumn(
+        "fields", records.split_record(F.col("record"))
+    )
+    values = split.selectExpr("record", f"transform(fields, f -> {records.field_value_sql('f')})")
+    assert dict(values.collect()) == cases
 
 
 def test_snapshot_key_defaults_to_today_in_utc_in_any_session_zone(check, settings):

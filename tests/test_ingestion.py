@@ -12,7 +12,7 @@ from stayledger.queries import loading_steps
 from stayledger.queries.dataset import Dataset
 from stayledger.schemas import FEEDS, LISTINGS_FEED, REGISTRY_FEED, REVIEWS_FEED
 from stayledger.sources import csv_feeds
-from stayledger.sources.deliveries import Deliveries
+from stayledger.sources.deliveries import DeliveredFile, Deliveries
 from stayledger.sources.landing import land_deliveries, landed_dates
 from stayledger.sources.store import read_table
 from tests.support import day, frame, rows
@@ -23,7 +23,7 @@ MAY, JUNE = day("2025-05-01"), day("2025-06-01")
 def deliver(spark, *files) -> Deliveries:
     headers, records = [], []
     for file_id, (date, name, header, texts) in enumerate(files):
-        headers.append(dict(file_id=file_id, snapshot_date=date, file_name=name, header_text=header))
+        headers.append(DeliveredFile(file_id, date, name, header)._asdict())
         for text in texts:
             records.append(dict(record_id=len(records), file_id=file_id, record_text=text))
     return Deliveries(frame(spark, "feed_files", headers), frame(spark, "feed_records", records))
@@ -63,7 +63,7 @@ def test_a_failed_write_fails_the_landing(spark, tmp_path):
 
 
 def test_a_single_file_from_the_publisher_is_bound_by_name(store, tmp_path):
-    content = 'Comments,,a.b,ID\n"x\r\n""y""\\",0,0,1.5\nNULL,0,0,2,surplus\n\nshort\nbad,0,0,oops\n'
+    content = 'Comments,,a.b,ID\n"x\r\n""y""\\",0,0,1.5\nNULL,0,0,2,more\n\nshort\nbad,0,0,oops\n'
     (tmp_path / "2025-05-01").mkdir()
     (tmp_path / "2025-05-01" / REVIEWS_FEED.file_name).write_bytes(gzip.compress(content.encode()))
     loaded = bronze.reload_snapshot(store, str(tmp_path), REVIEWS_FEED, MAY)

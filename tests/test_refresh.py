@@ -96,7 +96,7 @@ def test_a_failed_stage_stops_the_later_ones(store, tmp_path, analyzer):
     assert not store.has(tables.SCORED_REVIEWS) and not store.has(tables.GOLD_LISTINGS)
 
 
-def test_a_stop_between_the_gold_writes_loses_nothing(spark, store, tmp_path, analyzer, monkeypatch):
+def test_a_stop_after_scoring_loses_nothing(spark, store, tmp_path, analyzer, monkeypatch):
     refresh.refresh_all(store, publish(tmp_path, MAY), analyzer, MAY)
     silver.build_reviews(frame(spark, "reviews_raw", [review(4, listing_id=2)]), store)
 
@@ -112,7 +112,7 @@ def test_a_stop_between_the_gold_writes_loses_nothing(spark, store, tmp_path, an
 
 
 def replay_in_sql(data_dir: str, workspace: Path) -> list[tuple]:
-    """The backfill's log, from each date's tables according to DuckDB and a dictionary of scores."""
+    """The backfill's log, from each date's tables in DuckDB and a dictionary of scores."""
     files = pq.read_table(f"{data_dir}/feed_files.parquet").to_pylist()
     bronze = {"listings_raw": "listings", "reviews_raw": "reviews", "str_reg_raw": "registrations"}
     loaded = {t: run_sql(data_dir, f"loaded_{name}").to_pylist() for t, name in bronze.items()}
@@ -149,7 +149,8 @@ def test_backfill_equals_a_replay_in_sql(spark, data_dir, tmp_path):
 def test_late_and_repeated_deliveries_do_not_change_merged_listings(spark, store):
     def merge(date, *raw):
         merged = merges.upsert_listings(frame(spark, "listings_raw", list(raw)), date, store)
-        return rows(merged, "listing_id", "price_per_night", "first_seen", "last_changed", "updates")
+        past = "first_seen", "last_changed", "updates"
+        return rows(merged, "listing_id", "price_per_night", *past)
 
     merge(MAY, listing(1, price="1"), listing(None, price="2"))
     newer = listing(1, price="3", last_scraped="2025-05-30")
@@ -164,15 +165,16 @@ def test_sync_scores_only_new_and_edited_texts(spark, store, analyzer):
         return df.withColumn("results", marked)
 
     first = cleaned(spark, review(1), review(2), review(3), review(None))
-    assert set(rows(merges.sync_scored_reviews(first, store, analyzer), "action")) == {("inserted",)}
+    assert rows(merges.sync_scored_reviews(first, store, analyzer), "action") == [("inserted",)] * 4
     export = cleaned(
         spark, review(1, "edited"), review(2, listing_id=7), review(4, "added"), review(None)
     )
     actions = dict(rows(merges.sync_scored_reviews(export, store, marking), "review_id", "action"))
     assert actions == {1: "rescored", 2: "updated", 3: "deleted", 4: "inserted", None: "kept"}
     assert set(rows(merges.sync_scored_reviews(export, store, analyzer), "action")) == {("kept",)}
-    stored = rows(read_table(store, tables.SCORED_REVIEWS), "review_id", "listing_id", "detected_lang")
-    assert stored == [(1, 1, "edited"), (2, 7, "en"), (4, 1, "added"), (None, 1, "en")]
+    stored = read_table(store, tables.SCORED_REVIEWS)
+    expected = [(1, 1, "edited"), (2, 7, "en"), (4, 1, "added"), (None, 1, "en")]
+    assert rows(stored, "review_id", "listing_id", "detected_lang") == expected
 
 
 def test_command_line_from_landed_files_to_sql(spark, store, tmp_path):

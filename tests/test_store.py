@@ -61,6 +61,21 @@ def test_stored_tables_can_be_queried_with_sql(spark, store):
     assert rows(spark.sql("SELECT sum(id) FROM silver_numbers")) == [(3,)]
 
 
+def test_catalog_views_follow_every_replacement_and_append(spark, tmp_path):
+    store = Store(spark, str(tmp_path), in_catalog=True)
+    replace_table(spark.range(5), store, TABLE)
+    replace_table(spark.range(2), store, TABLE)
+    assert spark.table("silver.numbers").count() == 2
+    append_table(spark.range(1), store, TABLE)
+    assert spark.table("silver.numbers").count() == 3
+
+
+def test_the_newest_version_is_found_however_many_there_are(store):
+    for version in range(20):
+        assert store.version(TABLE) == version
+        store.publish(TABLE, version + 1)
+
+
 def test_materialized_rows_lie_in_the_checkpoint_directory(spark):
     kept = materialize(spark.range(3))
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

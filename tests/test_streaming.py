@@ -111,7 +111,7 @@ def test_scoring_when_one_batch_catches_up_on_two_deliveries(data, store, feed_i
     assert_ends_as(read_table(store, tables.SCORED_REVIEWS), data, "stream_score_new_reviews")
 
 
-def test_a_crash_between_two_tables_moves_a_count_once(spark, store, tmp_path, analyzer, monkeypatch):
+def test_a_crash_mid_batch_moves_a_count_once(spark, store, tmp_path, analyzer, monkeypatch):
     def catch_up():
         reviews = parquet_stream(spark, str(tmp_path / "inbox"), INPUT_TABLES["reviews_raw"])
         current.track_sentiment_counts(reviews, store, analyzer).awaitTermination()

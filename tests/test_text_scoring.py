@@ -65,14 +65,15 @@ def test_each_sentiment_rule(spark, max_inline):
         None: 0,
     }
     lexicon = sentiment_lexicon(frame(spark, "sentiment_lexicon", LEXICON), max_inline)
-    scores = dict(rows(score_sentiment(texts(spark, strengths), "text", lexicon), "text", "compound"))
+    scored = score_sentiment(texts(spark, strengths), "text", lexicon)
+    scores = dict(rows(scored, "text", "compound"))
     assert scores == {text: round(s / math.sqrt(s * s + 15), 4) for text, s in strengths.items()}
 
 
 def test_a_one_letter_word_can_be_in_capitals_too(spark):
     entries = [{"token": "a", "kind": "valence", "weight": 0.267}]
     lexicon = sentiment_lexicon(frame(spark, "sentiment_lexicon", entries))
-    assert rows(score_sentiment(texts(spark, ["grade A"]), "text", lexicon)) == [("grade A", 1, 0.25)]
+    assert rows(score_sentiment(texts(spark, ["an A"]), "text", lexicon)) == [("an A", 1, 0.25)]
 
 
 def test_word_lists_may_be_empty_or_hold_entries_that_are_no_words(spark):
