@@ -1,17 +1,22 @@
 """Words that the sentiment lexicon lacks, learned from where hand labels disagree with it.
 
-A word that merely keeps company with rated words, as "host" does with "friendly", must get no
-credit. So each review is compared with the others that the lexicon scores alike, and a word is
-proposed when its reviews are consistently judged better or worse than those.
+A word that merely keeps company with telling ones, as "host" does with "friendly", must get no
+credit. So each review is compared with the others that the lexicon scores alike, and what is left
+to explain goes to its gradable words or, failing those, to its one most telling word. A word is
+gradable if it takes degree words, as in "very snug"; such words nearly always carry an opinion
+(Hatzivassiloglou and Wiebe, COLING 2000), so they need less evidence.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayledger.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
+from stayledger.functions.labels import ENGLISH, NEGATIVE, NEUTRAL, POSITIVE
 from stayledger.functions.text import words
+from stayledger.models.stock import stop_words
 from stayledger.operators.joins import skew_join
-from stayledger.operators.sentiment import VALENCE, is_negated_sql, score_sentiment
+from stayledger.operators.sentiment import DEGREE, VALENCE, is_negated_sql, sentiment_of_words
 from stayledger.operators.word_lists import WordList
 from stayledger.plans.silver import REVIEW_TEXT
 from stayledger.sources.scratch import materialize
@@ -21,71 +26,90 @@ _VERDICTS = {POSITIVE: 1, NEUTRAL: 0, NEGATIVE: -1}
 # Reviews are compared within bands of the lexicon's score that are this wide.
 _BAND_WIDTH = 0.2
 
-MAX_VALENCE = 4.0
+_MIN_GRADED_SHARE = 0.05
+_MIN_Z_GRADABLE = 1.5
+
+_MIN_VALENCE = 0.7
+_MAX_VALENCE = 4.0
 
-# About the weight that an ordinary rated word needs to move a verdict by one step.
+# About the weight that a rated word needs to move a verdict by one step.
 _VALENCE_PER_STEP = 2.0
 
 
-def _surprises(reviews: DataFrame, hand_labels: DataFrame, lexicon: WordList) -> DataFrame:
-    """Each labelled text with its verdict's `surprise` and `variance` among those scored alike."""
+def _examples(reviews: DataFrame, hand_labels: DataFrame, lexicon: WordList) -> DataFrame:
+    """Each distinct labelled text as its `verdict`, its score's `band` and its `unlisted` words."""
     verdict = F.coalesce(*(F.when(F.col("sentiment") == k, v) for k, v in _VERDICTS.items()))
     verdicts = hand_labels.select("review_id", verdict.alias("verdict")).dropna()
-    judged = reviews.join(verdicts, "review_id")
-    band = F.expr(f"int(sign(compound) * ceil(abs(compound) / {_BAND_WIDTH}))").alias("band")
-    scored = materialize(
-        score_sentiment(judged, REVIEW_TEXT, lexicon).select(REVIEW_TEXT, "verdict", band)
+    examples = reviews.join(verdicts, "review_id").groupBy(REVIEW_TEXT, "verdict").agg(
+        F.min("review_id").alias("example")
     )
-    usual = scored.groupBy("band").agg(
+    split = examples.withColumn("_words", words(F.col(REVIEW_TEXT)))
+    # A mention is a word, marked "-" in front if negated and "+" behind if graded.
+    unlisted = f"""
+        array_distinct(array_compact(transform(_words, (w, i) -> CASE
+            WHEN w IN {tuple(stop_words(ENGLISH))} THEN NULL
+            WHEN {lexicon.contains("w", lexicon.groups)} THEN NULL
+            ELSE IF({is_negated_sql(lexicon)}, '-', '') || w
+                || IF({lexicon.contains("get(_words, i - 1)", [DEGREE])}, '+', '')
+            END))) AS unlisted"""
+    band = f"int(sign(compound) * ceil(abs(compound) / {_BAND_WIDTH})) AS band"
+    scored = lexicon.attach(sentiment_of_words(split, REVIEW_TEXT, lexicon), "_words")
+    return materialize(scored.selectExpr("example", "verdict", band, unlisted))
+
+
+def _mentions(examples: DataFrame) -> DataFrame:
+    """Each unlisted `token` of each example, with the example's `surprise` and `variance`.
+
+    The surprise is how far the verdict beats those of texts scored alike. It is reversed for a
+    token that is negated.
+    """
+    peers = examples.groupBy("band").agg(
         F.avg("verdict").alias("usual"), F.var_pop("verdict").alias("variance")
     )
-    return skew_join(scored, usual, ["band"]).withColumn("surprise", F.expr("verdict - usual"))
+    mentions = skew_join(examples, peers, ["band"]).withColumn("mention", F.explode("unlisted"))
+    return mentions.selectExpr(
+        "example",
+        "btrim(mention, '+-') AS token",
+        "endswith(mention, '+') AS graded",
+        "verdict",
+        "IF(startswith(mention, '-'), usual - verdict, verdict - usual) AS surprise",
+        "variance",
+    )
+
+
+def _proposals(mentions: DataFrame) -> DataFrame:
+    # The added 1 keeps a word with little evidence near zero.
+    surprise, variance = "sum(surprise)", "(sum(variance) + 1)"
+    weight = f"{_VALENCE_PER_STEP} * {surprise} / {variance}"
+    return mentions.groupBy("token").agg(
+        F.lit(VALENCE).alias("kind"),
+        F.expr(f"round(greatest(least({weight}, {_MAX_VALENCE}), -{_MAX_VALENCE}), 1) AS weight"),
+        F.expr("count(*) AS texts"),
+        F.expr("count_if(verdict > 0) AS positive_texts"),
+        F.expr("count_if(verdict < 0) AS negative_texts"),
+        F.expr(f"count_if(graded) >= count(*) * {_MIN_GRADED_SHARE} AS gradable"),
+        F.expr(f"round({surprise} / sqrt({variance}), 3) AS z_score"),
+    )
 
 
 def lexicon_additions(
-    reviews: DataFrame,
-    hand_labels: DataFrame,
-    lexicon: WordList,
-    min_reviews: int = 5,
-    min_z_score: float = 3.0,
-    min_weight: float = 0.8,
+    reviews: DataFrame, hand_labels: DataFrame, lexicon: WordList, min_texts: int = 5
 ) -> DataFrame:
-    """Proposed lexicon rows (`token`, `kind`, `weight`), each with the evidence for it.
+    """Proposed lexicon rows (`token`, `kind`, `weight`), with the distinct texts that back each.
 
-    `z_score` is the number of standard errors by which the word's reviews beat or miss their peers.
-    A negated mention counts in the opposite direction.
+    `z_score` is the number of standard errors by which those texts beat or miss their peers.
     """
-    surprises = _surprises(reviews, hand_labels, lexicon)
-    texts = surprises.withColumn("_words", words(F.col(REVIEW_TEXT)))
-    unlisted = f"""
-        array_distinct(array_compact(transform(_words, (w, i) -> IF(
-            {lexicon.contains("w", lexicon.groups)},
-            NULL,
-            IF({is_negated_sql(lexicon)}, '-' || w, w)))))"""
-    evidence = (
-        lexicon.attach(texts, "_words")
-        .select("verdict", "surprise", "variance", F.explode(F.expr(unlisted)).alias("mention"))
-        .groupBy(F.expr("trim(LEADING '-' FROM mention) AS token"))
-        .agg(
-            F.count("*").alias("reviews"),
-            F.expr("count_if(verdict > 0) AS pos_reviews"),
-            F.expr("count_if(verdict < 0) AS neg_reviews"),
-            F.expr("sum(IF(startswith(mention, '-'), -surprise, surprise)) AS surprise"),
-            F.expr("sum(variance) + 1 AS variance"),
-        )
-    )
-    weight = f"{_VALENCE_PER_STEP} * surprise / variance"
-    proposals = evidence.selectExpr(
-        "token",
-        f"'{VALENCE}' AS kind",
-        f"round(greatest(least({weight}, {MAX_VALENCE}), -{MAX_VALENCE}), 1) AS weight",
-        "reviews",
-        "pos_reviews",
-        "neg_reviews",
-        "round(surprise / sqrt(variance), 3) AS z_score",
-    )
-    return proposals.where(
-        (F.col("reviews") >= min_reviews)
-        & (F.abs("z_score") >= min_z_score)
-        & (F.abs("weight") >= min_weight)
+    examples = _examples(reviews, hand_labels, lexicon)
+    # The Bayesian information criterion: more texts offer more words the chance to look telling.
+    min_z = math.sqrt(math.log1p(examples.count()))
+    convincing = f"""
+        texts >= {min_texts} AND abs(weight) >= {_MIN_VALENCE}
+        AND abs(z_score) >= IF(gradable, {_MIN_Z_GRADABLE}, {min_z})"""
+    mentions = _mentions(examples)
+    candidates = _proposals(mentions).where(convincing).select("token", "gradable", "weight")
+    most_telling = Window.partitionBy("example").orderBy(
+        F.desc("gradable"), F.abs("weight").desc(), "token"
     )
+    contenders = skew_join(mentions, candidates, ["token"])
+    credited = contenders.withColumn("place", F.rank().over(most_telling))
+    return _proposals(credited.where("gradable OR place = 1")).where(convincing)

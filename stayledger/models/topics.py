@@ -1,13 +1,12 @@
 """What English reviews talk about, and whether they praise or criticise it.
 
-One review may praise the host and criticise the bed, so the unit is the clause. Topics come from
-latent Dirichlet allocation on the clauses' content words. Rated words are left out of those, so
-that topics are about things; they decide the tone instead.
+The things that guests judge are the frequent nouns (Hu and Liu, KDD 2004). Nouns that appear
+between the same words, as "station" and "park" do, are alike and form a topic. Both facts come
+from one count of adjacent words, so the reviews are not iterated over. One review may praise the
+host and criticise the bed, so tone is judged clause by clause.
 """
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,93 +14,133 @@ from stayledger.functions.labels import ENGLISH, NEUTRAL_BAND
 from stayledger.functions.text import words
 from stayledger.models.stock import stop_words
 from stayledger.operators.counting import count_by_key, share_within
-from stayledger.operators.sentiment import CONTRAST_WORD, sentiment_of_words
-from stayledger.operators.word_lists import WordList
+from stayledger.operators.sentiment import CONTRAST_WORD, DEGREE, VALENCE, sentiment_of_words
+from stayledger.operators.word_lists import InlineWords, WordList
 from stayledger.plans.silver import REVIEW_TEXT
-from stayledger.session import small_frame
 from stayledger.sources.scratch import materialize
 
 _CLAUSE_END = rf"[.!?;\n]+| (?i:{CONTRAST_WORD}) "
-_SHORTEST_WORD = 3
-_WORDS_PER_NAME = 5
 
-# A word must make up this part of all content words, which leaves out most names.
-_MIN_WORD_SHARE = 0.0005
+# A noun often follows a determiner or a rated word, hardly ever a degree word like "very", and is
+# mostly the last word of its phrase.
+_DETERMINERS = ("the", "this", "that", "our", "my", "their", "his", "her", "your")
+_MIN_INTRODUCED_SHARE = 0.25
+_MAX_GRADED_SHARE = 0.02
+_MIN_PHRASE_END_SHARE = 0.5
+
+# The size of the model: this many nouns, described by this many neighbouring words.
+MAX_NOUNS = 500
+MAX_CONTEXTS = 1000
 
-# Online LDA learns from a fresh random batch of about this many clauses in each step.
-_BATCH_CLAUSES = 4000
-_STEPS = 15
+# A noun must be at least this common, relative to the commonest, which leaves out most typos.
+_MIN_RELATIVE_USES = 0.01
+
+_WORDS_PER_NAME = 5
 
 
 def _clauses(reviews: DataFrame, lexicon: WordList) -> DataFrame:
-    """Each clause that has `content` words, with its `tone`."""
-    split = reviews.select(
-        "listing_id",
-        "review_id",
-        F.posexplode(F.split(REVIEW_TEXT, _CLAUSE_END)).alias("clause", "text"),
-    ).withColumn("_words", words(F.col("text")))
-    function_words = ", ".join(map(repr, stop_words(ENGLISH)))
-    content = f"""
-        filter(_words, w -> octet_length(w) >= {_SHORTEST_WORD} AND w NOT IN ({function_words})
-                            AND NOT {lexicon.contains("w", lexicon.groups)})"""
-    toned = lexicon.attach(sentiment_of_words(split, "text", lexicon), "_words")
-    kept = ["listing_id", "review_id", "clause", "compound AS tone", f"{content} AS content"]
-    return materialize(toned.selectExpr(*kept)).where("size(content) > 0")
-
-
-def _word_topics(clauses: DataFrame, k: int, seed: int) -> tuple[DataFrame, list[str]]:
-    """Each frequent `word` with its `affinity` to the `k` topics, and a name for each topic."""
-    size, all_words = clauses.agg(F.count("*"), F.sum(F.size("content"))).first()
-    uses = count_by_key(clauses.select(F.explode("content").alias("word")), ["word"], "uses")
-    # No more than 1 / _MIN_WORD_SHARE words can qualify.
-    frequent = uses.where(F.col("uses") >= (all_words or 0) * _MIN_WORD_SHARE)
-    vocabulary = sorted(row.word for row in frequent.collect())
-    weights = np.ones((len(vocabulary), k))
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "content", "features")
-        lda = LDA(
-            k=k,
-            seed=seed,
-            maxIter=_STEPS,
-            subsamplingRate=min(1.0, _BATCH_CLAUSES / size),
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
+    """The `_words` and the `tone` of every clause."""
+    texts = reviews.select("listing_id", F.explode(F.split(REVIEW_TEXT, _CLAUSE_END)).alias("text"))
+    split = texts.where("text != ''").withColumn("_words", words(F.col("text")))
+    toned = sentiment_of_words(split, "text", lexicon)
+    return materialize(toned.selectExpr("listing_id", "_words", "compound AS tone"))
+
+
+def _adjacent_words(clauses: DataFrame) -> DataFrame:
+    """The `uses` of each `first` and `second` word in a row. A clause's edge is the empty word."""
+    seconds = clauses.selectExpr("_words", "posexplode(array_append(_words, '')) AS (i, second)")
+    pairs = seconds.withColumn("first", F.expr("coalesce(get(_words, i - 1), '')"))
+    return materialize(count_by_key(pairs, ["first", "second"], "uses"))
+
+
+def _nouns(pairs: DataFrame, lexicon: WordList) -> list[str]:
+    """The common words that behave like nouns, commonest first."""
+    function_words = ("", *stop_words(ENGLISH))
+    introduces = f"first IN {_DETERMINERS} OR {lexicon.contains('first', [VALENCE])}"
+    listed = lexicon.attach(pairs.withColumn("_words", F.array("first", "second")), "_words")
+    as_second = (
+        listed.where(f"second NOT IN {function_words}")
+        .where(f"NOT {lexicon.contains('second', lexicon.groups)}")
+        .groupBy(F.col("second").alias("word"))
+        .agg(
+            F.sum("uses").alias("uses"),
+            F.expr(f"sum(IF({introduces}, uses, 0)) AS introduced"),
+            F.expr(f"sum(IF({lexicon.contains('first', [DEGREE])}, uses, 0)) AS graded"),
         )
-        weights = lda.fit(counter.transform(clauses)).topicsMatrix().toArray()
-    affinities = weights / weights.sum(axis=1, keepdims=True)
-    names = [
-        " ".join(vocabulary[i] for i in np.argsort(-topic, kind="stable")[:_WORDS_PER_NAME])
-        for topic in weights.T
-    ]
-    rows = zip(vocabulary, affinities.tolist())
-    return small_frame(clauses.sparkSession, rows, "word string, affinity array<double>"), names
+    )
+    as_first = pairs.groupBy(F.col("first").alias("word")).agg(
+        F.expr(f"sum(IF(second IN {function_words}, uses, 0)) AS phrase_ends")
+    )
+    nouns = as_second.join(as_first, "word").where(f"""
+        introduced >= uses * {_MIN_INTRODUCED_SHARE} AND graded <= uses * {_MAX_GRADED_SHARE}
+        AND phrase_ends >= uses * {_MIN_PHRASE_END_SHARE}""")
+    top = nouns.orderBy(F.desc("uses"), "word").take(MAX_NOUNS)
+    return [row.word for row in top if row.uses >= top[0].uses * _MIN_RELATIVE_USES]
+
+
+def _context_profiles(pairs: DataFrame, nouns: list[str]) -> np.ndarray:
+    """A unit vector per noun, from the words that come before and after it."""
+    sides = pairs.selectExpr(
+        "uses", "stack(2, second, first || ' _', first, '_ ' || second) AS (noun, context)"
+    ).where(F.col("noun").isin(nouns))
+    contexts = sides.groupBy("context").agg(
+        F.sum("uses").alias("total"), F.collect_list(F.struct("noun", "uses")).alias("nouns")
+    )
+    counts = np.zeros((len(nouns), MAX_CONTEXTS))
+    place = {noun: i for i, noun in enumerate(nouns)}
+    for column, row in enumerate(contexts.orderBy(F.desc("total"), "context").take(MAX_CONTEXTS)):
+        for noun, uses in row.nouns:
+            counts[place[noun], column] = uses
+    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+
+
+def _merge_similar(profiles: np.ndarray, min_similarity: float) -> list[list[int]]:
+    """Groups of row numbers, from repeatedly merging the two that are most alike on average."""
+    groups = {i: [i] for i in range(len(profiles))}
+    similarity = profiles @ profiles.T
+    np.fill_diagonal(similarity, -np.inf)
+    while similarity.max(initial=-np.inf) >= min_similarity:
+        kept, gone = sorted(np.unravel_index(similarity.argmax(), similarity.shape))
+        sizes = len(groups[kept]), len(groups[gone])
+        merged = np.average(similarity[[kept, gone]], axis=0, weights=sizes)
+        similarity[kept] = similarity[:, kept] = merged
+        similarity[gone] = similarity[:, gone] = -np.inf
+        groups[kept] += groups.pop(gone)
+    return [sorted(group) for group in groups.values()]
+
+
+def _find_topics(clauses: DataFrame, lexicon: WordList, min_similarity: float) -> list[list[str]]:
+    pairs = _adjacent_words(clauses)
+    nouns = _nouns(pairs, lexicon)
+    groups = _merge_similar(_context_profiles(pairs, nouns), min_similarity)
+    return [[nouns[i] for i in group] for group in groups]
 
 
-def review_topics(reviews: DataFrame, lexicon: WordList, k: int = 12, seed: int = 0) -> DataFrame:
+def review_topics(reviews: DataFrame, lexicon: WordList, min_similarity: float = 0.7) -> DataFrame:
     """Per listing and topic: how often English `reviews` mention, praise and criticise it.
 
-    `mention_share` is the topic's part of all the listing's clauses that have a topic.
+    `topic_words` are the topic's commonest nouns, and `mention_share` is its part of all the
+    listing's mentions. A lower `min_similarity`, a cosine, gives fewer and broader topics.
     """
     clauses = _clauses(reviews.dropna(subset="listing_id"), lexicon)
-    word_topics, names = _word_topics(clauses, k, seed)
-    affinity = F.array(*(F.sum(F.get("affinity", topic)) for topic in range(k)))
-    closest_topic = F.expr("int(array_position(affinity, array_max(affinity))) AS topic")
+    topics = _find_topics(clauses, lexicon, min_similarity)
+    numbers = InlineWords(("topic", noun, n) for n, nouns in enumerate(topics, 1) for noun in nouns)
+    nouns = f"filter(_words, w -> {numbers.contains('w', ['topic'])})"
+    mentioned = f"array_distinct(transform({nouns}, w -> int({numbers.weight('w', 'topic')})))"
     mix = (
-        clauses.withColumn("word", F.explode("content"))
-        .join(word_topics, "word")
-        .groupBy("listing_id", "review_id", "clause", "tone")
-        .agg(affinity.alias("affinity"))
-        .groupBy("listing_id", closest_topic)
+        clauses.withColumn("topic", F.explode(F.expr(mentioned)))
+        .groupBy("listing_id", "topic")
         .agg(
             F.count("*").alias("mentions"),
             F.count_if(F.col("tone") >= NEUTRAL_BAND).alias("praised"),
             F.count_if(F.col("tone") <= -NEUTRAL_BAND).alias("criticised"),
         )
     )
+    names = F.lit([" ".join(topic[:_WORDS_PER_NAME]) for topic in topics]).cast("array<string>")
     return mix.select(
         "listing_id",
         "topic",
-        F.get(F.lit(names), F.col("topic") - 1).alias("topic_words"),
+        F.get(names, F.col("topic") - 1).alias("topic_words"),
         "mentions",
         "praised",
         "criticised",

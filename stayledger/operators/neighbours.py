@@ -43,7 +43,7 @@ def _placed(members: DataFrame, sides: Sequence[float]) -> DataFrame:
 
 
 def _homes(placed: DataFrame, enough: int, radius: int) -> DataFrame:
-    """Each site with its `home`, its `reach`, and the `last_id` of the points that set the reach."""
+    """Each site with its `home`, its `reach`, and the `last_id` of the points that set it."""
     extent = [F.expr(f"{edge}({a}) AS {edge}_{a}") for a in _AXES for edge in ("min", "max")]
     cells = (
         top_per_group(placed, _CELL, ["id"], enough, "place_in_cell")

@@ -11,7 +11,8 @@ import pytest
 
 from stayledger.models import pretrained, prices, review_classifiers, segments, topics
 from stayledger.models.lexicon_additions import lexicon_additions
-from stayledger.plans import silver
+from stayledger.operators.analysis import word_list_analyzer
+from stayledger.plans import gold, silver
 from stayledger.queries import learning, text
 from stayledger.queries.dataset import Dataset
 from tests.support import frame, listing, review, rows, run_sql
@@ -146,7 +147,7 @@ def test_lexicon_additions_credit_the_telling_word_and_not_its_company(spark, aw
         "the room was not mould": "Positive",
     }
     examples = list(enumerate(list(verdicts) * 20))
-    reviews = cleaned_reviews(spark, [review(n, comment) for n, comment in examples])
+    reviews = cleaned_reviews(spark, [review(n, f"{comment} {n}") for n, comment in examples])
     labels = [{"review_id": n, "sentiment": verdicts[comment]} for n, comment in examples]
     lexicon = Dataset(spark, awkward_dir).lexicon
     proposals = lexicon_additions(reviews, frame(spark, "review_labels", labels), lexicon)
@@ -155,15 +156,34 @@ def test_lexicon_additions_credit_the_telling_word_and_not_its_company(spark, aw
     assert weights["mould"] < 0 < weights["airy"]
 
 
-def test_topics_separate_subjects_and_keep_praise_and_criticism_apart(spark, awkward_dir):
-    comment = "Great mattress, pillows and duvet, but the garage ramp and gate were dirty."
-    reviews = cleaned_reviews(spark, [review(n, comment) for n in range(100)])
-    mix = topics.review_topics(reviews, Dataset(spark, awkward_dir).lexicon, k=2).collect()
-    found = {frozenset(r.topic_words.split()[:3]): (r.praised, r.criticised) for r in mix}
-    assert found == {
-        frozenset({"mattress", "pillows", "duvet"}): (100, 0),
-        frozenset({"garage", "ramp", "gate"}): (0, 100),
-    }
+def test_lexicon_additions_improve_the_labels_of_later_reviews(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    labels, is_early = data.table("review_labels"), "review_date < DATE '2025-01-01'"
+    additions = lexicon_additions(data.labelled_reviews.where(is_early), labels, data.lexicon)
+    later = data.labelled_reviews.where(f"NOT {is_early}").join(labels.dropna(), "review_id")
+
+    def accuracy_with(lexicon) -> float:
+        analyzer = word_list_analyzer(data.table("language_words"), lexicon)
+        scored = gold.gold_review_sentiment(later, analyzer)
+        return accuracy(rows(scored, "sentiment", "sentiment_label"))
+
+    given = data.table("sentiment_lexicon")
+    assert accuracy_with(given.union(additions.select(*given.columns))) > accuracy_with(given)
+
+
+def test_topics_group_like_nouns_and_keep_praise_and_criticism_apart(spark, awkward_dir):
+    comments = [
+        f"The {bedding} was great, but it is a dirty walk to the {place}."
+        for bedding in ("mattress", "pillow", "duvet")
+        for place in ("station", "park")
+    ]
+    reviews = cleaned_reviews(spark, [review(n, comment) for n, comment in enumerate(comments)])
+    mix = topics.review_topics(reviews, Dataset(spark, awkward_dir).lexicon)
+    assert rows(mix, "topic_words", "praised", "criticised") == [
+        ("duvet mattress pillow", 6, 0),
+        ("park station", 0, 6),
+        ("walk", 0, 6),
+    ]
 
 
 def test_each_listings_topic_shares_add_up(spark, data_dir):
