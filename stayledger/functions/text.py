@@ -35,9 +35,14 @@ def collapse_spaces(text: Column) -> Column:
     return F.trim(_replace_where(text.contains("  "), text, " {2,}", " "))
 
 
+CLEANING_STEPS = (strip_tags, strip_non_ascii, collapse_spaces)
+
+
 def clean_text(text: Column) -> Column:
     """A comment without markup, non-ASCII characters and surplus spaces."""
-    return collapse_spaces(strip_non_ascii(strip_tags(text)))
+    for step in CLEANING_STEPS:
+        text = step(text)
+    return text
 
 
 def is_placeholder(text: Column, phrase: str = PLACEHOLDER_PHRASE) -> Column:

@@ -1,4 +1,4 @@
-"""Projections, and control over where and how often an expression is evaluated."""
+"""Projections, and control over how often an expression is evaluated."""
 
 from collections.abc import Mapping, Sequence
 
@@ -38,10 +38,3 @@ def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     each mention. It cannot do so through a generator, here of exactly one row.
     """
     return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Share out an input that has too few splits to occupy all cores; leave large ones alone."""
-    if df.rdd.getNumPartitions() > df.sparkSession.sparkContext.defaultParallelism:
-        return df
-    return df.hint("rebalance", key)

@@ -80,7 +80,7 @@ def score_new_reviews(reviews: DataFrame, store: Store, analyzer: Analyzer) -> D
 
 
 def score_deliveries(raw: DataFrame, store: Store, analyzer: Analyzer) -> DataFrame:
-    """`score_new_reviews` straight from dated bronze rows, recording the date as `scored_on`.
+    """`score_new_reviews` straight from dated bronze rows, into a table that adds `scored_on`.
 
     Known ids are left out before any text is cleaned. If `raw` spans several deliveries, a review
     is taken from the first that has a usable version of it, as if they had come one by one.
@@ -94,7 +94,7 @@ def score_deliveries(raw: DataFrame, store: Store, analyzer: Analyzer) -> DataFr
         )
 
     keyed = raw.withColumn("review_id", F.col("id"))
-    return enrich_incrementally(keyed, store, tables.SCORED_REVIEWS, ["review_id"], score)
+    return enrich_incrementally(keyed, store, tables.DATED_SCORES, ["review_id"], score)
 
 
 def sentiment_counts(scored: DataFrame) -> DataFrame:

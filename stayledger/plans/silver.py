@@ -17,7 +17,7 @@ from stayledger.functions.parsing import (
     parse_date,
     parse_money,
 )
-from stayledger.functions.text import clean_text
+from stayledger.functions.text import CLEANING_STEPS
 from stayledger.operators.columns import compute_once, project_rename
 from stayledger.operators.filters import (
     drop_null_text,
@@ -84,7 +84,10 @@ def silver_listings(raw: DataFrame) -> DataFrame:
 
 def with_clean_text(raw: DataFrame) -> DataFrame:
     """Add `processed_comments` to bronze reviews."""
-    return compute_once(raw, REVIEW_TEXT, clean_text(F.col("comments")))
+    cleaned = raw.withColumn(REVIEW_TEXT, F.col("comments"))
+    for step in CLEANING_STEPS:
+        cleaned = cleaned.withColumn(REVIEW_TEXT, step(F.col(REVIEW_TEXT)))
+    return compute_once(cleaned, REVIEW_TEXT, F.col(REVIEW_TEXT))
 
 
 def _with_usable_text(raw: DataFrame, single_line: bool) -> DataFrame:

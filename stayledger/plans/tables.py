@@ -13,6 +13,7 @@ MERGED_LISTINGS = "silver/merged_listings"
 LISTING_HISTORY = "silver/listing_history"
 
 SCORED_REVIEWS = "gold/review_sentiment"
+DATED_SCORES = "gold/dated_review_sentiment"
 PRETRAINED_SCORES = "gold/pretrained_sentiment"
 GOLD_LISTINGS = "gold/listings"
 GUEST_SKETCHES = "gold/guest_sketches"

@@ -18,8 +18,7 @@ def silver_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the cleaned reviews table."""
-    raw = Dataset(spark, data_dir).table("reviews_raw")
-    return silver.build_reviews(raw, Store.scratch(spark))
+    return silver.build_reviews(Dataset(spark, data_dir).comments, Store.scratch(spark))
 
 
 def silver_registrations(spark: SparkSession, data_dir: str) -> DataFrame:

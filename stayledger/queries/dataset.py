@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stayledger.operators.analysis import Analyzer, word_list_analyzer
 from stayledger.operators.incremental import delivery_dates
 from stayledger.operators.language import detect_language, language_profiles
+from stayledger.operators.partitioning import spread
 from stayledger.operators.sentiment import sentiment_lexicon
 from stayledger.operators.word_lists import WordList
 from stayledger.plans import gold, silver
@@ -111,10 +112,15 @@ class Dataset:
         """The silver listings."""
         return silver.silver_listings(self.table("listings_raw"))
 
+    @cached_property
+    def comments(self) -> DataFrame:
+        """The bronze reviews, in enough partitions for text work to occupy all cores."""
+        return spread(self.table("reviews_raw"))
+
     @cached_property
     def reviews(self) -> DataFrame:
         """The silver reviews."""
-        return silver.silver_reviews(self.table("reviews_raw"))
+        return silver.silver_reviews(self.comments)
 
     @cached_property
     def labelled_reviews(self) -> DataFrame:

@@ -20,7 +20,7 @@ def stream_landed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     for arrivals in (dates[:-1], dates[-1:]):
         land_deliveries(deliveries, landing_root, arrivals, [REVIEWS_FEED])
         ingest.load_landed_reviews(store, landing_root).awaitTermination()
-    return ingest.review_history(store).read()
+    return ingest.review_history(store)
 
 
 def stream_score_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def stream_score_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     for date in data.run_dates("reviews_raw"):
         data.delivery("reviews_raw", date).write.mode("append").parquet(inbox)
         ingest.score_arriving_reviews(arriving, store, data.analyzer).awaitTermination()
-    return read_table(store, tables.SCORED_REVIEWS).drop("results")
+    return read_table(store, tables.DATED_SCORES).drop("results")
 
 
 def stream_listing_status(spark: SparkSession, data_dir: str) -> DataFrame:

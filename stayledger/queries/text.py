@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayledger.functions.text import KEPT, is_single_line, text_verdict
 from stayledger.models.pretrained import continue_scores, ready_made_model
 from stayledger.operators.analysis import label_results
-from stayledger.operators.columns import spread
+from stayledger.operators.partitioning import spread
 from stayledger.operators.scorers import ScorerFactory, apply_text_udf, exclamation_scorer
 from stayledger.operators.sentiment import score_sentiment
 from stayledger.plans.silver import REVIEW_TEXT, with_clean_text
@@ -17,7 +17,7 @@ from stayledger.sources.store import Store
 
 def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw comment after cleaning, with the verdict of the review filters."""
-    cleaned = with_clean_text(Dataset(spark, data_dir).table("reviews_raw"))
+    cleaned = with_clean_text(Dataset(spark, data_dir).comments)
     text = F.col(REVIEW_TEXT)
     verdict = text_verdict(text).alias("verdict")
     judged = cleaned.select(F.col("id").alias("review_id"), text, verdict)
@@ -40,7 +40,7 @@ def custom_text_scorer(
     spark: SparkSession, data_dir: str, scorer_factory: ScorerFactory = exclamation_scorer
 ) -> DataFrame:
     """Every raw comment as judged by a scorer of the caller's own."""
-    raw = Dataset(spark, data_dir).table("reviews_raw")
+    raw = Dataset(spark, data_dir).comments
     return label_results(apply_text_udf(raw, "comments", scorer_factory)).select(
         F.col("id").alias("review_id"), "detected_lang", "sentiment_score", "sentiment_label"
     )
@@ -55,7 +55,7 @@ def pretrained_text_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews edited after they were scored, and whether their label would change."""
     data = Dataset(spark, data_dir)
-    return scoring_quality.stale_scored_reviews(data.table("reviews_raw"), data.analyzer)
+    return scoring_quality.stale_scored_reviews(data.comments, data.analyzer)
 
 
 def sentiment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +68,5 @@ def sentiment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_detection_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detected against stated language, on long documents."""
     data = Dataset(spark, data_dir)
-    documents = spread(data.table("documents"), "doc_id")
+    documents = spread(data.table("documents"), min_splits_per_core=2)
     return scoring_quality.language_detection_accuracy(documents, data.profiles)

@@ -2,69 +2,62 @@
 
 import datetime as dt
 import re
-from collections import defaultdict
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayledger.operators.analysis import Analyzer
 from stayledger.plans import tables
 from stayledger.plans.gold import score_deliveries
-from stayledger.schemas import REVIEWS_FEED
+from stayledger.schemas import REVIEWS_FEED, dated
 from stayledger.session import run_together
-from stayledger.sources.csv_feeds import read_feed, typed_rows
+from stayledger.sources.csv_feeds import scan_snapshot, typed_rows
 from stayledger.sources.landing import DATED_FOLDER
 from stayledger.sources.store import Store
-from stayledger.streaming.io import NO_AGE_LIMIT, HistoryTable, start_stream
+from stayledger.streaming.io import NO_AGE_LIMIT, start_stream
 
-MAX_BATCH_FILES = 10_000
-
-_LANDED_PIECE = re.compile(rf"/({DATED_FOLDER})/{re.escape(REVIEWS_FEED.file_name)}(/[^/]+)?$")
+_LANDED_PIECE = rf"/({DATED_FOLDER})/{re.escape(REVIEWS_FEED.file_name)}(/[^/]+)?$"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def review_history(store: Store) -> HistoryTable:
+def _history_folder(store: Store) -> str:
+    return f"{store.folder(tables.BRONZE_REVIEW_HISTORY)}/rows"
+
+
+def review_history(store: Store) -> DataFrame:
     """The table that `load_landed_reviews` fills: bronze reviews with their `snapshot_date`."""
-    return HistoryTable(store, tables.BRONZE_REVIEW_HISTORY)
+    return store.spark.read.schema(dated(REVIEWS_FEED.schema)).parquet(_history_folder(store))
 
 
-def _load_pieces(spark: SparkSession, date: str, paths: list[str]) -> DataFrame:
-    rows = typed_rows(read_feed(spark, REVIEWS_FEED, paths), REVIEWS_FEED)
-    return rows.withColumn("snapshot_date", F.lit(dt.date.fromisoformat(date)))
+def _add_to_history(store: Store, landing_root: str, date: dt.date) -> None:
+    rows = typed_rows(scan_snapshot(store.spark, landing_root, REVIEWS_FEED, date), REVIEWS_FEED)
+    rows.write.mode("overwrite").parquet(f"{_history_folder(store)}/snapshot_date={date}")
 
 
 def load_landed_reviews(
-    store: Store,
-    landing_root: str,
-    interval: str | None = None,
-    max_batch_files: int = MAX_BATCH_FILES,
+    store: Store, landing_root: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each review file that lands in a dated folder to the review history, exactly once.
+    """Append each reviews file that lands in a dated folder to the review history, exactly once.
 
-    A CSV stream binds every file to one fixed column order, while headers change between dates.
-    So the stream only names the new files, and each date's are then read under their own header.
+    A CSV stream binds every file to one fixed column order, while headers change between dates. So
+    the stream only notices new files, and each is then read under its own header. Each date owns a
+    partition of the history, so neither a replayed batch nor a second landing repeats a row.
     """
-    spark = store.spark
-    new_files = (
-        spark.readStream.format("binaryFile")
+    new_pieces = (
+        store.spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", max_batch_files)
         .option("maxFileAge", NO_AGE_LIMIT)
         .load(f"{landing_root}/{DATED_FOLDER}/{REVIEWS_FEED.file_name}")
-        .select("path")
+        .select(F.regexp_extract("path", _LANDED_PIECE, 1).cast("date").alias("date"))
     )
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        by_date = defaultdict(list)
-        for (path,) in batch.collect():
-            by_date[_LANDED_PIECE.search(path)[1]].append(path)
-        loads = run_together(spark, (partial(_load_pieces, spark, *e) for e in by_date.items()))
-        if loads:
-            review_history(store).append(reduce(DataFrame.union, loads), batch_id)
+    def load(batch: DataFrame, _batch_id: int) -> None:
+        dates = [row.date for row in batch.distinct().collect()]
+        run_together(store.spark, [partial(_add_to_history, store, landing_root, d) for d in dates])
 
-    return start_stream(new_files, load, store, tables.BRONZE_REVIEW_HISTORY, interval)
+    return start_stream(new_pieces, load, store, tables.BRONZE_REVIEW_HISTORY, interval)
 
 
 def score_arriving_reviews(
@@ -79,4 +72,4 @@ def score_arriving_reviews(
     def score(batch: DataFrame, _batch_id: int) -> None:
         score_deliveries(batch, store, analyzer)
 
-    return start_stream(raw_reviews, score, store, tables.SCORED_REVIEWS, interval)
+    return start_stream(raw_reviews, score, store, tables.DATED_SCORES, interval)

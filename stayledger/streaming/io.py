@@ -1,4 +1,4 @@
-"""File sources, and sinks on which a replayed micro-batch has no further effect."""
+"""A file source, and a sink on which a replayed micro-batch has no further effect."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -52,35 +52,6 @@ def start_stream(
     )
 
 
-def _published_batches(store: Store, table: str) -> int:
-    if batches := store.version(table):
-        return batches
-    raise MissingTableError(f"No batch has been written to {table} in {store.root}")
-
-
-@dataclass(frozen=True)
-class HistoryTable:
-    """An append-only table for rows without a key. Each batch owns one partition."""
-
-    store: Store
-    table: str
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a batch, unless it has been added before."""
-        if batch_id >= self.store.version(self.table):
-            rows.write.mode("overwrite").parquet(f"{self._rows}/batch={batch_id}")
-            self.store.publish(self.table, batch_id + 1)
-
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        complete = F.col("batch") < _published_batches(self.store, self.table)
-        return self.store.spark.read.parquet(self._rows).where(complete).drop("batch")
-
-    @property
-    def _rows(self) -> str:
-        return f"{self.store.folder(self.table)}/rows"
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per `keys`, in which a batch writes only the rows that it changes.
@@ -96,7 +67,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table after its last complete batch."""
-        return self._merged(_published_batches(self.store, self.table))
+        if batches := self.store.version(self.table):
+            return self._merged(batches)
+        raise MissingTableError(f"No batch has been written to {self.table} in {self.store.root}")
 
     def rows_before(self, batch_id: int, wanted: DataFrame) -> DataFrame | None:
         """The rows that the keys in `wanted` had before a batch, even if it is being replayed."""

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayledger.operators.joins import skew_join
-from stayledger.plans import gold
+from stayledger.operators.partitioning import spread
+from stayledger.plans import gold, silver
 from stayledger.queries.catalog import all_queries
 from stayledger.queries.dataset import Dataset
 from stayledger.reports import maps
@@ -40,19 +41,27 @@ def test_the_report_needs_no_broadcast_nested_loop_or_python(data, settings):
 
 
 def test_scoring_cleans_and_splits_each_text_once_and_adds_no_shuffle(data):
-    plan = final_plan(data.scored.where("sentiment_label = 'Negative'"))
+    cleaned = silver.silver_reviews(data.table("reviews_raw"))
+    scored = gold.gold_review_sentiment(cleaned, data.analyzer)
+    plan = final_plan(scored.where("sentiment_label = 'Negative'"))
     assert plan.count("Exchange ") == 1
     assert plan.count("[a-z]+") == 1
-    assert sum("<[^>]+>" in node for node in plan.split("+- ")) == 1
+    assert plan.count("<[^>]+>") == 1
 
 
 @pytest.mark.parametrize("table", ["listings", "reviews", "registry"])
 def test_versions_are_thinned_out_before_the_shuffle(data, table):
-    after_shuffle, before_shuffle = final_plan(getattr(data, table)).split("Exchange ")
+    after_shuffle, before_shuffle, *_ = final_plan(getattr(data, table)).split("Exchange ")
     assert re.search(r"WindowGroupLimit .* 1, Partial", before_shuffle)
     assert "Window " in after_shuffle
 
 
+def test_only_an_input_with_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert "Exchange" not in final_plan(spread(spark.range(99, numPartitions=2 * cores), 2))
+    assert "Exchange" in final_plan(spread(spark.range(99, numPartitions=1), 2))
+
+
 def test_reading_one_delivery_is_pushed_into_the_scan(data):
     one_file = final_plan(data.deliveries.rows(REVIEWS_FEED, [data.run_date]))
     assert re.search(r"FileScan parquet .*record_text.*DataFilters: .*file_id#\d+L = ", one_file)

@@ -108,7 +108,7 @@ def test_scoring_when_one_batch_catches_up_on_two_deliveries(data, store, feed_i
         parts,
         lambda reviews: ingest.score_arriving_reviews(reviews, store, data.analyzer),
     )
-    assert_ends_as(read_table(store, tables.SCORED_REVIEWS), data, "stream_score_new_reviews")
+    assert_ends_as(read_table(store, tables.DATED_SCORES), data, "stream_score_new_reviews")
 
 
 def test_a_crash_mid_batch_moves_a_count_once(spark, store, tmp_path, analyzer, monkeypatch):
@@ -133,18 +133,18 @@ def test_a_crash_mid_batch_moves_a_count_once(spark, store, tmp_path, analyzer,
     assert rows(current.live_sentiment_counts(store)) == [(2, 1, 0, 1, 0, 0)]
 
 
-def test_files_that_land_while_running_or_stopped_are_loaded_once(data, store, tmp_path):
+def test_files_that_land_while_running_or_stopped_or_again_count_once(data, store, tmp_path):
     root = str(tmp_path / "landing zone")
-    query = ingest.load_landed_reviews(store, root, interval="1 second", max_batch_files=3)
+    query = ingest.load_landed_reviews(store, root, interval="1 second")
     try:
         land_deliveries(data.deliveries, root, DELIVERIES[1:])
         query.processAllAvailable()
     finally:
         query.stop()
     forget_last_commit(store)
-    land_deliveries(data.deliveries, root, DELIVERIES[:1], [REVIEWS_FEED])
+    land_deliveries(data.deliveries, root, DELIVERIES[:2], [REVIEWS_FEED])
     ingest.load_landed_reviews(store, root).awaitTermination()
-    assert_ends_as(ingest.review_history(store).read(), data, "stream_landed_reviews")
+    assert_ends_as(ingest.review_history(store), data, "stream_landed_reviews")
 
 
 def test_a_keyed_table_stays_right_and_bounded_as_its_folders_are_reused(spark, store):
