@@ -1,20 +1,22 @@
 """A multinomial naive Bayes text classifier whose model is a table.
 
-Training is one aggregation and prediction one join, so neither the vocabulary nor the training set
-has to fit on a machine. Log-probabilities are stored as whole millionths; their sums are exact, so
-equal texts always get equal predictions.
+Training is one aggregation and prediction one join. Log-probabilities are stored as whole
+millionths; their sums are exact, so equal texts always get equal predictions.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stayledger.operators.counting import count_by_key
-from stayledger.operators.joins import skew_join
 from stayledger.operators.terms import explode_words
 from stayledger.sources.scratch import materialize
 
+MAX_TERMS = 2**18
+
+# A model with more weights than this, at 8 bytes each, is left to a shuffle join.
+MAX_BROADCAST_WEIGHTS = 2**23
+
 # The term that opens every text. Its weights are the labels' priors.
 _START = "^"
 _WEIGHT_UNIT = 1_000_000
@@ -27,30 +29,49 @@ def _terms(df: DataFrame, column: str, phrases: bool) -> DataFrame:
     return rows.dropna(subset="term")
 
 
+def _commonest_tiers(counts: DataFrame, uses: list[Column], max_terms: int) -> list[Row]:
+    """The frequency tiers that fit into `max_terms`, each with its `terms` and `uses` per label."""
+    tiers = counts.groupBy("tier").agg(
+        F.count("*").alias("terms"), F.array(*map(F.sum, uses)).alias("uses")
+    )
+    kept = sorted(tiers.collect(), reverse=True)
+    while sum(tier.terms for tier in kept) > max_terms:
+        kept.pop()
+    return kept
+
+
 def train(
-    examples: DataFrame, column: str, label: str, phrases: bool = False, smoothing: float = 0.2
+    examples: DataFrame,
+    column: str,
+    label: str,
+    phrases: bool = False,
+    smoothing: float = 0.2,
+    max_terms: int = MAX_TERMS,
 ) -> DataFrame:
     """Learn `label` from the words of `column` and, optionally, its two-word phrases.
 
-    The model has one row per `term`, with `weights` in the order of `labels`.
+    The model has a row for each common `term`, with `weights` in the order of `labels`.
     """
-    texts = examples.select(column, F.col(label).alias("label"))
-    counts = materialize(count_by_key(_terms(texts, column, phrases), ["term", "label"], "uses"))
-    vocabulary = counts.agg(F.count_distinct("term")).scalar()
-    totals = sorted(
-        counts.groupBy("label")
-        .agg(F.sum("uses").alias("uses"))
-        .select("label", F.col("uses") + smoothing * vocabulary)
-        .collect()
+    labels = sorted(row[0] for row in examples.select(label).distinct().collect())
+    per_label = F.array(*(F.count_if(F.col(label) == name) for name in labels))
+    tier = F.when(F.col("term") == _START, math.inf).otherwise(F.floor(F.log2(F.count("*"))))
+    counts = materialize(
+        _terms(examples, column, phrases)
+        .groupBy("term")
+        .agg(per_label.cast("array<bigint>").alias("uses"), tier.alias("tier"))
     )
-    weights = [
-        F.log(F.sum(F.when(F.col("label") == name, F.col("uses")).otherwise(0)) + smoothing)
-        - F.when(F.col("term") == _START, 0.0).otherwise(math.log(total))
-        for name, total in totals
-    ]
-    return counts.groupBy("term").agg(
-        F.array(*(w * _WEIGHT_UNIT for w in weights)).cast("array<bigint>").alias("weights"),
-        F.lit([name for name, _ in totals]).cast("array<string>").alias("labels"),
+    uses = [F.get("uses", i) for i in range(len(labels))]
+    tiers = _commonest_tiers(counts, uses, max_terms)
+
+    def weight(i: int) -> Column:
+        total = sum(tier.uses[i] + smoothing * tier.terms for tier in tiers)
+        scale = F.when(F.col("term") == _START, 1.0).otherwise(total)
+        return F.log((uses[i] + smoothing) / scale) * _WEIGHT_UNIT
+
+    return counts.where(F.col("tier").isin([tier.tier for tier in tiers])).select(
+        "term",
+        F.array(*map(weight, range(len(labels)))).cast("array<bigint>").alias("weights"),
+        F.lit(labels).cast("array<string>").alias("labels"),
         F.lit(phrases).alias("phrases"),
     )
 
@@ -64,10 +85,16 @@ def predict(df: DataFrame, column: str, model: DataFrame, name: str, default: st
     settings = model.select("labels", "phrases").first()
     if settings is None:
         return df.select(*keys, F.lit(default).alias(name))
-    evidence = skew_join(_terms(df, column, settings.phrases), model, ["term"])
+    weights = model.select(F.xxhash64("term").alias("term"), "weights")
+    if model.count() * len(settings.labels) <= MAX_BROADCAST_WEIGHTS:
+        weights = F.broadcast(weights)
     sums = [F.sum(F.get("weights", i)) for i in range(len(settings.labels))]
-    scores = evidence.groupBy(*keys).agg(
-        F.array(*sums).alias("scores"), F.count("*").alias("terms")
+    scores = (
+        _terms(df, column, settings.phrases)
+        .withColumn("term", F.xxhash64("term"))
+        .join(weights, "term")
+        .groupBy(*keys)
+        .agg(F.array(*sums).alias("scores"), F.count("*").alias("terms"))
     )
     best = F.expr("int(array_position(scores, array_max(scores))) - 1")
     prediction = F.when(F.col("terms") > 1, F.get(F.lit(settings.labels), best))

@@ -47,9 +47,9 @@ def live_sentiment_counts(store: Store) -> DataFrame:
 
 def _improvements(versions: DataFrame, table: KeyedTable, batch_id: int, order: Order) -> DataFrame:
     """The versions in a batch that are new to `table` or outrank what it held."""
-    held = table.rows_before(batch_id, versions)
-    if held is None:
+    if batch_id == 0:
         return keep_latest(versions, table.keys, order)
+    held = table.rows_before(batch_id, versions)
     return winning_offers(held.select(*versions.columns), versions, table.keys, order)
 
 
@@ -69,9 +69,9 @@ def track_listing_status(
 def _moved_counts(changed: DataFrame, store: Store, batch_id: int) -> DataFrame:
     """The new counts of every listing that the `changed` reviews join or leave."""
     gained = sentiment_counts(changed)
-    replaced = _live_reviews(store).rows_before(batch_id, changed)
-    if replaced is None:
+    if batch_id == 0:
         return gained
+    replaced = _live_reviews(store).rows_before(batch_id, changed)
     lost = sentiment_counts(replaced).select("listing_id", *map(F.negative, _COUNTS))
     moves = gained.union(lost)
     before = _live_counts(store).rows_before(batch_id, moves)
@@ -89,11 +89,7 @@ def track_sentiment_counts(
 
     def update(versions: DataFrame, batch_id: int) -> None:
         improved = _improvements(versions, reviews, batch_id, review_ranking())
-        changed = gold_review_sentiment(improved, analyzer).drop("results").persist()
-        try:
-            reviews.upsert(changed, batch_id)
-            counts.upsert(_moved_counts(changed, store, batch_id), batch_id)
-        finally:
-            changed.unpersist()
+        changed = reviews.upsert(gold_review_sentiment(improved, analyzer), batch_id)
+        counts.upsert(_moved_counts(changed, store, batch_id), batch_id)
 
     return start_stream(review_versions(raw_reviews), update, store, counts.table, interval)

@@ -27,8 +27,8 @@ def track_weekly_volume(
 ) -> StreamingQuery:
     """Count the rows and the distinct reviews of each neighbourhood and week of writing.
 
-    Copies are counted within the batch before anything is shuffled. A second table remembers which
-    ids each week has seen, so that a review sent again raises `row_count` but not `reviews`.
+    A second table remembers which ids each week has seen, so that a review that is sent again
+    raises `row_count` but not `reviews`.
     """
     weeks = weekly_volume(store)
     seen = KeyedTable(store, tables.LIVE_WEEKLY_REVIEWS, [*weeks.keys, "id"])
@@ -36,12 +36,8 @@ def track_weekly_volume(
 
     def update(dated: DataFrame, batch_id: int) -> None:
         located = skew_join(dated, areas, ["listing_id"])
-        sightings = count_by_key(located, seen.keys, "row_count").persist()
-        try:
-            seen.upsert(sightings.select(*seen.keys), batch_id)
-            weeks.upsert(_weekly_totals(sightings, seen, weeks, batch_id), batch_id)
-        finally:
-            sightings.unpersist()
+        sightings = seen.upsert(count_by_key(located, seen.keys, "row_count"), batch_id)
+        weeks.upsert(_weekly_totals(sightings, seen, weeks, batch_id), batch_id)
 
     week = F.trunc(parse_date(F.col("date")), "week").alias("week_start")
     dated_rows = raw_reviews.select("listing_id", "id", week).dropna()

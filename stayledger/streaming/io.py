@@ -68,35 +68,39 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table after its last complete batch."""
         if batches := self.store.version(self.table):
-            return self._merged(batches)
+            return self._newest(self._versions(batches), batches).drop("_batch")
         raise MissingTableError(f"No batch has been written to {self.table} in {self.store.root}")
 
-    def rows_before(self, batch_id: int, wanted: DataFrame) -> DataFrame | None:
-        """The rows that the keys in `wanted` had before a batch, even if it is being replayed."""
-        return self._merged(batch_id, wanted) if batch_id else None
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace `rows`, unless this batch has been applied before."""
-        if batch_id < self.store.version(self.table):
-            # The rows are known, but a stateful query only commits its state by computing them.
-            rows.write.format("noop").mode("overwrite").save()
-            return
-        if batch_id and batch_id % self.snapshot_every == 0:
-            old = self._merged(batch_id).withColumn("_new", F.lit(False))
-            both = rows.withColumn("_new", F.lit(True)).unionByName(old)
-            rows = keep_latest(both, self.keys, [F.desc("_new")]).drop("_new")
-        stamped = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        stamped.write.mode("overwrite").parquet(self._folder(batch_id))
-        self.store.publish(self.table, batch_id + 1)
+    def rows_before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
+        """The rows that the keys in `wanted` had before a batch other than the first.
+
+        They are the same when the batch is replayed.
+        """
+        versions = matching_rows(self._versions(batch_id), wanted, self.keys)
+        return self._newest(versions, batch_id).drop("_batch")
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Insert or replace `rows`, unless the batch was applied before; return them as stored."""
+        written = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        if batch_id >= self.store.version(self.table):
+            if batch_id and batch_id % self.snapshot_every == 0:
+                versions = written.unionByName(self._versions(batch_id))
+                written = keep_latest(versions, self.keys, [F.desc("_batch")])
+            written.write.mode("overwrite").parquet(self._folder(batch_id))
+            self.store.publish(self.table, batch_id + 1)
+        stored = self.store.spark.read.schema(written.schema).parquet(self._folder(batch_id))
+        return stored.where(F.col("_batch") == batch_id).drop("_batch")
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.store.folder(self.table)}/slot-{batch_id % (2 * self.snapshot_every)}"
 
-    def _merged(self, batches: int, wanted: DataFrame | None = None) -> DataFrame:
-        snapshot = (batches - 1) // self.snapshot_every * self.snapshot_every
-        rows = self.store.spark.read.parquet(*map(self._folder, range(snapshot, batches)))
-        if wanted is not None:
-            rows = matching_rows(rows, wanted, self.keys)
-        if batches - snapshot > 1:
-            rows = keep_latest(rows, self.keys, [F.desc("_batch")])
-        return rows.drop("_batch")
+    def _since_snapshot(self, batches: int) -> range:
+        return range((batches - 1) // self.snapshot_every * self.snapshot_every, batches)
+
+    def _versions(self, batches: int) -> DataFrame:
+        return self.store.spark.read.parquet(*map(self._folder, self._since_snapshot(batches)))
+
+    def _newest(self, versions: DataFrame, batches: int) -> DataFrame:
+        if len(self._since_snapshot(batches)) == 1:
+            return versions
+        return keep_latest(versions, self.keys, [F.desc("_batch")])

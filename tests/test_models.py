@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from stayledger.models import pretrained, prices, review_classifiers, segments, topics
+from stayledger.models import naive_bayes, pretrained, prices, review_classifiers, segments, topics
 from stayledger.models.lexicon_additions import lexicon_additions
 from stayledger.operators.analysis import word_list_analyzer
 from stayledger.plans import gold, silver
@@ -71,6 +71,19 @@ def test_a_classifier_learns_from_training_rows_only_and_is_stored(spark, store)
     assert rows(review_classifiers.LANGUAGE.apply(later, store)) == [(7, "en")]
 
 
+def test_a_model_keeps_its_commonest_terms_and_works_without_a_broadcast(spark, monkeypatch):
+    examples = spark.range(60).selectExpr(
+        "id",
+        "IF(id < 30, 'en', 'fr') AS lang",
+        "IF(id < 30, 'the ', 'les ') || chr(97 + id % 26) AS text",
+    )
+    model = naive_bayes.train(examples, "text", "lang", max_terms=10)
+    assert {row.term for row in model.collect() if row.term.isalpha()} == {"the", "les"}
+    monkeypatch.setattr(naive_bayes, "MAX_BROADCAST_WEIGHTS", 0)
+    predicted = naive_bayes.predict(examples, "text", model, "guess", "unknown")
+    assert accuracy(rows(predicted, "lang", "guess")) == 1
+
+
 def test_without_training_rows_every_review_is_neutral(spark, store):
     reviews = cleaned_reviews(spark, [review(1, date="2020-01-01")])
     labels = frame(spark, "review_labels", [{"review_id": 1, "sentiment": "positive"}])
