@@ -1,11 +1,13 @@
-"""Getting all cores to work on an input that comes in few pieces."""
+"""Choosing by the number of pieces that a scan comes in."""
 
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_splits_per_core: int = 1) -> DataFrame:
-    """Share out a scan evenly if it has too few splits. A large one passes without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores * min_splits_per_core:
-        return df
-    return df.hint("rebalance")
+def splits_per_core(scan: DataFrame) -> float:
+    """How many waves of tasks it takes to read `scan`. No data is read to find out."""
+    return scan.rdd.getNumPartitions() / scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame, min_splits_per_core: int = 1) -> DataFrame:
+    """Share out `scan` evenly if it would leave cores idle. A large one is not shuffled."""
+    return scan if splits_per_core(scan) >= min_splits_per_core else scan.hint("rebalance")

@@ -9,6 +9,7 @@ from stayledger.functions.parsing import PADDED_DAY, PLAIN_NUMBER, WHOLE_NUMBER
 from stayledger.functions.records import field_value_sql, split_record
 from stayledger.operators.columns import zero_fill
 from stayledger.operators.counting import count_by_key
+from stayledger.operators.partitioning import spread
 from stayledger.operators.ranking import top_per_group
 from stayledger.schemas import FEEDS, REGISTRY_FEED, Feed
 from stayledger.sources.deliveries import Deliveries
@@ -71,7 +72,7 @@ def _types_fitted(value: Column) -> Column:
 
 def infer_feed_schemas(deliveries: Deliveries) -> DataFrame:
     """The narrowest type that fits every value of each column of every delivered file."""
-    fields = deliveries.filled_records().select(
+    fields = spread(deliveries.filled_records()).select(
         "file_id", F.posexplode(split_record(F.col("record_text")))
     )
     observed = (

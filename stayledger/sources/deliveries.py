@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stayledger.functions.records import field_value_sql, split_record
 from stayledger.operators.columns import compute_once, quoted
 from stayledger.operators.conform import load_typed
+from stayledger.operators.partitioning import spread
 from stayledger.schemas import Feed
 
 
@@ -58,7 +59,9 @@ class Deliveries:
 
     def records_of(self, files: Sequence[DeliveredFile]) -> DataFrame:
         """The non-empty records of `files`. The ids are literals, so the scan skips the rest."""
-        return self.filled_records().where(F.col("file_id").isin([f.file_id for f in files]))
+        scan = self.filled_records().where(F.col("file_id").isin([f.file_id for f in files]))
+        # Most splits may hold other files' records, so it takes more than one per core.
+        return spread(scan, min_splits_per_core=2)
 
     def headers(self) -> DataFrame:
         """`files` with each header as the array `header`."""

@@ -13,7 +13,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.operators.partitioning import spread
 from stayledger.schemas import FEEDS, Feed
 from stayledger.session import run_together
 from stayledger.sources.deliveries import DeliveredFile, Deliveries
@@ -68,9 +67,7 @@ def land_snapshot(df: DataFrame, root: str, feed: Feed, date: dt.date | None = N
 
 
 def _land_file(deliveries: Deliveries, file: DeliveredFile, feed: Feed, root: str) -> LandedFile:
-    # Most splits of the scan hold other files' records, so it takes several per core.
-    scan = spread(deliveries.records_of([file]), min_splits_per_core=2)
-    records = scan.select("record_text")
+    records = deliveries.records_of([file]).select("record_text")
     # One piece without records, so that even an empty export lands with its header.
     no_record = records.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string"))
     totals = Observation()

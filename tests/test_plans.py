@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stayledger.operators.incremental import new_rows
 from stayledger.operators.joins import skew_join
 from stayledger.operators.partitioning import spread
 from stayledger.plans import gold, silver
@@ -12,7 +13,7 @@ from stayledger.queries.catalog import all_queries
 from stayledger.queries.dataset import Dataset
 from stayledger.reports import maps
 from stayledger.schemas import REVIEWS_FEED
-from tests.support import final_plan
+from tests.support import final_plan, rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -92,6 +93,16 @@ def test_an_input_that_is_used_twice_is_cleaned_once(spark, sample_dir, name, co
     assert len(re.findall(rf"FileScan parquet \[\S*\b{column}#", plan)) == 1
 
 
+def test_few_new_rows_are_found_in_a_large_table_without_shuffling_it(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    cores = spark.sparkContext.defaultParallelism
+    done = spark.range(50_000, numPartitions=3 * cores)
+    offered = spark.range(50_003).selectExpr("nullif(id, 50001) AS id", "string(id) AS text")
+    new = new_rows(offered, done, ["id"])
+    assert rows(new) == [(50_000, "50000"), (50_002, "50002"), (None, "50001")]
+    assert "SortMergeJoin" not in final_plan(new)
+
+
 def test_a_hot_key_is_split_even_if_the_lookup_was_just_grouped_by_it(spark, settings):
     settings(SMALL_SKEW)
     facts = spark.range(90_000, numPartitions=12).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
