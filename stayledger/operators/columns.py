@@ -5,15 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def quoted(name: str) -> str:
-    """`name` as an identifier, whatever dots or spaces a CSV header has put in it."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def literal(text: str) -> str:
-    """`text` as a SQL string."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+from stayledger.functions.quoting import quoted
 
 
 def project_rename(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:

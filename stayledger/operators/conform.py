@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from stayledger.functions.parsing import parse_field_sql
+from stayledger.functions.quoting import literal, quoted
 from stayledger.functions.records import NULL_TOKENS
-from stayledger.operators.columns import compute_once, literal, quoted
+from stayledger.operators.columns import compute_once
 
 
 def nullify_tokens(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:

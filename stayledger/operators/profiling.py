@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.operators.columns import quoted
+from stayledger.functions.quoting import quoted
 
 
 def profile_columns(df: DataFrame) -> DataFrame:

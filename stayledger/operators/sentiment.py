@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.labels import SCORE_PLACES
+from stayledger.functions.quoting import quoted
 from stayledger.functions.text import words, written_words
-from stayledger.operators.columns import quoted
 from stayledger.operators.word_lists import LISTED, MAX_INLINE_ENTRIES, WordList, word_list
 
 # Kinds of lexicon entries.

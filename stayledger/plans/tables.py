@@ -3,7 +3,6 @@
 BRONZE_LISTINGS = "bronze/listings"
 BRONZE_REVIEWS = "bronze/reviews"
 BRONZE_REGISTRATIONS = "bronze/registrations"
-BRONZE_REVIEW_HISTORY = "bronze/review_history"
 REVIEW_ARRIVALS = "bronze/review_arrivals"
 
 SILVER_LISTINGS = "silver/listings"
@@ -17,6 +16,7 @@ DATED_SCORES = "gold/dated_review_sentiment"
 PRETRAINED_SCORES = "gold/pretrained_sentiment"
 GOLD_LISTINGS = "gold/listings"
 GUEST_SKETCHES = "gold/guest_sketches"
+NEGATIVE_REVIEW_ALERTS = "gold/negative_review_alerts"
 
 LANGUAGE_MODEL = "models/review_language"
 SENTIMENT_MODEL = "models/review_sentiment"
@@ -25,12 +25,13 @@ REJECTED_RECORDS = "quarantine/records"
 UNREADABLE_LISTINGS = "quarantine/listings"
 UNREADABLE_REVIEWS = "quarantine/reviews"
 
+# These are laid out by the streams that keep them, and are read through `stayledger.streaming`.
+BRONZE_REVIEW_HISTORY = "bronze/review_history"
 LIVE_LISTINGS = "live/listings"
 LIVE_REVIEWS = "live/reviews"
 LIVE_SENTIMENT_COUNTS = "live/sentiment_counts"
 LIVE_WEEKLY_REVIEWS = "live/weekly_reviews"
 LIVE_WEEKLY_VOLUME = "live/weekly_volume"
-NEGATIVE_REVIEW_ALERTS = "live/negative_review_alerts"
 
 # What a full refresh writes, in dependency order.
 REFRESHED = (

@@ -11,16 +11,21 @@ from stayledger.session import small_frame
 from stayledger.sources import files
 from stayledger.sources.landing import landed_path
 
-# Quoted fields may hold commas, line breaks and doubled quotes; a backslash is ordinary data.
+# Quoted fields may hold commas, line breaks and doubled quotes; backslashes and NULs are data.
 # Without enforceSchema, a piece whose header differs from the others' fails the read.
 _DIALECT = {
     "header": True,
     "multiLine": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "enforceSchema": False,
+    "maxColumns": 250_000,
 }
 
+# A write keeps this folder until all its pieces are in place.
+_UNFINISHED_WRITE = "_temporary"
+
 
 class MissingFeedError(FileNotFoundError):
     """A feed has not landed for the run date."""
@@ -58,8 +63,9 @@ def scan_snapshot(
 ) -> DataFrame:
     """The text fields of `feed` as landed for `date`. No other date's folder is even listed."""
     path = f"{root}/{landed_path(feed, date)}"
-    if all(name.startswith(("_", ".")) for name in files.list_names(spark, path)):
-        raise MissingFeedError(f"Nothing has landed at {path}")
+    names = files.list_names(spark, path)
+    if _UNFINISHED_WRITE in names or all(name.startswith(("_", ".")) for name in names):
+        raise MissingFeedError(f"No complete file has landed at {path}")
     return read_feed(spark, feed, path)
 
 

@@ -9,8 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.functions.quoting import quoted
 from stayledger.functions.records import field_value_sql, split_record
-from stayledger.operators.columns import compute_once, quoted
+from stayledger.operators.columns import compute_once
 from stayledger.operators.conform import load_typed
 from stayledger.operators.partitioning import spread
 from stayledger.schemas import Feed
@@ -73,7 +74,7 @@ class Deliveries:
         Values are still text. `fits_header` says whether the feed accepts the record's width.
         """
         names = F.transform("header", lambda name: F.lower(name))
-        wanted = F.split(F.lit(",".join(feed.schema.names).lower()), ",")
+        wanted = F.lit([name.lower() for name in feed.schema.names])
         places = F.transform(wanted, lambda name: F.array_position(names, name))
         layouts = self.headers().select(
             "file_id",

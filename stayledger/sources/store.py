@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayledger.operators.columns import quoted
+from stayledger.functions.quoting import quoted
 from stayledger.sources import files
 from stayledger.sources.scratch import scratch_folder
 

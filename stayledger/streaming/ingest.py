@@ -13,8 +13,8 @@ from stayledger.plans import tables
 from stayledger.plans.gold import score_deliveries
 from stayledger.schemas import REVIEWS_FEED, dated
 from stayledger.session import run_together
-from stayledger.sources.csv_feeds import scan_snapshot, typed_rows
-from stayledger.sources.landing import DATED_FOLDER
+from stayledger.sources.csv_feeds import read_feed, typed_rows
+from stayledger.sources.landing import DATED_FOLDER, landed_path
 from stayledger.sources.store import Store
 from stayledger.streaming.io import NO_AGE_LIMIT, start_stream
 
@@ -32,7 +32,9 @@ def review_history(store: Store) -> DataFrame:
 
 
 def _add_to_history(store: Store, landing_root: str, date: dt.date) -> None:
-    rows = typed_rows(scan_snapshot(store.spark, landing_root, REVIEWS_FEED, date), REVIEWS_FEED)
+    # If the file is still landing, its remaining pieces bring the date up again in a later batch.
+    path = f"{landing_root}/{landed_path(REVIEWS_FEED, date)}"
+    rows = typed_rows(read_feed(store.spark, REVIEWS_FEED, path), REVIEWS_FEED)
     rows.write.mode("overwrite").parquet(f"{_history_folder(store)}/snapshot_date={date}")
 
 

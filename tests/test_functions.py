@@ -1,7 +1,10 @@
 """Column expressions on hand-picked values."""
 
 import datetime as dt
+import math
+import random
 from decimal import Decimal
+from fractions import Fraction
 from functools import partial
 
 import pytest
@@ -35,6 +38,24 @@ def test_whole_numbers_keep_every_digit_and_go_away_from_zero_at_a_half(check):
     check(field_as(BIGINT), readable | junk)
 
 
+def test_numbers_of_any_length_agree_with_exact_arithmetic(check):
+    rng = random.Random(5)
+
+    def digits() -> str:
+        edge = rng.choice(["", "0" * 45, "4" + "9" * 45, "99999999", str(2**63 - 1), str(2**63)])
+        return edge + "".join(rng.choices("0459", k=rng.randrange(0 if edge else 1, 4)))
+
+    def nearest(number: Fraction, lowest: int, highest: int) -> int | None:
+        whole = math.floor(abs(number) + Fraction(1, 2)) * (-1 if number < 0 else 1)
+        return whole if lowest <= whole <= highest else None
+
+    texts = [f"{rng.choice(['', '+', '-'])}{digits()}.{digits()}" for _ in range(2000)]
+    check(field_as(BIGINT), {t: nearest(Fraction(t), -(2**63), 2**63 - 1) for t in texts})
+    check(field_as(DOUBLE), {t: float(t) for t in texts})
+    cents = {t: nearest(Fraction(t) * 100, 1 - 10**10, 10**10 - 1) for t in texts}
+    check(lambda price: parsing.parse_money(price) * 100, cents)
+
+
 def test_doubles_and_dates_must_be_plainly_written(check):
     junk = dict.fromkeys(["NaN", "Infinity", "1d", "2025", "2025-2-3", "2025-02-30", "0000-01-01"])
     check(field_as(DOUBLE), junk | {"-4.25": -4.25, "2025": 2025.0})

@@ -1,6 +1,7 @@
 """Landing feeds and loading them into bronze. The records are made up, some corrupt on purpose."""
 
 import gzip
+import random
 from pathlib import Path
 
 import pytest
@@ -13,9 +14,9 @@ from stayledger.queries.dataset import Dataset
 from stayledger.schemas import FEEDS, LISTINGS_FEED, REGISTRY_FEED, REVIEWS_FEED
 from stayledger.sources import csv_feeds
 from stayledger.sources.deliveries import DeliveredFile, Deliveries
-from stayledger.sources.landing import land_deliveries, landed_dates
+from stayledger.sources.landing import land_deliveries, land_snapshot, landed_dates
 from stayledger.sources.store import read_table
-from tests.support import day, frame, rows
+from tests.support import assert_rows, day, frame, rows
 
 MAY, JUNE = day("2025-05-01"), day("2025-06-01")
 
@@ -71,6 +72,29 @@ def test_a_single_file_from_the_publisher_is_bound_by_name(store, tmp_path):
     assert rows(loaded, "id", "comments", "listing_id") == expected
 
 
+def test_any_well_formed_text_survives_every_way_of_loading(spark, store, tmp_path):
+    rng = random.Random(4)
+    alphabet = '""",, \\\r\n\t\x00\x85\u2028\ufeff\uffff#aé😀'
+
+    def text() -> str:
+        return "".join(rng.choices(alphabet, k=rng.randrange(7)))
+
+    def field(value: str) -> str:
+        needs_quotes = any(char in value for char in '",\r\n') or rng.random() < 0.3
+        return '"' + value.replace('"', '""') + '"' if needs_quotes else value
+
+    values = [(text(), text(), text()) for _ in range(20_000)]
+    records = [",".join(map(field, row)) for row in values]
+    columns = "date", "reviewer_name", "comments"
+    deliveries = deliver(spark, (MAY, REVIEWS_FEED.file_name, ",".join(columns), records))
+    land_deliveries(deliveries, str(tmp_path))
+    landed = bronze.reload_snapshot(store, str(tmp_path), REVIEWS_FEED, MAY)
+    land_snapshot(landed, str(tmp_path), REVIEWS_FEED, JUNE)
+    exported = bronze.reload_snapshot(store, str(tmp_path), REVIEWS_FEED, JUNE)
+    for loaded in (deliveries.rows(REVIEWS_FEED), landed, exported):
+        assert_rows(loaded.select(*columns), [[value or None for value in row] for row in values])
+
+
 def test_ragged_records_are_skipped_whichever_columns_are_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a,b\n1,2\n3\n4,5,\n6,\n")
     strict = csv_feeds.read_csv_strict(spark, str(tmp_path / "a.csv"))
@@ -85,10 +109,12 @@ def test_pieces_with_different_headers_are_not_mixed_up(spark, tmp_path):
         csv_feeds.read_csv_lenient(spark, str(tmp_path)).collect()
 
 
-def test_a_missing_file_leaves_the_old_table(spark, store, tmp_path):
+def test_a_missing_or_half_landed_file_leaves_the_old_table(spark, store, tmp_path):
     land_deliveries(deliver(spark, (MAY, REVIEWS_FEED.file_name, "id", ["1"])), str(tmp_path))
     bronze.reload_snapshot(store, str(tmp_path), REVIEWS_FEED, MAY)
-    (tmp_path / "2025-06-01" / REVIEWS_FEED.file_name / "_temporary").mkdir(parents=True)
+    interrupted = tmp_path / "2025-06-01" / REVIEWS_FEED.file_name
+    (interrupted / "_temporary").mkdir(parents=True)
+    (interrupted / "part-0.txt").write_text("id\n2\n")
     for date in (JUNE, day("2025-07-01")):
         with pytest.raises(csv_feeds.MissingFeedError):
             bronze.reload_snapshot(store, str(tmp_path), REVIEWS_FEED, date)
