@@ -6,47 +6,24 @@ and only the bands' totals are ever ordered together.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.operators.joins import skew_join
+from stayledger.session import small_frame
 
 # Each band is about 1.6% wider than the last, so 38-digit decimals need 12,000 bands at most.
 _BANDS_PER_E_FOLD = 64
 
 
-def cumulative_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per `keys` and distinct non-null `value`. Null keys form groups like any other.
-
-    In the group's ascending order the value takes the places `first_place` to `last_place`, out of
-    `group_size`.
-    """
+def _value_counts(df: DataFrame, groups: Sequence[Column], value: str) -> DataFrame:
+    """The number of `_rows` with each non-null `value`, and the `_band` that it lies in."""
     number = F.col(value).cast("double")
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
-    counts = (
-        df.where(F.isnotnull(value))
-        .groupBy(F.struct(*keys).alias("_group"), value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", F.coalesce(band, F.lit(0)))
-    )
-    group = Window.partitionBy("_group")
-    bands = counts.groupBy("_group", "_band").agg(F.sum("_rows").alias("_rows"))
-    offsets = bands.select(
-        "_group",
-        "_band",
-        (F.sum("_rows").over(group.orderBy("_band")) - F.col("_rows")).alias("_below"),
-        F.sum("_rows").over(group).alias("group_size"),
-    )
-    running = F.sum("_rows").over(Window.partitionBy("_group", "_band").orderBy(value))
-    placed = counts.withColumn("_running", running).join(offsets, ["_group", "_band"])
-    return placed.select(
-        "_group.*",
-        value,
-        F.expr("_below + _running - _rows + 1 AS first_place"),
-        F.expr("_below + _running AS last_place"),
-        "group_size",
-    )
+    counts = df.where(F.isnotnull(value)).groupBy(*groups, value).agg(F.count("*").alias("_rows"))
+    return counts.withColumn("_band", F.coalesce(band, F.lit(0)))
 
 
 def values_at(
@@ -54,15 +31,25 @@ def values_at(
 ) -> DataFrame:
     """Per `keys`: `group_size`, and the `value` at each of the named `places`, counted from 1.
 
-    A place is given as a function of the group's size.
+    A place is given as a function of the group's size. Null keys form groups like any other.
     """
-
-    def value_at(place: Column) -> Column:
-        holds_it = place.between(F.col("first_place"), F.col("last_place"))
-        return F.max(F.when(holds_it, F.col(value)))
-
-    picks = [value_at(place(F.col("group_size"))).alias(name) for name, place in places.items()]
-    return cumulative_counts(df, keys, value).groupBy(*keys, "group_size").agg(*picks)
+    counts = _value_counts(df, [F.struct(*keys).alias("_group")], value)
+    band, group = ["_group", "_band"], Window.partitionBy("_group")
+    band_totals = counts.groupBy(*band).agg(F.sum("_rows").alias("_rows"))
+    offsets = band_totals.select(
+        *band,
+        (F.sum("_rows").over(group.orderBy("_band")) - F.col("_rows")).alias("_below"),
+        F.sum("_rows").over(group).alias("group_size"),
+    )
+    running = F.sum("_rows").over(Window.partitionBy(*band).orderBy(value))
+    placed = counts.withColumn("_running", running).join(offsets, band)
+    last_place = F.col("_below") + F.col("_running")
+    picks = [
+        F.min(F.when(last_place >= place(F.col("group_size")), F.col(value))).alias(name)
+        for name, place in places.items()
+    ]
+    picked = placed.groupBy("_group", "group_size").agg(*picks)
+    return picked.select("_group.*", "group_size", *places)
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -73,7 +60,13 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> D
 
 
 def with_descending_rank(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Add `name`: 1 plus the number of rows with a greater `value`."""
-    rank = F.expr("group_size - last_place + 1").alias(name)
-    ranks = cumulative_counts(df, [], value).select(value, rank)
+    """Add `name`: 1 plus the number of rows with a greater `value`. `df` is read three times."""
+    counts = _value_counts(df, [], value)
+    totals = dict(counts.groupBy("_band").sum("_rows").collect())
+    bands = sorted(totals, reverse=True)
+    above = accumulate((totals[band] for band in bands), initial=0)
+    offsets = small_frame(df.sparkSession, zip(bands, above), "_band bigint, _above bigint")
+    running = F.sum("_rows").over(Window.partitionBy("_band").orderBy(F.desc(value)))
+    rank = F.col("_above") + running - F.col("_rows") + 1
+    ranks = counts.join(offsets, "_band").select(value, rank.alias(name))
     return skew_join(df, ranks, [value], "left").select(*df.columns, name)

@@ -18,6 +18,13 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, n: int, rank
     return df.withColumn(rank, position).where(F.col(rank) <= n)
 
 
+def top_overall(df: DataFrame, ascending: Order, n: int, rank: str) -> DataFrame:
+    """The `n` rows that are smallest by the terms `ascending`, numbered from 1 in `rank`."""
+    entry = F.struct(*ascending, F.struct(*df.columns).alias("row"))
+    leaders = df.orderBy(*ascending).limit(n).agg(F.sort_array(F.collect_list(entry)).alias("all"))
+    return leaders.select(F.posexplode("all.row")).select("col.*", (F.col("pos") + 1).alias(rank))
+
+
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """One row per `keys`, the first in `order`. Null is a key like any other."""
     return top_per_group(df, keys, order, 1, "_rank").drop("_rank")

@@ -14,6 +14,7 @@ from stayledger.functions.labels import (
 from stayledger.functions.measures import finite, wilson_lower_bound
 from stayledger.functions.text import words
 from stayledger.operators.counting import count_by_label, share_within
+from stayledger.operators.ranking import top_overall
 from stayledger.plans.silver import REVIEW_TEXT
 from stayledger.sources.scratch import materialize
 
@@ -105,20 +106,12 @@ def most_criticised_listings(gold: DataFrame, n: int = 100) -> DataFrame:
     bounded = gold.where(negative > 0).withColumn(
         "negative_bound", wilson_lower_bound(negative, judged)
     )
-    order = [F.round("negative_bound", 9).desc(), "listing_id"]
-    return (
-        bounded.orderBy(*order)
-        .limit(n)
-        .select(
-            "listing_id",
-            F.row_number().over(Window.orderBy(*order)).alias("criticism_rank"),
-            "neighbourhood",
-            "review_scores_rating",
-            "pos_reviews",
-            "neg_reviews",
-            "negative_bound",
-        )
-    )
+    # Nine places keep floating-point noise from deciding between equal bounds.
+    order = [-F.round("negative_bound", 9), "listing_id"]
+    shown = ["neighbourhood", "review_scores_rating", "pos_reviews", "neg_reviews"]
+    candidates = bounded.select("listing_id", *shown, "negative_bound")
+    ranked = top_overall(candidates, order, n, "criticism_rank")
+    return ranked.select("listing_id", "criticism_rank", *shown, "negative_bound")
 
 
 def complaint_words(scored: DataFrame, ignored: DataFrame, min_reviews: int = 5) -> DataFrame:
