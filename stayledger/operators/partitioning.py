@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# Spark cuts no file finer than 4 MB, so a spread task still gets enough to be worth starting.
+_MAX_TASKS_PER_SPLIT = 4
+
 
 def splits_per_core(scan: DataFrame) -> float:
     """How many waves of tasks it takes to read `scan`. No data is read to find out."""
@@ -10,4 +13,7 @@ def splits_per_core(scan: DataFrame) -> float:
 
 def spread(scan: DataFrame, min_splits_per_core: int = 1) -> DataFrame:
     """Share out `scan` evenly if it would leave cores idle. A large one is not shuffled."""
-    return scan if splits_per_core(scan) >= min_splits_per_core else scan.hint("rebalance")
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    if splits == 0 or splits >= cores * min_splits_per_core:
+        return scan
+    return scan.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT))

@@ -87,12 +87,11 @@ class Deliveries:
             "fields",
             split_record(F.col("record_text")),
         )
-        values = [
-            f"{field_value_sql(f'get(fields, places[{i}] - 1)')} AS {quoted(name)}"
-            for i, name in enumerate(feed.schema.names)
-        ]
+        picked = "transform(places, place -> get(fields, place - 1))"
+        bound = F.expr(f"transform({picked}, field -> {field_value_sql('field')})")
+        values = [f"bound[{i}] AS {quoted(name)}" for i, name in enumerate(feed.schema.names)]
         fits = "size(fields) = width" if feed.exact_width else "true"
-        return split.selectExpr(
+        return compute_once(split, "bound", bound).selectExpr(
             "record_id", "snapshot_date", "record_text", f"{fits} AS fits_header", *values
         )
 

@@ -63,9 +63,10 @@ def test_only_an_input_with_few_splits_is_spread(spark):
     assert "Exchange" in final_plan(spread(spark.range(99, numPartitions=1), 2))
 
 
-def test_reading_one_delivery_is_pushed_into_the_scan(data):
+def test_reading_one_delivery_is_pushed_into_the_scan(data, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
     one_file = final_plan(data.deliveries.rows(REVIEWS_FEED, [data.run_date]))
-    assert re.search(r"FileScan parquet .*record_text.*DataFilters: .*file_id#\d+L = ", one_file)
+    assert re.search(r"feed_records.*PushedFilters: .*EqualTo\(file_id,", one_file)
     one_date = final_plan(data.delivery("reviews_raw", data.run_date))
     assert "EqualTo(snapshot_date," in one_date
 
