@@ -7,21 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.operators.joins import matching_rows, unseen_rows
-from stayledger.operators.partitioning import splits_per_core
 from stayledger.sources.scratch import materialize
 from stayledger.sources.store import Store, append_table, read_or_empty
 
-_LARGE_TABLE_WAVES = 2
+# Beyond this size, the keys of a stored table may be too many to broadcast.
+LARGE_TABLE_BYTES = 64 * 2**20
 
 
-def new_rows(df: DataFrame, done: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`unseen_rows` against a stored table `done`, which may be far larger than what is new.
+def unseen_rows_by_keys(df: DataFrame, done: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`unseen_rows` for a large `done`, when little may be new.
 
     A plain anti join with a large table shuffles every row of `df` just to discard most of them. So
     the new keys are worked out from the keys alone; if they are few, no whole row has to move.
     """
-    if splits_per_core(done) < _LARGE_TABLE_WAVES or set(df.columns) == set(keys):
-        return unseen_rows(df, done, keys)
     new_keys = materialize(unseen_rows(df.select(*keys).distinct(), done, keys))
     return matching_rows(df, new_keys, keys)
 
@@ -39,7 +37,8 @@ def enrich_incrementally(
     and a row counts as new however old its content is. Stored rows never change.
     """
     done = read_or_empty(store, table, df.select(*keys).schema)
-    new = new_rows(df, done, keys)
+    keys_first = len(df.columns) > len(keys) and store.size(table) > LARGE_TABLE_BYTES
+    new = (unseen_rows_by_keys if keys_first else unseen_rows)(df, done, keys)
     return append_table(transform(new) if transform else new, store, table)
 
 

@@ -1,4 +1,4 @@
-"""Choosing by the number of pieces that a scan comes in."""
+"""Getting all cores to work on an input that comes in few pieces."""
 
 from pyspark.sql import DataFrame
 
@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 _MAX_TASKS_PER_SPLIT = 4
 
 
-def splits_per_core(scan: DataFrame) -> float:
-    """How many waves of tasks it takes to read `scan`. No data is read to find out."""
-    return scan.rdd.getNumPartitions() / scan.sparkSession.sparkContext.defaultParallelism
-
-
 def spread(scan: DataFrame, min_splits_per_core: int = 1) -> DataFrame:
     """Share out `scan` evenly if it would leave cores idle. A large one is not shuffled."""
+    return spread_like(scan, scan, min_splits_per_core)
+
+
+def spread_like(df: DataFrame, scan: DataFrame, min_splits_per_core: int = 1) -> DataFrame:
+    """`spread` for a stream, going by a batch `scan` of the same files."""
     splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
     if splits == 0 or splits >= cores * min_splits_per_core:
-        return scan
-    return scan.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT))
+        return df
+    return df.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT))

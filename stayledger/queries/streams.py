@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayledger.operators.partitioning import spread_like
 from stayledger.plans import tables
 from stayledger.queries.dataset import INPUT_TABLES, Dataset
 from stayledger.schemas import REVIEWS_FEED
@@ -70,6 +71,6 @@ def stream_weekly_review_volume(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_negative_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised for listings with several negative reviews in one month."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
-    reviews = data.stream("reviews_raw")
+    reviews = spread_like(data.stream("reviews_raw"), data.table("reviews_raw"))
     demand.raise_negative_review_alerts(reviews, store, data.analyzer).awaitTermination()
     return read_table(store, tables.NEGATIVE_REVIEW_ALERTS)

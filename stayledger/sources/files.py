@@ -26,6 +26,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below `folder`."""
+    file_system, location = resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it is already there."""
     file_system, location = resolve(spark, path)

@@ -77,6 +77,11 @@ class Store:
             raise MissingTableError(f"There is no table {table} in {self.root}")
         return f"{self.folder(table)}/{_SIDES[version % len(_SIDES)]}"
 
+    def size(self, table: str) -> int:
+        """The bytes that the published `table` takes up; 0 if there is none."""
+        version = self.version(table)
+        return files.size(self.spark, self.location(table, version)) if version else 0
+
     def _marker(self, table: str, version: int) -> str:
         return f"{self.folder(table)}/_published/{version}"
 

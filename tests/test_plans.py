@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stayledger.operators.incremental import new_rows
+from stayledger.operators.incremental import unseen_rows_by_keys
 from stayledger.operators.joins import skew_join
 from stayledger.operators.partitioning import spread
 from stayledger.plans import gold, silver
@@ -96,10 +96,9 @@ def test_an_input_that_is_used_twice_is_cleaned_once(spark, sample_dir, name, co
 
 def test_few_new_rows_are_found_in_a_large_table_without_shuffling_it(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
-    cores = spark.sparkContext.defaultParallelism
-    done = spark.range(50_000, numPartitions=3 * cores)
+    done = spark.range(50_000)
     offered = spark.range(50_003).selectExpr("nullif(id, 50001) AS id", "string(id) AS text")
-    new = new_rows(offered, done, ["id"])
+    new = unseen_rows_by_keys(offered, done, ["id"])
     assert rows(new) == [(50_000, "50000"), (50_002, "50002"), (None, "50001")]
     assert "SortMergeJoin" not in final_plan(new)
 

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stayledger import cli
+from stayledger.operators import incremental
 from stayledger.plans import gold, merges, refresh, silver, tables
 from stayledger.queries import builds
 from stayledger.queries.dataset import INPUT_TABLES
@@ -48,7 +49,12 @@ def versions(store) -> list[int]:
     return [store.version(table) for table in tables.REFRESHED]
 
 
-def test_each_review_id_is_scored_once_and_a_null_id_blocks_no_other(spark, store, analyzer):
+@pytest.mark.parametrize("large_from", [incremental.LARGE_TABLE_BYTES, 0], ids=["small", "large"])
+def test_each_review_id_is_scored_once_and_a_null_id_blocks_no_other(
+    spark, store, analyzer, monkeypatch, large_from
+):
+    monkeypatch.setattr(incremental, "LARGE_TABLE_BYTES", large_from)
+
     def score(*raw):
         scored = gold.score_new_reviews(cleaned(spark, *raw), store, analyzer)
         return rows(scored, "review_id", "sentiment_label")
