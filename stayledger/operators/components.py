@@ -25,11 +25,9 @@ _CHUNK_EDGES = 2_000_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Edges with the same connectivity as `batches`, each pointing at its smallest relative."""
-    edges = pa.Table.from_batches(batches)
-    ends = np.concatenate([edges["node"].to_numpy(), edges["parent"].to_numpy()])
-    nodes, indices = np.unique(ends, return_inverse=True)
+def star_edges(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links with the same connectivity as those given, each from a node to its smallest relative."""
+    nodes, indices = np.unique(np.concatenate([ones, others]), return_inverse=True)
     one_end, other_end = np.split(indices, 2)
     root = np.arange(len(nodes))
     while not np.array_equal(ones := root[one_end], others := root[other_end]):
@@ -37,7 +35,13 @@ def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         while not np.array_equal(root, higher := root[root]):
             root = higher
     child = nodes[root] != nodes
-    return pa.record_batch({"node": nodes[child], "parent": nodes[root][child]})
+    return nodes[child], nodes[root][child]
+
+
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    edges = pa.Table.from_batches(batches)
+    nodes, parents = star_edges(edges["node"].to_numpy(), edges["parent"].to_numpy())
+    return pa.record_batch({"node": nodes, "parent": parents})
 
 
 def _collapse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
