@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
 from stayledger.llm import varint
-from stayledger.llm.frames import offsets, sliced_udf, unpack, unused_name
+from stayledger.llm.frames import offsets, sliced_udf, with_fields
 from stayledger.llm.list_join import join_elements
 from stayledger.llm.texts import or_empty, row_key
 from stayledger.operators.joins import skew_join
-from stayledger.session import small_frame
 from stayledger.sources.scratch import materialize
 
 MAX_COMMON_WORDS = 500_000
@@ -121,22 +120,20 @@ def encode_texts(
     is_common = _is_common(table, max_common_words)
     number = F.row_number().over(Window.orderBy(F.desc("uses"), "word")).alias("number")
     common = materialize(table.where(is_common).select("word", number, "ids"))
+    shared = docs.sparkSession.sparkContext.broadcast(common.toArrow().sort_by("number"))
 
     texts = docs.select(row_key(id_column, text_column), text_column).toDF("key", "text")
-    numbers = common.select(F.col("word").alias("element"), F.col("number").alias("value"))
-    outlines = join_elements(texts, _words("text"), ["key"], numbers, _outline)
+    outline = join_elements(_words("text"), shared, "word", "number", _outline)
+    outlines = texts.select("key", outline.alias("outline"))
 
     words = texts.select("key", F.posexplode_outer(_words("text")).alias("position", "word"))
-    rare = words.join(F.broadcast(numbers), F.col("word") == F.col("element"), "left")
-    encoded = rare.where("value IS NULL").join(table.where(~is_common), "word")
+    rare = words.join(F.broadcast(common.select("word")), "word", "left_anti")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    gaps = encoded.groupBy("key").agg(in_order.alias("gaps"))
+    gaps = rare.join(table.where(~is_common), "word").groupBy("key").agg(in_order.alias("gaps"))
 
-    common_ids = common.select("number", "ids").toArrow().sort_by("number")["ids"].combine_chunks()
-    shared = docs.sparkSession.sparkContext.broadcast(common_ids)
-    ids = sliced_udf("array<int>", lambda: _fill(shared.value), 1 << 19)("combined", "gaps")
-    complete = skew_join(outlines.select("row.key", "combined"), gaps, ["key"], "left")
-    return complete.select(F.col("key.id").alias(id_column), ids.alias("ids"))
+    fill = sliced_udf("array<int>", lambda: _fill(shared.value["ids"].combine_chunks()), 1 << 20)
+    complete = skew_join(outlines, gaps, ["key"], "left")
+    return complete.select(F.col("key.id").alias(id_column), fill("outline", "gaps").alias("ids"))
 
 
 def _byte_level_bytes(piece: str) -> bytes:
@@ -144,7 +141,7 @@ def _byte_level_bytes(piece: str) -> bytes:
     return bytes(_HIDDEN_BYTES[code - 256] if code > 255 else code for code in map(ord, piece))
 
 
-def _join_pieces(separator: bytes, pieces: pa.ListArray) -> pa.BinaryArray:
+def _concat(separator: bytes, pieces: pa.ListArray) -> pa.BinaryArray:
     known = offsets(pieces.values.is_valid().to_numpy(zero_copy_only=False))
     kept = pa.ListArray.from_arrays(known[pieces.offsets.to_numpy()], pieces.values.drop_null())
     return pc.binary_join(kept, pa.scalar(separator, pieces.type.value_type))
@@ -163,12 +160,11 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer, ids_column: str = "ids"
     else:
         raise ValueError(f"Pieces cannot be decoded one by one with {tokenizer.decoder}")
     added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
-    vocabulary = tokenizer.get_vocab().items()
-    rows = [(n, piece.encode() if piece in added else spell(piece)) for piece, n in vocabulary]
-    pieces = materialize(small_frame(encoded.sparkSession, rows, "element int, value binary"))
-
-    combine = partial(_join_pieces, separator)
-    joined = join_elements(encoded, F.col(ids_column), encoded.columns, pieces, combine)
-    decoded = F.make_valid_utf8(F.col("combined").cast("string")).alias("decoded")
-    name = unused_name(encoded, "result")
-    return unpack(joined.select("row.*", F.struct(decoded).alias(name)), name)
+    vocabulary = tokenizer.get_vocab()
+    spellings = [piece.encode() if piece in added else spell(piece) for piece in vocabulary]
+    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": spellings})
+    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
+
+    joined = join_elements(F.col(ids_column), shared, "id", "piece", partial(_concat, separator))
+    decoded = F.make_valid_utf8(joined.cast("string"))
+    return with_fields(encoded, F.struct(decoded.alias("decoded")))

@@ -1,62 +1,35 @@
-"""Joining the elements of a list column to a bounded table, without moving the lists' rows."""
+"""A broadcast hash join for the elements of a list column, which leaves them in their positions.
 
-from collections.abc import Callable, Iterator
-from functools import partial
+Exploding the lists, joining and regrouping gives the same result, but turning each of billions of
+tokens into a row and back costs over ten times as much as the join itself.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from stayledger.functions.quoting import quoted
-
-_CHUNK_ELEMENTS = 200_000
-
-Combine = Callable[[pa.ListArray], pa.BinaryArray]
+from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column
 
-def _starts(elements: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(elements["row"].is_valid().to_numpy(zero_copy_only=False))
+from stayledger.llm.frames import offsets, sliced_udf
 
+# The hash table is built anew for each slice, so slices are larger than usual.
+_SLICE_BYTES = 8 << 20
 
-def _combined(combine: Combine, held: list[pa.RecordBatch]) -> pa.RecordBatch:
-    sizes = np.cumsum([0, *map(len, held)])
-    starts = [_starts(batch) for batch in held]
-    rows = pa.concat_arrays([batch["row"].take(own) for batch, own in zip(held, starts)])
-    bounds = np.concatenate([*map(np.add, starts, sizes), sizes[-1:]])
-    lists = pa.ListArray.from_arrays(bounds, pa.concat_arrays([batch["value"] for batch in held]))
-    return pa.record_batch({"row": rows, "combined": combine(lists)})
 
+def join_elements(
+    lists: Column, table: Broadcast, key: str, value: str, combine: Callable[[pa.Array], pa.Array]
+) -> Column:
+    """Left-join each element of `lists` to the unique `key` of a broadcast Arrow `table`.
 
-def _regroup(combine: Combine, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for batch in batches:
-        if size >= _CHUNK_ELEMENTS and len(starts := _starts(batch)):
-            yield _combined(combine, [*held, batch[: starts[0]]])
-            held, size, batch = [], 0, batch[starts[0] :]
-        held.append(batch)
-        size += len(batch)
-    if held:
-        yield _combined(combine, held)
+    `combine` turns the lists of each row's `value`s into one binary per row. An unknown element
+    has a null value, and a null list counts as empty.
+    """
 
+    def join(batch: pa.ListArray) -> pa.Array:
+        matches = pc.index_in(batch.flatten(), table.value[key])
+        values = table.value[value].take(matches).combine_chunks()
+        bounds = offsets(batch.value_lengths().fill_null(0).to_numpy())
+        return combine(pa.ListArray.from_arrays(bounds, values))
 
-def join_elements(
-    df: DataFrame, elements: Column, carried: list[str], table: DataFrame, combine: Combine
-) -> DataFrame:
-    """For each row of `df`: its `carried` columns as `row`, and its looked-up values `combined`.
-
-    `table` has a unique `element` and its `value`, and is small enough to broadcast. Such a join
-    leaves each list's elements in their task and in order of position, so they are gathered again
-    as they stream by, where a `groupBy` would sort and shuffle them all. `combine` gets lists of
-    values, with a null for each unknown element and a single null for an empty or null list.
-    """
-    names = [f"carried_{number}" for number in range(len(carried))]
-    lists = df.select(*map(quoted, carried), elements).toDF(*names, "elements")
-    exploded = lists.select(*names, F.posexplode_outer("elements").alias("position", "element"))
-    row = F.struct(*(F.col(name).alias(original) for name, original in zip(names, carried)))
-    first = F.coalesce("position", F.lit(0)) == 0
-    joined = exploded.join(F.broadcast(table), "element", "left")
-    values = joined.select(F.when(first, row).alias("row"), "value")
-    layout = StructType([values.schema["row"]]).add("combined", "binary")
-    return values.mapInArrow(partial(_regroup, combine), layout)
+    return sliced_udf("binary", lambda: join, _SLICE_BYTES)(lists)
