@@ -88,10 +88,10 @@ def find_secrets(
             # The same content from the same place is a cycle, or the same steps in another order.
             if not content.text or (origin, content.text) in seen:
                 continue
+            if len(content.text) > allowance:
+                found.setdefault((len(rules), origin), _Layer(content._replace(text=""), layer))
+                continue
             allowance -= len(content.text)
-            if allowance < 0:
-                found.setdefault((len(rules), layer.origin()), layer)
-                break
             seen.add((origin, content.text))
             worklist.append(inner)
     in_order = sorted(found, key=lambda finding: (finding[1][0], finding))
@@ -110,8 +110,8 @@ def scan_secrets(
     and every layer is scanned. Spans are code points of the original text with exclusive ends, in
     order of start and then of `rules`. A finding in compressed data spans all of that data.
 
-    The layers of a text may add up to 32 times its length plus `spare_chars`. A layer that holds
-    more, such as a decompression bomb, is itself reported, as `opaque`, rather than passed as
+    The layers of a text may add up to 32 times its length plus `spare_chars`. A layer that does not
+    fit, such as a decompression bomb, is itself reported, as `opaque`, rather than passed as
     clean. A null or empty text has no findings.
     """
     scan = partial(find_secrets, rules=rules, spare_chars=spare_chars)
