@@ -14,6 +14,7 @@ from stayledger.llm.exact_dedup import drop_exact_duplicates
 from stayledger.llm.queries import token_digests
 from stayledger.llm.simhash import drop_near_duplicates
 from stayledger.llm.toxicity import drop_toxic
+from stayledger.operators.partitioning import spread
 from stayledger.sources.scratch import materialize
 
 
@@ -53,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each one's result for the next."""
-    docs = corpus.read_documents(spark, sf_dir)
+    docs = corpus.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize(stage(spark, spread(docs), sf_dir))
     return docs
