@@ -1,49 +1,51 @@
 """What English reviews talk about, and whether they praise or criticise it.
 
-The things that guests judge are the frequent nouns (Hu and Liu, KDD 2004). Nouns that appear
-between the same words, as "station" and "park" do, are alike and form a topic. Both facts come
-from one count of adjacent words, so the reviews are not iterated over. One review may praise the
-host and criticise the bed, so tone is judged clause by clause.
+The things that guests judge are nouns (Hu and Liu, KDD 2004). Nouns that appear between the same
+words, as "station" and "park" do, are alike: each joins the commoner noun that it resembles most,
+and the trees that result are the topics. All of this comes from one count of adjacent words, and
+every noun is kept however rare it is. One review may praise the host and criticise the bed, so
+tone is judged clause by clause.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.labels import ENGLISH, NEUTRAL_BAND
 from stayledger.functions.text import words
 from stayledger.models.stock import stop_words
-from stayledger.operators.counting import count_by_key, share_within
+from stayledger.operators.components import connected_components, with_component
+from stayledger.operators.counting import count_by_key
+from stayledger.operators.joins import skew_join
+from stayledger.operators.ranking import keep_latest, top_per_group
 from stayledger.operators.sentiment import CONTRAST_WORD, DEGREE, VALENCE, sentiment_of_words
-from stayledger.operators.word_lists import InlineWords, WordList
+from stayledger.operators.word_lists import WordList
 from stayledger.plans.silver import REVIEW_TEXT
 from stayledger.sources.scratch import materialize
 
+# The topic of a listing's clauses that name no noun, such as "Wonderful!".
+OVERALL = "(overall)"
+
+MIN_SIMILARITY = 0.6
+
 _CLAUSE_END = rf"[.!?;\n]+| (?i:{CONTRAST_WORD}) "
 
 # A noun often follows a determiner or a rated word, hardly ever a degree word like "very", and is
 # mostly the last word of its phrase.
-_DETERMINERS = ("the", "this", "that", "our", "my", "their", "his", "her", "your")
+_DETERMINERS = ("the", "this", "that", "our", "my", "their", "his", "her", "your", "a", "an", "of")
 _MIN_INTRODUCED_SHARE = 0.25
 _MAX_GRADED_SHARE = 0.02
 _MIN_PHRASE_END_SHARE = 0.5
 
-# The size of the model: this many nouns, described by this many neighbouring words.
-MAX_NOUNS = 500
-MAX_CONTEXTS = 1000
-
-# A noun must be at least this common, relative to the commonest, which leaves out most typos.
-_MIN_RELATIVE_USES = 0.01
-
 _WORDS_PER_NAME = 5
 
 
-def _clauses(reviews: DataFrame, lexicon: WordList) -> DataFrame:
-    """The `_words` and the `tone` of every clause."""
+def split_clauses(reviews: DataFrame, lexicon: WordList) -> DataFrame:
+    """Each listing's distinct clauses, numbered as `clause`, with `_words`, `tone` and `times`."""
     texts = reviews.select("listing_id", F.explode(F.split(REVIEW_TEXT, _CLAUSE_END)).alias("text"))
-    split = texts.where("text != ''").withColumn("_words", words(F.col("text")))
-    toned = sentiment_of_words(split, "text", lexicon)
-    return materialize(toned.selectExpr("listing_id", "_words", "compound AS tone"))
+    distinct = count_by_key(texts.where("text RLIKE '[A-Za-z]'"), texts.columns, "times")
+    toned = sentiment_of_words(distinct.withColumn("_words", words(F.col("text"))), "text", lexicon)
+    numbered = toned.withColumn("clause", F.monotonically_increasing_id())
+    return materialize(numbered.selectExpr("clause", "listing_id", "_words", "compound tone", "times"))
 
 
 def _adjacent_words(clauses: DataFrame) -> DataFrame:
@@ -53,96 +55,109 @@ def _adjacent_words(clauses: DataFrame) -> DataFrame:
     return materialize(count_by_key(pairs, ["first", "second"], "uses"))
 
 
-def _nouns(pairs: DataFrame, lexicon: WordList) -> list[str]:
-    """The common words that behave like nouns, commonest first."""
+def _nouns(pairs: DataFrame, lexicon: WordList) -> DataFrame:
+    """Every word that behaves like a `noun`, with its `total` uses."""
     function_words = ("", *stop_words(ENGLISH))
     introduces = f"first IN {_DETERMINERS} OR {lexicon.contains('first', [VALENCE])}"
     listed = lexicon.attach(pairs.withColumn("_words", F.array("first", "second")), "_words")
     as_second = (
         listed.where(f"second NOT IN {function_words}")
         .where(f"NOT {lexicon.contains('second', lexicon.groups)}")
-        .groupBy(F.col("second").alias("word"))
+        .groupBy(F.col("second").alias("noun"))
         .agg(
-            F.sum("uses").alias("uses"),
+            F.sum("uses").alias("total"),
             F.expr(f"sum(IF({introduces}, uses, 0)) AS introduced"),
             F.expr(f"sum(IF({lexicon.contains('first', [DEGREE])}, uses, 0)) AS graded"),
         )
     )
-    as_first = pairs.groupBy(F.col("first").alias("word")).agg(
+    as_first = pairs.groupBy(F.col("first").alias("noun")).agg(
         F.expr(f"sum(IF(second IN {function_words}, uses, 0)) AS phrase_ends")
     )
-    nouns = as_second.join(as_first, "word").where(f"""
-        introduced >= uses * {_MIN_INTRODUCED_SHARE} AND graded <= uses * {_MAX_GRADED_SHARE}
-        AND phrase_ends >= uses * {_MIN_PHRASE_END_SHARE}""")
-    top = nouns.orderBy(F.desc("uses"), "word").take(MAX_NOUNS)
-    return [row.word for row in top if row.uses >= top[0].uses * _MIN_RELATIVE_USES]
+    nouns = as_second.join(as_first, "noun").where(f"""
+        introduced >= total * {_MIN_INTRODUCED_SHARE} AND graded <= total * {_MAX_GRADED_SHARE}
+        AND phrase_ends >= total * {_MIN_PHRASE_END_SHARE}""")
+    return materialize(nouns.select("noun", "total"))
 
 
-def _context_profiles(pairs: DataFrame, nouns: list[str]) -> np.ndarray:
-    """A unit vector per noun, from the words that come before and after it."""
+def _profiles(pairs: DataFrame, nouns: DataFrame) -> DataFrame:
+    """Each noun as a unit vector: the `weight` of every `context`, a word before or after it."""
     sides = pairs.selectExpr(
         "uses", "stack(2, second, first || ' _', first, '_ ' || second) AS (noun, context)"
-    ).where(F.col("noun").isin(nouns))
-    contexts = sides.groupBy("context").agg(
-        F.sum("uses").alias("total"), F.collect_list(F.struct("noun", "uses")).alias("nouns")
     )
-    counts = np.zeros((len(nouns), MAX_CONTEXTS))
-    place = {noun: i for i, noun in enumerate(nouns)}
-    for column, row in enumerate(contexts.orderBy(F.desc("total"), "context").take(MAX_CONTEXTS)):
-        for noun, uses in row.nouns:
-            counts[place[noun], column] = uses
-    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
-
-
-def _merge_similar(profiles: np.ndarray, min_similarity: float) -> list[list[int]]:
-    """Groups of row numbers, from repeatedly merging the two that are most alike on average."""
-    groups = {i: [i] for i in range(len(profiles))}
-    similarity = profiles @ profiles.T
-    np.fill_diagonal(similarity, -np.inf)
-    while similarity.max(initial=-np.inf) >= min_similarity:
-        kept, gone = sorted(np.unravel_index(similarity.argmax(), similarity.shape))
-        sizes = len(groups[kept]), len(groups[gone])
-        merged = np.average(similarity[[kept, gone]], axis=0, weights=sizes)
-        similarity[kept] = similarity[:, kept] = merged
-        similarity[gone] = similarity[:, gone] = -np.inf
-        groups[kept] += groups.pop(gone)
-    return [sorted(group) for group in groups.values()]
-
-
-def _find_topics(clauses: DataFrame, lexicon: WordList, min_similarity: float) -> list[list[str]]:
+    weight = F.expr("sqrt(uses / (2 * total))")
+    return materialize(skew_join(sides, nouns, ["noun"]).withColumn("weight", weight))
+
+
+def _closest_models(profiles: DataFrame, min_similarity: float) -> DataFrame:
+    """For each `noun`, the `model` that it resembles most, if any resembles it enough.
+
+    Its possible models are the nouns that lead its contexts, so no context pairs up all its nouns.
+    """
+    leader = F.max(F.struct("uses", "total", "noun")).alias("leader")
+    candidates = (
+        skew_join(profiles, profiles.groupBy("context").agg(leader), ["context"])
+        .where("(leader.total, leader.noun) > (total, noun)")
+        .selectExpr("noun", "leader.noun AS model")
+        .distinct()
+    )
+    own = skew_join(profiles.select("noun", "context", "weight"), candidates, ["noun"])
+    theirs = profiles.selectExpr("noun AS model", "context", "weight AS model_weight")
+    cosine = F.expr("round(sum(weight * model_weight), 9) AS similarity")
+    compared = skew_join(own, theirs, ["model", "context"]).groupBy("noun", "model").agg(cosine)
+    alike = compared.where(F.col("similarity") >= min_similarity)
+    return keep_latest(alike, ["noun"], [F.desc("similarity"), "model"])
+
+
+def find_topics(
+    clauses: DataFrame, lexicon: WordList, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
+    """Every `noun` of `clauses` with its `topic`, which is the first of its commonest `topic_words`.
+
+    A lower `min_similarity`, a cosine, gives fewer and broader topics.
+    """
     pairs = _adjacent_words(clauses)
     nouns = _nouns(pairs, lexicon)
-    groups = _merge_similar(_context_profiles(pairs, nouns), min_similarity)
-    return [[nouns[i] for i in group] for group in groups]
+    models = _closest_models(_profiles(pairs, nouns), min_similarity)
+    links = models.select(F.xxhash64("noun").alias("noun"), F.xxhash64("model").alias("model"))
+    trees = connected_components(links, "noun", "model")
+    placed = with_component(nouns.withColumn("node", F.xxhash64("noun")), "node", trees)
+
+    commonest = top_per_group(placed, ["component"], [F.desc("total"), "noun"], _WORDS_PER_NAME, "n")
+    name = F.sort_array(F.collect_list(F.struct("n", "noun")))["noun"]
+    names = commonest.groupBy("component").agg(
+        name[0].alias("topic"), F.array_join(name, " ").alias("topic_words")
+    )
+    return materialize(skew_join(placed, names, ["component"]).select("noun", "topic", "topic_words"))
 
 
-def review_topics(reviews: DataFrame, lexicon: WordList, min_similarity: float = 0.7) -> DataFrame:
+def clause_topics(clauses: DataFrame, topics: DataFrame) -> DataFrame:
+    """One row for each clause and `topic` that it mentions; `OVERALL` if it mentions none."""
+    used = clauses.select("clause", F.explode("_words").alias("noun"))
+    content = used.where(~F.col("noun").isin(stop_words(ENGLISH)))
+    topic = F.struct("topic", "topic_words")
+    named = skew_join(content, topics, ["noun"]).groupBy("clause")
+    joined = clauses.join(named.agg(F.collect_set(topic).alias("topics")), "clause", "left")
+    mentions = joined.select(*clauses.columns, F.inline_outer("topics"))
+    return mentions.fillna(OVERALL, ["topic", "topic_words"])
+
+
+def review_topics(
+    reviews: DataFrame, lexicon: WordList, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
     """Per listing and topic: how often English `reviews` mention, praise and criticise it.
 
-    `topic_words` are the topic's commonest nouns, and `mention_share` is its part of all the
-    listing's mentions. A lower `min_similarity`, a cosine, gives fewer and broader topics.
+    Every listing with a word in its reviews has rows. `mention_share` is a topic's part of all the
+    listing's mentions.
     """
-    clauses = _clauses(reviews.dropna(subset="listing_id"), lexicon)
-    topics = _find_topics(clauses, lexicon, min_similarity)
-    numbers = InlineWords(("topic", noun, n) for n, nouns in enumerate(topics, 1) for noun in nouns)
-    nouns = f"filter(_words, w -> {numbers.contains('w', ['topic'])})"
-    mentioned = f"array_distinct(transform({nouns}, w -> int({numbers.weight('w', 'topic')})))"
-    mix = (
-        clauses.withColumn("topic", F.explode(F.expr(mentioned)))
-        .groupBy("listing_id", "topic")
-        .agg(
-            F.count("*").alias("mentions"),
-            F.count_if(F.col("tone") >= NEUTRAL_BAND).alias("praised"),
-            F.count_if(F.col("tone") <= -NEUTRAL_BAND).alias("criticised"),
+    clauses = split_clauses(reviews.dropna(subset="listing_id"), lexicon)
+    mentions = clause_topics(clauses, find_topics(clauses, lexicon, min_similarity))
+    mix = materialize(
+        mentions.groupBy("listing_id", "topic", "topic_words").agg(
+            F.sum("times").alias("mentions"),
+            F.expr(f"sum(IF(tone >= {NEUTRAL_BAND}, times, 0)) AS praised"),
+            F.expr(f"sum(IF(tone <= -{NEUTRAL_BAND}, times, 0)) AS criticised"),
         )
     )
-    names = F.lit([" ".join(topic[:_WORDS_PER_NAME]) for topic in topics]).cast("array<string>")
-    return mix.select(
-        "listing_id",
-        "topic",
-        F.get(names, F.col("topic") - 1).alias("topic_words"),
-        "mentions",
-        "praised",
-        "criticised",
-        share_within("mentions", ["listing_id"]).alias("mention_share"),
-    )
+    totals = mix.groupBy("listing_id").agg(F.sum("mentions").alias("total"))
+    share = F.expr("mentions / total AS mention_share")
+    return skew_join(mix, totals, ["listing_id"]).select(*mix.columns, share)
