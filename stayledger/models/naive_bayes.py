@@ -4,16 +4,12 @@ Training is one aggregation and prediction one join. Log-probabilities are store
 millionths; their sums are exact, so equal texts always get equal predictions.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.operators.terms import explode_words
 from stayledger.sources.scratch import materialize
 
-MAX_TERMS = 2**18
-
 # A model with more weights than this, at 8 bytes each, is left to a shuffle join.
 MAX_BROADCAST_WEIGHTS = 2**23
 
@@ -29,46 +25,25 @@ def _terms(df: DataFrame, column: str, phrases: bool) -> DataFrame:
     return rows.dropna(subset="term")
 
 
-def _commonest_tiers(counts: DataFrame, uses: list[Column], max_terms: int) -> list[Row]:
-    """The frequency tiers that fit into `max_terms`, each with its `terms` and `uses` per label."""
-    tiers = counts.groupBy("tier").agg(
-        F.count("*").alias("terms"), F.array(*map(F.sum, uses)).alias("uses")
-    )
-    kept = sorted(tiers.collect(), reverse=True)
-    while sum(tier.terms for tier in kept) > max_terms:
-        kept.pop()
-    return kept
-
-
 def train(
-    examples: DataFrame,
-    column: str,
-    label: str,
-    phrases: bool = False,
-    smoothing: float = 0.2,
-    max_terms: int = MAX_TERMS,
+    examples: DataFrame, column: str, label: str, phrases: bool = False, smoothing: float = 0.2
 ) -> DataFrame:
     """Learn `label` from the words of `column` and, optionally, its two-word phrases.
 
-    The model has a row for each common `term`, with `weights` in the order of `labels`.
+    The model has a row for every `term`, with `weights` in the order of `labels`.
     """
     labels = sorted(row[0] for row in examples.select(label).distinct().collect())
     per_label = F.array(*(F.count_if(F.col(label) == name) for name in labels))
-    tier = F.when(F.col("term") == _START, math.inf).otherwise(F.floor(F.log2(F.count("*"))))
-    counts = materialize(
-        _terms(examples, column, phrases)
-        .groupBy("term")
-        .agg(per_label.cast("array<bigint>").alias("uses"), tier.alias("tier"))
-    )
+    terms = _terms(examples, column, phrases).groupBy("term")
+    counts = materialize(terms.agg(per_label.cast("array<bigint>").alias("uses")))
     uses = [F.get("uses", i) for i in range(len(labels))]
-    tiers = _commonest_tiers(counts, uses, max_terms)
+    vocabulary, *totals = counts.agg(F.count("*"), *map(F.sum, uses)).first()
 
     def weight(i: int) -> Column:
-        total = sum(tier.uses[i] + smoothing * tier.terms for tier in tiers)
-        scale = F.when(F.col("term") == _START, 1.0).otherwise(total)
+        scale = F.when(F.col("term") == _START, 1.0).otherwise(totals[i] + smoothing * vocabulary)
         return F.log((uses[i] + smoothing) / scale) * _WEIGHT_UNIT
 
-    return counts.where(F.col("tier").isin([tier.tier for tier in tiers])).select(
+    return counts.select(
         "term",
         F.array(*map(weight, range(len(labels)))).cast("array<bigint>").alias("weights"),
         F.lit(labels).cast("array<string>").alias("labels"),

@@ -6,9 +6,10 @@ are ever more neighbourhoods as the data grows, so their premiums are a table, n
 
 import math
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.operators.joins import skew_join
@@ -19,7 +20,6 @@ HOLD_OUT_EVERY = 5
 
 _KINDS = ("room_type", "property_type")
 _SIZES = ("accommodates", "bedrooms", "bathrooms", "beds")
-_LARGEST_SIZE = 50
 
 # A premium is estimated as if the neighbourhood had this many more listings without one.
 _PREMIUM_DAMPING = 3
@@ -27,13 +27,21 @@ _PREMIUM_DAMPING = 3
 _LOG_PRICE_RANGE = math.log(0.01), math.log(1e8)
 
 
-def _with_features(listings: DataFrame) -> DataFrame:
-    inputs = {}
-    for name in _SIZES:
-        inputs[f"log_{name}"] = F.expr(f"log1p(least(greatest({name}, 0), {_LARGEST_SIZE}))")
-        inputs[f"no_{name}"] = F.expr(f"double({name} IS NULL)")
-    hasher = FeatureHasher(numFeatures=512, inputCols=[*_KINDS, *inputs], outputCol="features")
-    return hasher.transform(listings.withColumns(inputs))
+def _baselines(listings: DataFrame, is_training: Column) -> DataFrame:
+    """Add `baseline`, the log price for a listing's kind and size. An unseen kind adds nothing."""
+    sizes = {f"log_{name}": F.expr(f"log1p(greatest({name}, 0))") for name in _SIZES}
+    sizes |= {f"no_{name}": F.expr(f"double({name} IS NULL)") for name in _SIZES}
+    described = listings.fillna("", list(_KINDS)).withColumns(sizes)
+    # The indexer refuses an empty name, so every kind gets a prefix.
+    described = described.withColumns({name: F.concat(F.lit("="), name) for name in _KINDS})
+    indices, flags = ([f"{name}_{suffix}" for name in _KINDS] for suffix in ("index", "flags"))
+    stages = [
+        StringIndexer(inputCols=_KINDS, outputCols=indices, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indices, outputCols=flags),
+        VectorAssembler(inputCols=[*flags, *sizes], outputCol="features"),
+        LinearRegression(labelCol="log_price", predictionCol="baseline", regParam=0.01),
+    ]
+    return Pipeline(stages=stages).fit(described.where(is_training)).transform(described)
 
 
 def _premiums(training: DataFrame) -> DataFrame:
@@ -54,11 +62,7 @@ def expected_prices(listings: DataFrame) -> DataFrame:
     if priced.where(is_training).isEmpty():
         return priced.select(*shown, F.lit(None).cast("double").alias("expected_price"))
 
-    described = _with_features(priced)
-    regression = LinearRegression(
-        labelCol="log_price", predictionCol="baseline", regParam=0.01, solver="normal"
-    )
-    fitted = regression.fit(described.where(is_training)).transform(described)
+    fitted = _baselines(priced, is_training)
     placed = skew_join(
         fitted, _premiums(fitted.where(is_training)), ["neighbourhood"], "left", "listing_id"
     )

@@ -37,19 +37,22 @@ class ReviewClassifier:
         hand_labels: DataFrame,
         store: Store,
         test_from: dt.date = TEST_PERIOD_START,
+        labelled: DataFrame | None = None,
     ) -> DataFrame:
-        """Train and store the model; return every review's role, hand label and prediction."""
+        """Train and store the model; return every review's role, hand label and prediction.
+
+        `labelled` may give the labelled ones of `reviews`, if they are cheaper to get than all.
+        """
         hand = F.col(self.hand_column)
         labels = hand_labels.select("review_id", F.col(self.source).alias(self.hand_column))
         if self.valid_labels:
             labels = labels.where(hand.isin(*self.valid_labels))
         role = F.when(hand.isNull(), "unlabelled").when(F.col("review_date") < test_from, "train")
-        examples = materialize(
-            reviews.join(labels, "review_id", "left").select(
-                "review_id", role.otherwise("test").alias("data_role"), hand, REVIEW_TEXT
-            )
+        examples = reviews.join(labels, "review_id", "left").select(
+            "review_id", role.otherwise("test").alias("data_role"), hand, REVIEW_TEXT
         )
-        training = examples.where("data_role = 'train'")
+        early = (labelled or reviews).where(F.col("review_date") < test_from)
+        training = materialize(early.join(labels.dropna(), "review_id").select(hand, REVIEW_TEXT))
         model = naive_bayes.train(training, REVIEW_TEXT, self.hand_column, self.phrases)
         return self._predict(examples, replace_table(model, store, self.table))
 

@@ -9,18 +9,19 @@ from stayledger.queries.dataset import Dataset
 from stayledger.sources.store import Store
 
 
+def _learn(classifier: review_classifiers.ReviewClassifier, data: Dataset) -> DataFrame:
+    labels, store = data.table("review_labels"), Store.scratch(data.spark)
+    return classifier.learn(data.reviews, labels, store, labelled=data.labelled_reviews)
+
+
 def learn_review_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a language detector, and apply it to every review."""
-    data = Dataset(spark, data_dir)
-    labels = data.table("review_labels")
-    return review_classifiers.LANGUAGE.learn(data.reviews, labels, Store.scratch(spark))
+    return _learn(review_classifiers.LANGUAGE, Dataset(spark, data_dir))
 
 
 def learn_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a sentiment classifier, and apply it to every review."""
-    data = Dataset(spark, data_dir)
-    labels = data.table("review_labels")
-    return review_classifiers.SENTIMENT.learn(data.reviews, labels, Store.scratch(spark))
+    return _learn(review_classifiers.SENTIMENT, Dataset(spark, data_dir))
 
 
 def learn_nightly_price(spark: SparkSession, data_dir: str) -> DataFrame:
