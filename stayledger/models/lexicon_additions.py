@@ -5,6 +5,9 @@ credit. So each review is compared with the others that the lexicon scores alike
 to explain goes to its gradable words or, failing those, to its one most telling word. A word is
 gradable if it takes degree words, as in "very snug"; such words nearly always carry an opinion
 (Hatzivassiloglou and Wiebe, COLING 2000), so they need less evidence.
+
+A third of the texts plays no part in this. A proposed word is kept only if adding it to the lexicon
+corrects more of those texts' labels than it spoils.
 """
 
 import math
@@ -12,11 +15,19 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayledger.functions.labels import ENGLISH, NEGATIVE, NEUTRAL, POSITIVE
+from stayledger.functions.labels import ENGLISH, NEGATIVE, NEUTRAL, NEUTRAL_BAND, POSITIVE
 from stayledger.functions.text import words
 from stayledger.models.stock import stop_words
 from stayledger.operators.joins import skew_join
-from stayledger.operators.sentiment import DEGREE, VALENCE, is_negated_sql, sentiment_of_words
+from stayledger.operators.sentiment import (
+    DEGREE,
+    NEGATED,
+    SATURATION,
+    UNCHANGED,
+    VALENCE,
+    is_negated_sql,
+    sentiment_of_words,
+)
 from stayledger.operators.word_lists import WordList
 from stayledger.plans.silver import REVIEW_TEXT
 from stayledger.sources.scratch import materialize
@@ -26,6 +37,8 @@ _VERDICTS = {POSITIVE: 1, NEUTRAL: 0, NEGATIVE: -1}
 # Reviews are compared within bands of the lexicon's score that are this wide.
 _BAND_WIDTH = 0.2
 
+_VALIDATE_EVERY = 3
+
 _MIN_GRADED_SHARE = 0.05
 _MIN_Z_GRADABLE = 1.5
 
@@ -54,7 +67,9 @@ def _examples(reviews: DataFrame, hand_labels: DataFrame, lexicon: WordList) ->
             END))) AS unlisted"""
     band = f"int(sign(compound) * ceil(abs(compound) / {_BAND_WIDTH})) AS band"
     scored = lexicon.attach(sentiment_of_words(split, REVIEW_TEXT, lexicon), "_words")
-    return materialize(scored.selectExpr("example", "verdict", band, unlisted))
+    validates = f"xxhash64({REVIEW_TEXT}) % {_VALIDATE_EVERY} = 0 AS validates"
+    kept = scored.selectExpr("example", "verdict", "compound", validates, band, unlisted)
+    return materialize(kept)
 
 
 def _mentions(examples: DataFrame) -> DataFrame:
@@ -92,6 +107,25 @@ def _proposals(mentions: DataFrame) -> DataFrame:
     )
 
 
+def _validated(proposals: DataFrame, examples: DataFrame) -> DataFrame:
+    """The `proposals` that each, added alone, leave more `examples` `corrected` than `spoiled`."""
+
+    def agrees(compound: str) -> str:
+        return f"(IF(abs({compound}) < {NEUTRAL_BAND}, 0, sign({compound})) = verdict)"
+
+    mentions = examples.withColumn("mention", F.explode("unlisted"))
+    tokens = mentions.withColumn("token", F.btrim("mention", F.lit("+-")))
+    strength = f"compound * sqrt({SATURATION} / greatest(1 - compound * compound, 1e-6))"
+    added = f"weight * IF(startswith(mention, '-'), {NEGATED / UNCHANGED}, 1)"
+    tried = skew_join(tokens, proposals, ["token"]).withColumn("s", F.expr(f"{strength} + {added}"))
+    before, after = agrees("compound"), agrees(f"s / sqrt(s * s + {SATURATION})")
+    outcomes = tried.groupBy(*proposals.columns).agg(
+        F.expr(f"count_if({after} AND NOT {before}) AS corrected"),
+        F.expr(f"count_if({before} AND NOT {after}) AS spoiled"),
+    )
+    return outcomes.where("corrected > spoiled")
+
+
 def lexicon_additions(
     reviews: DataFrame, hand_labels: DataFrame, lexicon: WordList, min_texts: int = 5
 ) -> DataFrame:
@@ -99,7 +133,8 @@ def lexicon_additions(
 
     `z_score` is the number of standard errors by which those texts beat or miss their peers.
     """
-    examples = _examples(reviews, hand_labels, lexicon)
+    labelled = _examples(reviews, hand_labels, lexicon)
+    examples = labelled.where("NOT validates")
     # The Bayesian information criterion: more texts offer more words the chance to look telling.
     min_z = math.sqrt(math.log1p(examples.count()))
     convincing = f"""
@@ -112,4 +147,5 @@ def lexicon_additions(
     )
     contenders = skew_join(mentions, candidates, ["token"])
     credited = contenders.withColumn("place", F.rank().over(most_telling))
-    return _proposals(credited.where("gradable OR place = 1")).where(convincing)
+    proposals = _proposals(credited.where("gradable OR place = 1")).where(convincing)
+    return _validated(proposals, labelled.where("validates"))
