@@ -1,32 +1,18 @@
 """Scoring with ready-made models, to continue a table that was scored with them before."""
 
-import logging
-import sys
-from functools import partial
-from importlib.util import find_spec
 from typing import NamedTuple
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.functions.labels import ENGLISH
 from stayledger.models.stock import stock_language_words, stock_lexicon
 from stayledger.operators.analysis import Analyzer, word_list_analyzer
 from stayledger.operators.incremental import enrich_incrementally
-from stayledger.operators.scorers import Scorer, apply_text_udf
 from stayledger.plans import tables
 from stayledger.plans.gold import gold_review_sentiment
 from stayledger.schemas import STRING, schema_of
 from stayledger.sources.store import Store, read_or_empty
 
-log = logging.getLogger(__name__)
-
-PACKAGES = ("langdetect", "vaderSentiment")
-
-# These functions travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 class TextModel(NamedTuple):
     """An analyzer, and the name that is stored with each of its scores."""
@@ -39,28 +25,8 @@ class ModelMismatchError(ValueError):
     """A table would end up with the scores of two models, which cannot be compared."""
 
 
-def packaged_scorer() -> Scorer:
-    """A scorer from the optional `PACKAGES`, which the executors must be able to import."""
-    import langdetect
-    from vaderSentiment import vaderSentiment
-
-    # The detector samples at random; a fixed seed makes retried tasks agree with the first try.
-    langdetect.DetectorFactory.seed = 0
-    polarity_of = vaderSentiment.SentimentIntensityAnalyzer().polarity_scores
-
-    def score(text: str) -> dict:
-        lang = langdetect.detect(text)
-        return {"lang": lang, "score": polarity_of(text)["compound"] if lang == ENGLISH else 0.0}
-
-    return score
-
-
-def ready_made_model(spark: SparkSession) -> TextModel:
-    """The model of the optional `PACKAGES` if they are installed, else the stock word lists."""
-    if all(map(find_spec, PACKAGES)):
-        analyzer = partial(apply_text_udf, scorer_factory=packaged_scorer)
-        return TextModel("+".join(PACKAGES), analyzer)
-    log.warning("%s are not installed; using the stock word lists", " and ".join(PACKAGES))
+def stock_model(spark: SparkSession) -> TextModel:
+    """Spark's stop-word lists and the starter lexicon, which travel to the workers in the plan."""
     analyzer = word_list_analyzer(stock_language_words(spark), stock_lexicon(spark))
     return TextModel("stock-word-lists", analyzer)
 

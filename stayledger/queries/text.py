@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.functions.text import KEPT, is_single_line, text_verdict
-from stayledger.models.pretrained import continue_scores, ready_made_model
+from stayledger.models.pretrained import continue_scores, stock_model
 from stayledger.operators.analysis import label_results
 from stayledger.operators.partitioning import spread
 from stayledger.operators.scorers import ScorerFactory, apply_text_udf, exclamation_scorer
 from stayledger.operators.sentiment import score_sentiment
-from stayledger.plans.silver import REVIEW_TEXT, with_clean_text
+from stayledger.plans.silver import REVIEW_TEXT, silver_reviews, with_clean_text
 from stayledger.queries.dataset import Dataset
 from stayledger.reports import scoring_quality
 from stayledger.sources.store import Store
@@ -47,9 +47,11 @@ def custom_text_scorer(
 
 
 def pretrained_text_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the cleaned reviews with ready-made models, into a table that later runs continue."""
-    reviews = Dataset(spark, data_dir).reviews
-    return continue_scores(reviews, Store.scratch(spark), ready_made_model(spark)).drop("results")
+    """Continue a table of the stock model's scores, begun before the latest delivery."""
+    data, store, model = Dataset(spark, data_dir), Store.scratch(spark), stock_model(spark)
+    earlier = data.comments.where(F.col("snapshot_date") < data.run_dates("reviews_raw")[-1])
+    continue_scores(silver_reviews(earlier), store, model)
+    return continue_scores(data.reviews, store, model).drop("results")
 
 
 def stale_scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,7 @@
 
 import math
 import statistics
-import sys
 from collections import Counter, defaultdict
-from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -17,6 +15,8 @@ from stayledger.queries import learning, text
 from stayledger.queries.dataset import Dataset
 from tests.support import frame, listing, review, rows, run_sql
 
+SPELT_ID = "translate(string(id), '0123456789', 'abcdefghij')"
+
 
 def accuracy(pairs) -> float:
     return statistics.fmean(hand == predicted for hand, predicted in pairs)
@@ -71,14 +71,12 @@ def test_a_classifier_learns_from_training_rows_only_and_is_stored(spark, store)
     assert rows(review_classifiers.LANGUAGE.apply(later, store)) == [(7, "en")]
 
 
-def test_a_model_keeps_its_commonest_terms_and_works_without_a_broadcast(spark, monkeypatch):
-    examples = spark.range(60).selectExpr(
-        "id",
-        "IF(id < 30, 'en', 'fr') AS lang",
-        "IF(id < 30, 'the ', 'les ') || chr(97 + id % 26) AS text",
+def test_a_model_keeps_every_term_and_works_without_a_broadcast(spark, monkeypatch):
+    examples = spark.range(264_000).selectExpr(
+        "id", "IF(id % 2 = 0, 'en', 'fr') AS lang", f"{SPELT_ID} AS text"
     )
-    model = naive_bayes.train(examples, "text", "lang", max_terms=10)
-    assert {row.term for row in model.collect() if row.term.isalpha()} == {"the", "les"}
+    model = naive_bayes.train(examples, "text", "lang")
+    assert model.where("term RLIKE '^[a-z]+$'").count() == 264_000
     monkeypatch.setattr(naive_bayes, "MAX_BROADCAST_WEIGHTS", 0)
     predicted = naive_bayes.predict(examples, "text", model, "guess", "unknown")
     assert accuracy(rows(predicted, "lang", "guess")) == 1
@@ -169,6 +167,15 @@ def test_lexicon_additions_credit_the_telling_word_and_not_its_company(spark, aw
     assert weights["mould"] < 0 < weights["airy"]
 
 
+def test_a_word_that_does_not_help_on_the_validation_texts_is_not_proposed(spark, awkward_dir):
+    reviews = cleaned_reviews(
+        spark, [review(n, f"the room was {('airy', 'there')[n % 2]} {n}") for n in range(200)]
+    )
+    praised = "review_id % 2 = 0 AND xxhash64(processed_comments) % 3 != 0"
+    labels = reviews.selectExpr("review_id", f"IF({praised}, 'Positive', 'Neutral') AS sentiment")
+    assert rows(lexicon_additions(reviews, labels, Dataset(spark, awkward_dir).lexicon)) == []
+
+
 def test_lexicon_additions_improve_the_labels_of_later_reviews(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     labels, is_early = data.table("review_labels"), "review_date < DATE '2025-01-01'"
@@ -199,6 +206,34 @@ def test_topics_group_like_nouns_and_keep_praise_and_criticism_apart(spark, awkw
     ]
 
 
+def test_no_listing_and_no_rare_complaint_is_lost_among_the_topics(spark, awkward_dir):
+    # Made-up reviews: 700 listings with a noun of their own, a very common noun, and a rare one.
+    text = f"""CASE WHEN id < 700 THEN 'The q' || {SPELT_ID} || ' was great'
+        WHEN id = 700 THEN 'Bad because of bedbugs' WHEN id = 701 THEN 'Great!'
+        ELSE 'Our host is great ' || id END"""
+    reviews = spark.range(4000).selectExpr("least(id, 702) listing_id", f"{text} processed_comments")
+    mix = topics.review_topics(reviews, Dataset(spark, awkward_dir).lexicon)
+    found = rows(mix, "listing_id", "topic", "praised", "criticised")
+    assert sorted(row[0] for row in found) == list(range(703))
+    assert {(700, "bedbugs", 0, 1), (701, topics.OVERALL, 1, 0), (702, "host", 3298, 0)} < set(found)
+    assert sum(row[1] == topics.OVERALL for row in found) == 1
+
+
+def test_topics_mostly_agree_with_hand_labelled_clauses(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    english = data.detected.where("detected_lang = 'en'")
+    found = topics.find_topics(topics.split_clauses(english, data.lexicon), data.lexicon)
+    labelled = spark.read.parquet(data.path("topic_labels")).dropna()
+    as_reviews = labelled.selectExpr("hand_topic AS listing_id", "clause_text AS processed_comments")
+    mentions = topics.clause_topics(topics.split_clauses(as_reviews, data.lexicon), found)
+    hand_topics = defaultdict(Counter)
+    for topic, hand_topic, times in rows(mentions, "topic", "listing_id", "times"):
+        hand_topics[topic][hand_topic] += times
+    agreeing = sum(max(counts.values()) for counts in hand_topics.values())
+    assert agreeing >= 0.7 * sum(counts.total() for counts in hand_topics.values())
+    assert len(hand_topics) < 30
+
+
 def test_each_listings_topic_shares_add_up(spark, data_dir):
     shares = defaultdict(float)
     for row in learning.review_topics(spark, data_dir).collect():
@@ -221,15 +256,3 @@ def test_a_table_is_only_continued_with_the_model_that_began_it(spark, store, an
         pretrained.continue_scores(more, store, model._replace(name="second"))
     continued = pretrained.continue_scores(more, store, model)
     assert rows(continued, "review_id", "scored_by") == [(1, "first"), (2, "first")]
-
-
-def test_the_packaged_scorer_seeds_the_detector_and_scores_english_only(monkeypatch):
-    # Stand-ins for the two optional packages.
-    detector = SimpleNamespace(DetectorFactory=SimpleNamespace(), detect=lambda text: text[:2])
-    polarity = SimpleNamespace(polarity_scores=lambda text: {"compound": 0.5})
-    module = SimpleNamespace(SentimentIntensityAnalyzer=lambda: polarity)
-    monkeypatch.setitem(sys.modules, "langdetect", detector)
-    monkeypatch.setitem(sys.modules, "vaderSentiment", SimpleNamespace(vaderSentiment=module))
-    score = pretrained.packaged_scorer()
-    assert detector.DetectorFactory.seed == 0
-    assert (score("en text")["score"], score("fr text")["score"]) == (0.5, 0.0)
