@@ -20,6 +20,9 @@ _SKETCH_BITS = 14
 # A percentile's rank is off by at most this fraction's inverse of the group.
 _PERCENTILE_ACCURACY = 2000
 
+# A sketch of this many phrases miscounts none by more than 1/4000 of all occurrences.
+_TRACKED_PHRASES = 12_000
+
 
 def guest_sketches(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the guests of each neighbourhood and year."""
@@ -66,15 +69,25 @@ def approx_price_percentiles(
 
 
 def frequent_phrases(scored: DataFrame, n: int = 25) -> DataFrame:
-    """The `n` most frequent two-word phrases under each sentiment label."""
+    """The `n` most frequent two-word phrases under each sentiment label.
+
+    Each task sends one frequent-items sketch per label. If so few of a label's phrases stand out
+    from the sketch's error that it cannot name `n`, that label alone is counted exactly.
+    """
     phrases = explode_words(scored, REVIEW_TEXT).dropna(subset="phrase")
-    counts = materialize(count_by_key(phrases, ["sentiment_label", "phrase"], "count_estimate"))
-    totals = counts.groupBy("sentiment_label").agg(F.sum("count_estimate").alias("total_phrases"))
-    order = [F.desc("count_estimate"), "phrase"]
-    return (
-        top_per_group(counts, ["sentiment_label"], order, n, "phrase_rank")
-        .join(totals, "sentiment_label")
-        .select("sentiment_label", "phrase_rank", "phrase", "count_estimate", "total_phrases")
+    sketch = F.expr(f"approx_top_k(phrase, {_TRACKED_PHRASES}, {_TRACKED_PHRASES}) AS frequent")
+    sketches = materialize(
+        phrases.groupBy("sentiment_label").agg(F.count("*").alias("total_phrases"), sketch)
+    )
+    label = ["sentiment_label", "total_phrases"]
+    enough = f"size(frequent) >= {n} OR aggregate(frequent.count, 0L, (a, b) -> a + b) = total_phrases"
+    counts = sketches.where(enough).select(*label, F.inline("frequent"))
+    if not (flat := sketches.where(f"NOT ({enough})").select(*label)).isEmpty():
+        recounted = phrases.join(F.broadcast(flat), "sentiment_label")
+        counts = counts.union(count_by_key(recounted, [*label, "phrase"], "count"))
+    ranked = top_per_group(counts, ["sentiment_label"], [F.desc("count"), "item"], n, "phrase_rank")
+    return ranked.selectExpr(
+        "sentiment_label", "phrase_rank", "item AS phrase", "count AS count_estimate", "total_phrases"
     )
 
 

@@ -4,6 +4,8 @@ import itertools
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from stayledger.queries import market, reviews
 from stayledger.reports import estimates
 from tests.support import rows, run_sql
@@ -53,6 +55,17 @@ def test_frequent_phrases(spark, data_dir):
     assert sorted(rows(reviews.approx_frequent_phrases(spark, data_dir))) == sorted(expected)
 
 
+@pytest.mark.parametrize("number", ["IF(id % 3 = 0, id % 997 DIV (1 + id % 30), id)", "id"])
+def test_phrase_counts_keep_their_bounds_beyond_what_a_sketch_holds(spark, number):
+    text = f"'a ' || translate(string({number}), '0123456789', 'abcdefghij') AS processed_comments"
+    scored = spark.range(150_000, numPartitions=3).selectExpr(text, "'Neutral' AS sentiment_label")
+    true = Counter(phrase for (phrase,) in rows(scored, "processed_comments"))
+    listed = dict(rows(estimates.frequent_phrases(scored), "phrase", "count_estimate"))
+    assert len(true) > 100_000 and len(listed) == 25
+    assert all(abs(estimate - true[phrase]) <= 150 for phrase, estimate in listed.items())
+    assert max(map(true.get, true.keys() - listed)) <= min(map(true.get, listed)) + 300
+
+
 def test_the_audit_sample_has_exact_sizes_and_weights(spark, data_dir):
     strata, drawn = defaultdict(set), defaultdict(dict)
     for row in run_sql(data_dir, "gold_review_sentiment").to_pylist():
