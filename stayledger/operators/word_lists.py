@@ -1,13 +1,13 @@
 """Looking up the words of a text in a word list.
 
 A word list is a table of `group` (a language, say), `word` and a whole-number `weight`. A short one
-becomes a set of constants in the query, so that texts are judged where they lie, with no shuffle
-and on streams too. A long one is joined to the words instead. Both hand out SQL fragments, to be
+becomes a set of constants in the query, so that texts are judged where they lie, with no shuffle.
+A long one is joined to the words instead, with the same result. Both hand out SQL fragments, to be
 used inside array functions.
 """
 
 import json
-import string
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stayledger.operators.joins import skew_join
 
 MAX_INLINE_ENTRIES = 20_000
+_WORDS_PER_MAP = 4
 
 # The column that `attach` may add, for the caller to drop when done.
 LISTED = "_listed"
@@ -42,12 +43,12 @@ class InlineWords:
 
     def weight(self, word: str, group: str) -> str:
         """SQL: the weight of `word` in `group`, or null."""
-        # Spark searches a map entry by entry, so there is one short map per initial letter.
-        by_initial = [{} for _ in string.ascii_lowercase]
+        # Spark searches a map entry by entry, so the words are hashed into many short maps.
+        buckets = [{} for _ in range(len(self._weights[group]) // _WORDS_PER_MAP + 1)]
         for listed, weight in self._weights[group].items():
-            by_initial[ord(listed[0]) - ord("a")][listed] = weight
-        maps = f"from_json('{json.dumps(by_initial)}', 'array<map<string, bigint>>')"
-        return f"get({maps}, ascii({word}) - ascii('a'))[{word}]"
+            buckets[zlib.crc32(listed.encode()) % len(buckets)][listed] = weight
+        maps = f"from_json('{json.dumps(buckets)}', 'array<map<string, bigint>>')"
+        return f"get({maps}, int(crc32(binary({word})) % {len(buckets)}))[{word}]"
 
     def shortest(self, group: str) -> int:
         """A length that no word of `group` falls below."""
