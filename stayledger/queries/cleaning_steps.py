@@ -104,9 +104,9 @@ def latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's winning version when multi-line texts are ruled out."""
+    """Each review's winning version."""
     raw = Dataset(spark, data_dir).table("reviews_raw")
-    return silver.latest_review(silver.review_versions(raw, single_line=True))
+    return silver.latest_review(silver.review_versions(raw))
 
 
 def latest_registration(spark: SparkSession, data_dir: str) -> DataFrame:
