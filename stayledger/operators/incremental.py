@@ -7,20 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.operators.joins import matching_rows, unseen_rows
-from stayledger.sources.scratch import materialize
-from stayledger.sources.store import Store, append_table, read_or_empty
+from stayledger.sources.scratch import temporary_tables
+from stayledger.sources.store import Store, append_table, read_table
 
-# Beyond this size, the keys of a stored table may be too many to broadcast.
-LARGE_TABLE_BYTES = 64 * 2**20
 
-
-def unseen_rows_by_keys(df: DataFrame, done: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`unseen_rows` for a large `done`, when little may be new.
+def unseen_rows_by_keys(
+    df: DataFrame, done: DataFrame, keys: Sequence[str], keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`unseen_rows` for when little may be new. `keep` stores a table, which tells Spark its size.
 
     A plain anti join with a large table shuffles every row of `df` just to discard most of them. So
     the new keys are worked out from the keys alone; if they are few, no whole row has to move.
     """
-    new_keys = materialize(unseen_rows(df.select(*keys).distinct(), done, keys))
+    new_keys = keep(unseen_rows(df.select(*keys).distinct(), done, keys))
     return matching_rows(df, new_keys, keys)
 
 
@@ -36,10 +35,11 @@ def enrich_incrementally(
     The table is the only record of what is done, so a repeated or resumed run adds nothing twice,
     and a row counts as new however old its content is. Stored rows never change.
     """
-    done = read_or_empty(store, table, df.select(*keys).schema)
-    keys_first = len(df.columns) > len(keys) and store.size(table) > LARGE_TABLE_BYTES
-    new = (unseen_rows_by_keys if keys_first else unseen_rows)(df, done, keys)
-    return append_table(transform(new) if transform else new, store, table)
+    with temporary_tables(store.spark) as keep:
+        if store.has(table):
+            done = read_table(store, table, df.select(*keys).schema)
+            df = unseen_rows_by_keys(df, done, keys, keep)
+        return append_table(transform(df) if transform else df, store, table)
 
 
 def delivery_dates(history: DataFrame) -> list[dt.date]:

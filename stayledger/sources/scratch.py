@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.sources.files import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -21,9 +24,18 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession) -> str:
+    return f"{_shared_root(spark).rstrip('/')}/stayledger-{uuid.uuid4().hex}"
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder below the checkpoint directory. It goes when the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/stayledger-{uuid.uuid4().hex}"
+    folder = _new_folder(spark)
     file_system, location = resolve(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
@@ -36,7 +48,33 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint, and later steps also get column pruning and a true
     size to plan their joins with.
     """
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _stored(df, f"{scratch_folder(df.sparkSession)}/rows")
+
+
+def materialize_and_free(df: DataFrame) -> DataFrame:
+    """`materialize`, and have Spark free the shuffles behind it now, not at some later time."""
+    settings = df.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(df)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` whose tables go at the end of the block, for jobs that run on and on."""
+    folder = _new_folder(spark)
+    try:
+        yield lambda df: _stored(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = resolve(spark, folder)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """`df`, computed once and kept until the end of the block."""
+    with temporary_tables(df.sparkSession) as keep:
+        yield keep(df)

@@ -13,6 +13,7 @@ from stayledger.queries.catalog import all_queries
 from stayledger.queries.dataset import Dataset
 from stayledger.reports import maps
 from stayledger.schemas import REVIEWS_FEED
+from stayledger.sources.scratch import materialize
 from tests.support import final_plan, rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -98,7 +99,7 @@ def test_few_new_rows_are_found_in_a_large_table_without_shuffling_it(spark, set
     settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     done = spark.range(50_000)
     offered = spark.range(50_003).selectExpr("nullif(id, 50001) AS id", "string(id) AS text")
-    new = unseen_rows_by_keys(offered, done, ["id"])
+    new = unseen_rows_by_keys(offered, done, ["id"], materialize)
     assert rows(new) == [(50_000, "50000"), (50_002, "50002"), (None, "50001")]
     assert "SortMergeJoin" not in final_plan(new)
 
