@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.models.stock import stock_language_words, stock_lexicon
 from stayledger.operators.analysis import Analyzer, word_list_analyzer
-from stayledger.plans import refresh, tables
+from stayledger.operators.scorers import named_analyzer
+from stayledger.plans import intake, publishing, refresh, tables
 from stayledger.queries.catalog import all_queries
 from stayledger.queries.dataset import Dataset
 from stayledger.session import get_session
-from stayledger.sources.landing import land_deliveries, landed_dates
+from stayledger.sources.landing import land_deliveries, landed_dates, resolve_date
 from stayledger.sources.store import Store, register_views
+from stayledger.streaming.ingest import refresh_on_landing
+
+log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
@@ -25,18 +29,28 @@ _OPTIONS = {
     "--store": {"required": True, "help": "root of the stored tables"},
     "--date": {"type": dt.date.fromisoformat, "help": "run date (default: today in UTC)"},
     "--strict": {"action": "store_true", "help": "fail on an unreadable price or date"},
-    "--catalog": {"action": "store_true", "help": "also keep views such as gold.listings current"},
+    "--catalog": {"action": "store_true", "help": "keep the public names current in a metastore"},
     "--language-words": {"help": "Parquet table of word and lang (default: stock lists)"},
     "--lexicon": {"help": "Parquet table of token, kind and weight (default: starter lexicon)"},
+    "--scorer": {"help": "your scorer factory as package.module:function, instead of word lists"},
+    "--interval": {"help": "keep running, and look this often, as in '1 minute'"},
     "--output": {"help": "new folder for the result as Parquet (default: show the first rows)"},
 }
 
 
 def _store(args: Arguments) -> Store:
-    return Store(get_session(), args.store, in_catalog=args.catalog)
+    spark = get_session()
+    if args.catalog and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning(
+            "The catalog is in memory, so its views end with this command. Readers can still find "
+            "the tables by name through the sql command or stayledger.plans.publishing.connect."
+        )
+    return Store(spark, args.store, tables.PUBLIC_NAMES if args.catalog else {})
 
 
 def _analyzer(args: Arguments) -> Analyzer:
+    if args.scorer:
+        return named_analyzer(args.scorer)
     spark = get_session()
 
     def table(path: str | None, stock: Callable[[SparkSession], DataFrame]) -> DataFrame:
@@ -60,6 +74,12 @@ def _land(args: Arguments) -> None:
         print(f"{landed.landed_path}: {landed.records} records")
 
 
+def _intake(args: Arguments) -> None:
+    """Preview, type, check and load every file of one dated folder, keeping what is skipped."""
+    store = Store(get_session(), args.store)
+    _deliver(intake.intake(store, args.landing, [resolve_date(args.date)]), args.output)
+
+
 def _load(args: Arguments) -> None:
     """Replace the bronze and silver tables from one dated folder."""
     store = _store(args)
@@ -84,9 +104,16 @@ def _backfill(args: Arguments) -> None:
     runs.show(len(dates), truncate=False)
 
 
+def _watch(args: Arguments) -> None:
+    """Refresh from each delivery that has fully landed since the last look."""
+    query = refresh_on_landing(_store(args), args.landing, _analyzer(args), args.interval)
+    query.awaitTermination()
+
+
 def _sql(args: Arguments) -> None:
-    """Run Spark SQL on the stored tables, named like gold_listings."""
+    """Run Spark SQL on the stored tables, named like gold.listings_gold or gold_listings."""
     spark = get_session()
+    publishing.connect(spark, args.store)
     register_views(Store(spark, args.store), tables.REFRESHED)
     _deliver(spark.sql(args.statement), args.output)
 
@@ -113,12 +140,14 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    store, word_lists = ("--store", "--catalog"), ("--language-words", "--lexicon")
+    store, scoring = ("--store", "--catalog"), ("--language-words", "--lexicon", "--scorer")
     add("land", _land, "--data", "--landing")
+    add("intake", _intake, "--landing", "--store", "--date", "--output")
     add("load", _load, "--landing", *store, "--date", "--strict")
-    add("score", _score, *store, *word_lists)
-    add("refresh", _refresh, "--landing", *store, "--date", "--strict", *word_lists)
-    add("backfill", _backfill, "--landing", *store, *word_lists)
+    add("score", _score, *store, *scoring)
+    add("refresh", _refresh, "--landing", *store, "--date", "--strict", *scoring)
+    add("backfill", _backfill, "--landing", *store, *scoring)
+    add("watch", _watch, "--landing", *store, "--interval", *scoring)
     add("sql", _sql, "--store", "--output").add_argument("statement")
     query = add("query", _query, "--data", "--output")
     query.add_argument("name", choices=all_queries(), metavar="NAME")

@@ -1,5 +1,7 @@
 """CSV records held as text, and the names of the dated files that they land in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ def split_record(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
 
 
-def field_value_sql(field: str) -> str:
+def field_value_sql(field: str, null_tokens: Sequence[str] = NULL_TOKENS) -> str:
     """SQL for the value of an element of `split_record`: unquoted, and null if missing."""
-    missing = ", ".join(f"""'{token}', '"{token}"'""" for token in NULL_TOKENS)
+    missing = ", ".join(f"""'{token}', '"{token}"'""" for token in null_tokens) or "''"
     return f"""
         CASE WHEN {field} IN ({missing}) THEN NULL
              WHEN startswith({field}, '"')

@@ -32,6 +32,18 @@ def skew_join(
     return routed.join(lookup.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
 
 
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, salt_by: str, salts: int = 8
+) -> DataFrame:
+    """An inner join that shares each key among `salts` tasks, at the price of as many lookups.
+
+    It is for stateful streams, in which adaptive execution does not split hot keys.
+    """
+    salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.lit(list(range(salts)))))
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def _filter_by_key(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     known = other.select(*(F.col(key).alias(f"_known_{key}") for key in keys))
     return df.join(known, [F.equal_null(key, f"_known_{key}") for key in keys], how)

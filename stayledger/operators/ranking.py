@@ -36,13 +36,3 @@ def newest_first(recency: str, tiebreak: Sequence[str]) -> list[Column]:
     Breaking ties on every output column makes the winner independent of row order.
     """
     return [F.desc_nulls_first(recency), *map(F.asc_nulls_last, tiebreak)]
-
-
-def winning_offers(
-    held: DataFrame, offers: DataFrame, keys: Sequence[str], order: Order
-) -> DataFrame:
-    """Each key's best row in `offers`, if it is new or strictly outranks the row in `held`."""
-    contest = held.withColumn("_offered", F.lit(False)).unionByName(
-        offers.withColumn("_offered", F.lit(True))
-    )
-    return keep_latest(contest, keys, [*order, "_offered"]).where("_offered").drop("_offered")

@@ -1,8 +1,10 @@
 """Bringing your own Python scorer for language and sentiment."""
 
+import pkgutil
 import re
 import sys
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.labels import ENGLISH, UNKNOWN
 from stayledger.functions.text import MIN_SCORABLE_CHARS, WHITESPACE
-from stayledger.operators.analysis import RESULTS_TYPE
+from stayledger.operators.analysis import RESULTS_TYPE, Analyzer
 from stayledger.operators.columns import compute_once
 
 # A scorer maps a text to its `lang` and `score`. The factory is called once per task, which is
@@ -60,6 +62,17 @@ def apply_text_udf(
     return compute_once(df, "results", score_text(column))
 
 
+def named_analyzer(name: str) -> Analyzer:
+    """An analyzer from the scorer factory `package.module:function`, which executors must have too.
+
+    A name that cannot be loaded is an error, since no other scorer may take its place.
+    """
+    scorer_factory = pkgutil.resolve_name(name)
+    if not callable(scorer_factory()):
+        raise TypeError(f"{name} does not return a function of a text")
+    return partial(apply_text_udf, scorer_factory=scorer_factory)
+
+
 def exclamation_scorer() -> Scorer:
     """A model-free scorer to copy from: ASCII counts as English, and `!` as enthusiasm."""
     letter = re.compile("[A-Za-z]")
@@ -71,3 +84,17 @@ def exclamation_scorer() -> Scorer:
         return {"lang": ENGLISH if text.isascii() else "other", "score": marks / (marks + 1)}
 
     return score
+
+
+def punctuation_scorer() -> Scorer:
+    """Another one to copy from: "the" counts as English, `!` as praise and `,` as reservation."""
+    digit = re.compile("[0-9]")
+
+    def score(text: str) -> dict:
+        if digit.search(text):
+            raise ValueError("The text has figures, whose commas are no reservations")
+        marks, commas = text.count("!"), text.count(",")
+        lang = ENGLISH if "the" in text.lower() else "other"
+        return {"lang": lang, "score": (marks - commas) / (marks + commas + 1)}
+
+    return score

@@ -44,7 +44,7 @@ def reload_all(store: Store, landing_root: str, date: dt.date) -> list[DataFrame
     return run_together(spark, loads)
 
 
-def _rejected_records(deliveries: Deliveries, feed: Feed) -> DataFrame:
+def _rejected_from(deliveries: Deliveries, feed: Feed) -> DataFrame:
     checked = check_types(deliveries.fields(feed), feed.schema)
     fits = F.col("fits_header")
     return checked.where(~fits | F.isnotnull("bad_column")).select(
@@ -57,7 +57,11 @@ def _rejected_records(deliveries: Deliveries, feed: Feed) -> DataFrame:
     )
 
 
+def rejected_records(deliveries: Deliveries) -> DataFrame:
+    """Every delivered record that a bronze load skips, with the reason."""
+    return reduce(DataFrame.union, (_rejected_from(deliveries, feed) for feed in FEEDS))
+
+
 def quarantine_rejects(deliveries: Deliveries, store: Store) -> DataFrame:
-    """Store every delivered record that a bronze load skips, with the reason."""
-    rejected = reduce(DataFrame.union, (_rejected_records(deliveries, feed) for feed in FEEDS))
-    return replace_table(rejected, store, tables.REJECTED_RECORDS)
+    """Store the `rejected_records`."""
+    return replace_table(rejected_records(deliveries), store, tables.REJECTED_RECORDS)

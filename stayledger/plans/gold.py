@@ -1,5 +1,6 @@
 """Gold: the scored reviews, and the table of listings that dashboards read."""
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,13 +15,12 @@ from stayledger.operators.columns import project_rename, zero_fill
 from stayledger.operators.counting import count_by_label
 from stayledger.operators.incremental import enrich_incrementally
 from stayledger.operators.joins import skew_join
-from stayledger.operators.ranking import keep_latest
+from stayledger.operators.partitioning import spread_like
 from stayledger.plans import tables
-from stayledger.plans.silver import REVIEW_COLUMNS, REVIEW_TEXT, review_ranking, review_versions
+from stayledger.plans.silver import REVIEW_TEXT, silver_reviews
+from stayledger.sources.landing import resolve_date
 from stayledger.sources.store import Store, replace_table
 
-SCORE_COLUMNS = ["results", "detected_lang", "sentiment_score", "sentiment_label"]
-
 TOTAL_COUNT = "total_reviews_processed"
 LABEL_COUNTS = {
     POSITIVE: "count_positive",
@@ -73,28 +73,32 @@ def gold_review_sentiment(reviews: DataFrame, analyzer: Analyzer) -> DataFrame:
     return label_results(analyzer(reviews, REVIEW_TEXT))
 
 
-def score_new_reviews(reviews: DataFrame, store: Store, analyzer: Analyzer) -> DataFrame:
-    """Score and append the cleaned reviews that the scored table lacks, and return the table."""
-    score = partial(gold_review_sentiment, analyzer=analyzer)
-    return enrich_incrementally(reviews, store, tables.SCORED_REVIEWS, ["review_id"], score)
+def _scored_rows(reviews: DataFrame, analyzer: Analyzer, date: dt.date | None) -> DataFrame:
+    scored_on = F.lit(resolve_date(date).isoformat()).cast("date")
+    return gold_review_sentiment(reviews, analyzer).withColumn("scored_on", scored_on)
 
 
-def score_deliveries(raw: DataFrame, store: Store, analyzer: Analyzer) -> DataFrame:
-    """`score_new_reviews` straight from dated bronze rows, into a table that adds `scored_on`.
+def score_new_reviews(
+    reviews: DataFrame, store: Store, analyzer: Analyzer, date: dt.date | None = None
+) -> DataFrame:
+    """Score and append the cleaned reviews that the scored table lacks, and return the table.
 
-    Known ids are left out before any text is cleaned. If `raw` spans several deliveries, a review
-    is taken from the first that has a usable version of it, as if they had come one by one.
+    Their `scored_on` is the run's `date`, by default today in UTC.
     """
+    score = partial(_scored_rows, analyzer=analyzer, date=date)
+    return enrich_incrementally(reviews, store, tables.SCORED_REVIEWS, ["review_id"], score)
+
+
+def score_bronze_reviews(
+    raw: DataFrame, store: Store, analyzer: Analyzer, date: dt.date | None = None
+) -> DataFrame:
+    """`score_new_reviews` straight from a scan of bronze rows. Known ids are not even cleaned."""
 
     def score(unseen: DataFrame) -> DataFrame:
-        versions = review_versions(unseen, keep=["snapshot_date"])
-        first = keep_latest(versions, ["review_id"], ["snapshot_date", *review_ranking()])
-        return gold_review_sentiment(first, analyzer).select(
-            *REVIEW_COLUMNS, *SCORE_COLUMNS, F.col("snapshot_date").alias("scored_on")
-        )
+        return _scored_rows(silver_reviews(spread_like(unseen, raw)), analyzer, date)
 
     keyed = raw.withColumn("review_id", F.col("id"))
-    return enrich_incrementally(keyed, store, tables.DATED_SCORES, ["review_id"], score)
+    return enrich_incrementally(keyed, store, tables.SCORED_REVIEWS, ["review_id"], score)
 
 
 def sentiment_counts(scored: DataFrame) -> DataFrame:

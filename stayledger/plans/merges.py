@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stayledger.operators.analysis import RESULTS_TYPE, Analyzer, label_results
 from stayledger.plans import tables
 from stayledger.plans.silver import REVIEW_TEXT, latest_listing, listing_ranking, listing_versions
+from stayledger.sources.landing import resolve_date
 from stayledger.sources.scratch import materialize
 from stayledger.sources.store import Store, read_or_empty, replace_table
 
@@ -63,7 +64,9 @@ def sync_scored_reviews(export: DataFrame, store: Store, analyzer: Analyzer) ->
     Unlike the usual append, this follows edits and withdrawals. Returns the `action` taken for
     each review, with its sentiment before and after.
     """
-    schema = label_results(export.withColumn("results", F.lit(None).cast(RESULTS_TYPE))).schema
+    today = F.lit(resolve_date())
+    unscored = label_results(export.withColumn("results", F.lit(None).cast(RESULTS_TYPE)))
+    schema = unscored.withColumn("scored_on", today).schema
     old = read_or_empty(store, tables.SCORED_REVIEWS, schema).select(F.struct("*").alias("old"))
     new = export.select(F.struct("*").alias("new"))
     paired = old.join(new, F.equal_null("old.review_id", "new.review_id"), "full")
@@ -74,6 +77,7 @@ def sync_scored_reviews(export: DataFrame, store: Store, analyzer: Analyzer) ->
     outcome = analyzer(to_score, "changed_text").select(
         "new.*",
         F.when(needs_score, F.col("results")).otherwise(F.col("old.results")).alias("results"),
+        F.when(needs_score, today).otherwise(F.col("old.scored_on")).alias("scored_on"),
         "action",
         F.col("old.review_id").alias("old_id"),
         F.col("old.sentiment_label").alias("old_label"),

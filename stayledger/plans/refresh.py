@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stayledger.functions.licenses import is_active
 from stayledger.functions.measures import revenue_total
 from stayledger.operators.analysis import Analyzer
-from stayledger.plans import bronze, gold, silver, tables
+from stayledger.plans import bronze, gold, publishing, silver, tables
 from stayledger.session import run_together, small_frame
 from stayledger.sources.csv_feeds import MissingFeedError
 from stayledger.sources.deliveries import Deliveries
@@ -26,15 +26,6 @@ from stayledger.sources.store import Store, read_table, view_name
 
 log = logging.getLogger(__name__)
 
-_ID_COLUMNS = {
-    tables.BRONZE_LISTINGS: "id",
-    tables.BRONZE_REVIEWS: "id",
-    tables.BRONZE_REGISTRATIONS: "_id",
-    tables.SILVER_LISTINGS: "listing_id",
-    tables.SILVER_REVIEWS: "review_id",
-    tables.SILVER_REGISTRATIONS: "_id",
-}
-
 _RUN_LOG = """
     snapshot_date date, status string, newly_scored bigint, scored_total bigint, listings bigint,
     active_listings bigint, est_revenue decimal(38,2), total_reviews bigint, pos_reviews bigint,
@@ -78,15 +69,19 @@ def refresh_bronze_silver(
     return refresh_silver(*loaded, store, strict)
 
 
-def refresh_gold(store: Store, analyzer: Analyzer, cleaned: Silver | None = None) -> DataFrame:
+def refresh_gold(
+    store: Store, analyzer: Analyzer, cleaned: Silver | None = None, date: dt.date | None = None
+) -> DataFrame:
     """Score the unseen reviews, then replace the report. `cleaned` defaults to the stored tables.
 
     After a stop between the two writes the old report is still readable, and the next run finds
     nothing to score and goes on to the report.
     """
     cleaned = cleaned or Silver.read(store)
-    scored = gold.score_new_reviews(cleaned.reviews, store, analyzer)
-    return gold.publish_listings(cleaned.listings, cleaned.registrations, scored, store)
+    scored = gold.score_new_reviews(cleaned.reviews, store, analyzer, date)
+    report = gold.publish_listings(cleaned.listings, cleaned.registrations, scored, store)
+    publishing.publish_names(store)
+    return report
 
 
 def refresh_all(
@@ -105,13 +100,31 @@ def refresh_all(
     log.info("Refreshing %s for %s", store.root, date)
     if deliveries:
         land_deliveries(deliveries, landing_root, [date])
-    return refresh_gold(store, analyzer, refresh_bronze_silver(store, landing_root, date, strict))
+    cleaned = refresh_bronze_silver(store, landing_root, date, strict)
+    return refresh_gold(store, analyzer, cleaned, date)
+
+
+def refresh_if_complete(
+    store: Store,
+    landing_root: str,
+    analyzer: Analyzer,
+    date: dt.date,
+    deliveries: Deliveries | None = None,
+) -> bool:
+    """`refresh_all`, except that a missing feed is only logged. Returns whether it was done."""
+    try:
+        refresh_all(store, landing_root, analyzer, date, deliveries)
+    except MissingFeedError as error:
+        log.warning("Skipping %s: %s", date, error)
+        return False
+    return True
 
 
 def control_totals(store: Store) -> DataFrame:
     """Row count, distinct ids and id sum of each stored bronze and silver table."""
 
-    def totals(table: str, id_column: str) -> DataFrame:
+    def totals(table: str) -> DataFrame:
+        id_column = tables.ID_COLUMNS[table]
         ids = read_table(store, table, f"{id_column} bigint")
         return ids.agg(
             F.lit(view_name(table)).alias("table_name"),
@@ -120,7 +133,8 @@ def control_totals(store: Store) -> DataFrame:
             F.coalesce(F.sum(ids[id_column].cast("decimal(38,0)")), F.lit(0)).alias("id_sum"),
         )
 
-    return reduce(DataFrame.union, (totals(*entry) for entry in _ID_COLUMNS.items()))
+    loaded = [table for table in tables.REFRESHED if not table.startswith("gold/")]
+    return reduce(DataFrame.union, map(totals, loaded))
 
 
 def _scored_total(store: Store) -> int:
@@ -151,14 +165,9 @@ def backfill(
     runs = []
     scored_before = _scored_total(store)
     for date in sorted(dates):
-        try:
-            refresh_all(store, landing_root, analyzer, date, deliveries)
-            status = "done"
-        except MissingFeedError as error:
-            log.warning("Skipping %s: %s", date, error)
-            status = "failed"
+        done = refresh_if_complete(store, landing_root, analyzer, date, deliveries)
         measures = [partial(_scored_total, store), partial(_report_totals, store)]
         scored, report = run_together(store.spark, measures)
-        runs.append((date, status, scored - scored_before, scored, *report))
+        runs.append((date, "done" if done else "failed", scored - scored_before, scored, *report))
         scored_before = scored
     return small_frame(store.spark, runs, _RUN_LOG)

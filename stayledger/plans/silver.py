@@ -72,6 +72,13 @@ def listing_ranking() -> list[Column]:
     return newest_first("last_scraped", LISTING_COLUMNS)
 
 
+def ascending_listing_ranking() -> list[Column]:
+    """`listing_ranking` in terms that all ascend, so that `min` of their struct is the best."""
+    # A readable date has only these characters. The last one puts a longer text before its prefix.
+    mirrored = F.concat(F.translate("last_scraped", "9876543210-", "abcdefghijk"), F.lit("z"))
+    return [mirrored, *(term(name) for name in LISTING_COLUMNS for term in (F.isnull, F.col))]
+
+
 def latest_listing(versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The best of each listing's versions, overall or for each value of the columns `within`."""
     return keep_latest(versions, [*within, "listing_id"], listing_ranking())

@@ -8,11 +8,11 @@ REVIEW_ARRIVALS = "bronze/review_arrivals"
 SILVER_LISTINGS = "silver/listings"
 SILVER_REVIEWS = "silver/reviews"
 SILVER_REGISTRATIONS = "silver/registrations"
+SILVER_CALENDAR = "silver/calendar"
 MERGED_LISTINGS = "silver/merged_listings"
 LISTING_HISTORY = "silver/listing_history"
 
 SCORED_REVIEWS = "gold/review_sentiment"
-DATED_SCORES = "gold/dated_review_sentiment"
 PRETRAINED_SCORES = "gold/pretrained_sentiment"
 GOLD_LISTINGS = "gold/listings"
 GUEST_SKETCHES = "gold/guest_sketches"
@@ -25,22 +25,46 @@ REJECTED_RECORDS = "quarantine/records"
 UNREADABLE_LISTINGS = "quarantine/listings"
 UNREADABLE_REVIEWS = "quarantine/reviews"
 
+NAMES = "catalog/names"
+
+# These are kept date by date, and are read with `read_dates`.
+INTAKE_PREVIEWS = "intake/previews"
+INTAKE_SCHEMAS = "intake/schemas"
+INTAKE_REJECTS = "intake/rejects"
+INTAKE_LISTINGS = "intake/listings"
+INTAKE_REVIEWS = "intake/reviews"
+INTAKE_REGISTRATIONS = "intake/registrations"
+
 # These are laid out by the streams that keep them, and are read through `stayledger.streaming`.
 BRONZE_REVIEW_HISTORY = "bronze/review_history"
 LIVE_LISTINGS = "live/listings"
 LIVE_REVIEWS = "live/reviews"
 LIVE_SENTIMENT_COUNTS = "live/sentiment_counts"
-LIVE_WEEKLY_REVIEWS = "live/weekly_reviews"
 LIVE_WEEKLY_VOLUME = "live/weekly_volume"
+LIVE_NEGATIVE_MONTHS = "live/negative_months"
+LIVE_REFRESH_DATE = "live/refresh_date"
+
+# What a full refresh writes, in dependency order, with the names that BI readers know it by.
+PUBLIC_NAMES = {
+    BRONZE_LISTINGS: "raw.listings_raw",
+    BRONZE_REVIEWS: "raw.reviews_raw",
+    BRONZE_REGISTRATIONS: "raw.str_reg_raw",
+    SILVER_LISTINGS: "silver.listings_silver",
+    SILVER_REVIEWS: "silver.reviews_silver",
+    SILVER_REGISTRATIONS: "silver.str_reg_silver",
+    SCORED_REVIEWS: "gold.reviews_sentiment",
+    GOLD_LISTINGS: "gold.listings_gold",
+}
+REFRESHED = tuple(PUBLIC_NAMES)
 
-# What a full refresh writes, in dependency order.
-REFRESHED = (
-    BRONZE_LISTINGS,
-    BRONZE_REVIEWS,
-    BRONZE_REGISTRATIONS,
-    SILVER_LISTINGS,
-    SILVER_REVIEWS,
-    SILVER_REGISTRATIONS,
-    SCORED_REVIEWS,
-    GOLD_LISTINGS,
-)
+# The column whose sum serves as each table's control total.
+ID_COLUMNS = {
+    BRONZE_LISTINGS: "id",
+    BRONZE_REVIEWS: "id",
+    BRONZE_REGISTRATIONS: "_id",
+    SILVER_LISTINGS: "listing_id",
+    SILVER_REVIEWS: "review_id",
+    SILVER_REGISTRATIONS: "_id",
+    SCORED_REVIEWS: "review_id",
+    GOLD_LISTINGS: "listing_id",
+}

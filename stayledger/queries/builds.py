@@ -1,13 +1,23 @@
 """Building, refreshing and merging the silver and gold tables."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.plans import gold, history, merges, refresh, silver
+from stayledger.operators.columns import zero_fill
+from stayledger.operators.counting import count_by_key
+from stayledger.operators.scorers import named_analyzer
+from stayledger.plans import gold, history, merges, publishing, refresh, silver, tables
 from stayledger.queries.dataset import Dataset
 from stayledger.schemas import FEEDS, REVIEWS_FEED
+from stayledger.session import small_frame
 from stayledger.sources.scratch import scratch_folder
-from stayledger.sources.store import Store
+from stayledger.sources.store import Store, read_table
+
+_REPORT_FIGURES = ["license_status", "my_est_annual_revenue", *gold.PUBLISHED_COUNTS.values()]
+_READER_TOTALS = """
+    snapshot_date date, layer string, table_name string, row_count bigint, id_sum decimal(38,0)"""
 
 
 def silver_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,18 +40,20 @@ def silver_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty scored table with every cleaned review."""
     data = Dataset(spark, data_dir)
-    return gold.score_new_reviews(data.reviews, Store.scratch(spark), data.analyzer).drop("results")
+    scored = gold.score_new_reviews(data.reviews, Store.scratch(spark), data.analyzer)
+    return scored.drop("results", "scored_on")
 
 
 def gold_sentiment_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored table after one run per delivery and a repeat of the last, which adds nothing.
 
-    A run reads its own delivery only: any id with a usable version in an earlier one is stored.
+    A run looks at all rows delivered so far, so it also makes up for any run that was skipped.
     """
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     dates = data.run_dates("reviews_raw")
     for date in [*dates, dates[-1]]:
-        scored = gold.score_deliveries(data.delivery("reviews_raw", date), store, data.analyzer)
+        so_far = data.delivered_by("reviews_raw", date)
+        scored = gold.score_bronze_reviews(so_far, store, data.analyzer, date)
     return scored.drop("results")
 
 
@@ -78,9 +90,29 @@ def refresh_gold_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     gold.score_new_reviews(silver.build_reviews(reviews, store), store, data.analyzer)
 
-    return refresh.refresh_gold(store, data.analyzer).select(
-        "listing_id", "license_status", "my_est_annual_revenue", *gold.PUBLISHED_COUNTS.values()
-    )
+    return refresh.refresh_gold(store, data.analyzer).select("listing_id", *_REPORT_FIGURES)
+
+
+def refresh_with_scorer(
+    spark: SparkSession,
+    data_dir: str,
+    scorer: str = "stayledger.operators.scorers:punctuation_scorer",
+) -> DataFrame:
+    """The report after a named scorer has continued the table that the word lists began.
+
+    The word lists score the first delivery; `caller_scored` counts a listing's other reviews.
+    """
+    data, store, analyzer = Dataset(spark, data_dir), Store.scratch(spark), named_analyzer(scorer)
+    dates = data.run_dates("reviews_raw")
+    backlog = data.delivery("reviews_raw", dates[0])
+    gold.score_bronze_reviews(backlog, store, data.analyzer, dates[0])
+
+    raw = data.table("listings_raw"), data.comments, data.table("str_reg_raw")
+    report = refresh.refresh_gold(store, analyzer, refresh.refresh_silver(*raw, store), dates[-1])
+    appended = read_table(store, tables.SCORED_REVIEWS).where(F.col("scored_on") > dates[0])
+    counts = count_by_key(appended, ["listing_id"], "caller_scored")
+    shown = report.select("listing_id", *_REPORT_FIGURES)
+    return zero_fill(shown.join(counts, "listing_id", "left"), ["caller_scored"])
 
 
 def refresh_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +124,16 @@ def refresh_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_bi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new reader finds under the eight public names after each delivery's refresh."""
+    data, store, landing = Dataset(spark, data_dir), Store.scratch(spark), scratch_folder(spark)
+    prefix, seen = f"store_{uuid.uuid4().hex}_", []
+    for date in data.deliveries.dates():
+        refresh.refresh_if_complete(store, landing, data.analyzer, date, data.deliveries)
+        seen += [(date, *table) for table in publishing.reader_totals(spark, store.root, prefix)]
+    return small_frame(spark, seen, _READER_TOTALS)
+
+
 def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings table after merging in each delivery, with when and how often rows changed."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark)

@@ -74,6 +74,10 @@ class Dataset:
         """The rows of a dated input table that came on `date`."""
         return self.table(name).where(F.col("snapshot_date") == date)
 
+    def delivered_by(self, name: str, date: dt.date) -> DataFrame:
+        """The rows of a dated input table that came on or before `date`."""
+        return self.table(name).where(F.col("snapshot_date") <= date)
+
     @cached_property
     def deliveries(self) -> Deliveries:
         """The delivered CSV files."""

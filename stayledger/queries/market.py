@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayledger.plans import nights, silver
 from stayledger.queries.dataset import Dataset
 from stayledger.reports import estimates, hosts, maps, market
+from stayledger.schemas import CALENDAR_FEED, LISTINGS_FEED
+from stayledger.sources.store import Store
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +19,15 @@ def neighbourhood_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.neighbourhood_ranking(Dataset(spark, data_dir).licensed)
 
 
+def calendar_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupancy, revenue and asking price per neighbourhood and night, from the latest calendar."""
+    deliveries = Dataset(spark, data_dir).deliveries
+    latest = deliveries.dates(having=[CALENDAR_FEED])[-1:]
+    calendar = nights.build_calendar(deliveries.rows(CALENDAR_FEED, latest), Store.scratch(spark))
+    listings = silver.silver_listings(deliveries.rows(LISTINGS_FEED, latest))
+    return nights.nightly_occupancy(calendar, listings)
+
+
 def top_earning_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each neighbourhood's ten highest estimated earners."""
     return market.top_earning_listings(Dataset(spark, data_dir).licensed)

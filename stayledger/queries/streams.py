@@ -1,16 +1,21 @@
 """The streaming jobs, run until they have caught up with the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stayledger.operators.partitioning import spread_like
 from stayledger.plans import tables
-from stayledger.queries.dataset import INPUT_TABLES, Dataset
+from stayledger.queries.dataset import Dataset
 from stayledger.schemas import REVIEWS_FEED
 from stayledger.sources.landing import land_deliveries
 from stayledger.sources.scratch import materialize, scratch_folder
-from stayledger.sources.store import Store, read_table
+from stayledger.sources.store import Store, read_or_empty, read_table
 from stayledger.streaming import current, demand, ingest
-from stayledger.streaming.io import parquet_stream
+
+_REPORT_FIGURES = """
+    listing_id bigint, neighbourhood string, price_per_night decimal(10,2), str_license string,
+    license_status string, my_est_annual_revenue decimal(38,2), total_reviews bigint,
+    pos_reviews bigint, neg_reviews bigint"""
 
 
 def stream_landed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +30,24 @@ def stream_landed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored table after the deliveries have reached the stream's inbox one by one."""
+    """The scored table after the backlog has reached the inbox and, on a restart, the rest."""
     data, store, inbox = Dataset(spark, data_dir), Store.scratch(spark), scratch_folder(spark)
-    arriving = parquet_stream(spark, inbox, INPUT_TABLES["reviews_raw"], max_batch_bytes=None)
-    for date in data.run_dates("reviews_raw"):
-        data.delivery("reviews_raw", date).write.mode("append").parquet(inbox)
-        ingest.score_arriving_reviews(arriving, store, data.analyzer).awaitTermination()
-    return read_table(store, tables.DATED_SCORES).drop("results")
+    dates = data.run_dates("reviews_raw")
+    for arrivals in (dates[:-1], dates[-1:]):
+        for date in arrivals:
+            ingest.deliver_reviews(data.delivery("reviews_raw", date), inbox, date)
+        ingest.score_arriving_reviews(store, inbox, data.analyzer).awaitTermination()
+    return read_table(store, tables.SCORED_REVIEWS).drop("results")
+
+
+def stream_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report after the backlog of feeds has landed and, before a restart, the latest ones."""
+    data, store, landing = Dataset(spark, data_dir), Store.scratch(spark), scratch_folder(spark)
+    dates = data.deliveries.dates()
+    for arrivals in (dates[:-1], dates[-1:]):
+        land_deliveries(data.deliveries, landing, arrivals)
+        ingest.refresh_on_landing(store, landing, data.analyzer).awaitTermination()
+    return read_or_empty(store, tables.GOLD_LISTINGS, StructType.fromDDL(_REPORT_FIGURES))
 
 
 def stream_listing_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,14 @@ LONGER_PREVIEWS = {"calendar.csv.gz": 10, REGISTRY_FEED.file_name: 10}
 _TYPE_BITS = {"bigint": 1, "double": 2, "date": 4}
 
 
+def missing_columns(deliveries: Deliveries, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """For each file, the columns of its feed that its header lacks; null if it is no feed."""
+    wanted = [F.when(F.col("file_name") == f.file_name, F.lit(f.schema.names)) for f in feeds]
+    missing = F.array_except(F.coalesce(*wanted), F.transform("header", lambda name: F.lower(name)))
+    listed = F.array_join(missing, ",").alias("missing_columns")
+    return deliveries.headers().select("snapshot_date", "file_name", listed)
+
+
 def snapshot_completeness(deliveries: Deliveries, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """For each date and feed: whether it came, its ragged records and the columns that it lacks."""
     delivered = [file for feed in feeds for file in deliveries.files_of(feed)]
@@ -28,28 +36,24 @@ def snapshot_completeness(deliveries: Deliveries, feeds: Sequence[Feed] = FEEDS)
     records = deliveries.records_of(delivered).withColumn("width", width)
     widths = count_by_key(records, ["file_id", "width"], "records")
 
-    wanted = [F.struct(F.lit(feed.file_name), F.lit(feed.schema.names)) for feed in feeds]
+    wanted = F.lit([feed.file_name for feed in feeds])
     dates = deliveries.files.groupBy("snapshot_date").agg(F.collect_set("file_name").alias("names"))
     expected = dates.select(
         "snapshot_date",
-        F.inline(F.array(*wanted)).alias("file_name", "columns"),
-        F.forall(
-            F.lit([feed.file_name for feed in feeds]), lambda name: F.array_contains("names", name)
-        ).alias("date_complete"),
+        F.explode(wanted).alias("file_name"),
+        F.forall(wanted, lambda name: F.array_contains("names", name)).alias("date_complete"),
     )
-    missing = F.array_except("columns", F.transform("header", lambda name: F.lower(name)))
+    file = ["snapshot_date", "file_name"]
     return (
-        expected.join(deliveries.headers(), ["snapshot_date", "file_name"], "left")
+        expected.join(deliveries.headers(), file, "left")
         .join(widths, "file_id", "left")
-        .groupBy(
-            "snapshot_date", "file_name", F.isnotnull("file_id").alias("present"), "date_complete"
-        )
+        .groupBy(*file, F.isnotnull("file_id").alias("present"), "date_complete")
         .agg(
             F.expr("coalesce(sum(records), 0) AS records"),
             F.expr("sum(IF(width < size(header), records, 0)) AS short_records"),
             F.expr("sum(IF(width > size(header), records, 0)) AS long_records"),
-            F.max(F.array_join(missing, ",")).alias("missing_columns"),
         )
+        .join(missing_columns(deliveries, feeds), file, "left")
     )
 
 

@@ -86,10 +86,17 @@ REGISTRY_SCHEMA = schema_of(
     ward_name=STRING,
 )
 
+CALENDAR_SCHEMA = schema_of(listing_id=BIGINT, date=STRING, available=STRING, price=STRING)
+
+
+def compression_of(file_name: str) -> str:
+    """The codec that a file of this name is written with."""
+    return "gzip" if file_name.endswith(".gz") else "none"
+
 
 @dataclass(frozen=True)
 class Feed:
-    """A CSV file that every complete delivery contains.
+    """A CSV file that deliveries bring.
 
     With `exact_width`, a record whose number of fields differs from the header's is skipped;
     otherwise it is padded or cut.
@@ -101,10 +108,13 @@ class Feed:
 
     @property
     def compression(self) -> str:
-        return "gzip" if self.file_name.endswith(".gz") else "none"
+        return compression_of(self.file_name)
 
 
 LISTINGS_FEED = Feed("listings.csv.gz", LISTINGS_SCHEMA)
 REVIEWS_FEED = Feed("reviews.csv.gz", REVIEWS_SCHEMA)
 REGISTRY_FEED = Feed("short-term-rental-registrations-data.csv", REGISTRY_SCHEMA, exact_width=True)
+CALENDAR_FEED = Feed("calendar.csv.gz", CALENDAR_SCHEMA)
+
+# The feeds that make a delivery complete.
 FEEDS = (LISTINGS_FEED, REVIEWS_FEED, REGISTRY_FEED)

@@ -1,15 +1,20 @@
-"""Reading landed CSV files."""
+"""Reading landed CSV files, whose records may end in LF or in CR LF."""
 
+import csv
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from stayledger.functions.records import field_value_sql, split_record
+from stayledger.operators.columns import compute_once
 from stayledger.operators.conform import load_typed, nullify_tokens
 from stayledger.schemas import STRING, Feed
 from stayledger.session import small_frame
-from stayledger.sources import files
-from stayledger.sources.landing import landed_path
+from stayledger.sources.csv_records import first_line, read_records
+from stayledger.sources.files import is_file
+from stayledger.sources.landing import has_landed, landed_path
 
 # Quoted fields may hold commas, line breaks and doubled quotes; backslashes and NULs are data.
 # Without enforceSchema, a piece whose header differs from the others' fails the read.
@@ -23,15 +28,24 @@ _DIALECT = {
     "maxColumns": 250_000,
 }
 
-# A write keeps this folder until all its pieces are in place.
-_UNFINISHED_WRITE = "_temporary"
-
 
 class MissingFeedError(FileNotFoundError):
     """A feed has not landed for the run date."""
 
 
-def _read_texts(spark: SparkSession, path: str | list[str], mode: str) -> DataFrame:
+def _read_crlf(spark: SparkSession, path: str, header: str, exact_width: bool) -> DataFrame:
+    names = [name or f"_c{i}" for i, name in enumerate(next(csv.reader([header])))]
+    records = read_records(spark, path, header)
+    split = compute_once(records, "fields", split_record(F.col("record_text")))
+    fitting = split.where(F.size("fields") == len(names)) if exact_width else split
+    values = [field_value_sql(f"get(fields, {i})", null_tokens=()) for i in range(len(names))]
+    return fitting.selectExpr(*values).toDF(*names)
+
+
+def _read_texts(spark: SparkSession, path: str, exact_width: bool) -> DataFrame:
+    if (line := first_line(spark, path)).endswith("\r"):
+        return _read_crlf(spark, path, line.removesuffix("\r"), exact_width)
+    mode = "DROPMALFORMED" if exact_width else "PERMISSIVE"
     # With column pruning, the parser would not see how many fields a record has.
     reader = spark.read.options(mode=mode, columnPruning=False, **_DIALECT)
     fields = reader.csv(path)
@@ -43,17 +57,17 @@ def _read_texts(spark: SparkSession, path: str | list[str], mode: str) -> DataFr
     return reader.schema(as_written).csv(path).toDF(*fields.columns)
 
 
-def read_csv_lenient(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_csv_lenient(spark: SparkSession, path: str) -> DataFrame:
     """Every field as text. Short records are padded with nulls and long ones cut."""
-    return _read_texts(spark, path, "PERMISSIVE")
+    return _read_texts(spark, path, exact_width=False)
 
 
-def read_csv_strict(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_csv_strict(spark: SparkSession, path: str) -> DataFrame:
     """Every field as text. Records with more or fewer fields than the header are skipped."""
-    return _read_texts(spark, path, "DROPMALFORMED")
+    return _read_texts(spark, path, exact_width=True)
 
 
-def read_feed(spark: SparkSession, feed: Feed, path: str | list[str]) -> DataFrame:
+def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """The text fields of files that share one header, under the width rule of `feed`."""
     return (read_csv_strict if feed.exact_width else read_csv_lenient)(spark, path)
 
@@ -61,12 +75,15 @@ def read_feed(spark: SparkSession, feed: Feed, path: str | list[str]) -> DataFra
 def scan_snapshot(
     spark: SparkSession, root: str, feed: Feed, date: dt.date | None = None
 ) -> DataFrame:
-    """The text fields of `feed` as landed for `date`. No other date's folder is even listed."""
+    """The text fields of `feed` as landed for `date`. No other date's folder is even listed.
+
+    A single file can only be read by one task, so its records are then shared among all cores.
+    """
     path = f"{root}/{landed_path(feed, date)}"
-    names = files.list_names(spark, path)
-    if _UNFINISHED_WRITE in names or all(name.startswith(("_", ".")) for name in names):
+    if not has_landed(spark, path):
         raise MissingFeedError(f"No complete file has landed at {path}")
-    return read_feed(spark, feed, path)
+    fields, cores = read_feed(spark, feed, path), spark.sparkContext.defaultParallelism
+    return fields.repartition(cores) if is_file(spark, path) else fields
 
 
 def typed_rows(fields: DataFrame, feed: Feed) -> DataFrame:

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, rather than a folder or nothing, at `path`."""
+    file_system, location = resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in `folder`; none if it is absent. Any other failure is raised."""
     file_system, location = resolve(spark, folder)
@@ -26,13 +32,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def size(spark: SparkSession, folder: str) -> int:
-    """The bytes in all files below `folder`."""
-    file_system, location = resolve(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file, and fail if it is already there."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.create(location, False)
+    stream.write(text.encode())
+    stream.close()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if it is already there."""
-    file_system, location = resolve(spark, path)
-    file_system.create(location, False).close()
+def create_whole(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a small file that no listing shows before it has its `text`."""
+    create_marker(spark, f"{folder}/.{name}", text)
+    file_system, hidden = resolve(spark, f"{folder}/.{name}")
+    if not file_system.rename(hidden, resolve(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"Cannot create {name} in {folder}")

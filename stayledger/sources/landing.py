@@ -1,28 +1,40 @@
 """The landing zone: one folder per run date, holding that date's copy of each feed.
 
 Neither gzip nor multi-line CSV can be split, so a landed feed is a folder of pieces that each start
-with the header. It is written, and later read, by as many tasks as it has pieces.
+with the header. It is written, and later read, by as many tasks as it has pieces. Once all are
+in place, a receipt below `receipts` wakes the streams that watch the zone.
 """
 
 import datetime as dt
 import fnmatch
+import uuid
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.schemas import FEEDS, Feed
-from stayledger.session import run_together
+from stayledger.schemas import FEEDS, Feed, compression_of
+from stayledger.session import run_together, small_frame
+from stayledger.sources.csv_records import first_line, read_records
 from stayledger.sources.deliveries import DeliveredFile, Deliveries
-from stayledger.sources.files import list_names
+from stayledger.sources.files import create_whole, is_file, list_names
+from stayledger.sources.scratch import materialize
 
 DATED_FOLDER = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+RECEIPTS = "receipts"
+
+# A write keeps the first until all its pieces are in place, and then adds the second.
+_UNFINISHED_WRITE = "_temporary"
+_FINISHED_WRITE = "_SUCCESS"
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33
 
+_FILES = "file_id bigint, snapshot_date date, file_name string, header_text string"
+_RECORDS = "record_id bigint, record_text string, file_id bigint"
+
 
 class LandedFile(NamedTuple):
     """Control totals of one landed feed; `record_bytes` leaves out headers and line ends."""
@@ -49,6 +61,35 @@ def landed_dates(spark: SparkSession, root: str) -> list[dt.date]:
     return [dt.date.fromisoformat(n) for n in fnmatch.filter(list_names(spark, root), DATED_FOLDER)]
 
 
+def has_landed(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a single file, or a folder of pieces that is marked as finished."""
+    if is_file(spark, path):
+        return True
+    names = list_names(spark, path)
+    has_pieces = not all(name.startswith(("_", ".")) for name in names)
+    return has_pieces and _FINISHED_WRITE in names and _UNFINISHED_WRITE not in names
+
+
+def announce(spark: SparkSession, root: str, path: str) -> None:
+    """Tell the streams that watch `root` that all pieces of `path`, below it, are in place."""
+    # A stream passes over an empty file, and never looks at it again.
+    create_whole(spark, f"{root}/{RECEIPTS}/{path}", uuid.uuid4().hex, path)
+
+
+def read_landed(spark: SparkSession, root: str, date: dt.date) -> Deliveries:
+    """All files that have fully landed for `date`, whatever their names, as headers and records."""
+    folder = f"{root}/{date}"
+    visible = [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
+    manifest, records = [], [small_frame(spark, [], _RECORDS)]
+    for number, name in enumerate(visible):
+        if has_landed(spark, path := f"{folder}/{name}"):
+            header = first_line(spark, path).removesuffix("\r")
+            manifest.append(DeliveredFile(number, date, name, header))
+            records.append(read_records(spark, path, header).withColumn("file_id", F.lit(number)))
+    files = small_frame(spark, manifest, _FILES)
+    return Deliveries(files, materialize(reduce(DataFrame.union, records)))
+
+
 def land_snapshot(df: DataFrame, root: str, feed: Feed, date: dt.date | None = None) -> str:
     """Write `df` as the CSV of `feed` for `date`, replacing an earlier one. Returns the path."""
     path = f"{root}/{landed_path(feed, date)}"
@@ -63,10 +104,11 @@ def land_snapshot(df: DataFrame, root: str, feed: Feed, date: dt.date | None = N
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
+    announce(df.sparkSession, root, landed_path(feed, date))
     return path
 
 
-def _land_file(deliveries: Deliveries, file: DeliveredFile, feed: Feed, root: str) -> LandedFile:
+def _land_file(deliveries: Deliveries, file: DeliveredFile, root: str, line_end: str) -> LandedFile:
     records = deliveries.records_of([file]).select("record_text")
     # One piece without records, so that even an empty export lands with its header.
     no_record = records.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string"))
@@ -77,13 +119,24 @@ def _land_file(deliveries: Deliveries, file: DeliveredFile, feed: Feed, root: st
         F.coalesce(F.sum(F.octet_length("record_text")), F.lit(0)).alias("record_bytes"),
     )
     opens_piece = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    lines = counted.select(F.concat_ws("\n", F.when(opens_piece, file.header_text), "record_text"))
-    path = landed_path(feed, file.snapshot_date)
-    writer = lines.write.mode("overwrite").option("maxRecordsPerFile", 0)
-    writer.text(f"{root}/{path}", compression=feed.compression, lineSep="\n")
+    header = F.when(opens_piece, file.header_text)
+    writer = counted.select(F.concat_ws(line_end, header, "record_text")).write.mode("overwrite")
+    path = f"{file.snapshot_date}/{file.file_name}"
+    writer.option("maxRecordsPerFile", 0).text(
+        f"{root}/{path}", compression=compression_of(file.file_name), lineSep=line_end
+    )
+    announce(records.sparkSession, root, path)
     return LandedFile(path, file.snapshot_date, file.file_name, **totals.get)
 
 
+def land_files(
+    deliveries: Deliveries, files: Sequence[DeliveredFile], root: str, line_end: str = "\n"
+) -> list[LandedFile]:
+    """Copy delivered `files` of any name into their dated folders."""
+    copies = [partial(_land_file, deliveries, file, root, line_end) for file in files]
+    return run_together(deliveries.files.sparkSession, copies)
+
+
 def land_deliveries(
     deliveries: Deliveries,
     root: str,
@@ -94,9 +147,5 @@ def land_deliveries(
 
     Landing a date again replaces its files and no others. Any failed write fails the call.
     """
-    copies = [
-        partial(_land_file, deliveries, file, feed, root)
-        for feed in feeds
-        for file in deliveries.files_of(feed, dates)
-    ]
-    return run_together(deliveries.files.sparkSession, copies)
+    files = [file for feed in feeds for file in deliveries.files_of(feed, dates)]
+    return land_files(deliveries, files, root)

@@ -6,15 +6,16 @@ a green folder. A replacement overwrites the idle one and then publishes it by a
 empty marker file. A table has one writer at a time.
 """
 
+import datetime as dt
 from bisect import bisect_left
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayledger.functions.quoting import quoted
+from stayledger.functions.quoting import literal, quoted
 from stayledger.sources import files
 from stayledger.sources.scratch import scratch_folder
 
@@ -33,13 +34,13 @@ class SchemaMismatchError(ValueError):
 class Store:
     """A session and the folder that holds its tables.
 
-    With `in_catalog`, each layer is also a schema in the session's catalog and each replaced table
-    a view there, such as `gold.listings`, which gives BI tools a name that never changes.
+    Each table in `views` is kept as a view of the given name, such as `gold.listings_gold`, in the
+    session's catalog. With a metastore, that gives BI tools a name that follows every write.
     """
 
     spark: SparkSession
     root: str
-    in_catalog: bool = False
+    views: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -77,11 +78,6 @@ class Store:
             raise MissingTableError(f"There is no table {table} in {self.root}")
         return f"{self.folder(table)}/{_SIDES[version % len(_SIDES)]}"
 
-    def size(self, table: str) -> int:
-        """The bytes that the published `table` takes up; 0 if there is none."""
-        version = self.version(table)
-        return files.size(self.spark, self.location(table, version)) if version else 0
-
     def _marker(self, table: str, version: int) -> str:
         return f"{self.folder(table)}/_published/{version}"
 
@@ -103,10 +99,19 @@ def read_or_empty(store: Store, table: str, schema: StructType) -> DataFrame:
     return typed.select("row.*").limit(0)
 
 
-def _point_catalog_at(spark: SparkSession, table: str, location: str) -> None:
-    layer, name = map(quoted, table.split("/"))
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
-    spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.{quoted(location)}")
+def point_view_at(store: Store, table: str, view: str) -> None:
+    """Make the catalog's `view`, given as `schema.name`, show the published version of `table`."""
+    schema, name = view.split(".")
+    # A schema of views keeps no files, but must have a folder.
+    folder = literal(store.folder(f"catalog/schemas/{schema}"))
+    store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {folder}")
+    rows = f"SELECT * FROM parquet.{quoted(store.location(table))}"
+    store.spark.sql(f"CREATE OR REPLACE VIEW {quoted(schema)}.{quoted(name)} AS {rows}")
+
+
+def _update_view(store: Store, table: str) -> None:
+    if table in store.views:
+        point_view_at(store, table, store.views[table])
 
 
 def replace_table(df: DataFrame, store: Store, table: str) -> DataFrame:
@@ -118,8 +123,7 @@ def replace_table(df: DataFrame, store: Store, table: str) -> DataFrame:
     location = store.location(table, version)
     df.write.mode("overwrite").parquet(location)
     store.publish(table, version)
-    if store.in_catalog:
-        _point_catalog_at(store.spark, table, location)
+    _update_view(store, table)
     return store.spark.read.schema(df.schema).parquet(location)
 
 
@@ -133,9 +137,22 @@ def append_table(df: DataFrame, store: Store, table: str) -> DataFrame:
     if df.dtypes != stored.dtypes:
         raise SchemaMismatchError(f"{table} has the columns {stored.dtypes}, not {df.dtypes}")
     df.write.mode("append").parquet(location)
+    _update_view(store, table)
     return store.spark.read.schema(stored.schema).parquet(location)
 
 
+def replace_date(df: DataFrame, store: Store, table: str, date: dt.date) -> DataFrame:
+    """`replace_table` for one date of a table that is kept date by date."""
+    return replace_table(df, store, f"{table}/dates/{date}")
+
+
+def read_dates(store: Store, table: str, schema: StructType | str) -> DataFrame:
+    """The rows of all the dates that `replace_date` has published, which may be none."""
+    names = files.list_names(store.spark, store.folder(f"{table}/dates"))
+    published = filter(store.has, (f"{table}/dates/{name}" for name in names))
+    return store.spark.read.schema(schema).parquet(*map(store.location, published))
+
+
 def view_name(table: str) -> str:
     """The name of `table` in SQL: `gold/listings` is `gold_listings`."""
     return table.replace("/", "_")

@@ -1,11 +1,16 @@
-"""Live tables that follow the best version of each listing and review, in any arrival order."""
+"""Live tables that follow the best version of each listing and review, in any arrival order.
 
-from pyspark.sql import DataFrame
+The best version of each key lives in Spark's state store, so a batch looks up and writes only the
+keys that it brings.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayledger.operators.analysis import Analyzer
-from stayledger.operators.ranking import Order, keep_latest, winning_offers
 from stayledger.plans import tables
 from stayledger.plans.gold import (
     LABEL_COUNTS,
@@ -16,11 +21,13 @@ from stayledger.plans.gold import (
     with_revenue,
 )
 from stayledger.plans.silver import (
-    listing_ranking,
+    LISTING_COLUMNS,
+    ascending_listing_ranking,
     listing_versions,
     review_ranking,
     review_versions,
 )
+from stayledger.sources.scratch import temporary_table
 from stayledger.sources.store import Store
 from stayledger.streaming.io import KeyedTable, start_stream
 
@@ -32,12 +39,9 @@ def live_listings(store: Store) -> KeyedTable:
     return KeyedTable(store, tables.LIVE_LISTINGS, ["listing_id"])
 
 
-def _live_reviews(store: Store) -> KeyedTable:
-    return KeyedTable(store, tables.LIVE_REVIEWS, ["review_id"])
-
-
 def _live_counts(store: Store) -> KeyedTable:
-    return KeyedTable(store, tables.LIVE_SENTIMENT_COUNTS, ["listing_id"])
+    sums = dict.fromkeys(_COUNTS, F.sum)
+    return KeyedTable(store, tables.LIVE_SENTIMENT_COUNTS, ["listing_id"], sums)
 
 
 def live_sentiment_counts(store: Store) -> DataFrame:
@@ -45,12 +49,10 @@ def live_sentiment_counts(store: Store) -> DataFrame:
     return _live_counts(store).read().where(F.col(TOTAL_COUNT) > 0)
 
 
-def _improvements(versions: DataFrame, table: KeyedTable, batch_id: int, order: Order) -> DataFrame:
-    """The versions in a batch that are new to `table` or outrank what it held."""
-    if batch_id == 0:
-        return keep_latest(versions, table.keys, order)
-    held = table.rows_before(batch_id, versions)
-    return winning_offers(held.select(*versions.columns), versions, table.keys, order)
+def _best_so_far(versions: DataFrame, key: str, ascending: Sequence[Column]) -> DataFrame:
+    """For each key in a batch: the terms of its `best` version, and whether it is `repeated`."""
+    best = F.min(F.struct(*ascending)).alias("best")
+    return versions.groupBy(key).agg(best, (F.count("*") > 1).alias("repeated"))
 
 
 def track_listing_status(
@@ -58,24 +60,13 @@ def track_listing_status(
 ) -> StreamingQuery:
     """Keep each listing's best scrape, with its licence status and revenue estimate."""
     table = live_listings(store)
+    best = _best_so_far(listing_versions(raw_listings), "listing_id", ascending_listing_ranking())
 
-    def update(versions: DataFrame, batch_id: int) -> None:
-        changed = _improvements(versions, table, batch_id, listing_ranking())
-        table.upsert(with_revenue(with_license_status(changed, registry)), batch_id)
+    def update(listings: DataFrame, batch_id: int) -> None:
+        table.apply(with_revenue(with_license_status(listings, registry)), batch_id)
 
-    return start_stream(listing_versions(raw_listings), update, store, table.table, interval)
-
-
-def _moved_counts(changed: DataFrame, store: Store, batch_id: int) -> DataFrame:
-    """The new counts of every listing that the `changed` reviews join or leave."""
-    gained = sentiment_counts(changed)
-    if batch_id == 0:
-        return gained
-    replaced = _live_reviews(store).rows_before(batch_id, changed)
-    lost = sentiment_counts(replaced).select("listing_id", *map(F.negative, _COUNTS))
-    moves = gained.union(lost)
-    before = _live_counts(store).rows_before(batch_id, moves)
-    return before.union(moves).groupBy("listing_id").agg(*(F.sum(n).alias(n) for n in _COUNTS))
+    touched = best.select("best.*").select(*LISTING_COLUMNS)
+    return start_stream(touched, update, store, table.table, interval)
 
 
 def track_sentiment_counts(
@@ -83,13 +74,22 @@ def track_sentiment_counts(
 ) -> StreamingQuery:
     """Keep per-listing label counts, moving a review's count when an edit changes its place.
 
-    Only versions that outrank the stored one are scored, and only their listings are rewritten.
+    A batch adds its gains and losses to the counts. Only a repeated id can have a count to take
+    back, which is looked up in a table of listings and labels that holds no text.
     """
-    reviews, counts = _live_reviews(store), _live_counts(store)
-
-    def update(versions: DataFrame, batch_id: int) -> None:
-        improved = _improvements(versions, reviews, batch_id, review_ranking())
-        changed = reviews.upsert(gold_review_sentiment(improved, analyzer), batch_id)
-        counts.upsert(_moved_counts(changed, store, batch_id), batch_id)
-
-    return start_stream(review_versions(raw_reviews), update, store, counts.table, interval)
+    counted, counts = KeyedTable(store, tables.LIVE_REVIEWS, ["review_id"]), _live_counts(store)
+    best = _best_so_far(review_versions(raw_reviews), "review_id", review_ranking())
+
+    def update(reviews: DataFrame, batch_id: int) -> None:
+        scored = gold_review_sentiment(reviews, analyzer)
+        places = scored.select("review_id", "listing_id", "sentiment_label", "repeated")
+        with temporary_table(places) as placed:
+            moves = sentiment_counts(placed)
+            if batch_id and not (repeats := placed.where("repeated")).isEmpty():
+                lost = sentiment_counts(counted.rows_after(batch_id, repeats))
+                moves = moves.union(lost.select("listing_id", *map(F.negative, _COUNTS)))
+            counted.apply(placed.drop("repeated"), batch_id)
+            counts.apply(moves, batch_id)
+
+    touched = best.select("review_id", "best.*", "repeated")
+    return start_stream(touched, update, store, counts.table, interval)

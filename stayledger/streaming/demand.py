@@ -7,19 +7,20 @@ from pyspark.sql.streaming import StreamingQuery
 from stayledger.functions.labels import NEGATIVE, has_label
 from stayledger.functions.parsing import parse_date
 from stayledger.operators.analysis import Analyzer
-from stayledger.operators.counting import count_by_key
 from stayledger.operators.incremental import enrich_incrementally
-from stayledger.operators.joins import skew_join
+from stayledger.operators.joins import salted_join
 from stayledger.plans import tables
 from stayledger.plans.gold import gold_review_sentiment
 from stayledger.plans.silver import review_versions
+from stayledger.sources.scratch import temporary_table
 from stayledger.sources.store import Store
 from stayledger.streaming.io import KeyedTable, start_stream
 
 
 def weekly_volume(store: Store) -> KeyedTable:
     """The table that `track_weekly_volume` keeps."""
-    return KeyedTable(store, tables.LIVE_WEEKLY_VOLUME, ["neighbourhood", "week_start"])
+    sums = {"row_count": F.sum, "reviews": F.sum}
+    return KeyedTable(store, tables.LIVE_WEEKLY_VOLUME, ["neighbourhood", "week_start"], sums)
 
 
 def track_weekly_volume(
@@ -27,33 +28,22 @@ def track_weekly_volume(
 ) -> StreamingQuery:
     """Count the rows and the distinct reviews of each neighbourhood and week of writing.
 
-    A second table remembers which ids each week has seen, so that a review that is sent again
-    raises `row_count` but not `reviews`.
+    Spark's state store remembers which ids each week has seen, so a review that is sent again
+    raises `row_count` but not `reviews`. A batch only adds its own counts to the table.
     """
     weeks = weekly_volume(store)
-    seen = KeyedTable(store, tables.LIVE_WEEKLY_REVIEWS, [*weeks.keys, "id"])
-    areas = listings.select("listing_id", "neighbourhood")
-
-    def update(dated: DataFrame, batch_id: int) -> None:
-        located = skew_join(dated, areas, ["listing_id"])
-        sightings = seen.upsert(count_by_key(located, seen.keys, "row_count"), batch_id)
-        weeks.upsert(_weekly_totals(sightings, seen, weeks, batch_id), batch_id)
-
     week = F.trunc(parse_date(F.col("date")), "week").alias("week_start")
-    dated_rows = raw_reviews.select("listing_id", "id", week).dropna()
-    return start_stream(dated_rows, update, store, weeks.table, interval)
+    dated = raw_reviews.select("listing_id", "id", week).dropna()
+    areas = listings.select("listing_id", "neighbourhood")
+    sightings = salted_join(dated, areas, "listing_id", salt_by="id").select(*weeks.keys, "id")
+    terms = sightings.selectExpr(*weeks.keys, "1L AS row_count", "0L AS reviews").union(
+        sightings.dropDuplicates([*weeks.keys, "id"]).selectExpr(*weeks.keys, "0L", "1L")
+    )
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        weeks.apply(weeks.merge(batch), batch_id)
 
-def _weekly_totals(
-    sightings: DataFrame, seen: KeyedTable, weeks: KeyedTable, batch_id: int
-) -> DataFrame:
-    """The new totals of the weeks that a batch's `sightings` of reviews fall in."""
-    terms = sightings.selectExpr(*weeks.keys, "row_count", "1L AS reviews")
-    if batch_id:
-        resent = seen.rows_before(batch_id, sightings).selectExpr(*weeks.keys, "0L", "-1L")
-        terms = terms.union(resent).union(weeks.rows_before(batch_id, sightings))
-    sums = [F.sum(name).alias(name) for name in ("row_count", "reviews")]
-    return terms.groupBy(*weeks.keys).agg(*sums)
+    return start_stream(terms, update, store, weeks.table, interval)
 
 
 def raise_negative_review_alerts(
@@ -62,21 +52,19 @@ def raise_negative_review_alerts(
     """Append one alert when a listing has two different negative reviews in a calendar month.
 
     The state of a listing's month is just its smallest and its greatest negative review id: they
-    differ as soon as there are two, and repeats cannot move them.
+    differ as soon as there are two, and repeats cannot move them. Each batch is scored as a plain
+    DataFrame, so any analyzer will do, even one that joins a long word list.
     """
-    keys = ["listing_id", "alert_month"]
-    needed = ["review_id", "listing_id", "review_date"]
-    versions = review_versions(raw_reviews).dropna(subset=needed)
-    due = (
-        gold_review_sentiment(versions, analyzer)
-        .where(has_label(NEGATIVE))
-        .groupBy("listing_id", F.trunc("review_date", "month").alias("alert_month"))
-        .agg((F.min("review_id") < F.max("review_id")).alias("due"))
-        .where("due")
-        .select(*keys)
-    )
-
-    def append_new(batch: DataFrame, _batch_id: int) -> None:
-        enrich_incrementally(batch, store, tables.NEGATIVE_REVIEW_ALERTS, keys)
-
-    return start_stream(due, append_new, store, tables.NEGATIVE_REVIEW_ALERTS, interval)
+    keys, extremes = ["listing_id", "alert_month"], {"smallest": F.min, "greatest": F.max}
+    months = KeyedTable(store, tables.LIVE_NEGATIVE_MONTHS, keys, extremes)
+
+    def update(versions: DataFrame, batch_id: int) -> None:
+        negative = gold_review_sentiment(versions, analyzer).where(has_label(NEGATIVE))
+        ids = negative.select("listing_id", F.trunc("review_date", "month"), *["review_id"] * 2)
+        with temporary_table(months.merge(ids.toDF(*keys, *extremes))) as touched:
+            months.apply(touched, batch_id)
+            due = months.rows_after(batch_id + 1, touched).where("smallest < greatest")
+            enrich_incrementally(due.select(*keys), store, tables.NEGATIVE_REVIEW_ALERTS, keys)
+
+    usable = review_versions(raw_reviews).dropna(subset=["review_id", "listing_id", "review_date"])
+    return start_stream(usable, update, store, tables.NEGATIVE_REVIEW_ALERTS, interval)

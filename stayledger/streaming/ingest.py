@@ -1,8 +1,13 @@
-"""Loading and scoring reviews as they arrive."""
+"""Loading, scoring and refreshing as deliveries land.
+
+The stream only notices new files. A delivery is then read as a whole, once it has fully landed,
+because its header binds its columns and because the versions of an id in it compete. So no result
+depends on how files fall into batches.
+"""
 
 import datetime as dt
-import re
-from functools import partial
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,68 +15,111 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stayledger.operators.analysis import Analyzer
 from stayledger.plans import tables
-from stayledger.plans.gold import score_deliveries
-from stayledger.schemas import REVIEWS_FEED, dated
-from stayledger.session import run_together
-from stayledger.sources.csv_feeds import read_feed, typed_rows
-from stayledger.sources.landing import DATED_FOLDER, landed_path
-from stayledger.sources.store import Store
+from stayledger.plans.gold import score_bronze_reviews
+from stayledger.plans.refresh import refresh_all
+from stayledger.schemas import DATE, FEEDS, REVIEWS_FEED, REVIEWS_SCHEMA, dated, schema_of
+from stayledger.session import small_frame
+from stayledger.sources.csv_feeds import scan_snapshot, typed_rows
+from stayledger.sources.landing import DATED_FOLDER, RECEIPTS, announce, has_landed
+from stayledger.sources.store import Store, read_dates, read_or_empty, replace_date, replace_table
 from stayledger.streaming.io import NO_AGE_LIMIT, start_stream
 
-_LANDED_PIECE = rf"/({DATED_FOLDER})/{re.escape(REVIEWS_FEED.file_name)}(/[^/]+)?$"
+log = logging.getLogger(__name__)
+
+TYPED_REVIEWS = "reviews.parquet"
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _history_folder(store: Store) -> str:
-    return f"{store.folder(tables.BRONZE_REVIEW_HISTORY)}/rows"
+def _on_each_delivery(
+    handle: Callable[[dt.date], object],
+    root: str,
+    file_names: Sequence[str],
+    store: Store,
+    table: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Call `handle`, oldest first, for each date with news on which all `file_names` have landed.
 
+    It is called again if a file lands anew or a batch is replayed, and must allow for that.
+    """
+    noticed = (
+        store.spark.readStream.format("binaryFile")
+        .schema(_FILE_SCHEMA)
+        .option("maxFileAge", NO_AGE_LIMIT)
+        .load(f"{root}/{{{DATED_FOLDER},{RECEIPTS}/{DATED_FOLDER}}}/{{{','.join(file_names)}}}")
+        .select(F.regexp_extract("path", f".*/({DATED_FOLDER})/", 1).cast("date"))
+    )
 
-def review_history(store: Store) -> DataFrame:
-    """The table that `load_landed_reviews` fills: bronze reviews with their `snapshot_date`."""
-    return store.spark.read.schema(dated(REVIEWS_FEED.schema)).parquet(_history_folder(store))
+    def handle_complete(batch: DataFrame, _batch_id: int) -> None:
+        for (date,) in sorted(batch.distinct().collect()):
+            if all(has_landed(store.spark, f"{root}/{date}/{name}") for name in file_names):
+                handle(date)
 
+    return start_stream(noticed, handle_complete, store, table, interval)
 
-def _add_to_history(store: Store, landing_root: str, date: dt.date) -> None:
-    # If the file is still landing, its remaining pieces bring the date up again in a later batch.
-    path = f"{landing_root}/{landed_path(REVIEWS_FEED, date)}"
-    rows = typed_rows(read_feed(store.spark, REVIEWS_FEED, path), REVIEWS_FEED)
-    rows.write.mode("overwrite").parquet(f"{_history_folder(store)}/snapshot_date={date}")
+
+def review_history(store: Store) -> DataFrame:
+    """The table that `load_landed_reviews` fills: bronze reviews with their `snapshot_date`."""
+    return read_dates(store, tables.BRONZE_REVIEW_HISTORY, dated(REVIEWS_SCHEMA))
 
 
 def load_landed_reviews(
     store: Store, landing_root: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each reviews file that lands in a dated folder to the review history, exactly once.
+    """Add each reviews file that lands in a dated folder to the review history, exactly once.
 
-    A CSV stream binds every file to one fixed column order, while headers change between dates. So
-    the stream only notices new files, and each is then read under its own header. Each date owns a
-    partition of the history, so neither a replayed batch nor a second landing repeats a row.
+    A date's rows are replaced all at once, so readers see neither a part of them nor any twice.
     """
-    new_pieces = (
-        store.spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .option("maxFileAge", NO_AGE_LIMIT)
-        .load(f"{landing_root}/{DATED_FOLDER}/{REVIEWS_FEED.file_name}")
-        .select(F.regexp_extract("path", _LANDED_PIECE, 1).cast("date").alias("date"))
-    )
+    table = tables.BRONZE_REVIEW_HISTORY
+
+    def load(date: dt.date) -> None:
+        fields = scan_snapshot(store.spark, landing_root, REVIEWS_FEED, date)
+        rows = typed_rows(fields, REVIEWS_FEED).withColumn("snapshot_date", F.lit(date))
+        replace_date(rows, store, table, date)
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        dates = [row.date for row in batch.distinct().collect()]
-        run_together(store.spark, [partial(_add_to_history, store, landing_root, d) for d in dates])
+    return _on_each_delivery(load, landing_root, [REVIEWS_FEED.file_name], store, table, interval)
 
-    return start_stream(new_pieces, load, store, tables.BRONZE_REVIEW_HISTORY, interval)
+
+def deliver_reviews(raw: DataFrame, inbox: str, date: dt.date) -> None:
+    """Hand one delivery of bronze reviews to `score_arriving_reviews`."""
+    raw.select(*REVIEWS_SCHEMA.names).write.parquet(f"{inbox}/{date}/{TYPED_REVIEWS}")
+    announce(raw.sparkSession, inbox, f"{date}/{TYPED_REVIEWS}")
 
 
 def score_arriving_reviews(
-    raw_reviews: DataFrame, store: Store, analyzer: Analyzer, interval: str | None = None
+    store: Store, inbox: str, analyzer: Analyzer, interval: str | None = None
 ) -> StreamingQuery:
-    """Clean and score a stream of dated bronze reviews, appending each id to the scored table once.
+    """Clean and score each complete delivery of bronze reviews in `inbox`.
 
-    The table itself says which ids are done, so a replayed batch appends nothing. A batch may hold
-    several deliveries but should not split one, since an id's versions in a delivery compete.
+    It appends to the scored table of the scheduled refresh. That table says which ids are done, so
+    neither a replayed batch nor the scheduled job scores a review again.
     """
 
-    def score(batch: DataFrame, _batch_id: int) -> None:
-        score_deliveries(batch, store, analyzer)
+    def score(date: dt.date) -> None:
+        raw = store.spark.read.schema(REVIEWS_SCHEMA).parquet(f"{inbox}/{date}/{TYPED_REVIEWS}")
+        score_bronze_reviews(raw, store, analyzer, date)
+
+    return _on_each_delivery(score, inbox, [TYPED_REVIEWS], store, tables.SCORED_REVIEWS, interval)
+
 
-    return start_stream(raw_reviews, score, store, tables.DATED_SCORES, interval)
+def refresh_on_landing(
+    store: Store, landing_root: str, analyzer: Analyzer, interval: str | None = None
+) -> StreamingQuery:
+    """Run the whole refresh for each date as soon as its three feeds have landed.
+
+    An incomplete date blocks no later one. If it is completed after a later one has been published,
+    it is passed over, so that the report never goes back in time.
+    """
+    table = tables.LIVE_REFRESH_DATE
+
+    def refresh(date: dt.date) -> None:
+        published = read_or_empty(store, table, schema_of(date=DATE)).first()
+        if published and date < published.date:
+            log.warning("Passing over %s, since %s is published", date, published.date)
+            return
+        refresh_all(store, landing_root, analyzer, date)
+        replace_table(small_frame(store.spark, [(date,)], "date date"), store, table)
+
+    names = [feed.file_name for feed in FEEDS]
+    return _on_each_delivery(refresh, landing_root, names, store, table, interval)

@@ -1,9 +1,9 @@
 """A file source, and a sink on which a replayed micro-batch has no further effect."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -54,53 +54,53 @@ def start_stream(
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per `keys`, in which a batch writes only the rows that it changes.
+    """A table with one row per `keys`, to which each batch adds only its changes.
 
-    Every `snapshot_every` batches the whole table is written instead, so a reader merges at most
-    that many folders. Folders are reused in turn, which also bounds the storage.
+    A change replaces the key's row or, given `aggregates` by column, is combined with it. Changes
+    lie in runs of 1, 2, 4, ... batches that merge like the digits of a binary counter. So over n
+    batches a row is rewritten at most log n times, and a reader opens at most log n folders.
     """
 
     store: Store
     table: str
     keys: Sequence[str]
-    snapshot_every: int = 16
+    aggregates: Mapping[str, Callable[[str], Column]] | None = None
+
+    def merge(self, changes: DataFrame) -> DataFrame:
+        """One row for each key of `changes`."""
+        if self.aggregates is None:
+            return keep_latest(changes, self.keys, [F.desc("_batch")]).drop("_batch")
+        combined = [combine(name).alias(name) for name, combine in self.aggregates.items()]
+        return changes.groupBy(*self.keys).agg(*combined)
 
     def read(self) -> DataFrame:
         """The table after its last complete batch."""
-        if batches := self.store.version(self.table):
-            return self._newest(self._versions(batches), batches).drop("_batch")
-        raise MissingTableError(f"No batch has been written to {self.table} in {self.store.root}")
-
-    def rows_before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
-        """The rows that the keys in `wanted` had before a batch other than the first.
-
-        They are the same when the batch is replayed.
-        """
-        versions = matching_rows(self._versions(batch_id), wanted, self.keys)
-        return self._newest(versions, batch_id).drop("_batch")
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Insert or replace `rows`, unless the batch was applied before; return them as stored."""
-        written = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        if batch_id >= self.store.version(self.table):
-            if batch_id and batch_id % self.snapshot_every == 0:
-                versions = written.unionByName(self._versions(batch_id))
-                written = keep_latest(versions, self.keys, [F.desc("_batch")])
-            written.write.mode("overwrite").parquet(self._folder(batch_id))
-            self.store.publish(self.table, batch_id + 1)
-        stored = self.store.spark.read.schema(written.schema).parquet(self._folder(batch_id))
-        return stored.where(F.col("_batch") == batch_id).drop("_batch")
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.store.folder(self.table)}/slot-{batch_id % (2 * self.snapshot_every)}"
-
-    def _since_snapshot(self, batches: int) -> range:
-        return range((batches - 1) // self.snapshot_every * self.snapshot_every, batches)
-
-    def _versions(self, batches: int) -> DataFrame:
-        return self.store.spark.read.parquet(*map(self._folder, self._since_snapshot(batches)))
-
-    def _newest(self, versions: DataFrame, batches: int) -> DataFrame:
-        if len(self._since_snapshot(batches)) == 1:
-            return versions
-        return keep_latest(versions, self.keys, [F.desc("_batch")])
+        batches = self.store.version(self.table)
+        if not batches:
+            raise MissingTableError(f"No batch has reached {self.table} in {self.store.root}")
+        runs = self._runs(batches)
+        return runs.drop("_batch") if batches.bit_count() == 1 else self.merge(runs)
+
+    def rows_after(self, batches: int, wanted: DataFrame) -> DataFrame:
+        """The rows of the keys in `wanted` after so many `batches`: all so far, or one fewer."""
+        return self.merge(matching_rows(self._runs(batches), wanted, self.keys))
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Add one batch's `changes`, at most one per key, unless it was applied before."""
+        if batch_id < self.store.version(self.table):
+            # A stream saves its state as a batch's rows are computed, so a replay computes them too.
+            changes.write.format("noop").mode("append").save()
+            return
+        batch, level = F.lit(batch_id).cast("bigint"), (batch_id ^ batch_id + 1).bit_length() - 1
+        if level:
+            carried = self._runs(2**level - 1)
+            changes = self.merge(changes.withColumn("_batch", batch).unionByName(carried))
+        changes.withColumn("_batch", batch).write.mode("overwrite").parquet(self._folder(level))
+        self.store.publish(self.table, batch_id + 1)
+
+    def _folder(self, level: int) -> str:
+        return f"{self.store.folder(self.table)}/run-{2**level}"
+
+    def _runs(self, batches: int) -> DataFrame:
+        levels = [level for level in range(batches.bit_length()) if batches >> level & 1]
+        return self.store.spark.read.parquet(*map(self._folder, levels))

@@ -8,14 +8,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from stayledger.plans import bronze, tables
+from stayledger.plans import bronze, intake, tables
 from stayledger.queries import loading_steps
 from stayledger.queries.dataset import Dataset
 from stayledger.schemas import FEEDS, LISTINGS_FEED, REGISTRY_FEED, REVIEWS_FEED
 from stayledger.sources import csv_feeds
 from stayledger.sources.deliveries import DeliveredFile, Deliveries
-from stayledger.sources.landing import land_deliveries, land_snapshot, landed_dates
-from stayledger.sources.store import read_table
+from stayledger.sources.landing import land_deliveries, land_files, land_snapshot, landed_dates
+from stayledger.sources.store import read_dates, read_table
 from tests.support import assert_rows, day, frame, rows
 
 MAY, JUNE = day("2025-05-01"), day("2025-06-01")
@@ -72,7 +72,8 @@ def test_a_single_file_from_the_publisher_is_bound_by_name(store, tmp_path):
     assert rows(loaded, "id", "comments", "listing_id") == expected
 
 
-def test_any_well_formed_text_survives_every_way_of_loading(spark, store, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_any_well_formed_text_survives_every_way_of_loading(spark, store, tmp_path, line_end):
     rng = random.Random(4)
     alphabet = '""",, \\\r\n\t\x00\x85\u2028\ufeff\uffff#aé😀'
 
@@ -87,7 +88,7 @@ def test_any_well_formed_text_survives_every_way_of_loading(spark, store, tmp_pa
     records = [",".join(map(field, row)) for row in values]
     columns = "date", "reviewer_name", "comments"
     deliveries = deliver(spark, (MAY, REVIEWS_FEED.file_name, ",".join(columns), records))
-    land_deliveries(deliveries, str(tmp_path))
+    land_files(deliveries, deliveries.manifest, str(tmp_path), line_end)
     landed = bronze.reload_snapshot(store, str(tmp_path), REVIEWS_FEED, MAY)
     land_snapshot(landed, str(tmp_path), REVIEWS_FEED, JUNE)
     exported = bronze.reload_snapshot(store, str(tmp_path), REVIEWS_FEED, JUNE)
@@ -95,6 +96,48 @@ def test_any_well_formed_text_survives_every_way_of_loading(spark, store, tmp_pa
         assert_rows(loaded.select(*columns), [[value or None for value in row] for row in values])
 
 
+def test_all_feeds_load_alike_under_either_line_ending(spark, store, tmp_path, awkward_dir):
+    data, loads = Dataset(spark, awkward_dir), []
+    latest = [file for file in data.deliveries.manifest if file.snapshot_date == data.run_date]
+    for line_end in ("\n", "\r\n"):
+        land_files(data.deliveries, latest, str(tmp_path), line_end)
+        loads.append([rows(df) for df in bronze.reload_all(store, str(tmp_path), data.run_date)])
+    assert loads[0] == loads[1] and all(loads[0])
+
+
+@pytest.mark.parametrize("texts", [['a\r\n"1\r\n2\r\n'], ["a,b\r\n1,2\r\n", "b,a\r\n2,1\r\n"]])
+def test_an_open_quote_or_mixed_headers_fail_a_read_of_crlf_pieces(spark, tmp_path, texts):
+    for number, piece in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(piece.encode())
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        csv_feeds.read_csv_lenient(spark, str(tmp_path)).collect()
+
+
+def test_intake_of_a_publishers_files_leaves_a_trace_that_a_rerun_replaces(store, tmp_path):
+    def take_in(reviews: bytes) -> list[tuple]:
+        (folder / REVIEWS_FEED.file_name).write_bytes(gzip.compress(reviews))
+        summary = intake.intake(store, str(tmp_path))
+        return rows(summary, "file_name", "records", "inferred_schema", "loaded", "rejected")
+
+    def stored(table: str, columns: str) -> list[tuple]:
+        return rows(read_dates(store, table, columns))
+
+    (folder := tmp_path / "2025-05-01").mkdir()
+    (folder / "notes.csv").write_bytes(b"\xef\xbb\xbfday\n2025-01-01")
+    assert take_in(b'id,comments\r\n1,"a\r\n\r\nb\r"\r\n\r\noops,"x\ny"\r\n') == [
+        ("notes.csv", 1, "day:date", None, None),
+        (REVIEWS_FEED.file_name, 2, "id:string,comments:string", 1, 1),
+    ]
+    assert stored(tables.INTAKE_REVIEWS, "id bigint, comments string") == [(1, "a\r\n\r\nb\r")]
+    skipped = stored(tables.INTAKE_REJECTS, "bad_column string, record_text string")
+    assert skipped == [("id", 'oops,"x\ny"')]
+    assert len(stored(tables.INTAKE_PREVIEWS, "field_value string")) == 5
+
+    take_in(b"id\n2\n")
+    assert stored(tables.INTAKE_REVIEWS, "id bigint") == [(2,)]
+    assert stored(tables.INTAKE_REJECTS, "reason string") == []
+
+
 def test_ragged_records_are_skipped_whichever_columns_are_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a,b\n1,2\n3\n4,5,\n6,\n")
     strict = csv_feeds.read_csv_strict(spark, str(tmp_path / "a.csv"))

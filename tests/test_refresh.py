@@ -1,6 +1,7 @@
 """Incremental scoring, restarts, merges and the command line."""
 
 import gzip
+import shutil
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
@@ -12,10 +13,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stayledger import cli
-from stayledger.operators import incremental
-from stayledger.plans import gold, merges, refresh, silver, tables
+from stayledger.plans import gold, merges, publishing, refresh, silver, tables
 from stayledger.queries import builds
-from stayledger.queries.dataset import INPUT_TABLES
+from stayledger.queries.dataset import INPUT_TABLES, Dataset
 from stayledger.schemas import FEEDS
 from stayledger.sources.csv_feeds import MissingFeedError
 from stayledger.sources.landing import resolve_date
@@ -49,11 +49,11 @@ def versions(store) -> list[int]:
     return [store.version(table) for table in tables.REFRESHED]
 
 
-@pytest.mark.parametrize("large_from", [incremental.LARGE_TABLE_BYTES, 0], ids=["small", "large"])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["small", "large"])
 def test_each_review_id_is_scored_once_and_a_null_id_blocks_no_other(
-    spark, store, analyzer, monkeypatch, large_from
+    spark, store, analyzer, settings, broadcast_limit
 ):
-    monkeypatch.setattr(incremental, "LARGE_TABLE_BYTES", large_from)
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
 
     def score(*raw):
         scored = gold.score_new_reviews(cleaned(spark, *raw), store, analyzer)
@@ -68,6 +68,16 @@ def test_each_review_id_is_scored_once_and_a_null_id_blocks_no_other(
     assert stored["results"] == "struct<lang:string,score:double>"
 
 
+def test_a_skipped_run_loses_no_review(spark, store, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    first, _, last = data.run_dates("reviews_raw")
+    for date in (first, last):
+        so_far = data.delivered_by("reviews_raw", date)
+        scored = gold.score_bronze_reviews(so_far, store, data.analyzer, date)
+    assert rows(scored, "review_id") == rows(data.reviews, "review_id")
+    assert set(rows(scored, "scored_on")) == {(first,), (last,)}
+
+
 def test_a_damaged_scored_table_is_not_taken_for_a_first_run(spark, store, analyzer):
     gold.score_new_reviews(cleaned(spark, review(1)), store, analyzer)
     # Made-up damage.
@@ -117,12 +127,25 @@ def test_a_stop_after_scoring_loses_nothing(spark, store, tmp_path, analyzer, mo
     assert rows(refresh.refresh_gold(store, analyzer), *shown) == [(1, 2), (2, 1)]
 
 
-def replay_in_sql(data_dir: str, workspace: Path) -> list[tuple]:
-    """The backfill's log, from each date's tables in DuckDB and a dictionary of scores."""
+def ids_by_public_name(folder: Path) -> dict[str, list]:
+    columns = {
+        "raw.listings_raw": pq.read_table(folder / "listings_raw.parquet")["id"],
+        "raw.reviews_raw": pq.read_table(folder / "reviews_raw.parquet")["id"],
+        "raw.str_reg_raw": pq.read_table(folder / "str_reg_raw.parquet")["_id"],
+        "silver.listings_silver": run_sql(folder, "silver_listings")["listing_id"],
+        "silver.reviews_silver": run_sql(folder, "silver_reviews")["review_id"],
+        "silver.str_reg_silver": run_sql(folder, "silver_registrations")["_id"],
+        "gold.listings_gold": run_sql(folder, "licensed_listings")["listing_id"],
+    }
+    return {name: column.to_pylist() for name, column in columns.items()}
+
+
+def replay_in_sql(data_dir: str, workspace: Path) -> tuple[list[tuple], list[tuple]]:
+    """The backfill's log and each table's totals, from DuckDB and a dictionary of scores."""
     files = pq.read_table(f"{data_dir}/feed_files.parquet").to_pylist()
     bronze = {"listings_raw": "listings", "reviews_raw": "reviews", "str_reg_raw": "registrations"}
     loaded = {t: run_sql(data_dir, f"loaded_{name}").to_pylist() for t, name in bronze.items()}
-    scores, listings, log = {}, [], []
+    scores, listings, log, ids, totals = {}, [], [], {}, []
     for date in sorted({file["snapshot_date"] for file in files}):
         arrived = {file["file_name"] for file in files if file["snapshot_date"] == date}
         complete, before = all(feed.file_name in arrived for feed in FEEDS), len(scores)
@@ -136,22 +159,38 @@ def replay_in_sql(data_dir: str, workspace: Path) -> list[tuple]:
             listings = run_sql(folder, "licensed_listings").to_pylist()
             for row in run_sql(folder, "gold_review_sentiment").to_pylist():
                 scores.setdefault(row["review_id"], row)
-        ids = {row["listing_id"] for row in listings} - {None}
-        labels = Counter(s["sentiment_label"] for s in scores.values() if s["listing_id"] in ids)
+            ids = ids_by_public_name(folder) | {"gold.reviews_sentiment": list(scores)}
+        totals += [(date, *n.split("."), len(own), sum(filter(None, own))) for n, own in ids.items()]
+        known = {row["listing_id"] for row in listings} - {None}
+        labels = Counter(s["sentiment_label"] for s in scores.values() if s["listing_id"] in known)
         run = date, "done" if complete else "failed", len(scores) - before, len(scores)
         active = sum(row["license_status"] == "Active" for row in listings)
         revenue = sum(row["my_est_annual_revenue"] or 0 for row in listings)
         reviews = labels.total(), labels["Positive"], labels["Negative"]
         log.append((*run, len(listings), active, revenue, *reviews))
-    return log
+    return log, totals
 
 
 def test_backfill_equals_a_replay_in_sql(spark, data_dir, tmp_path):
-    expected = replay_in_sql(data_dir, tmp_path)
+    expected, _ = replay_in_sql(data_dir, tmp_path)
     assert {run[1] for run in expected} == {"done", "failed"}
     assert_rows(builds.refresh_backfill(spark, data_dir), expected)
 
 
+def test_readers_see_each_refresh_under_the_same_names(spark, awkward_dir, tmp_path):
+    _, expected = replay_in_sql(awkward_dir, tmp_path)
+    assert_rows(builds.publish_bi_tables(spark, awkward_dir), expected)
+
+
+def test_the_names_are_found_from_the_root_alone_once_all_tables_exist(store, tmp_path, analyzer):
+    refresh.refresh_bronze_silver(store, publish(tmp_path, MAY), MAY)
+    assert publishing.connect(store.spark, store.root, "copied_") == []
+    refresh.refresh_gold(store, analyzer)
+    reader, copy = store.spark.newSession(), shutil.copytree(store.root, tmp_path / "copy")
+    assert len(publishing.connect(reader, str(copy), "copied_")) == 8
+    assert reader.table("copied_gold.reviews_sentiment").count() == 3
+
+
 def test_late_and_repeated_deliveries_do_not_change_merged_listings(spark, store):
     def merge(date, *raw):
         merged = merges.upsert_listings(frame(spark, "listings_raw", list(raw)), date, store)
@@ -193,6 +232,16 @@ def test_command_line_from_landed_files_to_sql(spark, store, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "out"))) == [(1, 1, 1), (2, 0, 0)]
 
 
+def test_command_line_takes_a_scorer_by_name_and_no_other(spark, store, tmp_path, caplog):
+    command = ["watch", "--landing", publish(tmp_path, MAY), "--store", store.root, "--catalog"]
+    with pytest.raises(AttributeError):
+        cli.main([*command, "--scorer", "stayledger.operators.scorers:absent"])
+    assert not any(versions(store))
+    cli.main([*command, "--scorer", "stayledger.operators.scorers:punctuation_scorer"])
+    assert rows(spark.table("gold.reviews_sentiment"), "detected_lang") == [("other",)] * 3
+    assert "catalog is in memory" in caplog.text
+
+
 def test_command_line_lists_and_runs_named_queries(spark, awkward_dir, capsys):
     cli.main(["list"])
     assert "classify_licenses" in capsys.readouterr().out

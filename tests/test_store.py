@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stayledger.sources.scratch import materialize, scratch_folder
+from stayledger.sources.scratch import materialize, scratch_folder, temporary_table
 from stayledger.sources.store import (
     MissingTableError,
     SchemaMismatchError,
@@ -62,7 +62,7 @@ def test_stored_tables_can_be_queried_with_sql(spark, store):
 
 
 def test_catalog_views_follow_every_replacement_and_append(spark, tmp_path):
-    store = Store(spark, str(tmp_path), in_catalog=True)
+    store = Store(spark, str(tmp_path), {TABLE: "silver.numbers"})
     replace_table(spark.range(5), store, TABLE)
     replace_table(spark.range(2), store, TABLE)
     assert spark.table("silver.numbers").count() == 2
@@ -70,6 +70,20 @@ def test_catalog_views_follow_every_replacement_and_append(spark, tmp_path):
     assert spark.table("silver.numbers").count() == 3
 
 
+def test_appending_gives_an_existing_table_its_view(spark, store):
+    append_table(spark.range(2), store, TABLE)
+    append_table(spark.range(1), Store(spark, store.root, {TABLE: "later.numbers"}), TABLE)
+    assert spark.table("later.numbers").count() == 3
+
+
+def test_a_temporary_table_goes_even_if_its_block_fails(spark):
+    with pytest.raises(InterruptedError), temporary_table(spark.range(3)) as kept:
+        written = [Path(file.removeprefix("file://")) for file in kept.inputFiles()]
+        assert written and all(file.exists() for file in written)
+        raise InterruptedError
+    assert not any(file.parents[1].exists() for file in written)
+
+
 def test_the_newest_version_is_found_however_many_there_are(store):
     for version in range(20):
         assert store.version(TABLE) == version

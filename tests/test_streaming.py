@@ -1,23 +1,28 @@
 """Streams give the batch result under any batching, across restarts and replayed batches."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from stayledger.plans import tables
+from stayledger.operators.analysis import analyze_text
+from stayledger.operators.language import language_profiles
+from stayledger.operators.sentiment import sentiment_lexicon
+from stayledger.plans import refresh, tables
 from stayledger.queries.dataset import INPUT_TABLES, Dataset
-from stayledger.schemas import REVIEWS_FEED
+from stayledger.schemas import FEEDS, REVIEWS_FEED
 from stayledger.session import small_frame
-from stayledger.sources.landing import land_deliveries
-from stayledger.sources.scratch import materialize
+from stayledger.sources.landing import announce, land_deliveries
+from stayledger.sources.scratch import materialize, scratch_folder
 from stayledger.sources.store import Store, read_table
 from stayledger.streaming import current, demand, ingest
 from stayledger.streaming.io import KeyedTable, parquet_stream
 from tests.awkward_data import DELIVERIES
-from tests.support import assert_matches_sql, review, rows, run_sql, write_parquet
+from tests.support import assert_matches_sql, listing, review, rows, run_sql, write_parquet
 
 
 @pytest.fixture
@@ -87,28 +92,81 @@ def test_weekly_volume(data, store, feed_in_parts):
     assert_ends_as(demand.weekly_volume(store).read(), data, "stream_weekly_review_volume")
 
 
-def test_alerts(data, store, feed_in_parts):
+@pytest.mark.parametrize("max_inline", [1000, 0], ids=["inline", "joined"])
+def test_alerts(data, store, feed_in_parts, max_inline):
+    profiles = language_profiles(data.table("language_words"), max_inline)
+    lexicon = sentiment_lexicon(data.table("sentiment_lexicon"), max_inline)
+    analyzer = partial(analyze_text, profiles=profiles, lexicon=lexicon)
+    scratch = Path(scratch_folder(data.spark).removeprefix("file:")).parent
+    scratch_before = set(scratch.iterdir())
     feed_in_parts(
         "reviews_raw",
         shuffled_thirds(data, "reviews_raw"),
-        lambda reviews: demand.raise_negative_review_alerts(reviews, store, data.analyzer),
+        lambda reviews: demand.raise_negative_review_alerts(reviews, store, analyzer),
     )
+    assert set(scratch.iterdir()) == scratch_before
     alerts = read_table(store, tables.NEGATIVE_REVIEW_ALERTS)
     assert_ends_as(alerts, data, "stream_negative_review_alerts")
 
 
-def test_scoring_when_one_batch_catches_up_on_two_deliveries(data, store, feed_in_parts):
-    records = pq.read_table(data.path("reviews_raw")).to_pylist()
-    parts = [
-        [row for row in records if row["snapshot_date"] in dates]
-        for dates in (DELIVERIES[:1], DELIVERIES[1:])
-    ]
-    feed_in_parts(
-        "reviews_raw",
-        parts,
-        lambda reviews: ingest.score_arriving_reviews(reviews, store, data.analyzer),
-    )
-    assert_ends_as(read_table(store, tables.DATED_SCORES), data, "stream_score_new_reviews")
+def test_streamed_scores_are_those_that_the_scheduled_job_reports(data, store, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for dates in (DELIVERIES[:1], DELIVERIES[1:]):
+        for date in dates:
+            ingest.deliver_reviews(data.delivery("reviews_raw", date), inbox, date)
+        ingest.score_arriving_reviews(store, inbox, data.analyzer).awaitTermination()
+        forget_last_commit(store)
+    cleaned = refresh.Silver(data.listings, data.reviews, data.registry)
+    report = refresh.refresh_gold(store, data.analyzer, cleaned)
+    scored = read_table(store, tables.SCORED_REVIEWS)
+    assert_ends_as(scored, data, "stream_score_new_reviews")
+    assert report.agg(F.sum("total_reviews")).first()[0] == scored.join(report, "listing_id").count()
+
+
+def test_a_delivery_that_spans_two_triggers_is_scored_as_a_whole(spark, store, tmp_path, analyzer):
+    inbox, delivery = str(tmp_path / "inbox"), f"{DELIVERIES[0]}/{ingest.TYPED_REVIEWS}"
+    for number, version in enumerate([review(1), review(1, "It was bad", date="2025-02-01")]):
+        write_parquet(Path(inbox, delivery, f"{number}.parquet"), "reviews_raw", [version])
+        ingest.score_arriving_reviews(store, inbox, analyzer).awaitTermination()
+        assert not store.has(tables.SCORED_REVIEWS)
+    Path(inbox, delivery, "_SUCCESS").touch()
+    announce(spark, inbox, delivery)
+    ingest.score_arriving_reviews(store, inbox, analyzer).awaitTermination()
+    assert rows(read_table(store, tables.SCORED_REVIEWS), "sentiment_label") == [("Negative",)]
+
+
+def test_the_report_follows_complete_deliveries_only_and_never_goes_back(data, store, tmp_path):
+    def land(date, feeds) -> list[int]:
+        land_deliveries(data.deliveries, root, [date], feeds)
+        ingest.refresh_on_landing(store, root, data.analyzer).awaitTermination()
+        return [store.version(table) for table in tables.REFRESHED]
+
+    root = str(tmp_path / "landing")
+    assert land(DELIVERIES[0], FEEDS[1:]) == land(DELIVERIES[2], FEEDS[:2]) == [0] * 8
+    assert land(DELIVERIES[2], FEEDS[2:]) == land(DELIVERIES[0], FEEDS[:1]) == [1] * 8
+    assert_ends_as(read_table(store, tables.GOLD_LISTINGS), data, "refresh_all")
+    scored = rows(read_table(store, tables.SCORED_REVIEWS))
+    refresh.refresh_all(store, root, data.analyzer, DELIVERIES[2])
+    assert rows(read_table(store, tables.SCORED_REVIEWS)) == scored
+
+
+@pytest.mark.parametrize("job", ["status", "counts", "volume"])
+def test_a_later_batch_touches_only_its_own_keys(spark, data, store, tmp_path, job):
+    table, make, start = {
+        "status": ("listings_raw", listing, partial(current.track_listing_status, registry=data.registry)),
+        "counts": ("reviews_raw", review, partial(current.track_sentiment_counts, analyzer=data.analyzer)),
+        "volume": ("reviews_raw", review, partial(demand.track_weekly_volume, listings=data.listings)),
+    }[job]
+    for number, ids in enumerate([range(500), [500], [501, 502]]):
+        if number == 2:
+            # Made-up damage, which would fail the batch if it read any stored row.
+            for file in Path(store.root).glob("live/*/run-*/*.parquet"):
+                file.write_text("not Parquet")
+        write_parquet(tmp_path / f"inbox/{number}.parquet", table, list(map(make, ids)))
+        query = start(parquet_stream(spark, str(tmp_path / "inbox"), INPUT_TABLES[table]), store=store)
+        query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (503, 2)
 
 
 def test_a_crash_mid_batch_moves_a_count_once(spark, store, tmp_path, analyzer, monkeypatch):
@@ -147,10 +205,12 @@ def test_files_that_land_while_running_or_stopped_or_again_count_once(data, stor
     assert_ends_as(ingest.review_history(store), data, "stream_landed_reviews")
 
 
-def test_a_keyed_table_stays_right_and_bounded_as_its_folders_are_reused(spark, store):
-    table, expected = KeyedTable(store, "live/numbers", ["key"], snapshot_every=2), {}
-    for batch_id, key in enumerate([1, None, 2, None, 3, 2, 2]):
-        table.upsert(small_frame(spark, [(key, batch_id)], "key int, value int"), batch_id)
-        expected[key] = batch_id
-        assert set(rows(table.read())) == set(expected.items())
-    assert len(list(Path(store.folder(table.table)).glob("slot-*"))) == 4
+@pytest.mark.parametrize("adds", [False, True], ids=["replacing", "adding"])
+def test_a_keyed_table_stays_right_and_bounded_as_its_folders_are_reused(spark, store, adds):
+    table = KeyedTable(store, "live/numbers", ["key"], {"value": F.sum} if adds else None)
+    expected = {}
+    for batch_id, key in enumerate([1, None, 2, None, 3, 2, 2, 1, 3]):
+        table.apply(small_frame(spark, [(key, batch_id)], "key int, value bigint"), batch_id)
+        expected[key] = batch_id + adds * expected.get(key, 0)
+        assert rows(table.read()) == sorted(expected.items(), key=repr)
+    assert len(list(Path(store.folder(table.table)).glob("run-*"))) == 4
