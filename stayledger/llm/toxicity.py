@@ -67,10 +67,10 @@ def _code_support(sample: DataFrame) -> DataFrame:
     layout = "struct<code: array<bigint>, context: array<int>>"
     coded = with_fields(sample, map_values(layout, codes_in_context, utf8("text")))
     uses = coded.select("label", "calibrates", F.inline(F.arrays_zip("code", "context")))
-    contexts = uses.groupBy("code", "context", "label").agg(F.min("calibrates").alias("calibrates"))
+    contexts = uses.groupBy("code", "context", "label").agg(F.expr("any(NOT calibrates) AS fits"))
     return contexts.groupBy("code").agg(
         F.expr("array(count_if(label = 0), count_if(label = 1)) AS all"),
-        F.array(*(F.expr(f"count_if(label = {n} AND NOT calibrates)") for n in (0, 1))).alias("fit"),
+        F.expr("array(count_if(fits AND label = 0), count_if(fits AND label = 1)) AS fit"),
     )
 
 
@@ -110,13 +110,18 @@ def _probability(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _fit_curve(features: np.ndarray, labels: np.ndarray, importance: np.ndarray):
-    """The log loss and the weights of a logistic regression, by Newton's method."""
+    """The log loss and the weights of a logistic regression, by Newton's method.
+
+    The last feature, the length, may excuse some savings but never counts against a text.
+    """
     weights = np.zeros(features.shape[1])
     for _ in range(30):
         expected = _probability(features @ weights)
         slope = features.T @ (importance * (expected - labels)) + _RIDGE * weights
         curvature = (features.T * importance * expected * (1 - expected)) @ features
         weights -= np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
+    if weights[-1] > 0:
+        return _fit_curve(features * [1, 1, 0], labels, importance)
     return importance @ np.logaddexp(0, (1 - 2 * labels) * (features @ weights)), weights
 
 
@@ -192,5 +197,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
-    """The rows that `score_toxicity` does not predict to be toxic, null and empty texts included."""
+    """The rows that `score_toxicity` does not find toxic, null and empty texts included."""
     return docs.where(_verdict(model, text_column)["predicted"] == 0)

@@ -54,9 +54,11 @@ def windows(text: bytes, window_words: int) -> list[bytes]:
 
 def length_meter(dictionary: bytes) -> Callable[[list[bytes]], np.ndarray]:
     """A function that gives the compressed length of each window under a dictionary of codes."""
+    # The faster strategies lose codes to hash collisions, and different ones in each dictionary.
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_DFAST,
-        min_match=CODE_BYTES - 1,
+        strategy=zstandard.STRATEGY_GREEDY,
+        min_match=6,
+        search_log=5,
         window_log=20,
         hash_log=20,
         chain_log=20,

@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from stayledger.llm.toxicity import drop_toxic, learn_toxicity, score_toxicity
+from stayledger.llm.word_compression import length_meter, windows, word_codes
 from stayledger.session import small_frame
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -49,6 +51,14 @@ def model(training):
     return learn_toxicity(*training)
 
 
+def test_codes_that_both_dictionaries_have_save_nothing():
+    shared, own = np.unique(word_codes(prose(0, 99).encode())).tobytes(), word_codes(b"grob")
+    ordinary, toxic = length_meter(shared), length_meter(own.tobytes() + shared)
+    pieces = windows(f"{prose(1, 16_000)} grob".encode(), 16)
+    *others, last = ordinary(pieces) - toxic(pieces)
+    assert not any(others) and last > 10
+
+
 def test_held_out_texts_are_told_apart(spark, model):
     docs = documents(spark, [(n, text(n, n % 2)) for n in range(1000, 1400)])
     assert by_id(score_toxicity(docs, model), "predicted") == {n: n % 2 for n in range(1000, 1400)}
