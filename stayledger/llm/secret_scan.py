@@ -90,6 +90,7 @@ def find_secrets(
                 continue
             if len(content.text) > allowance:
                 found.setdefault((len(rules), origin), _Layer(content._replace(text=""), layer))
+                allowance //= 2
                 continue
             allowance -= len(content.text)
             seen.add((origin, content.text))

@@ -88,10 +88,12 @@ def _decode_base64(text: str) -> Iterator[Unwrapped]:
 def _decompress(text: str, origin: int, wrapping: str, max_chars: int) -> Unwrapped:
     """As much as can be read of the stream at `origin`, stopping once it exceeds `max_chars`."""
     stream, output, end = _FORMATS[wrapping][1](), bytearray(), origin
+    # zstandard takes no limit, but cannot make more than a few megabytes of one small feed.
+    limit = () if wrapping == "zstd" else (max_chars + 1,)
     while end < len(text) and len(output) <= max_chars and not stream.eof:
         chunk = text[end : end + _FEED_BYTES].encode("latin-1", "replace")
         try:
-            output += stream.decompress(chunk)
+            output += stream.decompress(chunk, *limit)
         except _CORRUPT:
             break
         end += len(chunk) - len(stream.unused_data)

@@ -46,7 +46,7 @@ def spans(text: str) -> list[tuple[str, str]]:
     [
         ("😀 API_KEY' : 'abc.def-1' token=short", [("assign", "abc.def-1")]),
         ("token=token: abcdefgh", []),
-        ("toKen=abcdefgh", []),
+        ("to\u212aen=abcdefgh", []),
         ("AKIAMADEUP00000 AKIAMADEUP000000", [("access", "AKIAMADEUP000000")]),
         (f"{'a' * 31} x{'0f' * 16}x", [("hex", "0f" * 16)]),
         (f"secret={'1' * 32}", [("assign", "1" * 32), ("hex", "1" * 32)]),
@@ -90,7 +90,8 @@ def test_an_archive_that_contains_itself_is_unwrapped_once(monkeypatch):
 
 def test_a_bomb_is_reported_and_hides_nothing_else():
     bomb, other = packed(gzip.compress)(bytes(40 << 20)).decode(), base64.b64encode(SECRET).decode()
-    assert [kind for kind, _ in spans(f"{bomb} {other} token=made-up-1")] == ["opaque", *["assign"] * 2]
+    found = spans(f"{bomb} {other} token=made-up-1")
+    assert [kind for kind, _ in found] == ["opaque", "assign", "assign"]
 
 
 @given(st.binary(), st.sampled_from([b"\x1f\x8b\x08", b"x\x9c", b"(\xb5/\xfd", b"BZh91AY&SY"]))
