@@ -23,8 +23,8 @@ from stayledger.sources.scratch import materialize
 
 _RENDERED = "struct<text: string, loss_spans: array<struct<start: bigint, end: bigint>>>"
 
-# The segments of a turn, in order.
-_OPENING, _ROLE, _SEPARATOR, _CONTENT, _CLOSING = range(5)
+# The places of the last two among a turn's segments, after the opening, role and separator.
+_CONTENT, _CLOSING = 3, 4
 
 
 @dataclass(frozen=True)

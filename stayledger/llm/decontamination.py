@@ -94,7 +94,7 @@ def _scanner(items: DataFrame, window_words: int, ddl: str) -> Callable[..., Col
 def benchmark_items(
     benchmark: DataFrame, id_column: str = "item_id", text_columns: Sequence[str] = ("text",)
 ) -> DataFrame:
-    """Rows of `item_id` and `text`, one for each of an item's texts, such as question and answer."""
+    """Rows of `item_id` and `text`, for each of an item's texts, such as question and answer."""
     texts = F.explode(F.array(*text_columns)).alias("text")
     return benchmark.select(F.col(id_column).alias("item_id"), texts)
 

@@ -74,8 +74,8 @@ def assign_shards(
     shard = f"rank * {shards} DIV total"
     slot = f"rank - ({shard} * total + {shards - 1}) DIV {shards}"
     place = F.expr(f"named_struct('shard', int({shard}), 'slot', {slot})")
-    name = unused_name(docs, "place")
-    return unpack(_ranked(spaced(rows), corpus_offsets, []).select("row.*", place.alias(name)), name)
+    interleaved, name = _ranked(spaced(rows), corpus_offsets, []), unused_name(docs, "place")
+    return unpack(interleaved.select("row.*", place.alias(name)), name)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

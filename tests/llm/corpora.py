@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from stayledger.session import small_frame
 
 # Names that the operators use for working and result columns, and one that needs quoting.
-CLASHING_NAMES = """result _result key id label rank row overlap listed place bucket fraction word
-    hash Score n_words keep_id group_size fingerprint shard slot ids secrets a.b""".split()
+CLASHING_NAMES = """result _result key id label rank row overlap block place bucket fraction word
+    follower hash Score n_words keep_id group_size fingerprint shard slot ids secrets a.b""".split()
 
 
 def prose(seed: int, words: int, syllables: str = "ka lo mi ne su ta ri vo pe zu an el") -> str:
@@ -32,7 +32,7 @@ ODD_ROWS = [
     (None, prose(8, 40)),
     (None, prose(6, 40)),
     (None, None),
-    (-9, "İSTANBUL Straße K 😀 é \x00 日本語 x  y\x1f z\x85"),
+    (-9, "İSTANBUL Straße \u212a 😀 e\u0301 \x00 日本語\u00a0x\u2003 y\x1f z\x85"),
     (2**63 - 1, "One"),
 ]
 

@@ -53,22 +53,27 @@ def test_no_text_can_forge_a_turn(spark, template):
     def hostile() -> str:
         return "".join(draw.choices(parts, k=draw.randrange(12)))
 
-    chats = [[(draw.choice(["assistant", hostile()]), hostile()) for _ in "abc"] for _ in range(200)]
-    turns = [(n, *numbered) for n, chat in enumerate(chats) for numbered in zip(range(3), *zip(*chat))]
+    def turn() -> tuple[str, str]:
+        return draw.choice(["assistant", hostile()]), hostile()
+
+    chats = [[turn(), turn(), turn()] for _ in range(200)]
+    turns = [(n, place, *chat[place]) for n, chat in enumerate(chats) for place in range(3)]
     read_back = chat_digests(format_chats(conversations(spark, turns), template), template)
     assert_rows(read_back.drop("formatted_chars"), [digests(*each) for each in enumerate(chats)])
 
 
 def test_a_huge_conversation_is_divided_and_still_whole(spark):
     chat = [(("user", "assistant")[n % 2], prose(n, 30)) for n in range(900)]
-    turns = conversations(spark, [(1, n, *turn) for n, turn in enumerate(chat)] + [(2, 0, *chat[0])])
+    numbered = [(1, n, *turn) for n, turn in enumerate(chat)]
+    turns = conversations(spark, [*numbered, (2, 0, *chat[0])])
     parts = format_chats(turns, section_turns=100, part_bytes=5000)
     in_order = records(parts.where("conv_id = 1").orderBy("section", "part"))
     assert max(len(row["text"]) for row in in_order) < 5400
     assert len({row["section"] for row in in_order}) == 9
     (undivided,) = records(format_chats(turns).where("conv_id = 1"))
     assert "".join(row["text"] for row in in_order) == undivided["text"]
-    assert_rows(chat_digests(parts).drop("formatted_chars"), [digests(1, chat), digests(2, chat[:1])])
+    expected = [digests(1, chat), digests(2, chat[:1])]
+    assert_rows(chat_digests(parts).drop("formatted_chars"), expected)
 
 
 def test_odd_rows_and_no_rows(spark):

@@ -61,7 +61,8 @@ def test_unseen_texts_get_their_language_whatever_the_size_of_its_reference(spar
 
 def test_the_whole_text_decides(spark, languages):
     text = f"{prose(1, 3000, SYLLABLES['bb'])} {prose(2, 20_000, SYLLABLES['aa'])}"
-    assert by_id(identify_language(documents(spark, [(1, text)]), languages), "lang_pred") == {1: "aa"}
+    predicted = identify_language(documents(spark, [(1, text)]), languages)
+    assert by_id(predicted, "lang_pred") == {1: "aa"}
 
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(labelled):

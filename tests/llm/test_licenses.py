@@ -31,7 +31,7 @@ def test_every_template_finds_its_own_text(spark):
     texts = [f"{prose(1, 7)}\n{template.text}\n{prose(2, 9)}" for template in TEMPLATES]
     found = by_id(scan_licenses(documents(spark, enumerate(texts))), "licenses")
     for number, template in enumerate(TEMPLATES):
-        assert {"template": number, "label": template.label, "start": 7, "score": 1} in found[number]
+        assert dict(template=number, label=template.label, start=7, score=1) in found[number]
 
 
 def test_an_edited_notice_is_one_match_unless_it_loses_a_key_phrase(spark):

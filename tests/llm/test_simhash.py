@@ -33,7 +33,8 @@ def groups_by_all_pairs(values: list[int], max_distance: int) -> list[list[int]]
         group = [free.argmax()]
         free[group] = False
         for member in group:
-            near = np.flatnonzero(free & (np.bitwise_count(points ^ points[member]) <= max_distance))
+            distances = np.bitwise_count(points ^ points[member])
+            near = np.flatnonzero(free & (distances <= max_distance))
             free[near] = False
             group.extend(near)
         groups.append(group)
@@ -49,14 +50,14 @@ def expected_groups(docs: list[tuple]) -> list[tuple]:
     return expected
 
 
-@given(st.text("aBÉ. \x1c \t\n\x0b"))
+@given(st.text("aBÉ.\u00a0\x1c \t\n\x0b"))
 def test_fingerprints_equal_a_count_bit_by_bit(text):
     assert fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
 
 
 @pytest.mark.parametrize(
     "max_distance, max_shard_points, sample_points",
-    [(4, 10**6, 10**6), (4, 200, 10**6), (4, 1500, 10), (3, 1000, 500), (7, 10**6, 500), (0, 999, 99)],
+    [(4, 9999, 9999), (4, 200, 9999), (4, 1500, 10), (3, 1000, 500), (7, 9999, 500), (0, 999, 99)],
 )
 def test_links_connect_what_all_pairs_connect(spark, max_distance, max_shard_points, sample_points):
     draw = random.Random(3)
