@@ -44,8 +44,8 @@ def split_clauses(reviews: DataFrame, lexicon: WordList) -> DataFrame:
     texts = reviews.select("listing_id", F.explode(F.split(REVIEW_TEXT, _CLAUSE_END)).alias("text"))
     distinct = count_by_key(texts.where("text RLIKE '[A-Za-z]'"), texts.columns, "times")
     toned = sentiment_of_words(distinct.withColumn("_words", words(F.col("text"))), "text", lexicon)
-    numbered = toned.withColumn("clause", F.monotonically_increasing_id())
-    return materialize(numbered.selectExpr("clause", "listing_id", "_words", "compound tone", "times"))
+    kept = toned.selectExpr("listing_id", "_words", "compound AS tone", "times")
+    return materialize(kept.withColumn("clause", F.monotonically_increasing_id()))
 
 
 def _adjacent_words(clauses: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def _closest_models(profiles: DataFrame, min_similarity: float) -> DataFrame:
 def find_topics(
     clauses: DataFrame, lexicon: WordList, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """Every `noun` of `clauses` with its `topic`, which is the first of its commonest `topic_words`.
+    """Every `noun` of `clauses` with its `topic`, the first of its commonest `topic_words`.
 
     A lower `min_similarity`, a cosine, gives fewer and broader topics.
     """
@@ -122,12 +122,14 @@ def find_topics(
     trees = connected_components(links, "noun", "model")
     placed = with_component(nouns.withColumn("node", F.xxhash64("noun")), "node", trees)
 
-    commonest = top_per_group(placed, ["component"], [F.desc("total"), "noun"], _WORDS_PER_NAME, "n")
+    by_use = [F.desc("total"), "noun"]
+    commonest = top_per_group(placed, ["component"], by_use, _WORDS_PER_NAME, "n")
     name = F.sort_array(F.collect_list(F.struct("n", "noun")))["noun"]
     names = commonest.groupBy("component").agg(
         name[0].alias("topic"), F.array_join(name, " ").alias("topic_words")
     )
-    return materialize(skew_join(placed, names, ["component"]).select("noun", "topic", "topic_words"))
+    named = skew_join(placed, names, ["component"])
+    return materialize(named.select("noun", "topic", "topic_words"))
 
 
 def clause_topics(clauses: DataFrame, topics: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def star_edges(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links with the same connectivity as those given, each from a node to its smallest relative."""
+    """Links that connect the same as those given, each from a node to its smallest relative."""
     nodes, indices = np.unique(np.concatenate([ones, others]), return_inverse=True)
     one_end, other_end = np.split(indices, 2)
     root = np.arange(len(nodes))

@@ -41,7 +41,6 @@ _LISTING_NAMES = {
 LISTING_COLUMNS = [*(_LISTING_NAMES.get(n, n) for n in LISTINGS_SCHEMA.names), "license_type"]
 
 REVIEW_TEXT = "processed_comments"
-REVIEW_COLUMNS = ["listing_id", "review_id", "review_date", "reviewer_id", REVIEW_TEXT]
 
 
 class UnreadableRowsError(ValueError):

@@ -80,14 +80,16 @@ def frequent_phrases(scored: DataFrame, n: int = 25) -> DataFrame:
         phrases.groupBy("sentiment_label").agg(F.count("*").alias("total_phrases"), sketch)
     )
     label = ["sentiment_label", "total_phrases"]
-    enough = f"size(frequent) >= {n} OR aggregate(frequent.count, 0L, (a, b) -> a + b) = total_phrases"
+    has_all = "aggregate(frequent.count, 0L, (total, uses) -> total + uses) = total_phrases"
+    enough = f"size(frequent) >= {n} OR {has_all}"
     counts = sketches.where(enough).select(*label, F.inline("frequent"))
     if not (flat := sketches.where(f"NOT ({enough})").select(*label)).isEmpty():
         recounted = phrases.join(F.broadcast(flat), "sentiment_label")
         counts = counts.union(count_by_key(recounted, [*label, "phrase"], "count"))
-    ranked = top_per_group(counts, ["sentiment_label"], [F.desc("count"), "item"], n, "phrase_rank")
-    return ranked.selectExpr(
-        "sentiment_label", "phrase_rank", "item AS phrase", "count AS count_estimate", "total_phrases"
+    estimates, order = counts.toDF(*label, "phrase", "count_estimate"), F.desc("count_estimate")
+    ranked = top_per_group(estimates, ["sentiment_label"], [order, "phrase"], n, "phrase_rank")
+    return ranked.select(
+        "sentiment_label", "phrase_rank", "phrase", "count_estimate", "total_phrases"
     )
 
 

@@ -88,7 +88,7 @@ class KeyedTable:
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Add one batch's `changes`, at most one per key, unless it was applied before."""
         if batch_id < self.store.version(self.table):
-            # A stream saves its state as a batch's rows are computed, so a replay computes them too.
+            # A stream saves its state as rows are computed, so a replay must compute them too.
             changes.write.format("noop").mode("append").save()
             return
         batch, level = F.lit(batch_id).cast("bigint"), (batch_id ^ batch_id + 1).bit_length() - 1

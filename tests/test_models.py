@@ -211,11 +211,13 @@ def test_no_listing_and_no_rare_complaint_is_lost_among_the_topics(spark, awkwar
     text = f"""CASE WHEN id < 700 THEN 'The q' || {SPELT_ID} || ' was great'
         WHEN id = 700 THEN 'Bad because of bedbugs' WHEN id = 701 THEN 'Great!'
         ELSE 'Our host is great ' || id END"""
-    reviews = spark.range(4000).selectExpr("least(id, 702) listing_id", f"{text} processed_comments")
+    columns = "least(id, 702) AS listing_id", f"{text} AS processed_comments"
+    reviews = spark.range(4000).selectExpr(*columns)
     mix = topics.review_topics(reviews, Dataset(spark, awkward_dir).lexicon)
     found = rows(mix, "listing_id", "topic", "praised", "criticised")
     assert sorted(row[0] for row in found) == list(range(703))
-    assert {(700, "bedbugs", 0, 1), (701, topics.OVERALL, 1, 0), (702, "host", 3298, 0)} < set(found)
+    last = [(700, "bedbugs", 0, 1), (701, topics.OVERALL, 1, 0), (702, "host", 3298, 0)]
+    assert sorted(found)[700:] == last
     assert sum(row[1] == topics.OVERALL for row in found) == 1
 
 
@@ -224,7 +226,7 @@ def test_topics_mostly_agree_with_hand_labelled_clauses(spark, sample_dir):
     english = data.detected.where("detected_lang = 'en'")
     found = topics.find_topics(topics.split_clauses(english, data.lexicon), data.lexicon)
     labelled = spark.read.parquet(data.path("topic_labels")).dropna()
-    as_reviews = labelled.selectExpr("hand_topic AS listing_id", "clause_text AS processed_comments")
+    as_reviews = labelled["hand_topic", "clause_text"].toDF("listing_id", "processed_comments")
     mentions = topics.clause_topics(topics.split_clauses(as_reviews, data.lexicon), found)
     hand_topics = defaultdict(Counter)
     for topic, hand_topic, times in rows(mentions, "topic", "listing_id", "times"):

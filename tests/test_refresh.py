@@ -160,7 +160,8 @@ def replay_in_sql(data_dir: str, workspace: Path) -> tuple[list[tuple], list[tup
             for row in run_sql(folder, "gold_review_sentiment").to_pylist():
                 scores.setdefault(row["review_id"], row)
             ids = ids_by_public_name(folder) | {"gold.reviews_sentiment": list(scores)}
-        totals += [(date, *n.split("."), len(own), sum(filter(None, own))) for n, own in ids.items()]
+        for name, own in ids.items():
+            totals.append((date, *name.split("."), len(own), sum(filter(None, own))))
         known = {row["listing_id"] for row in listings} - {None}
         labels = Counter(s["sentiment_label"] for s in scores.values() if s["listing_id"] in known)
         run = date, "done" if complete else "failed", len(scores) - before, len(scores)

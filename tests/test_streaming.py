@@ -120,7 +120,8 @@ def test_streamed_scores_are_those_that_the_scheduled_job_reports(data, store, t
     report = refresh.refresh_gold(store, data.analyzer, cleaned)
     scored = read_table(store, tables.SCORED_REVIEWS)
     assert_ends_as(scored, data, "stream_score_new_reviews")
-    assert report.agg(F.sum("total_reviews")).first()[0] == scored.join(report, "listing_id").count()
+    (reported,) = report.agg(F.sum("total_reviews")).first()
+    assert reported == scored.join(report, "listing_id").count()
 
 
 def test_a_delivery_that_spans_two_triggers_is_scored_as_a_whole(spark, store, tmp_path, analyzer):
@@ -152,18 +153,20 @@ def test_the_report_follows_complete_deliveries_only_and_never_goes_back(data, s
 
 @pytest.mark.parametrize("job", ["status", "counts", "volume"])
 def test_a_later_batch_touches_only_its_own_keys(spark, data, store, tmp_path, job):
-    table, make, start = {
-        "status": ("listings_raw", listing, partial(current.track_listing_status, registry=data.registry)),
-        "counts": ("reviews_raw", review, partial(current.track_sentiment_counts, analyzer=data.analyzer)),
-        "volume": ("reviews_raw", review, partial(demand.track_weekly_volume, listings=data.listings)),
+    start = {
+        "status": partial(current.track_listing_status, registry=data.registry),
+        "counts": partial(current.track_sentiment_counts, analyzer=data.analyzer),
+        "volume": partial(demand.track_weekly_volume, listings=data.listings),
     }[job]
+    table, make = ("listings_raw", listing) if job == "status" else ("reviews_raw", review)
+    arriving = parquet_stream(spark, str(tmp_path / "inbox"), INPUT_TABLES[table])
     for number, ids in enumerate([range(500), [500], [501, 502]]):
         if number == 2:
             # Made-up damage, which would fail the batch if it read any stored row.
             for file in Path(store.root).glob("live/*/run-*/*.parquet"):
                 file.write_text("not Parquet")
         write_parquet(tmp_path / f"inbox/{number}.parquet", table, list(map(make, ids)))
-        query = start(parquet_stream(spark, str(tmp_path / "inbox"), INPUT_TABLES[table]), store=store)
+        query = start(arriving, store=store)
         query.awaitTermination()
     (state,) = query.lastProgress.stateOperators
     assert (state.numRowsTotal, state.numRowsUpdated) == (503, 2)
