@@ -7,7 +7,7 @@ gradable if it takes degree words, as in "very snug"; such words nearly always c
 (Hatzivassiloglou and Wiebe, COLING 2000), so they need less evidence.
 
 A third of the texts plays no part in this. A proposed word is kept only if adding it to the lexicon
-corrects more of those texts' labels than it spoils.
+corrects more of those texts' labels than it spoils: by two standard errors, unless it is gradable.
 """
 
 import math
@@ -123,7 +123,7 @@ def _validated(proposals: DataFrame, examples: DataFrame) -> DataFrame:
         F.expr(f"count_if({after} AND NOT {before}) AS corrected"),
         F.expr(f"count_if({before} AND NOT {after}) AS spoiled"),
     )
-    return outcomes.where("corrected > spoiled")
+    return outcomes.where("corrected - spoiled > IF(gradable, 0, 2 * sqrt(corrected + spoiled))")
 
 
 def lexicon_additions(
