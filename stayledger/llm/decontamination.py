@@ -104,12 +104,12 @@ def _with_overlap(
 ) -> tuple[DataFrame, str]:
     """`docs` with one more column for the findings, and that column's name."""
     items = items.select("item_id", utf8("text").alias("text")).where("length(text) > 0").distinct()
-    rounds = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / automaton_bytes)
+    passes = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / automaton_bytes)
     ddl = _OVERLAP.format(id_type=items.schema["item_id"].dataType.simpleString())
     name = unused_name(docs, "overlap")
     scanned = docs.withColumn(name, F.lit(None).cast(ddl))
-    for number in range(rounds):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(rounds)) == number)
+    for number in range(passes):
+        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         found = _scanner(share, window_words, ddl)(utf8(text_column), name)
         scanned = (materialize(scanned) if number else scanned).withColumn(name, found)
     return scanned, name

@@ -1,7 +1,7 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that a language's reference text contains. Each
-phrase costs about the bits of a pointer into that reference, which makes references of different
+A text is cut greedily into the longest phrases that a language's exemplar text contains. Each
+phrase costs about the bits of a pointer into that exemplar, which makes exemplars of different
 sizes comparable, and the language with the lowest cost per byte wins.
 """
 
@@ -28,7 +28,7 @@ _SLICE_BYTES = 8 << 20
 
 
 class Language(NamedTuple):
-    """The suffix automaton of a language's reference text, and what a phrase from it costs."""
+    """The suffix automaton of a language's exemplar text, and what a phrase from it costs."""
 
     name: str
     phrase_bits: float
@@ -43,23 +43,23 @@ def letters_of(text: bytes) -> bytes:
     return b" ".join([b"", *decoded.lower().encode().translate(_LETTER_BYTES).split(), b""])
 
 
-def _index(reference: bytes) -> tuple[float, bytes]:
-    letters = letters_of(reference)
+def _index(exemplar: bytes) -> tuple[float, bytes]:
+    letters = letters_of(exemplar)
     return np.log2(len(letters) + 1) + _PHRASE_LENGTH_BITS, build_automaton(letters).tobytes()
 
 
 def learn_languages(
     docs: DataFrame,
     rows_per_language: int = 1000,
-    reference_bytes: int = 1 << 16,
+    exemplar_bytes: int = 1 << 16,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "lang",
 ) -> list[Language]:
     """Build one automaton per language from a sample of `rows_per_language` labelled documents.
 
-    Its reference is `reference_bytes` of distinct passages drawn from all over the sample, so no
-    long or much-copied document dominates it, and it takes at most 36 bytes per reference byte.
+    Its exemplar is `exemplar_bytes` of distinct passages drawn from all over the sample, so no
+    long or much-copied document dominates it, and it takes at most 36 bytes per exemplar byte.
     Rows without a label or a letter teach nothing.
     """
     labelled = docs.where(F.col(text_column).rlike(r"\p{L}")).select(
@@ -73,12 +73,12 @@ def learn_languages(
 
     shuffled = Window.partitionBy("label").orderBy(F.xxhash64("passage"), "passage")
     drawn = passages.withColumn("end", F.sum(F.octet_length("passage") + 1).over(shuffled))
-    reference = F.array_join(F.sort_array(F.collect_list("passage")), " ").alias("reference")
-    references = drawn.where(F.col("end") <= reference_bytes).groupBy("label").agg(reference)
-    index = map_values("struct<bits: double, edges: binary>", _index, utf8("reference"))
+    exemplar = F.array_join(F.sort_array(F.collect_list("passage")), " ").alias("exemplar")
+    exemplars = drawn.where(F.col("end") <= exemplar_bytes).groupBy("label").agg(exemplar)
+    index = map_values("struct<bits: double, edges: binary>", _index, utf8("exemplar"))
     return [
         Language(name, bits, np.frombuffer(edges, np.int32).reshape(-1, 3))
-        for name, (bits, edges) in sorted(references.select("label", index).collect())
+        for name, (bits, edges) in sorted(exemplars.select("label", index).collect())
     ]
 
 

@@ -8,7 +8,7 @@ import numpy as np
 BLOCK_BYTES = 512
 
 
-def build_automaton(reference: bytes) -> np.ndarray:
+def build_automaton(exemplar: bytes) -> np.ndarray:
     """Rows of state, byte and next state, whose paths from state 0 spell all substrings."""
     moves, fallback, depth, last = [{}], [-1], [0], 0
 
@@ -18,7 +18,7 @@ def build_automaton(reference: bytes) -> np.ndarray:
         depth.append(own_depth)
         return len(moves) - 1
 
-    for byte in reference:
+    for byte in exemplar:
         state, last = last, add_state({}, 0, depth[last] + 1)
         while state >= 0 and byte not in moves[state]:
             moves[state][byte] = last
@@ -39,7 +39,7 @@ def build_automaton(reference: bytes) -> np.ndarray:
 def _parsing_table(automaton: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each byte's column, and a flat table of twice the next row's offset, plus 1 at a new phrase.
 
-    Column 0 is for padding, and column 1 for bytes that the reference does not have.
+    Column 0 is for padding, and column 1 for bytes that the exemplar does not have.
     """
     states, symbols, targets = automaton.T
     alphabet = np.flatnonzero(np.bincount(symbols))
@@ -60,7 +60,7 @@ def _parsing_table(automaton: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def count_phrases(automata: Sequence[np.ndarray], texts: Sequence[bytes]) -> np.ndarray:
     """For each text and automaton, how many longest matches it takes to spell the text.
 
-    A byte that the reference lacks is a phrase of its own. Texts must not contain zero bytes.
+    A byte that the exemplar lacks is a phrase of its own. Texts must not contain zero bytes.
     """
     blocks = np.array([len(text) // BLOCK_BYTES + 1 for text in texts])
     padded = b"".join(text.ljust(n * BLOCK_BYTES, b"\0") for text, n in zip(texts, blocks))

@@ -179,13 +179,13 @@ def learn_toxicity(
 
 
 def _verdict(model: ToxicityModel, text_column: str) -> Column:
-    def judge(savings: np.ndarray) -> tuple:
+    def assess(savings: np.ndarray) -> tuple:
         log_odds = model.weights @ _features(savings, model.threshold)
         score = _probability(log_odds) if len(savings) else 0.0
         suspicious = np.flatnonzero(savings >= model.threshold).tolist()
         return score, int(score >= 0.5), len(savings), suspicious
 
-    return _from_savings(model.dictionaries, _VERDICT, judge, text_column)
+    return _from_savings(model.dictionaries, _VERDICT, assess, text_column)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:

@@ -18,10 +18,10 @@ SYLLABLES = {
 }
 
 
-def phrases_by_search(reference: bytes, text: bytes) -> int:
+def phrases_by_search(exemplar: bytes, text: bytes) -> int:
     phrases = start = 0
     for end in range(len(text)):
-        if end % BLOCK_BYTES == 0 or text[start : end + 1] not in reference:
+        if end % BLOCK_BYTES == 0 or text[start : end + 1] not in exemplar:
             phrases, start = phrases + 1, end
     return phrases
 
@@ -31,10 +31,10 @@ def texts_of(letters: str):
 
 
 @given(st.lists(texts_of("abé"), min_size=1), st.lists(texts_of("abéz"), min_size=1))
-def test_phrase_counts_equal_a_search_for_each_longest_match(references, texts):
+def test_phrase_counts_equal_a_search_for_each_longest_match(exemplars, texts):
     texts = [*texts, texts[0] * 40]
-    counted = count_phrases(list(map(build_automaton, references)), texts)
-    assert counted.tolist() == [[phrases_by_search(r, text) for r in references] for text in texts]
+    counted = count_phrases(list(map(build_automaton, exemplars)), texts)
+    assert counted.tolist() == [[phrases_by_search(r, text) for r in exemplars] for text in texts]
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +51,7 @@ def languages(labelled):
     return learn_languages(labelled)
 
 
-def test_unseen_texts_get_their_language_whatever_the_size_of_its_reference(spark, languages):
+def test_unseen_texts_get_their_language_whatever_the_size_of_its_exemplar(spark, languages):
     assert [language.name for language in languages] == ["aa", "bb", "cc", "tiny"]
     names = list(SYLLABLES) * 30
     unseen = [(n, prose(-n - 1000, 12, SYLLABLES[lang]).upper()) for n, lang in enumerate(names)]
