@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from stayledger.llm import golomb
-from stayledger.llm.selection import divide, first_per_group
+from stayledger.llm.selection import first_per_group, sieve
 from stayledger.llm.texts import or_empty
 from stayledger.operators.joins import skew_join
 from stayledger.sources.scratch import materialize
@@ -104,7 +104,7 @@ def exact_duplicate_groups(
     returned. `false_suspect_rate` trades shorter hashes for more texts to compare, nothing else.
     """
     texts = docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
-    suspects, unique = divide(texts, F.col("id"), suspect_ids(texts, false_suspect_rate, "id"))
+    suspects, unique = sieve(texts, F.col("id"), suspect_ids(texts, false_suspect_rate, "id"))
     suspects = materialize(suspects)
     groups = suspects.groupBy("text").agg(
         F.max("id").alias("keep_id"), F.count("*").alias("group_size")
@@ -130,5 +130,5 @@ def drop_exact_duplicates(
     Among rows that share that id, a hash of their contents decides.
     """
     listed = suspect_ids(docs, false_suspect_rate, id_column, text_column)
-    suspects, unique = divide(docs, F.col(id_column), listed)
+    suspects, unique = sieve(docs, F.col(id_column), listed)
     return unique.union(first_per_group(suspects, or_empty(text_column), F.desc(id_column)))

@@ -8,8 +8,11 @@ from stayledger.functions.quoting import quoted
 from stayledger.llm.frames import unused_name
 from stayledger.operators.ranking import top_per_group
 
-# Keys are one or two numbers, so this many take some 100 MB as a hash table.
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_SIEVE_BYTES = 64 << 20
+
+_BYTES_PER_KEY = 16
+# The size of what Spark's `bitmap_construct_agg` returns.
+_BLOCK_BITS = 32_768
 
 
 def row_hash(df: DataFrame) -> Column:
@@ -18,18 +21,28 @@ def row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*plain, *map(F.isnull, plain))
 
 
-def divide(
-    docs: DataFrame, key: Column, listed: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS
+def sieve(
+    docs: DataFrame, key: Column, listed: DataFrame, max_bytes: int = MAX_SIEVE_BYTES
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows whose `key` is in the only column of `listed`, and the others. Null matches null.
+    """The rows whose `key` may be in the only column of `listed`, and those whose key is not.
 
-    A list that is counted as short is broadcast, so that no text moves. A longer one is joined.
+    A join with a long list would shuffle every text. Instead a bitmap of the keys' hashes, of at
+    most `max_bytes`, is broadcast. The first part has every listed row, null matching null, and
+    under 1% of the others; more once the list has more keys than a sixteenth of those bytes.
     """
-    name = unused_name(docs, "listed")
-    keys = listed.toDF(name)
-    keys = F.broadcast(keys) if keys.count() <= max_broadcast else keys.distinct()
-    found = key.eqNullSafe(F.col(name))
-    return docs.join(keys, found, "left_semi"), docs.join(keys, found, "left_anti")
+    bits = F.lit(8 * min(max(listed.count(), 1) * _BYTES_PER_KEY, max_bytes))
+    block, bitmap = unused_name(docs, "block"), unused_name(docs, "bitmap")
+
+    def place(value: Column) -> tuple[Column, Column]:
+        number = F.pmod(F.xxhash64(value), bits)
+        return F.floor(number / _BLOCK_BITS), number % _BLOCK_BITS
+
+    marks = listed.select(*place(listed[0])).toDF(block, "bit")
+    bitmaps = F.broadcast(marks.groupBy(block).agg(F.bitmap_construct_agg("bit").alias(bitmap)))
+    own_block, own_bit = place(key)
+    byte = F.conv(F.hex(F.substring(bitmap, F.floor(own_bit / 8) + 1, 1)), 16, 10).cast("int")
+    marked = (own_block == F.col(block)) & (F.getbit(byte, own_bit % 8) == 1)
+    return docs.join(bitmaps, marked, "left_semi"), docs.join(bitmaps, marked, "left_anti")
 
 
 def first_per_group(docs: DataFrame, group: Column, *order: Column) -> DataFrame:

@@ -8,8 +8,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.llm.frames import map_values
-from stayledger.llm.selection import divide, first_per_group
+from stayledger.llm.frames import map_values, unused_name
+from stayledger.llm.selection import first_per_group, sieve
 from stayledger.llm.texts import row_key, utf8
 from stayledger.llm.vantage import hamming_links
 from stayledger.operators.components import connected_components, with_component
@@ -98,6 +98,8 @@ def drop_near_duplicates(
     key = row_key(id_column, text_column)
     grouped = _group(docs, key, text_column, shingle_words, max_distance)
     members = materialize(grouped.where("group_size > 1").select("key", "leader"))
-    _, alone = divide(docs, key, members.select("key"))
-    leaders, _ = divide(docs, key, members.where("key = leader").select("key"))
-    return alone.union(first_per_group(leaders, key))
+    contested, alone = sieve(docs, key, members.select("key"))
+    follower = unused_name(docs, "follower")
+    followers = members.where("key != leader").select(F.col("key").alias(follower))
+    others = contested.join(followers, key == F.col(follower), "left_anti")
+    return alone.union(first_per_group(others, key))

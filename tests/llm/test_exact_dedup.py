@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from stayledger.llm import exact_dedup, golomb
 from stayledger.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups, suspect_ids
-from stayledger.llm.selection import divide
-from stayledger.session import small_frame
+from stayledger.llm.selection import sieve
 from tests.llm.corpora import ODD_ROWS, assert_columns_untouched, documents, records
 from tests.support import assert_rows, rows
 
 DOCS = [(n, "hot" if n % 3 == 0 else f"Text {n % 2500}") for n in range(3000)]
-DOCS += [(-1, "text 7"), (-2, "Text 7 "), (-3, "é"), (-4, "é")]
+DOCS += [(-1, "text 7"), (-2, "Text 7 "), (-3, "é"), (-4, "e\u0301")]
 
 
 def expected_groups(docs: list[tuple]) -> list[tuple]:
@@ -59,12 +58,13 @@ def test_nearly_all_suspects_are_copies_even_when_a_partition_sends_in_parts(
     assert copies <= suspects and len(suspects - copies) < 20
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 100])
-def test_rows_are_divided_alike_with_and_without_a_broadcast(spark, odd_docs, max_broadcast):
-    listed = small_frame(spark, zip([6, 6, None, 99]), "id bigint")
-    inside, outside = divide(odd_docs, F.col("doc_id"), listed, max_broadcast)
-    assert_rows(inside.select("doc_id"), zip([6, 6, None, None, None]))
-    assert outside.count() == len(ODD_ROWS) - 5
+@pytest.mark.parametrize("max_bytes, most_let_through", [(1, 50_000), (10**6, 1500)])
+def test_a_sieve_of_any_size_lets_every_listed_row_through(spark, max_bytes, most_let_through):
+    ids = spark.range(50_000).selectExpr("nullif(id, 0) AS block")
+    listed = ids.where("block IS NULL OR block < 1000")
+    maybe, others = map(rows, sieve(ids, F.col("block"), listed.union(listed), max_bytes))
+    assert set(rows(listed)) <= set(maybe) and len(maybe) <= most_let_through
+    assert_rows(ids, maybe + others)
 
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
