@@ -12,6 +12,8 @@ from stayledger.operators.partitioning import spread
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of `documents`, `labels`, `benchmark` and `conversations`."""
@@ -39,6 +41,15 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     return learn_toxicity(read_table(spark, folder, "documents"), labels)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a few megabytes at a time, unless a size has been chosen.
+
+    Tokenizing chains two Python steps, and each holds a batch on both sides.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "7m")
+
+
 def word_tokenizer(folder: str | None = None) -> Tokenizer:
     """The BPE tokenizer with word ends, from `folder` or else the one in TOKENIZER_DIR."""
     return load_tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))

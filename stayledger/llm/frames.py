@@ -46,6 +46,8 @@ def sliced_udf(
             for columns in _slices(batch if isinstance(batch, tuple) else [batch], slice_bytes):
                 result = function(*columns)
                 yield result if isinstance(result, pa.Array) else pa.array(result, arrow_type)
+        # Workers outlive their tasks, and would otherwise each hold on to their peak.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, spark_type)
 

@@ -104,6 +104,7 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """For each of `docs`, its number of tokens and digests of their ids and their decoding."""
+    corpus.use_small_batches(docs.sparkSession)
     tokenizer = corpus.word_tokenizer()
     return decode_ids(encode_texts(docs, tokenizer), tokenizer).select(
         "doc_id",
