@@ -4,27 +4,29 @@ Spark splits the texts into words, and the tokenizer encodes each distinct word
 joined back in two tiers. The commonest words, and with them every hot key, are broadcast, and turn
 a text into an outline of word numbers with a gap for each other word. Only those rare words are
 shuffled to the table, and return with their positions to fill the gaps.
+
+The two broadcast joins, of words to numbers and of ids to pieces, run on Arrow lists: a row for
+each token would cost over ten times as much as the join itself.
 """
 
-from collections.abc import Callable
+from array import array
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
 from stayledger.llm import varint
 from stayledger.llm.frames import offsets, sliced_udf, with_fields
-from stayledger.llm.list_join import join_elements
 from stayledger.llm.texts import or_empty, row_key
-from stayledger.operators.joins import skew_join
-from stayledger.sources.scratch import materialize
+from stayledger.sources.scratch import materialize_and_free
 
-MAX_COMMON_WORDS = 500_000
+MAX_COMMON_WORDS = 1_000_000
 
 # A word keeps the white space before it, and ends at the next, or between a-z and a stop or comma.
 # No normaliser, special token or merge reaches across such a cut. Every text ends in an empty word.
@@ -32,6 +34,9 @@ _WORD = r"\s*+(?:[^\s.,]++(?<=[a-z])|\S*+)"
 _PROBE = "It's a probe,  with\nbreaks. "
 _MAX_COMMON_WORD_BYTES = 32
 _TIERS_PER_DOUBLING = 16
+# The hash table of the common words is built anew for each slice, so these slices are large.
+_WORD_SLICE_BYTES = 8 << 20
+_OUTLINE_BYTES = 256 << 10
 _HIDDEN_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 
 
@@ -57,16 +62,20 @@ def _words(text_column: str) -> Column:
     return F.regexp_extract_all(or_empty(text_column), F.lit(f"(?U){_WORD}"), 0)
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    ids = pa.array([_ids(tokenizer, word) for word in words.to_pylist()], pa.list_(pa.int32()))
-    return varint.pack(ids.values.to_numpy(), ids.offsets.to_numpy())
+def _id_type(tokenizer: Tokenizer) -> np.dtype:
+    return np.min_scalar_type(max(tokenizer.get_vocab().values()))
+
+
+def _encode_words(tokenizer: Tokenizer, id_type: np.dtype, words: pa.Array) -> list[bytes]:
+    return [array(id_type.char, _ids(tokenizer, word)).tobytes() for word in words.to_pylist()]
 
 
 def word_table(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
-    """Each distinct `word` with its number of `uses` and its packed `ids`."""
+    """Each distinct `word` with its number of `uses`, and its `ids` as the bytes of an array."""
+    id_type = _id_type(tokenizer)
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
     encode = sliced_udf(
-        "binary", lambda: partial(_encode_words, Tokenizer.from_str(definition.value))
+        "binary", lambda: partial(_encode_words, Tokenizer.from_str(definition.value), id_type)
     )
     words = docs.select(F.explode_outer(_words(text_column)).alias("word"))
     return words.groupBy("word").agg(F.count("*").alias("uses")).withColumn("ids", encode("word"))
@@ -84,24 +93,37 @@ def _is_common(table: DataFrame, max_words: int) -> Column:
     return short
 
 
-def _outline(numbers: pa.ListArray) -> pa.BinaryArray:
-    return varint.pack(numbers.values.fill_null(0).to_numpy(), numbers.offsets.to_numpy())
+def _broadcast_common(common: DataFrame) -> tuple[Broadcast, Broadcast]:
+    """The common words, and their ids. The most used come first, to get the shortest numbers."""
+    words = common.toArrow().sort_by([("uses", "descending")])
+    context = common.sparkSession.sparkContext
+    return tuple(context.broadcast(words[name].combine_chunks()) for name in ("word", "ids"))
 
 
-def _fill(common: pa.BinaryArray) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    """A function from outlines, and the packed ids for each of their gaps, to lists of ids."""
-    common_ids, common_bounds = varint.unpack(common)
+def _outline(common: pa.Array, texts: pa.ListArray) -> pa.ListArray:
+    """For each list of words: its packed numbers in `common`, or 0 if rare, then the rare words."""
+    words, bounds = texts.flatten(), offsets(texts.value_lengths().to_numpy())
+    numbers = pc.index_in(words, common).fill_null(-1).to_numpy() + 1
+    rare = np.flatnonzero(numbers == 0)
+    parts = pa.concat_arrays([words.take(rare).cast(pa.binary()), varint.pack(numbers, bounds)])
+    rare_bounds = np.searchsorted(rare, bounds)
+    order = np.insert(np.arange(len(rare)), rare_bounds[:-1], np.arange(len(rare), len(parts)))
+    return pa.ListArray.from_arrays(rare_bounds + np.arange(len(bounds)), parts.take(order))
 
-    def fill(outlines: pa.Array, gaps: pa.Array) -> pa.Array:
-        numbers, first_words = varint.unpack(outlines)
-        rare_ids, rare_bounds = varint.unpack(gaps.flatten())
-        bounds = np.concatenate([common_bounds[:-1], rare_bounds + len(common_ids)])
-        known = pa.ListArray.from_arrays(bounds, np.concatenate([common_ids, rare_ids]))
-        numbers[numbers == 0] = np.arange(len(common), len(known)) + 1
-        words = known.take(numbers - 1)
-        return pa.ListArray.from_arrays(words.offsets.take(first_words), words.values)
 
-    return fill
+def _fill(common: pa.Array, id_type: np.dtype, outlines: pa.Array, gaps: pa.Array) -> pa.Array:
+    """Each outline as a list of ids, from those of the `common` words and those for its `gaps`."""
+    numbers, bounds = varint.unpack(outlines)
+    rare = numbers == 0
+    with_gaps = common.take(pa.array(numbers - 1, mask=rare))
+    words = pc.replace_with_mask(with_gaps, rare, gaps.flatten())
+    texts = pc.binary_join(pa.ListArray.from_arrays(bounds, words), b"").to_pylist()
+    ids = np.frombuffer(b"".join(texts), id_type).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets(list(map(len, texts))) // id_type.itemsize, ids)
+
+
+def _has_unique_ids(docs: DataFrame, id_column: str) -> bool:
+    return docs.agg(F.count("*") == F.count_distinct(id_column)).first()[0]
 
 
 def encode_texts(
@@ -116,24 +138,29 @@ def encode_texts(
     Rows that share an id keep their own results. No other columns are returned.
     `max_common_words` bounds what is broadcast, and has no effect on the result.
     """
-    table = materialize(word_table(docs, tokenizer, text_column))
+    table = materialize_and_free(word_table(docs, tokenizer, text_column))
     is_common = _is_common(table, max_common_words)
-    number = F.row_number().over(Window.orderBy(F.desc("uses"), "word")).alias("number")
-    common = materialize(table.where(is_common).select("word", number, "ids"))
-    shared = docs.sparkSession.sparkContext.broadcast(common.toArrow().sort_by("number"))
+    words, word_ids = _broadcast_common(table.where(is_common))
+
+    # Every rare word carries its row's key twice, so that holds only the id wherever it will do.
+    key = row_key(id_column, text_column)
+    if _has_unique_ids(docs, id_column):
+        key = key.dropFields("content")
 
-    texts = docs.select(row_key(id_column, text_column), text_column).toDF("key", "text")
-    outline = join_elements(_words("text"), shared, "word", "number", _outline)
-    outlines = texts.select("key", outline.alias("outline"))
+    # An outline and its rare words share a column, so that both their uses read one shuffle.
+    outline = sliced_udf("array<binary>", lambda: partial(_outline, words.value), _WORD_SLICE_BYTES)
+    keyed = docs.select(key, outline(_words(text_column)))
+    outlines = keyed.toDF("key", "parts").repartition("key")
 
-    words = texts.select("key", F.posexplode_outer(_words("text")).alias("position", "word"))
-    rare = words.join(F.broadcast(common.select("word")), "word", "left_anti")
+    rare = outlines.selectExpr("key", "posexplode(slice(parts, 2, size(parts))) (position, word)")
+    encoded = rare.join(table.where(~is_common).selectExpr("binary(word) AS word", "ids"), "word")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    gaps = rare.join(table.where(~is_common), "word").groupBy("key").agg(in_order.alias("gaps"))
+    gaps = encoded.repartition("key").groupBy("key").agg(in_order.alias("gaps"))
 
-    fill = sliced_udf("array<int>", lambda: _fill(shared.value["ids"].combine_chunks()), 1 << 20)
-    complete = skew_join(outlines, gaps, ["key"], "left")
-    return complete.select(F.col("key.id").alias(id_column), fill("outline", "gaps").alias("ids"))
+    id_type = _id_type(tokenizer)
+    fill = sliced_udf("array<int>", lambda: partial(_fill, word_ids.value, id_type), _OUTLINE_BYTES)
+    ids = fill(F.col("parts")[0], "gaps").alias("ids")
+    return outlines.join(gaps, "key", "left").select(F.col("key.id").alias(id_column), ids)
 
 
 def _byte_level_bytes(piece: str) -> bytes:
@@ -141,10 +168,12 @@ def _byte_level_bytes(piece: str) -> bytes:
     return bytes(_HIDDEN_BYTES[code - 256] if code > 255 else code for code in map(ord, piece))
 
 
-def _concat(separator: bytes, pieces: pa.ListArray) -> pa.BinaryArray:
-    known = offsets(pieces.values.is_valid().to_numpy(zero_copy_only=False))
-    kept = pa.ListArray.from_arrays(known[pieces.offsets.to_numpy()], pieces.values.drop_null())
-    return pc.binary_join(kept, pa.scalar(separator, pieces.type.value_type))
+def _decode(table: pa.RecordBatch, separator: bytes, ids: pa.ListArray) -> pa.BinaryArray:
+    pieces = table["piece"].take(pc.index_in(ids.flatten(), table["id"]))
+    bounds = offsets(ids.value_lengths().fill_null(0).to_numpy())
+    unknown = pc.indices_nonzero(pieces.is_null()).to_numpy()
+    lists = pa.ListArray.from_arrays(bounds - np.searchsorted(unknown, bounds), pieces.drop_null())
+    return pc.binary_join(lists, separator)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: Tokenizer, ids_column: str = "ids") -> DataFrame:
@@ -162,9 +191,9 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer, ids_column: str = "ids"
     added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
     vocabulary = tokenizer.get_vocab()
     spellings = [piece.encode() if piece in added else spell(piece) for piece in vocabulary]
-    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": spellings})
+    pieces = pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": spellings})
     shared = encoded.sparkSession.sparkContext.broadcast(pieces)
 
-    joined = join_elements(F.col(ids_column), shared, "id", "piece", partial(_concat, separator))
-    decoded = F.make_valid_utf8(joined.cast("string"))
+    decode = sliced_udf("binary", lambda: partial(_decode, shared.value, separator))
+    decoded = F.make_valid_utf8(decode(ids_column).cast("string"))
     return with_fields(encoded, F.struct(decoded.alias("decoded")))
