@@ -112,12 +112,30 @@ def _points(table: pa.Table | pa.RecordBatch) -> np.ndarray:
     return table["fingerprint"].to_numpy().view(np.uint64)
 
 
+def _flood(points: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """The points that chains of links connect to a central one, and the others.
+
+    A point that has been reached is not sought again, so a dense cluster is used up quickly.
+    """
+    spaced = points[:: len(points) // _BITS + 1]
+    centre = sum(np.bitwise_count(points ^ each).astype(np.int32) for each in spaced).argmin()
+    frontier, others = points[[centre]], np.delete(points, centre)
+    while len(frontier) and len(others):
+        probes, frontier = np.split(frontier, [_TILE_POINTS**2 // len(others) + 1])
+        near = (np.bitwise_count(probes[:, None] ^ others) <= radius).any(axis=0)
+        frontier, others = np.concatenate([frontier, others[near]]), others[~near]
+    return np.setdiff1d(points, others, assume_unique=True), others
+
+
 def _links(points: np.ndarray, bounds: Sequence[Bound]) -> Iterator[np.ndarray]:
-    """All links that `bounds` admit, and perhaps others, as arrays of two rows."""
+    """Pairs of connected points, as arrays of two rows, that cover all links within `bounds`."""
     if split := len(points) > _LEAF_POINTS and _choose_split(points, bounds):
         for branch in split.branches(points):
             yield from _links(branch, bounds)
         return
+    if len(points) > _TILE_POINTS:
+        cluster, points = _flood(points, bounds[-1].radius)
+        yield np.stack([cluster, np.full_like(cluster, cluster[0])])
     tiles = [points[start : start + _TILE_POINTS] for start in range(0, len(points), _TILE_POINTS)]
     for ones, others in combinations_with_replacement(tiles, 2):
         near = np.flatnonzero(np.bitwise_count(ones[:, None] ^ others) <= bounds[-1].radius)
@@ -143,7 +161,7 @@ def _in_blocks(routed: DataFrame, max_points: int) -> DataFrame:
     sized = skew_join(routed, materialize(sizes.where("n_blocks > 2")), ["shard"], "left")
     own = F.pmod(F.xxhash64("fingerprint"), "n_blocks")
     others = F.array_remove(F.sequence(F.lit(0), F.col("n_blocks") - 1), own)
-    pairs = F.transform(others, lambda other: F.sort_array(F.array(own, other)))
+    pairs = F.transform(others, lambda other: F.least(own, other) * 2**32 + F.greatest(own, other))
     return sized.select("tree", "shard", F.explode_outer(pairs).alias("blocks"), "fingerprint")
 
 
