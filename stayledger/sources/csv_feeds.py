@@ -93,6 +93,7 @@ def typed_rows(fields: DataFrame, feed: Feed) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, path: str) -> DataFrame:
     """The `position`, `name` and `type` of each column of an unfamiliar CSV file."""
-    inferred = spark.read.csv(path, inferSchema=True, nullValue="NULL", **_DIALECT)
+    line_end = {"lineSep": "\r\n" if first_line(spark, path).endswith("\r") else "\n"}
+    inferred = spark.read.csv(path, inferSchema=True, nullValue="NULL", **_DIALECT | line_end)
     columns = [(position, *column) for position, column in enumerate(inferred.dtypes, start=1)]
     return small_frame(spark, columns, "position int, name string, type string")

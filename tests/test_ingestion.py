@@ -173,9 +173,10 @@ def test_every_record_is_either_loaded_or_quarantined(spark, store, awkward_dir)
         assert table.count() + rejected.count((data.run_date, feed.file_name)) == records.count()
 
 
-def test_schema_inference_looks_at_every_record(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_schema_inference_looks_at_every_record(spark, tmp_path, line_end):
     records = ["1,1,2025-01-01,1"] * 500 + ['NULL,1.5,,"one\ntwo"']
-    (tmp_path / "a.csv").write_text("\n".join(["a,b,c,d", *records]))
+    (tmp_path / "a.csv").write_text(line_end.join(["a,b,c,d", *records]))
     expected = [(1, "a", "int"), (2, "b", "double"), (3, "c", "date"), (4, "d", "string")]
     assert rows(csv_feeds.infer_csv_schema(spark, str(tmp_path))) == expected
 
