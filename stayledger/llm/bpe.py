@@ -15,6 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -93,11 +94,17 @@ def _is_common(table: DataFrame, max_words: int) -> Column:
     return short
 
 
-def _broadcast_common(common: DataFrame) -> tuple[Broadcast, Broadcast]:
-    """The common words, and their ids. The most used come first, to get the shortest numbers."""
-    words = common.toArrow().sort_by([("uses", "descending")])
-    context = common.sparkSession.sparkContext
-    return tuple(context.broadcast(words[name].combine_chunks()) for name in ("word", "ids"))
+def _broadcast_common(common: DataFrame) -> Broadcast:
+    """The common words as Parquet bytes. The most used come first, to get the shortest numbers."""
+    words, file = common.toArrow().sort_by([("uses", "descending")]), pa.BufferOutputStream()
+    compact = {"use_dictionary": False, "column_encoding": "DELTA_LENGTH_BYTE_ARRAY"}
+    pq.write_table(words.select(["word", "ids"]), file, compression="zstd", **compact)
+    return common.sparkSession.sparkContext.broadcast(file.getvalue().to_pybytes())
+
+
+def _read_common(common: Broadcast, column: str) -> pa.Array:
+    file = pq.ParquetFile(pa.BufferReader(common.value))
+    return file.read([column], use_threads=False)[column].combine_chunks()
 
 
 def _outline(common: pa.Array, texts: pa.ListArray) -> pa.ListArray:
@@ -140,7 +147,7 @@ def encode_texts(
     """
     table = materialize_and_free(word_table(docs, tokenizer, text_column))
     is_common = _is_common(table, max_common_words)
-    words, word_ids = _broadcast_common(table.where(is_common))
+    common = _broadcast_common(table.where(is_common))
 
     # Every rare word carries its row's key twice, so that holds only the id wherever it will do.
     key = row_key(id_column, text_column)
@@ -148,7 +155,9 @@ def encode_texts(
         key = key.dropFields("content")
 
     # An outline and its rare words share a column, so that both their uses read one shuffle.
-    outline = sliced_udf("array<binary>", lambda: partial(_outline, words.value), _WORD_SLICE_BYTES)
+    outline = sliced_udf(
+        "array<binary>", lambda: partial(_outline, _read_common(common, "word")), _WORD_SLICE_BYTES
+    )
     keyed = docs.select(key, outline(_words(text_column)))
     outlines = keyed.toDF("key", "parts").repartition("key")
 
@@ -158,7 +167,9 @@ def encode_texts(
     gaps = encoded.repartition("key").groupBy("key").agg(in_order.alias("gaps"))
 
     id_type = _id_type(tokenizer)
-    fill = sliced_udf("array<int>", lambda: partial(_fill, word_ids.value, id_type), _OUTLINE_BYTES)
+    fill = sliced_udf(
+        "array<int>", lambda: partial(_fill, _read_common(common, "ids"), id_type), _OUTLINE_BYTES
+    )
     ids = fill(F.col("parts")[0], "gaps").alias("ids")
     return outlines.join(gaps, "key", "left").select(F.col("key.id").alias(id_column), ids)
 
