@@ -30,7 +30,7 @@ from stayledger.sources.scratch import materialize_and_free
 MAX_COMMON_WORDS = 1_000_000
 
 # A word keeps the white space before it, and ends at the next, or between a-z and a stop or comma.
-# No normaliser, special token or merge reaches across such a cut. Every text ends in an empty word.
+# No normaliser, special token or merge reaches across such a cut.
 _WORD = r"\s*+(?:[^\s.,]++(?<=[a-z])|\S*+)"
 _PROBE = "It's a probe,  with\nbreaks. "
 _MAX_COMMON_WORD_BYTES = 32
@@ -59,8 +59,13 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _words(text_column: str) -> Column:
-    return F.regexp_extract_all(or_empty(text_column), F.lit(f"(?U){_WORD}"), 0)
+def _words(text_column: str, tokenizer: Tokenizer) -> Column:
+    """At least one word per text. If the tokenizer drops white space, a faster split will do."""
+    text = or_empty(text_column)
+    if _ids(tokenizer, "a \n b") != _ids(tokenizer, "a") + _ids(tokenizer, "b"):
+        return F.regexp_extract_all(text, F.lit(f"(?U){_WORD}"), 0)
+    spaced = F.regexp_replace(F.replace(text, F.lit("\n"), F.lit(" ")), "[.,](?<=[a-z].)", " $0")
+    return F.split(spaced, " ")
 
 
 def _id_type(tokenizer: Tokenizer) -> np.dtype:
@@ -78,7 +83,7 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text")
     encode = sliced_udf(
         "binary", lambda: partial(_encode_words, Tokenizer.from_str(definition.value), id_type)
     )
-    words = docs.select(F.explode_outer(_words(text_column)).alias("word"))
+    words = docs.select(F.explode_outer(_words(text_column, tokenizer)).alias("word"))
     return words.groupBy("word").agg(F.count("*").alias("uses")).withColumn("ids", encode("word"))
 
 
@@ -158,7 +163,7 @@ def encode_texts(
     outline = sliced_udf(
         "array<binary>", lambda: partial(_outline, _read_common(common, "word")), _WORD_SLICE_BYTES
     )
-    keyed = docs.select(key, outline(_words(text_column)))
+    keyed = docs.select(key, outline(_words(text_column, tokenizer)))
     outlines = keyed.toDF("key", "parts").repartition("key")
 
     rare = outlines.selectExpr("key", "posexplode(slice(parts, 2, size(parts))) (position, word)")

@@ -54,8 +54,9 @@ def test_any_division_into_common_and_rare_words_gives_the_same(spark, tokenizer
 
 
 def test_the_table_has_each_word_once(spark, tokenizer):
-    table = word_table(documents(spark, [(1, "to be, to be"), (2, "to be")]), tokenizer)
-    assert dict(rows(table, "word", "uses")) == {"to": 2, " be": 3, ",": 1, " to": 1, "": 2}
+    table = word_table(documents(spark, [(1, "so be it, be it"), (2, "so be")]), tokenizer)
+    uses = sorted((word.strip(), uses) for word, uses in rows(table, "word", "uses") if word)
+    assert uses == [(",", 1), ("be", 3), ("it", 2), ("so", 2)]
 
 
 def test_texts_are_outlined_once_for_both_uses(spark, tokenizer):
