@@ -8,6 +8,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.frames import sliced_udf, unpack, unused_name
+from stayledger.llm.selection import sieve
 from stayledger.llm.texts import WORD_PATTERN, split_words, utf8
 from stayledger.sources.scratch import materialize
 
@@ -99,20 +101,38 @@ def benchmark_items(
     return benchmark.select(F.col(id_column).alias("item_id"), texts)
 
 
+def _shares(items: DataFrame, automaton_bytes: int) -> list[DataFrame]:
+    """The distinct items in one or more parts of about `automaton_bytes` of text."""
+    items = items.select("item_id", utf8("text").alias("text")).where("length(text) > 0").distinct()
+    parts = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / automaton_bytes)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    return [items.where(part == number) for number in range(parts)]
+
+
 def _with_overlap(
     docs: DataFrame, items: DataFrame, window_words: int, automaton_bytes: int, text_column: str
 ) -> tuple[DataFrame, str]:
     """`docs` with one more column for the findings, and that column's name."""
-    items = items.select("item_id", utf8("text").alias("text")).where("length(text) > 0").distinct()
-    passes = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / automaton_bytes)
     ddl = _OVERLAP.format(id_type=items.schema["item_id"].dataType.simpleString())
-    name = unused_name(docs, "overlap")
+    *earlier, last = (_scanner(part, window_words, ddl) for part in _shares(items, automaton_bytes))
+    text, name = utf8(text_column), unused_name(docs, "overlap")
     scanned = docs.withColumn(name, F.lit(None).cast(ddl))
-    for number in range(passes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        found = _scanner(share, window_words, ddl)(utf8(text_column), name)
-        scanned = (materialize(scanned) if number else scanned).withColumn(name, found)
-    return scanned, name
+    if earlier:
+        scanned = _scan_in_turn(scanned, earlier, text, name)
+    return scanned.withColumn(name, last(text, name)), name
+
+
+def _scan_in_turn(docs: DataFrame, scanners: list[Callable], text: Column, name: str) -> DataFrame:
+    """Gather the findings of all `scanners` in the column `name`, one automaton to a task.
+
+    Each first notes which texts it hits, so that only those rows are stored between the passes.
+    """
+    key = F.xxhash64(text)
+    hits = [materialize(docs.where(scan(text, name)["n_hit"] > 0).select(key)) for scan in scanners]
+    suspects, clean = sieve(docs, key, reduce(DataFrame.union, hits))
+    for scan in scanners:
+        suspects = materialize(suspects.withColumn(name, scan(text, name)))
+    return clean.union(suspects)
 
 
 def find_contamination(
@@ -132,6 +152,7 @@ def find_contamination(
 
     The items are measured before they are broadcast. If they exceed `automaton_bytes`, they are
     shared among several automata, which pass over the corpus in turn and give the same result.
+    The corpus is not copied for that: only texts that may have a hit are stored in between.
     """
     return unpack(*_with_overlap(docs, items, window_words, automaton_bytes, text_column))
 

@@ -6,6 +6,7 @@ import pytest
 
 from stayledger.llm.decontamination import benchmark_items, drop_contaminated, find_contamination
 from stayledger.session import small_frame
+from stayledger.sources.scratch import materialize
 from tests.llm.corpora import (
     ODD_ROWS,
     assert_columns_untouched,
@@ -15,7 +16,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, rows
 
 
 def items_of(spark, items):
@@ -56,6 +57,21 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_b
     assert 0 < sum(row[2] for row in expected) < sum(row[1] for row in expected)
 
 
+def test_several_automata_store_no_copy_of_the_clean_texts(spark, monkeypatch):
+    stored = []
+
+    def recording(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr("stayledger.llm.decontamination.materialize", recording)
+    items = [(n, f"riddle number {n}") for n in range(12)]
+    docs = documents(spark, [*items, *((n, prose(n, 30)) for n in range(12, 500))])
+    kept = drop_contaminated(docs, items_of(spark, items), automaton_bytes=100)
+    assert sorted(rows(kept, "doc_id")) == list(zip(range(12, 500)))
+    assert 0 < sum(table.count() for table in stored if "text" in table.columns) < 25
+
+
 def test_passages_of_questions_and_answers_point_into_the_original(spark):
     layout = "name string, question string, answer string"
     benchmark = small_frame(spark, [("q1", "Who brews café noir?", "The tall baker")], layout)
@@ -70,9 +86,10 @@ def test_passages_of_questions_and_answers_point_into_the_original(spark):
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
     ending = " ".join(prose(5, 80_000).split()[-11:])
     items = [(1, ending), (1, ending), (2, None), (3, "?"), (None, "one"), (4, "123")]
-    found = find_contamination(odd_docs, items_of(spark, items))
     expected = expected_overlap(ODD_ROWS, items, 10)
-    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
+    for automaton_bytes in (10**6, 30):
+        found = find_contamination(odd_docs, items_of(spark, items), 10, automaton_bytes)
+        assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
 
     kept = drop_contaminated(odd_docs, items_of(spark, items))
     assert_rows(kept.select("doc_id"), [row[:1] for row in expected if not row[2]])
