@@ -111,9 +111,9 @@ def nearest_neighbours(points: DataFrame, k: int, radius: int) -> DataFrame:
     sides = [_SMALLEST_SIDE * 2**step for step in range(doublings + 1)]
 
     members = top_per_group(points, _SITE, ["id"], enough, "place")
-    located = members.withColumns(earth_centred(F.col("latitude"), F.col("longitude")))
-    placed = _placed(materialize(located), sides)
-    homes = materialize(_homes(placed, enough, radius))
-    per_site = _nearest_to_sites(homes, _shortlists(homes, placed), enough)
+    located = materialize(members.withColumns(earth_centred(F.col("latitude"), F.col("longitude"))))
+    homes = materialize(_homes(_placed(located, sides), enough, radius))
+    sides_in_use = homes.agg(F.collect_set("side")).first()[0] or sides
+    per_site = _nearest_to_sites(homes, _shortlists(homes, _placed(located, sides_in_use)), enough)
     others = f"slice(filter(neighbours, n -> n.id != id AND n.metres <= {radius}), 1, {k})"
     return skew_join(points, per_site, _SITE).withColumn("neighbours", F.expr(others))
