@@ -1,5 +1,7 @@
 """Picking whole rows out of a corpus while moving as little of its text as possible."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
@@ -10,7 +12,8 @@ from stayledger.operators.ranking import top_per_group
 
 MAX_SIEVE_BYTES = 64 << 20
 
-_BYTES_PER_KEY = 16
+_BYTES_PER_KEY = 2
+_PROBES_PER_KEY = 4
 # The size of what Spark's `bitmap_construct_agg` returns.
 _BLOCK_BITS = 32_768
 
@@ -21,27 +24,35 @@ def row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*plain, *map(F.isnull, plain))
 
 
+def _probes(key: Column) -> list[Column]:
+    return [F.pmod(F.xxhash64(key, F.lit(n)), F.lit(_BLOCK_BITS)) for n in range(_PROBES_PER_KEY)]
+
+
+def _is_set(bitmap: str, bit: Column) -> Column:
+    byte = F.conv(F.hex(F.substring(bitmap, F.floor(bit / 8) + 1, 1)), 16, 10).cast("int")
+    return F.getbit(byte, bit % 8) == 1
+
+
 def sieve(
     docs: DataFrame, key: Column, listed: DataFrame, max_bytes: int = MAX_SIEVE_BYTES
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose `key` may be in the only column of `listed`, and those whose key is not.
 
-    A join with a long list would shuffle every text. Instead a bitmap of the keys' hashes, of at
-    most `max_bytes`, is broadcast. The first part has every listed row, null matching null, and
-    under 1% of the others; more once the list has more keys than a sixteenth of those bytes.
+    A join with a long list would shuffle every text. Instead a blocked Bloom filter of the keys, of
+    about `max_bytes` at most, is broadcast. The first part has every listed row, null matching
+    null, and under 1% of the others; more once the list has more keys than half those bytes.
     """
-    bits = F.lit(8 * min(max(listed.count(), 1) * _BYTES_PER_KEY, max_bytes))
+    size = min(max(listed.count(), 1) * _BYTES_PER_KEY, max_bytes)
+    blocks = F.lit(math.ceil(8 * size / _BLOCK_BITS))
     block, bitmap = unused_name(docs, "block"), unused_name(docs, "bitmap")
 
-    def place(value: Column) -> tuple[Column, Column]:
-        number = F.pmod(F.xxhash64(value), bits)
-        return F.floor(number / _BLOCK_BITS), number % _BLOCK_BITS
+    def block_of(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), blocks)
 
-    marks = listed.select(*place(listed[0])).toDF(block, "bit")
+    bit = F.explode(F.array(*_probes(listed[0]))).alias("bit")
+    marks = listed.select(block_of(listed[0]).alias(block), bit)
     bitmaps = F.broadcast(marks.groupBy(block).agg(F.bitmap_construct_agg("bit").alias(bitmap)))
-    own_block, own_bit = place(key)
-    byte = F.conv(F.hex(F.substring(bitmap, F.floor(own_bit / 8) + 1, 1)), 16, 10).cast("int")
-    marked = (own_block == F.col(block)) & (F.getbit(byte, own_bit % 8) == 1)
+    marked = [block_of(key) == F.col(block), *(_is_set(bitmap, probe) for probe in _probes(key))]
     return docs.join(bitmaps, marked, "left_semi"), docs.join(bitmaps, marked, "left_anti")
 
 

@@ -73,3 +73,10 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert_rows(kept.select("doc_id"), zip([2, 3, 4, 5, 6, 7, 7, None, -9, 2**63 - 1]))
     assert_columns_untouched(kept, odd_docs)
     assert records(exact_duplicate_groups(no_docs)) == rows(drop_exact_duplicates(no_docs)) == []
+
+
+def test_the_sieve_needs_two_bytes_a_key(spark):
+    ids, listed = spark.range(200_000), spark.range(0, 200_000, 2)
+    passed, _ = sieve(ids, F.col("id"), listed, max_bytes=200_000)
+    by_parity = dict(passed.groupBy(F.col("id") % 2).count().collect())
+    assert by_parity[0] == 100_000 and by_parity[1] < 500
