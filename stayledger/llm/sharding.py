@@ -16,10 +16,29 @@ from stayledger.sources.scratch import materialize
 _BUCKETS_PER_PARTITION = 16
 
 
-def _uniform(seed: int, column: str) -> Column:
+def _uniform(seed: int, column: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), column), 11) / 2**53
 
 
+def _shuffled(docs: DataFrame, seed: int, id_column: str, source_column: str) -> DataFrame:
+    """Each `row` with its `source`, a seeded `fraction` from 0 to 1, and a `tiebreak`.
+
+    Rows without an id draw from their contents, or they would all meet in one bucket. They are
+    scanned apart, so that the others can be counted without reading any more columns.
+    """
+
+    def drawn(rows: DataFrame, key: Column | str) -> DataFrame:
+        return rows.select(
+            F.struct("*").alias("row"),
+            F.struct(source_column).alias("source"),
+            _uniform(seed, key).alias("fraction"),
+            row_hash(rows).alias("tiebreak"),
+        )
+
+    has_id = F.isnotnull(id_column)
+    return drawn(docs.where(has_id), id_column).union(drawn(docs.where(~has_id), row_hash(docs)))
+
+
 def _bucket_offsets(rows: DataFrame, groups: list[str]) -> DataFrame:
     """For each `bucket` of each group, the rows `before` it and the group's `total`."""
     group = Window.partitionBy(*groups)
@@ -48,19 +67,14 @@ def assign_shards(
 
     The shards' row counts are at most one apart, and each source's count in a shard is within a few
     rows of its share. The same rows and `seed` give the same result however they are partitioned.
-    Null is a source of its own. Rows that share an id each get a slot, in the order of a hash of
-    their contents. With fewer rows than shards, some shards stay empty.
+    Null is a source of its own. Rows that share an id, or have none, each get a slot, in the order
+    of a hash of their contents. With fewer rows than shards, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.floor(F.col("fraction") * partitions * _BUCKETS_PER_PARTITION)
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.struct(source_column).alias("source"),
-        _uniform(seed, id_column).alias("fraction"),
-        row_hash(docs).alias("tiebreak"),
-    ).withColumn("bucket", bucket)
+    rows = _shuffled(docs, seed, id_column, source_column).withColumn("bucket", bucket)
     source_offsets = _bucket_offsets(rows, ["source"])
 
     def spaced(shuffled: DataFrame) -> DataFrame:

@@ -58,6 +58,12 @@ def test_the_seed_changes_the_order(docs):
     assert len(one & other) < 0.3 * len(one)
 
 
+def test_rows_without_an_id_are_shuffled_among_the_others(spark):
+    docs = documents(spark, [(n if n % 3 else None, f"text {n}") for n in range(1800)])
+    unnamed = Counter(rows(assign_shards(docs, 6).where("doc_id IS NULL"), "shard"))
+    assert len(unnamed) == 6 and all(70 < count < 130 for count in unnamed.values())
+
+
 def test_files_hold_the_rows_by_slot(docs, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     write_shards(assign_shards(docs, 3), str(tmp_path / "shards"))
