@@ -17,7 +17,7 @@ from stayledger.queries.dataset import INPUT_TABLES, Dataset
 from stayledger.schemas import FEEDS, REVIEWS_FEED
 from stayledger.session import small_frame
 from stayledger.sources.landing import announce, land_deliveries
-from stayledger.sources.scratch import materialize, scratch_folder
+from stayledger.sources.scratch import materialize
 from stayledger.sources.store import Store, read_table
 from stayledger.streaming import current, demand, ingest
 from stayledger.streaming.io import KeyedTable, parquet_stream
@@ -30,6 +30,14 @@ def data(spark, awkward_dir):
     return Dataset(spark, awkward_dir)
 
 
+@pytest.fixture
+def own_scratch(tmp_path_factory, monkeypatch):
+    """A checkpoint directory that no other application writes to."""
+    folder = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr("stayledger.sources.scratch._shared_root", lambda spark: str(folder))
+    return folder
+
+
 def forget_last_commit(store: Store) -> None:
     """Leave things as a crash would between a batch's writes and its checkpoint."""
     commit = max(Path(store.root).glob("*/*/_checkpoint/commits/[0-9]*"), key=lambda c: int(c.name))
@@ -93,18 +101,17 @@ def test_weekly_volume(data, store, feed_in_parts):
 
 
 @pytest.mark.parametrize("max_inline", [1000, 0], ids=["inline", "joined"])
-def test_alerts(data, store, feed_in_parts, max_inline):
+def test_alerts(data, store, feed_in_parts, own_scratch, max_inline):
     profiles = language_profiles(data.table("language_words"), max_inline)
     lexicon = sentiment_lexicon(data.table("sentiment_lexicon"), max_inline)
     analyzer = partial(analyze_text, profiles=profiles, lexicon=lexicon)
-    scratch = Path(scratch_folder(data.spark).removeprefix("file:")).parent
-    scratch_before = set(scratch.iterdir())
+    scratch_before = set(own_scratch.iterdir())
     feed_in_parts(
         "reviews_raw",
         shuffled_thirds(data, "reviews_raw"),
         lambda reviews: demand.raise_negative_review_alerts(reviews, store, analyzer),
     )
-    assert set(scratch.iterdir()) == scratch_before
+    assert set(own_scratch.iterdir()) == scratch_before
     alerts = read_table(store, tables.NEGATIVE_REVIEW_ALERTS)
     assert_ends_as(alerts, data, "stream_negative_review_alerts")
 
