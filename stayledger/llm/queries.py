@@ -54,16 +54,20 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The secrets in each document: counts and a digest of the plain ones, and all spans."""
+    """The secrets in each document: counts and a digest of the plain ones, and all spans.
+
+    An assignment spans from the credential's name to the end of its value.
+    """
+    rules = [rule._replace(whole_match=True) for rule in RULES]
     plain = F.filter("secrets", lambda finding: F.size(finding["wrappings"]) == 0)
 
     def count(kind: str) -> Column:
         of_kind = F.filter(plain, lambda finding: finding["kind"] == kind)
         return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
-    return scan_secrets(corpus.read_documents(spark, sf_dir)).select(
+    return scan_secrets(corpus.read_documents(spark, sf_dir), rules).select(
         "doc_id",
-        *(count(rule.kind) for rule in RULES),
+        *(count(rule.kind) for rule in rules),
         F.sha2(_span_list(plain), 256).alias("base_sha256"),
         _span_list(F.col("secrets")).alias("spans"),
     )

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stayledger.llm import corpus, queries, statements
-from tests.llm.corpora import by_id, records
+from tests.llm.corpora import by_id, documents, records
 from tests.llm.test_bpe import expected_tokens
 from tests.llm.test_sharding import assert_even_and_gapless
 from tests.llm.test_simhash import expected_groups
@@ -79,7 +79,7 @@ def test_plain_secrets(spark, sample_dir, texts):
 
     def expected(doc_id: int, text: str) -> tuple:
         found = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, (pattern, shortest) in patterns.items()
             for match in re.finditer(pattern, text)
             if len(match[1]) >= shortest
@@ -91,6 +91,25 @@ def test_plain_secrets(spark, sample_dir, texts):
     assert_rows(found.drop("spans"), [expected(*doc) for doc in texts.items()])
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    docs = [
+        (1, "😀 API_KEY' : 'abc.def-1' password=short"),
+        (2, f"secret={'1' * 32} token=AKIAMADEUP000000"),
+        (3, "é?password%3Dmade%2Bup%2B1&next"),
+        (4, None),
+    ]
+    documents(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    nested = "assign:0:39,hex:7:39,assign:40:62,access:46:62"
+    expected = [
+        (1, 1, 0, 0, sha256("assign:2:23"), "assign:2:23"),
+        (2, 2, 1, 1, sha256(nested), nested),
+        (3, 0, 0, 0, sha256(""), "assign:2:26"),
+        (4, 0, 0, 0, sha256(""), ""),
+    ]
+    assert_rows(queries.secret_spans(spark, str(tmp_path)), expected)
+
+
 def test_near_duplicates(spark, sample_dir, texts):
     assert_rows(queries.near_duplicates(spark, sample_dir), expected_groups(list(texts.items())))
 
