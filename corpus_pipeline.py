@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the previous one kept, and the
 the labels and the benchmark. The four filters return their input's columns unchanged, whatever
 their names. They treat a null text as an empty one, which is clean, so one such document survives.
 Of repeated rows one survives, a null id is an id like any other, and no rows give no rows.
+
+Every stage scans whole texts, so each lowers the session's batch sizes unless they have been set.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,26 +22,31 @@ from stayledger.sources.scratch import materialize
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model of the folder's labels does not reject."""
+    corpus.hold_few_texts(spark)
     return drop_toxic(docs, corpus.toxicity_model(spark, sf_dir))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, the document with the largest id."""
+    corpus.hold_few_texts(spark)
     return drop_exact_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that near fingerprints connect, the document with the smallest id."""
+    corpus.hold_few_texts(spark)
     return drop_near_duplicates(docs)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no passage of the folder's benchmark."""
+    corpus.hold_few_texts(spark)
     return drop_contaminated(docs, benchmark_items(corpus.read_table(spark, sf_dir, "benchmark")))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoding."""
+    corpus.hold_few_texts(spark)
     return token_digests(docs)
 
 

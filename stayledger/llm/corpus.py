@@ -13,6 +13,7 @@ from stayledger.operators.partitioning import spread
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_READ_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,6 +51,17 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, "7m")
 
 
+def hold_few_texts(spark: SparkSession) -> None:
+    """`use_small_batches`, and have the session read few rows at a time, unless a number is chosen.
+
+    Spark's 4,096 rows suit short values. As many long texts need one array of hundreds of megabytes
+    in every task that scans them.
+    """
+    use_small_batches(spark)
+    if spark.conf.get(_READ_SETTING, None) is None:
+        spark.conf.set(_READ_SETTING, 256)
+
+
 def word_tokenizer(folder: str | None = None) -> Tokenizer:
     """The BPE tokenizer with word ends, from `folder` or else the one in TOKENIZER_DIR."""
     return load_tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))

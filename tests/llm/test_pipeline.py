@@ -1,8 +1,15 @@
 """Each stage removes what is planted for it and nothing else. All texts are made up."""
 
+import subprocess
+import sys
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from stayledger.llm import corpus
 from stayledger.session import small_frame
 from stayledger.sources.scratch import materialize
 from tests.llm.corpora import assert_columns_untouched, by_id, documents, prose
@@ -19,6 +26,18 @@ PLANTED = {
 }
 REMOVED = [{*range(0, 200, 4), 1000}, {1}, {1003}, {1004}, set()]
 
+DROP_COPIES_ON_A_SMALL_HEAP = """
+import sys
+from pyspark.sql import SparkSession
+from corpus_pipeline import without_copies
+
+folder = sys.argv[1]
+conf = {"spark.driver.memory": "600m", "spark.ui.enabled": False, "spark.checkpoint.dir": folder}
+with SparkSession.builder.master("local[1]").config(map=conf).getOrCreate() as spark:
+    docs = spark.read.parquet(f"{folder}/long.parquet")
+    without_copies(spark, docs, folder).write.parquet(f"{folder}/kept")
+"""
+
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
@@ -55,3 +74,23 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, odd_docs, no_docs,
     if stage is not corpus_pipeline.tokenized:
         assert_columns_untouched(result, odd_docs)
     assert materialize(stage(spark, no_docs, folder)).isEmpty()
+
+
+def test_copies_among_long_documents_are_dropped_on_a_small_heap(tmp_path):
+    ids, body = range(4096), "word " * 20_000
+    docs = pa.table({"doc_id": ids, "text": [f"{n % 4090} {body}" for n in ids]})
+    pq.write_table(docs, tmp_path / "long.parquet", use_dictionary=False, write_batch_size=8)
+    command = [sys.executable, "-c", DROP_COPIES_ON_A_SMALL_HEAP, tmp_path]
+    subprocess.run(command, cwd=Path(corpus_pipeline.__file__).parent, check=True, timeout=600)
+    kept = pq.read_table(tmp_path / "kept", columns=["doc_id"])
+    assert sorted(kept["doc_id"].to_pylist()) == list(ids[6:])
+
+
+def test_chosen_batch_sizes_stay(spark, settings):
+    chosen = {
+        "spark.sql.parquet.columnarReaderBatchSize": "1000",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "20m",
+    }
+    settings(chosen)
+    corpus.hold_few_texts(spark)
+    assert {key: spark.conf.get(key) for key in chosen} == chosen
