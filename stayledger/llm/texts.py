Split words without a regular expression in license_scan

Symptom: license_scan took 489 CPU seconds a GB, half of it in each of its two passes over the documents.
Evidence: Both passes used 123 s of JVM CPU on 0.51 GB. Timed step by step, most of that was regexp_extract_all testing every character against a negated list of ranges.
Fix: The translate that lowers A-Z now also turns separators into spaces, and the text is split at spaces. The words, the index and the scores are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 614 -> 439 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5739 -> 1491 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 94 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 365 -> 178 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,13 +1,12 @@
 """What the operators take a text, a word and a row's identity to be."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII control characters, spaces and punctuation.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+_ASCII = bytes(range(0x80))
 _FOLDED_BYTES = bytes(
     byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)
 ).lower()
@@ -25,8 +24,9 @@ def utf8(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The words of `text`, with A-Z in lower case."""
-    lowered = F.translate(or_empty(text), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+    folded = F.translate(or_empty(text), _ASCII.decode(), _ASCII.translate(_FOLDED_BYTES).decode())
+    # Java splits at one plain character without its regex engine, in which WORD_PATTERN is slow.
+    return F.array_remove(F.split(folded, " "), "")
 
 
 def split_words(text: bytes) -> list[bytes]:

@@ -7,6 +7,7 @@ import pytest
 
 from stayledger.llm.license_templates import COMMON_NAMES, NOTICES, TEMPLATES, Template
 from stayledger.llm.licenses import scan_licenses
+from stayledger.llm.texts import words as words_in
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose, records, words_of
 from tests.support import assert_rows, final_plan
 
@@ -62,6 +63,20 @@ def test_the_scan_needs_neither_python_nor_a_shuffle(odd_docs):
     assert not re.search("Python|Arrow|Exchange", final_plan(scan_licenses(odd_docs)))
 
 
+def test_a_text_is_split_once_and_without_a_pattern(odd_docs):
+    plan = final_plan(scan_licenses(odd_docs.repartition(2)))
+    assert "regexp" not in plan
+    assert plan.count("translate(") == plan.count("split(") == 1
+
+
+def test_only_ascii_characters_are_lowered_or_part_words(spark):
+    characters = [*map(chr, range(0x250)), *"\u03a3\u2003\u2028\u212a\ufffd日😀"]
+    texts = [f"{each}Ab{each}{each}cD {each}" for each in characters]
+    texts += [text for _, text in ODD_ROWS]
+    found = by_id(documents(spark, enumerate(texts)).withColumn("words", words_in("text")), "words")
+    assert found == dict(enumerate(map(words_of, texts)))
+
+
 def test_a_key_phrase_must_be_part_of_its_template(no_docs):
     with pytest.raises(ValueError, match="key phrase"):
         scan_licenses(no_docs, [Template("x", "some licence text", ("other words",))])
