@@ -70,6 +70,16 @@ def text_verdict(cleaned: Column) -> Column:
     )
 
 
+def is_surely_kept(comment: Column) -> Column:
+    """Whether a raw `comment` can be seen to be `kept` without cleaning it. Most can.
+
+    Cleaning leaves a leading letter or digit in place, and joins letters into a word of the
+    placeholder only by deleting non-ASCII characters between them.
+    """
+    telling_word = r"\P{ASCII}*".join(PLACEHOLDER_PHRASE.split()[-1])
+    return has_alphanumeric(comment.substr(1, 1)) & ~comment.rlike(f"(?i){telling_word}")
+
+
 def is_scorable(text: Column, min_chars: int = MIN_SCORABLE_CHARS) -> Column:
     """Whether `text`, without outer white space, is long enough to judge. False for null."""
     far_end = rf".{{{min_chars - 2},}}?\S" if min_chars > 1 else ""

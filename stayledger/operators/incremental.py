@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stayledger.operators.joins import matching_rows, unseen_rows
@@ -12,15 +12,26 @@ from stayledger.sources.store import Store, append_table, read_table
 
 
 def unseen_rows_by_keys(
-    df: DataFrame, done: DataFrame, keys: Sequence[str], keep: Callable[[DataFrame], DataFrame]
+    df: DataFrame,
+    done: DataFrame,
+    keys: Sequence[str],
+    keep: Callable[[DataFrame], DataFrame],
+    offered: DataFrame | None = None,
 ) -> DataFrame:
     """`unseen_rows` for when little may be new. `keep` stores a table, which tells Spark its size.
 
     A plain anti join with a large table shuffles every row of `df` just to discard most of them. So
     the new keys are worked out from the keys alone; if they are few, no whole row has to move.
+
+    `offered` lists the keys that matter, each once; by default those are all keys of `df`. If it
+    has each one's first `snapshot_date`, deliveries before the first new key are not read again.
     """
-    new_keys = keep(unseen_rows(df.select(*keys).distinct(), done, keys))
-    return matching_rows(df, new_keys, keys)
+    new = unseen_rows(df.select(*keys).distinct() if offered is None else offered, done, keys)
+    if "snapshot_date" not in new.columns:
+        return matching_rows(df, keep(new), keys)
+    earliest = Observation()
+    new_keys = keep(new.observe(earliest, F.min("snapshot_date").alias("date")).select(*keys))
+    return matching_rows(delivered_since(df, earliest.get["date"]), new_keys, keys)
 
 
 def enrich_incrementally(
@@ -29,19 +40,26 @@ def enrich_incrementally(
     table: str,
     keys: Sequence[str],
     transform: Callable[[DataFrame], DataFrame] | None = None,
+    offered: DataFrame | None = None,
 ) -> DataFrame:
     """Append `transform` of the rows whose `keys` are not yet in `table`, and return the table.
 
     The table is the only record of what is done, so a repeated or resumed run adds nothing twice,
-    and a row counts as new however old its content is. Stored rows never change.
+    and a row counts as new however old its content is. Stored rows never change. `offered` is as
+    in `unseen_rows_by_keys`, and may leave out only rows that `transform` drops.
     """
     with temporary_tables(store.spark) as keep:
         if store.has(table):
             done = read_table(store, table, df.select(*keys).schema)
-            df = unseen_rows_by_keys(df, done, keys, keep)
+            df = unseen_rows_by_keys(df, done, keys, keep, offered)
         return append_table(transform(df) if transform else df, store, table)
 
 
+def delivered_since(history: DataFrame, date: dt.date | None) -> DataFrame:
+    """The rows without a `snapshot_date`, and those from `date` onwards if there is one."""
+    return history.where(F.isnull("snapshot_date") | (F.col("snapshot_date") >= date))
+
+
 def delivery_dates(history: DataFrame) -> list[dt.date]:
     """The distinct `snapshot_date` values of a table, ascending: at most one per calendar day."""
     return sorted(row[0] for row in history.select("snapshot_date").distinct().collect())

@@ -59,8 +59,11 @@ def unseen_rows(df: DataFrame, done: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def matching_rows(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `df` whose `keys` are in `wanted`, null matching null."""
-    return _filter_by_key(df, wanted.select(*keys).distinct(), keys, "left_semi")
+    """The rows of `df` whose `keys` are in `wanted`, null matching null.
+
+    A key that `wanted` repeats changes nothing, but is shuffled or broadcast as often as it comes.
+    """
+    return _filter_by_key(df, wanted, keys, "left_semi")
 
 
 def as_of_join(

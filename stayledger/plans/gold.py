@@ -17,7 +17,7 @@ from stayledger.operators.incremental import enrich_incrementally
 from stayledger.operators.joins import skew_join
 from stayledger.operators.partitioning import spread_like
 from stayledger.plans import tables
-from stayledger.plans.silver import REVIEW_TEXT, silver_reviews
+from stayledger.plans.silver import REVIEW_TEXT, review_arrivals, silver_reviews
 from stayledger.sources.landing import resolve_date
 from stayledger.sources.store import Store, replace_table
 
@@ -92,13 +92,18 @@ def score_new_reviews(
 def score_bronze_reviews(
     raw: DataFrame, store: Store, analyzer: Analyzer, date: dt.date | None = None
 ) -> DataFrame:
-    """`score_new_reviews` straight from a scan of bronze rows. Known ids are not even cleaned."""
+    """`score_new_reviews` straight from a scan of bronze rows, without building silver first.
+
+    Dated rows are searched once for new reviews that are usable. An id that only ever came with an
+    unusable text is never stored, and would otherwise have its delivery fetched again in every run.
+    """
 
     def score(unseen: DataFrame) -> DataFrame:
         return _scored_rows(silver_reviews(spread_like(unseen, raw)), analyzer, date)
 
     keyed = raw.withColumn("review_id", F.col("id"))
-    return enrich_incrementally(keyed, store, tables.SCORED_REVIEWS, ["review_id"], score)
+    arrivals = review_arrivals(raw) if "snapshot_date" in raw.columns else None
+    return enrich_incrementally(keyed, store, tables.SCORED_REVIEWS, ["review_id"], score, arrivals)
 
 
 def sentiment_counts(scored: DataFrame) -> DataFrame:

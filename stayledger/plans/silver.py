@@ -17,7 +17,7 @@ from stayledger.functions.parsing import (
     parse_date,
     parse_money,
 )
-from stayledger.functions.text import CLEANING_STEPS
+from stayledger.functions.text import CLEANING_STEPS, KEPT, is_surely_kept
 from stayledger.operators.columns import compute_once, project_rename
 from stayledger.operators.filters import (
     drop_null_text,
@@ -117,6 +117,17 @@ def review_versions(
     )
 
 
+def review_arrivals(raw: DataFrame) -> DataFrame:
+    """Each `review_id` that has `review_versions`, and the `snapshot_date` of the first.
+
+    One short word stands in for each comment that is surely kept, so only the others are cleaned.
+    """
+    comment = F.coalesce("comments", F.lit(""))
+    abridged = raw.withColumn("comments", F.when(is_surely_kept(comment), KEPT).otherwise(comment))
+    versions = review_versions(abridged, keep=["snapshot_date"])
+    return versions.groupBy("review_id").agg(F.min("snapshot_date").alias("snapshot_date"))
+
+
 def review_ranking() -> list[Column]:
     """The order among a review's versions: undated, then newest; then smallest, nulls last.
 

@@ -20,7 +20,17 @@ from stayledger.schemas import FEEDS
 from stayledger.sources.csv_feeds import MissingFeedError
 from stayledger.sources.landing import resolve_date
 from stayledger.sources.store import read_table
-from tests.support import assert_rows, day, frame, listing, review, rows, run_sql, write_parquet
+from tests.support import (
+    assert_rows,
+    day,
+    final_plan,
+    frame,
+    listing,
+    review,
+    rows,
+    run_sql,
+    write_parquet,
+)
 
 MAY, JUNE, JULY = day("2025-05-01"), day("2025-06-01"), day("2025-07-01")
 
@@ -78,6 +88,53 @@ def test_a_skipped_run_loses_no_review(spark, store, awkward_dir):
     assert set(rows(scored, "scored_on")) == {(first,), (last,)}
 
 
+def test_a_delivery_with_nothing_left_to_score_is_not_fetched_again(
+    spark, store, tmp_path, analyzer, settings
+):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    old = [review(1), review(2, "No review"), review(3, None), review(4, date="soon")]
+    history = [*old, review(5, snapshot_date=JUNE)]
+    write_parquet(tmp_path / "reviews_raw.parquet", "reviews_raw", history)
+    data, plans = Dataset(spark, str(tmp_path)), []
+
+    def watched(reviews, column):
+        plans.append(final_plan(reviews))
+        return analyzer(reviews, column)
+
+    for date in (MAY, JUNE, JUNE):
+        scored = gold.score_bronze_reviews(data.delivered_by("reviews_raw", date), store, watched)
+    assert rows(scored, "review_id") == [(1,), (5,)]
+    assert f"GreaterThanOrEqual(snapshot_date,{JUNE})" in plans[1]
+    assert "FileScan" not in plans[2]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["small", "large"])
+def test_bronze_reviews_are_scored_by_the_first_run_that_has_a_usable_version(
+    spark, store, analyzer, settings, broadcast_limit
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+
+    def score(date, *raw):
+        so_far = frame(spark, "reviews_raw", list(raw))
+        scored = gold.score_bronze_reviews(so_far, store, analyzer, date)
+        return rows(scored, "review_id", "sentiment_label", "scored_on")
+
+    first = review(1), review(2, "No review"), review(None, None)
+    later = (
+        review(1, "It was bad", date="2025-02-01", snapshot_date=JULY),
+        review(2, snapshot_date=JULY),
+        review(None, snapshot_date=JULY),
+        review(3, snapshot_date=JULY),
+        review(3, "It was bad", date="2025-02-01", snapshot_date=JUNE),
+    )
+    assert score(MAY) == []
+    assert score(MAY, *first) == [(1, "Positive", MAY)]
+    expected = [(1, "Positive", MAY), (2, "Positive", JULY), (3, "Negative", JULY)]
+    assert score(JULY, *first, *later, *later) == [*expected, (None, "Positive", JULY)]
+    assert (4, "Positive", JULY) in score(JULY, *first, *later, review(4, snapshot_date=None))
+    assert (5, "Positive", JULY) in score(JULY, *first, *later, review(5, snapshot_date=MAY))
+
+
 def test_a_damaged_scored_table_is_not_taken_for_a_first_run(spark, store, analyzer):
     gold.score_new_reviews(cleaned(spark, review(1)), store, analyzer)
     # Made-up damage.

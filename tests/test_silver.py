@@ -1,5 +1,6 @@
 """Which version of a listing, review or registration the cleaned tables keep."""
 
+import random
 from decimal import Decimal
 
 import pytest
@@ -67,6 +68,20 @@ def test_row_order_and_repeats_do_not_matter(spark, awkward_dir, table, clean):
     assert repr(rows(clean(raw.union(raw).repartition(5)))) == repr(rows(clean(raw)))
 
 
+def test_arrivals_are_exactly_the_first_usable_versions(spark):
+    # Made-up comments, with placeholders that only cleaning reveals or hides.
+    parts = ["no", "No ", " ", "<br/>", "<", ">", "review", "REVIEW", "re😀véiew", "日", "...", "\n"]
+    draw = random.Random(1)
+    comments = [None, *("".join(draw.choices(parts, k=draw.randrange(6))) for _ in range(5000))]
+    dates = ["2025-01-01", "soon", None]
+    records = [review(n, text, date=dates[n % 3]) for n, text in enumerate(comments)]
+    later = [review(n, snapshot_date=day("2025-03-01")) for n in [None, None, *range(200)]]
+    raw = frame(spark, "reviews_raw", [*records, *later])
+    versions = silver.review_versions(raw, keep=["snapshot_date"])
+    expected = versions.groupBy("review_id").agg({"snapshot_date": "min"})
+    assert rows(silver.review_arrivals(raw)) == rows(expected)
+
+
 def test_unreadable_listings_are_set_aside_or_stop_a_strict_build(spark, store):
     def build(*raw, strict):
         return silver.build_listings(frame(spark, "listings_raw", list(raw)), store, strict)
