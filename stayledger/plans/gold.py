@@ -86,7 +86,9 @@ def score_new_reviews(
     Their `scored_on` is the run's `date`, by default today in UTC.
     """
     score = partial(_scored_rows, analyzer=analyzer, date=date)
-    return enrich_incrementally(reviews, store, tables.SCORED_REVIEWS, ["review_id"], score)
+    # Cleaning has left one row per id, so the ids need no deduplication.
+    ids = reviews.select("review_id")
+    return enrich_incrementally(reviews, store, tables.SCORED_REVIEWS, ["review_id"], score, ids)
 
 
 def score_bronze_reviews(

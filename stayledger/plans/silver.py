@@ -4,6 +4,7 @@ Rows are filtered before one version per key is chosen, so an older usable versi
 unusable one. Rows whose price or date cannot be read are set aside in a quarantine table.
 """
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import partial
 
@@ -25,11 +26,12 @@ from stayledger.operators.filters import (
     require_alphanumeric,
     require_value,
 )
+from stayledger.operators.incremental import delivered_since
 from stayledger.operators.ranking import keep_latest, newest_first
 from stayledger.plans import tables
 from stayledger.schemas import LISTINGS_SCHEMA, REGISTRY_SCHEMA
 from stayledger.session import run_together
-from stayledger.sources.store import Store, replace_table
+from stayledger.sources.store import Store, read_table, replace_table
 
 _LISTING_NAMES = {
     "id": "listing_id",
@@ -193,14 +195,37 @@ def build_listings(raw: DataFrame, store: Store, strict: bool = False) -> DataFr
     return _store_checked(silver_listings(raw), unreadable, store, *targets, strict)
 
 
+def _unreadable_reviews(raw: DataFrame, single_line: bool) -> DataFrame:
+    undatable = raw.where(is_unreadable_date(F.col("date")))
+    return _with_usable_text(undatable, single_line).drop(REVIEW_TEXT)
+
+
 def build_reviews(
-    raw: DataFrame, store: Store, strict: bool = False, single_line: bool = False
+    raw: DataFrame,
+    store: Store,
+    strict: bool = False,
+    single_line: bool = False,
+    since: dt.date | None = None,
 ) -> DataFrame:
-    """Replace the silver reviews. If `strict`, unreadable rows fail the job before it does."""
-    undatable = raw.where(is_unreadable_date(F.col("date")))
-    unreadable = _with_usable_text(undatable, single_line).drop(REVIEW_TEXT)
+    """Replace the silver reviews. If `strict`, unreadable rows fail the job before it does.
+
+    `since` says that the stored reviews were built, by the same rules, from the rows of `raw` that
+    were delivered before that date. Only the others are then cleaned, and ranked against the stored
+    winners, which gives the tables of a full build.
+    """
     targets = tables.SILVER_REVIEWS, tables.UNREADABLE_REVIEWS
-    return _store_checked(silver_reviews(raw, single_line), unreadable, store, *targets, strict)
+    if since is None:
+        clean, unreadable = silver_reviews(raw, single_line), _unreadable_reviews(raw, single_line)
+    else:
+        later = delivered_since(raw, since)
+        versions = review_versions(later, single_line=single_line)
+        winners = read_table(store, tables.SILVER_REVIEWS, versions.schema)
+        clean = latest_review(winners.unionByName(versions))
+        # A build that was stopped may already have set aside the later rows.
+        set_aside = read_table(store, tables.UNREADABLE_REVIEWS, raw.schema)
+        earlier = set_aside.where(F.col("snapshot_date") < since)
+        unreadable = earlier.unionByName(_unreadable_reviews(later, single_line))
+    return _store_checked(clean, unreadable, store, *targets, strict)
 
 
 def build_registrations(raw: DataFrame, store: Store) -> DataFrame:

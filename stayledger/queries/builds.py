@@ -82,13 +82,14 @@ def refresh_gold_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the run for the last delivery ends after scoring, and is started again."""
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     reviews = data.table("reviews_raw")
-    earlier = reviews.where(F.col("snapshot_date") < data.run_dates("reviews_raw")[-1])
+    latest = data.run_dates("reviews_raw")[-1]
+    earlier = reviews.where(F.col("snapshot_date") < latest)
     cleaned = refresh.refresh_silver(
         data.table("listings_raw"), earlier, data.table("str_reg_raw"), store
     )
     refresh.refresh_gold(store, data.analyzer, cleaned)
 
-    gold.score_new_reviews(silver.build_reviews(reviews, store), store, data.analyzer)
+    gold.score_new_reviews(silver.build_reviews(reviews, store, since=latest), store, data.analyzer)
 
     return refresh.refresh_gold(store, data.analyzer).select("listing_id", *_REPORT_FIGURES)
 

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stayledger.operators import incremental
 from stayledger.operators.incremental import unseen_rows_by_keys
-from stayledger.operators.joins import skew_join
+from stayledger.operators.joins import skew_join, unseen_rows
 from stayledger.operators.partitioning import spread
 from stayledger.plans import gold, silver
+from stayledger.queries import builds
 from stayledger.queries.catalog import all_queries
 from stayledger.queries.dataset import Dataset
 from stayledger.reports import maps
@@ -104,6 +106,24 @@ def test_few_new_rows_are_found_in_a_large_table_without_shuffling_it(spark, set
     assert "SortMergeJoin" not in final_plan(new)
 
 
+def test_a_restarted_refresh_repeats_no_cleaning_or_deduplication(data, monkeypatch):
+    cleaned, offered, review_versions = [], [], silver.review_versions
+
+    def clean(raw, **options):
+        cleaned.append(raw.count())
+        return review_versions(raw, **options)
+
+    def compare(ids, done, keys):
+        offered.append(final_plan(ids))
+        return unseen_rows(ids, done, keys)
+
+    monkeypatch.setattr(silver, "review_versions", clean)
+    monkeypatch.setattr(incremental, "unseen_rows", compare)
+    builds.refresh_gold_after_stop(data.spark, data.folder)
+    assert sum(cleaned) == data.table("reviews_raw").count()
+    assert ["Exchange" in plan for plan in offered] == [False, False]
+
+
 def test_a_hot_key_is_split_even_if_the_lookup_was_just_grouped_by_it(spark, settings):
     settings(SMALL_SKEW)
     facts = spark.range(90_000, numPartitions=12).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")

@@ -7,7 +7,7 @@ import pytest
 
 from stayledger.plans import silver, tables
 from stayledger.queries.dataset import Dataset
-from stayledger.sources.store import read_table
+from stayledger.sources.store import Store, read_table
 from tests.support import day, frame, listing, review, rows
 
 
@@ -106,3 +106,27 @@ def test_only_reviews_worth_keeping_count_as_unreadable(spark, store):
     assert rows(read_table(store, tables.UNREADABLE_REVIEWS), "id", "date") == [(3, "soon")]
     stored = read_table(store, tables.SILVER_REVIEWS)
     assert rows(stored, "review_id", "review_date") == [(1, day("2025-01-01"))]
+
+
+@pytest.mark.parametrize("since", ["2025-01-02", "2025-02-01", "2025-03-01"])
+def test_continuing_the_stored_reviews_gives_the_tables_of_a_full_build(spark, store, since):
+    old = [review(1), review(2), review(3), review(4, None), review(None), review(5, date="soon")]
+    new = [
+        review(1, "It was bad", date="2025-01-20"),
+        review(2, "It was bad", date="2024-01-01"),
+        review(3, "No review", date="2025-01-20"),
+        review(4, date=None),
+        review(None, listing_id=None),
+        review(6, date="soon"),
+    ]
+    new = [row | {"snapshot_date": day("2025-02-01")} for row in new]
+    undated = [review(7, snapshot_date=None), review(8, date="soon", snapshot_date=None)]
+    raw, whole = frame(spark, "reviews_raw", (old + new + undated) * 2), Store.scratch(spark)
+    silver.build_reviews(raw, whole)
+    silver.build_reviews(raw.where(raw.snapshot_date < day(since)), store)
+    for _ in range(2):
+        silver.build_reviews(raw, store, since=day(since))
+        for table in (tables.SILVER_REVIEWS, tables.UNREADABLE_REVIEWS):
+            continued, expected = read_table(store, table), read_table(whole, table)
+            assert continued.dtypes == expected.dtypes
+            assert rows(continued) == rows(expected)
